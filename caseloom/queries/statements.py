@@ -1,0 +1,34 @@
+"""The ``.sql`` files beside the queries, as statements that DuckDB can run over the input tables.
+
+A file may build on others, which it names in a line ``-- uses: a, b``.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def names() -> list[str]:
+    """The names of all SQL files, those that only others build on included."""
+    return sorted(_texts())
+
+
+def statement(name: str) -> str:
+    """One file as a complete statement, with all that it uses as common table expressions."""
+    tables = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _in_order(name))
+    return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+def _in_order(name: str) -> list[str]:
+    used = [part for line in _USES.findall(_texts()[name]) for part in line.split(", ")]
+    return list(dict.fromkeys([*(earlier for part in used for earlier in _in_order(part)), name]))
+
+
+@cache
+def _texts() -> dict[str, str]:
+    files = Path(__file__).parent.glob("*/*.sql")
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
