@@ -33,7 +33,7 @@ def expedited(cell: Column) -> Column:
 
 def decimal_number(cell: Column | str) -> Column:
     """The cell as a double; null for words and for Java spellings such as 'NaN' or '5d'."""
-    return F.nullif(F.regexp_extract(cell, _DECIMAL, 1), F.lit("")).try_cast("double")
+    return _captured(cell, _DECIMAL).try_cast("double")
 
 
 def age_in_years(age: Column | str, unit: Column | str) -> Column:
@@ -49,10 +49,17 @@ def age_bucket(years: Column) -> Column:
     return band.otherwise(OLDEST_BAND)
 
 
-def calendar_date(cell: Column | str) -> Column:
+def calendar_date(cell: Column) -> Column:
     """The date written as YYYYMMDD; null unless that day exists."""
-    digits = F.nullif(F.regexp_extract(cell, _EIGHT_DIGIT_DATE, 1), F.lit(""))
-    return F.try_to_date(digits, "yyyyMMdd")
+    digits = F.coalesce(_plain_digits(cell), _captured(cell, _EIGHT_DIGIT_DATE))
+    dash = F.lit("-")
+    return F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0).try_cast("date")
+
+
+def has_date_format(cell: Column) -> Column:
+    """Whether the cell is a number with eight digits before the point, a real day or not."""
+    in_range = F.width_bucket(decimal_number(cell), F.lit(1e7), F.lit(1e8), 1).eqNullSafe(1)
+    return F.isnotnull(_plain_digits(cell)) | in_range
 
 
 def year_month(date: Column) -> Column:
@@ -69,3 +76,12 @@ def comma_count(cell: Column | str) -> Column:
     """The number of commas in a cell; a null cell has none."""
     removed = F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit(",")))
     return F.coalesce(removed, F.lit(0))
+
+
+def _captured(cell: Column | str, pattern: str) -> Column:
+    return F.get(F.regexp_extract_all(cell, F.lit(pattern), 1), 0)
+
+
+def _plain_digits(cell: Column) -> Column:
+    """The cell if it is just an eight-digit number, as nearly all are. This spares them a regex."""
+    return F.when((F.octet_length(cell) == 8) & (cell.try_cast("int") >= 10_000_000), cell)

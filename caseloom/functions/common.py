@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -27,6 +27,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def strings(values: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return constant(list(values), "array<string>")
+
+
 def choose(selector: Column, branches: Mapping[Any, Any]) -> Column:
     """The branch whose key equals ``selector``; null if there is none."""
     chosen = F.when(F.lit(False), None)

@@ -46,7 +46,7 @@ _DENIAL = _whole_words(
     rf"(?:{'|'.join(JUDGING_VERBS + OTHER_DENIED_VERBS)})",
 )
 _REPORTING_DEADLINE = _whole_words(r"15\s*+[-\u2010-\u2015]?\s*+day")
-_NUMBER = r"(?:[0-9]{1,3}(?:,[0-9]{3}(?![0-9]))++|[0-9]++)(?:\.[0-9]++)?"
+_NUMBER = r"[0-9](?:[0-9]{0,2}(?:,[0-9]{3}(?![0-9]))++|[0-9]*+)(?:\.[0-9]++)?"
 _SENTENCE = r"[^.!?;\n]*+[.!?;\n]?"
 
 

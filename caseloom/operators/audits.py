@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseloom.functions import cells, display
 from caseloom.functions.common import labelled_rows, or_else
 from caseloom.operators.cases import identified
-from caseloom.operators.groups import number_rows
+from caseloom.operators.groups import number_rows, only_for
 from caseloom.schema import CASE_ID, CASE_KEY, CRITERIA_COLUMNS, OUTCOMES, TERMS
 
 # The raw columns on which a follow-up may disagree with a case's first row.
@@ -45,18 +45,17 @@ def followup_conflicts(listing: DataFrame) -> DataFrame:
     compared = labelled_rows({name: F.col(name) for name in COMPARED_COLUMNS}, "column_name", "value")
     n_filled = F.when(F.isnotnull("value"), F.col("n")).otherwise(0)
     return (
-        variants.join(contested, CASE_KEY, "left_semi")
-        .select(F.struct(*CASE_KEY).alias("case"), "n", "first", "last", compared)
-        .groupBy("case", "column_name", "value")
+        only_for(variants, contested, CASE_KEY, salt_by="first")
+        .select(*CASE_KEY, "n", "first", "last", compared)
+        .groupBy(*CASE_KEY, "column_name", "value")
         .agg(*spans)
-        .groupBy("case", "column_name")
+        .groupBy(*CASE_KEY, "column_name")
         .agg(
             F.min_by("value", "first").alias("kept_value"),
             F.max_by("value", F.when(F.isnotnull("value"), F.col("last"))).alias("latest_value"),
             (F.sum(n_filled) - F.min_by(n_filled, "first")).alias("n_differing"),
         )
         .where("n_differing > 0")
-        .select("case.*", "column_name", "kept_value", "latest_value", "n_differing")
     )
 
 
@@ -134,7 +133,7 @@ def case_audit_sample(cases: DataFrame, salt: str, one_in: int = 20) -> DataFram
     lots = cases.select(
         *stratum, CASE_ID, F.sha2(display.text(f"{salt}:", F.col(CASE_ID)), 256).alias("lot")
     )
-    block = F.substring("lot", 1, 4)
+    block = F.substring("lot", 1, 3)
     drawn = number_rows(lots, stratum, ["lot", CASE_ID], block, "draw_no", size="stratum_size")
     return drawn.where((F.col("draw_no") - 1) * one_in < F.col("stratum_size")).select(
         *CASE_KEY, "seriousness", "draw_no", "stratum_size"

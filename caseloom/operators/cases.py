@@ -6,13 +6,15 @@ its first row in the source; its reactions come from all of its rows.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions import cells
 from caseloom.functions.common import or_else, or_unknown
 from caseloom.functions.text import strip
-from caseloom.operators.groups import first_row, number_rows, position_block
+from caseloom.operators.groups import first_row, number_rows, only_for, position_block
 from caseloom.schema import CASE_ID, CASE_KEY, OUTCOMES, TERMS, UNKNOWN
 
 CASE_ATTRIBUTES = (
@@ -29,17 +31,8 @@ CASE_ATTRIBUTES = (
 
 def normalized(rows: DataFrame) -> DataFrame:
     """Add the case attributes and ``age_years`` to raw rows, each judged by itself."""
-    derived = {
-        "seriousness": cells.seriousness(F.col("serious")),
-        "expedited": cells.expedited(F.col("fulfillexpeditecriteria")),
-        "sex": F.col("patient_patientsex"),
-        "age_years": cells.age_in_years("patient_patientonsetage", "patient_patientonsetageunit"),
-        "country": _country(),
-        "country_source": or_else("occurcountry", "fallback"),
-        "qualification": F.col("primarysource_qualification"),
-        "received_date": cells.calendar_date("receivedate"),
-    }
-    return rows.withColumns(derived).withColumn("age_bucket", cells.age_bucket(F.col("age_years")))
+    typed = rows.withColumns(_case_values())
+    return typed.withColumn("age_bucket", cells.age_bucket(F.col("age_years")))
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -98,14 +91,8 @@ def reaction_table(listing: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(
         cells.packed_items(TERMS).alias("term"), cells.packed_items(OUTCOMES).alias("outcome")
     )
-    row_values = {
-        "seriousness": cells.seriousness(strip("serious")),
-        "expedited": cells.expedited(strip("fulfillexpeditecriteria")),
-        "country": or_unknown(_country()),
-        "received_date": cells.calendar_date("receivedate"),
-    }
     return (
-        listing.withColumns(row_values)
+        listing.withColumns(_reaction_values())
         .select("*", F.posexplode(pairs).alias("position", "pair"))
         .where(F.col("pair.term").isNotNull())
         .select(
@@ -114,7 +101,7 @@ def reaction_table(listing: DataFrame) -> DataFrame:
             *CASE_KEY,
             "pair.term",
             or_unknown("pair.outcome").alias("outcome"),
-            *row_values,
+            *_reaction_values(),
         )
     )
 
@@ -171,16 +158,10 @@ def normalization_report(listing: DataFrame) -> DataFrame:
 
 def case_index(listing: DataFrame) -> DataFrame:
     """Each case as a report shows it, with its distinct terms in order of first appearance."""
-    first_seen = (
-        term_rows(identified(listing))
-        .groupBy(*CASE_KEY, "term")
-        .agg(F.min(F.struct("row_order", "term_index")).alias("place"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    terms = first_seen.groupBy(*CASE_KEY).agg(F.array_join(in_order, "; ").alias("reactions"))
+    terms = F.coalesce("merged_terms", F.array_distinct(cells.packed_items(TERMS)))
     return (
-        case_table(listing)
-        .join(terms, CASE_KEY, "left")
+        first_rows(listing)
+        .join(_merged_terms(identified(listing)), CASE_KEY, "left")
         .select(
             *CASE_KEY,
             "row_order",
@@ -190,7 +171,7 @@ def case_index(listing: DataFrame) -> DataFrame:
             or_unknown("sex").alias("sex"),
             "age_bucket",
             or_unknown("country").alias("country"),
-            or_else("reactions", "").alias("reactions"),
+            F.array_join(terms, "; ").alias("reactions"),
         )
     )
 
@@ -203,6 +184,38 @@ def case_listing(listing: DataFrame) -> DataFrame:
     return numbered.select(*("case_no" if name == "row_order" else name for name in index.columns))
 
 
-def _country() -> Column:
-    """Where the event occurred, or else where it was reported."""
-    return F.coalesce("occurcountry", "primarysource_reportercountry")
+def _merged_terms(rows: DataFrame) -> DataFrame:
+    """The ordered terms of the few cases that have several rows; only these are shuffled by term."""
+    with_followups = rows.groupBy(*CASE_KEY).count().where("count > 1")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        term_rows(only_for(rows, with_followups, CASE_KEY))
+        .groupBy(*CASE_KEY, "term")
+        .agg(F.min(F.struct("row_order", "term_index")).alias("place"))
+        .groupBy(*CASE_KEY)
+        .agg(in_order.alias("merged_terms"))
+    )
+
+
+@cache
+def _case_values() -> dict[str, Column]:
+    return {
+        "seriousness": cells.seriousness(F.col("serious")),
+        "expedited": cells.expedited(F.col("fulfillexpeditecriteria")),
+        "sex": F.col("patient_patientsex"),
+        "age_years": cells.age_in_years("patient_patientonsetage", "patient_patientonsetageunit"),
+        "country": F.coalesce("occurcountry", "primarysource_reportercountry"),
+        "country_source": or_else("occurcountry", "fallback"),
+        "qualification": F.col("primarysource_qualification"),
+        "received_date": cells.calendar_date(F.col("receivedate")),
+    }
+
+
+@cache
+def _reaction_values() -> dict[str, Column]:
+    return {
+        "seriousness": cells.seriousness(strip("serious")),
+        "expedited": cells.expedited(strip("fulfillexpeditecriteria")),
+        "country": or_unknown(_case_values()["country"]),
+        "received_date": _case_values()["received_date"],
+    }

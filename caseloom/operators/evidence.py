@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caseloom.config import Section
 from caseloom.functions import display
-from caseloom.functions.common import constant, or_else, or_unknown
+from caseloom.functions.common import constant, or_else, or_unknown, strings
 from caseloom.operators.cases import case_table, reaction_table
 from caseloom.operators.groups import salted_join
 from caseloom.operators.metrics import report_figures
@@ -99,6 +100,7 @@ ORIGINS = {
 }
 
 
+@cache
 def display_value(evidence_id: str) -> Column:
     """The exact string for one evidence id, from the columns of ``report_figures``."""
     evidence = EVIDENCE[evidence_id]
@@ -114,19 +116,17 @@ def quoted(evidence_id: str) -> Column:
 def with_evidence(figures: DataFrame) -> DataFrame:
     """Add ``evidence``: every value, bound to its origin, analysis version and source hash."""
     source = F.substring("source_sha256", 1, 8)
-    items = []
-    for evidence_id, evidence in EVIDENCE.items():
-        origin = ORIGINS.get(evidence_id, f"case_metrics.{evidence_id}")
-        provenance = display.text(f"{origin}() v{ANALYSIS_VERSION} dataset:", source)
-        items.append(
-            F.struct(
-                F.lit(evidence_id).alias("evidence_id"),
-                F.lit(evidence.kind).alias("kind"),
-                display_value(evidence_id).alias("display_value"),
-                provenance.alias("provenance"),
-            )
-        )
-    return figures.withColumn("evidence", F.array(*items))
+    origins = [
+        f"{ORIGINS.get(name, f'case_metrics.{name}')}() v{ANALYSIS_VERSION} dataset:"
+        for name in EVIDENCE
+    ]
+    evidence = F.arrays_zip(
+        strings(EVIDENCE).alias("evidence_id"),
+        strings(item.kind for item in EVIDENCE.values()).alias("kind"),
+        F.array(*map(display_value, EVIDENCE)).alias("display_value"),
+        F.transform(strings(origins), lambda origin: F.concat(origin, source)).alias("provenance"),
+    )
+    return figures.withColumn("evidence", evidence)
 
 
 def listing_figures(listing: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -152,13 +152,13 @@ def per_section(datasets: DataFrame, sections: Sequence[Section]) -> DataFrame:
 
 def build_packets(dossiers: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """One packet per dossier and section, its evidence in the order that the section declares."""
-    ids = list(EVIDENCE)
-    unknown = {name for section in sections for name in section.required_evidence} - set(ids)
+    unknown = {name for section in sections for name in section.required_evidence} - set(EVIDENCE)
     if unknown:
         raise ValueError(f"no such evidence: {', '.join(sorted(unknown))}")
+    ids = strings(EVIDENCE)
     scoped = F.transform(
         "required_evidence",
-        lambda name: F.element_at("evidence", F.array_position(F.lit(ids), name).cast("int")),
+        lambda name: F.element_at("evidence", F.array_position(ids, name).cast("int")),
     )
     return per_section(dossiers, sections).withColumn("evidence", scoped)
 
@@ -195,7 +195,7 @@ def missing_evidence(
         for section in sections
     }
     required = F.try_element_at(constant(needs, "map<string,array<string>>"), "section_name")
-    computed = analysed.select("dataset_id", F.lit(list(EVIDENCE)).alias("computed"))
+    computed = analysed.select("dataset_id", strings(EVIDENCE).alias("computed"))
     lacking = F.array_except(required, F.coalesce("computed", F.array()))
     return (
         requests.select(*SECTION_KEY)
@@ -223,7 +223,7 @@ def evidence_drift(
         .select("dataset_id", "locked_at")
     )
     is_late = F.col("report_date") > F.col("locked_at")
-    rows = salted_join(listing, affected, "dataset_id")
+    rows = salted_join(listing, affected, ["dataset_id"])
 
     def values(of_rows: DataFrame, name: str) -> DataFrame:
         shown = F.array(*map(display_value, EVIDENCE))
@@ -234,10 +234,10 @@ def evidence_drift(
         for name in EVIDENCE
     ]
     side_by_side = F.arrays_zip(
-        F.lit(list(EVIDENCE)).alias("evidence_id"),
+        strings(EVIDENCE).alias("evidence_id"),
         "value_at_lock",
         "value_now",
-        F.lit(quoting).alias("sections"),
+        strings(quoting).alias("sections"),
     )
     return (
         values(rows.where(~or_else(is_late, False)), "value_at_lock")

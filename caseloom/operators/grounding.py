@@ -6,6 +6,7 @@ Once a text stands beside its packet, both checks are expressions on that one ro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def grounds(packets: DataFrame) -> DataFrame:
 
 def with_verdict(texts: DataFrame, rules: Sequence[ClaimRule]) -> DataFrame:
     """Add ``n_numbers`` and the verdict to rows that hold a ``draft_text`` and its grounds."""
-    found = {"_numbers": stated_numbers("draft_text"), "_claims": _claims(rules)}
+    found = {"_numbers": stated_numbers("draft_text"), "_claims": _claims(*rules)}
     foreign = F.sort_array(F.array_except("_numbers", "allowed_numbers"))
     broken = F.sort_array(F.array_distinct("_claims.rule_name"))
     verdict = {
@@ -88,7 +89,7 @@ def unsupported_claims(
     """
     return (
         _beside(drafts, sections)
-        .select("draft_id", F.inline(_claims(rules)))
+        .select("draft_id", F.inline(_claims(*rules)))
         .select("draft_id", "pattern_id", "rule_name", "pattern_index", "phrase", "reason")
     )
 
@@ -155,7 +156,8 @@ def model_scorecard(checked_drafts: DataFrame, decisions: DataFrame) -> DataFram
     )
 
 
-def _claims(rules: Sequence[ClaimRule]) -> Column:
+@cache
+def _claims(*rules: ClaimRule) -> Column:
     return claims.unsupported_claims(
         F.col("draft_text"), F.col("product_name"), F.col("limitations"), rules
     )

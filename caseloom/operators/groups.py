@@ -72,7 +72,11 @@ def number_rows(
 
 
 def salted_join(
-    facts: DataFrame, register: DataFrame, on: str, how: str = "inner", salt_by: str = "row_order"
+    facts: DataFrame,
+    register: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: str = "row_order",
 ) -> DataFrame:
     """Join many rows per key to a narrow table with one row per key.
 
@@ -81,11 +85,20 @@ def salted_join(
     """
     salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = register.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: list[str], tile_by: str) -> DataFrame:
-    """An inner join of many rows to many, in which no task multiplies out a crowded key alone.
+def only_for(
+    facts: DataFrame, wanted: DataFrame, on: Sequence[str], salt_by: str = "row_order"
+) -> DataFrame:
+    """The ``facts`` whose key is in ``wanted``, by a salted join."""
+    return salted_join(facts, wanted.select(*on), on, "left_semi", salt_by)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: list[str], tile_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no task multiplies out a crowded key alone.
 
     The left rows of such a key are cut into tiles by ``tile_by``, and each tile meets all the right
     rows of that key in a task of its own.
@@ -103,7 +116,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str], tile_by: str) -
 
     own_tile = F.pmod(F.xxhash64(tile_by), n_tiles)
     every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    return tiled(left, own_tile).join(tiled(right, every_tile), [*on, "_tile"]).drop("_tile")
+    return tiled(left, own_tile).join(tiled(right, every_tile), [*on, "_tile"], how).drop("_tile")
 
 
 def _sum_so_far() -> Column:

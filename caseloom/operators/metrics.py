@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,21 @@ from caseloom.functions.cells import year_month
 from caseloom.functions.common import labelled_rows, or_unknown
 from caseloom.operators.groups import top_rows
 from caseloom.schema import CASE_ID, UNKNOWN
+from caseloom.session import spread
 
 TOP_TERMS = 10
 
+CASE_TALLIES = (
+    "age_group",
+    "sex",
+    "country",
+    "reporter_qualification",
+    "month",
+    "seriousness",
+    "expedited",
+)
+TALLIES = (*CASE_TALLIES, "outcome", "term", "serious_term")
+
 
 def is_serious() -> Column:
     """Whether a case or reaction row is serious."""
@@ -151,77 +165,91 @@ def report_figures(
 ) -> DataFrame:
     """Add to each row of ``datasets`` every figure that its report shows.
 
-    These are the four case counts, the period, and one tally (``array<struct<label, n>>`` by
-    label) for each demographic dimension and for ``month``, ``outcome``, ``term`` and
-    ``serious_term``. All come from one pass over the cases and one over the reactions. Labels are
-    counted, and terms cut to the top ``k``, before anything is gathered per dataset.
+    These are the four case counts, the period, and a tally (``array<struct<label, n>>`` by label)
+    for each of ``TALLIES``. All come from one pass over the cases and one over the reactions. Labels
+    are counted, and terms cut to the top ``k``, before anything is gathered per dataset.
     """
-    measure, label = F.col("measure"), F.col("label")
-
-    def cases_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-    def tally(name: str) -> Column:
-        items = F.collect_list(F.when(measure == name, F.struct("label", "n")))
-        return F.sort_array(items).alias(name)
-
-    by_seriousness = measure == "seriousness"
-    counts = {
-        "total_cases": cases_where(by_seriousness),
-        "serious_cases": cases_where(by_seriousness & (label == "serious")),
-        "not_serious_cases": cases_where(by_seriousness & (label == "not_serious")),
-        "expedited_cases": cases_where((measure == "expedited") & (label == "yes")),
-    }
-    tallies = [*demographic_labels(), "month", "outcome", "term", "serious_term"]
-    figures = (
-        _label_counts(cases, reactions, k)
+    entry = F.struct("tally", F.struct("label", "n").alias("item"))
+    gathered = (
+        _case_label_counts(cases)
+        .unionByName(_reaction_label_counts(reactions, k), allowMissingColumns=True)
         .groupBy("dataset_id")
         .agg(
-            *(count.alias(name) for name, count in counts.items()),
+            F.sort_array(F.collect_list(entry)).alias("_counts"),
             F.min("first_date").alias("period_start"),
             F.max("last_date").alias("period_end"),
-            *map(tally, tallies),
         )
     )
     return (
-        datasets.join(figures, "dataset_id", "left")
-        .fillna(0, list(counts))
-        .withColumns({name: F.coalesce(name, F.array()) for name in tallies})
+        spread(datasets, "dataset_id")
+        .join(gathered, "dataset_id", "left")
+        .withColumns(_tallies())
+        .withColumns(_case_counts())
+        .drop("_counts")
     )
 
 
-def _label_counts(cases: DataFrame, reactions: DataFrame, k: int) -> DataFrame:
-    of_case = {
+def _case_label_counts(cases: DataFrame) -> DataFrame:
+    labels = {
         **demographic_labels(),
         "month": year_month(F.col("received_date")),
         "seriousness": F.col("seriousness"),
         "expedited": F.col("expedited"),
     }
-    of_reaction = {
-        "outcome": F.col("outcome"),
-        "term": F.col("term"),
-        "serious_term": F.when(is_serious(), F.col("term")),
-    }
-    counts = (
-        cases.select("dataset_id", "received_date", labelled_rows(of_case, "measure", "label"))
-        .unionByName(
-            reactions.select("dataset_id", labelled_rows(of_reaction, "measure", "label")),
-            allowMissingColumns=True,
-        )
-        .where(F.col("label").isNotNull())
-        .groupBy("dataset_id", "measure", "label")
+    in_each_tally = F.posexplode(F.array(*(labels[name] for name in CASE_TALLIES)))
+    return (
+        cases.select("dataset_id", "received_date", in_each_tally.alias("tally", "label"))
+        .where("label is not null")
+        .groupBy("dataset_id", "tally", "label")
         .agg(
             F.count("*").alias("n"),
             F.min("received_date").alias("first_date"),
             F.max("received_date").alias("last_date"),
         )
     )
-    # Only terms have a sort key here. All other labels tie for first place, so they all stay.
-    is_term = F.col("measure").isin("term", "serious_term")
-    ranking = Window.partitionBy("dataset_id", "measure").orderBy(
+
+
+def _reaction_label_counts(reactions: DataFrame, k: int) -> DataFrame:
+    outcome, term, serious_term = map(TALLIES.index, ("outcome", "term", "serious_term"))
+    labels = F.posexplode(F.array("outcome", "term")).alias("is_term", "label")
+    is_term = F.col("is_term") == 1
+    counts = (
+        reactions.select("dataset_id", is_serious().alias("is_serious"), labels)
+        .groupBy("dataset_id", "is_term", "label")
+        .agg(F.array(F.count("*"), F.count_if(is_term & F.col("is_serious"))).alias("both"))
+        .select("dataset_id", "is_term", "label", F.posexplode("both").alias("of_serious", "n"))
+        .where("n > 0")
+    )
+    tally = F.when(F.col("of_serious") == 1, serious_term).when(is_term, term).otherwise(outcome)
+    # Only terms have a sort key here. Outcomes all tie for first place, so they all stay.
+    ranking = Window.partitionBy("dataset_id", "is_term", "of_serious").orderBy(
         F.when(is_term, -F.col("n")), F.when(is_term, F.col("label"))
     )
-    return counts.withColumn("place", F.rank().over(ranking)).where(F.col("place") <= k)
+    leading = counts.withColumn("place", F.rank().over(ranking)).where(F.col("place") <= k)
+    return leading.select("dataset_id", tally.alias("tally"), "label", "n")
+
+
+@cache
+def _tallies() -> dict[str, Column]:
+    def tally(number: int) -> Column:
+        counts = F.coalesce("_counts", F.array())
+        return F.filter(counts, lambda count: count["tally"] == number)["item"]
+
+    return {name: tally(number) for number, name in enumerate(TALLIES)}
+
+
+@cache
+def _case_counts() -> dict[str, Column]:
+    def total(tally: str, *labels: str) -> Column:
+        counts = F.filter(tally, lambda item: item["label"].isin(*labels))["n"]
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+
+    return {
+        "total_cases": total("seriousness", "serious", "not_serious", UNKNOWN),
+        "serious_cases": total("seriousness", "serious"),
+        "not_serious_cases": total("seriousness", "not_serious"),
+        "expedited_cases": total("expedited", "yes"),
+    }
 
 
 def _by_month() -> Window:

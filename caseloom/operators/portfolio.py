@@ -27,7 +27,7 @@ PRODUCT_CASE_KEY = ["product_name", CASE_ID]
 
 def with_product(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     """The rows of registered datasets, each with its ``product_name``."""
-    return salted_join(listing, datasets.select("dataset_id", "product_name"), "dataset_id")
+    return salted_join(listing, datasets.select("dataset_id", "product_name"), ["dataset_id"])
 
 
 def product_monthly_volume(listing: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def product_monthly_volume(listing: DataFrame, datasets: DataFrame) -> DataFrame
     until_next = F.sequence("month", F.coalesce(F.lead("month").over(by_month) - 1, "month"))
     observed = (
         first_row(with_product(identified(listing), datasets), PRODUCT_CASE_KEY, ["row_order"])
-        .withColumn("received_date", calendar_date("receivedate"))
+        .withColumn("received_date", calendar_date(F.col("receivedate")))
         .groupBy("product_name", (F.year(received) * 12 + F.month(received) - 1).alias("month"))
         .agg(F.count(received).alias("n_cases"))
         .where("n_cases > 0")

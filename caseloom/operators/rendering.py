@@ -7,6 +7,7 @@ Block 0 is the header, the sections follow, then the case index and last the app
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -197,6 +198,7 @@ def _passage(block_no: Column | int, stage: int, position: Column | int, text: C
     )
 
 
+@cache
 def _table_lines(table: ReportTable) -> Column:
     if table.tally == "month":
         return display.table(
@@ -215,6 +217,7 @@ def _case_line() -> Column:
     return display.table_row([F.col(column) for column in CASE_INDEX_COLUMNS.values()])
 
 
+@cache
 def _header() -> Column:
     start, end = display_value("case.period_start"), display_value("case.period_end")
     return display.lines(
@@ -227,6 +230,7 @@ def _header() -> Column:
     )
 
 
+@cache
 def _trace_lines() -> Column:
     offenders = F.array_join(F.array_remove(F.array("bad_numbers", "broken_rules"), ""), ", ")
     verdict = F.when(F.col("passed"), "passed").otherwise(display.text("FAILED: ", offenders))
@@ -257,6 +261,7 @@ def _manifest(config: ReportConfig, generated_at: str) -> Column:
     )
 
 
+@cache
 def _manifest_lines() -> Column:
     fields = ("dataset_sha256", "analysis_version", "model_name", "prompt_version", "generated_at")
     entries = [

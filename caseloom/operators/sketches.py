@@ -64,7 +64,7 @@ def dominant_terms(listing: DataFrame, min_share: float = 0.004) -> DataFrame:
         "approx_top_k", F.col("term"), F.lit(math.ceil(2 / min_share)), F.lit(TRACKED_TERMS)
     )
     return (
-        term_rows(listing.withColumn("received_year", F.year(calendar_date("receivedate"))))
+        term_rows(listing.withColumn("received_year", F.year(calendar_date(F.col("receivedate")))))
         .groupBy("received_year")
         .agg(F.count("received_year").alias("n_total"), leaders.alias("leaders"))
         .where("n_total > 0")

@@ -2,94 +2,62 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.cells import comma_count, decimal_number
-from caseloom.functions.common import or_else
+from caseloom.functions.cells import comma_count, has_date_format
 from caseloom.schema import CASE_ID, DOMAINS, OUTCOMES, TERMS, require_listing
 
 ERROR, WARNING = "error", "warning"
 
 
 class Check(NamedTuple):
-    """One condition on one column. ``fails`` may be null, which counts as passing."""
+    """One condition on one column, and a row's ``finding`` if it ``fails``. Null is no failure."""
 
-    name: str
     column: str
     severity: str
     fails: Column
+    finding: Column
 
 
-def error_checks(rows: DataFrame) -> list[Check]:
-    """The blocking checks, leaving out those on optional columns that ``rows`` lacks."""
-    eight_digits = F.width_bucket(decimal_number("receivedate"), F.lit(1e7), F.lit(1e8), 1) == 1
-    malformed_date = F.col("receivedate").isNotNull() & ~or_else(eight_digits, False)
+def checks_for(rows: DataFrame, *severities: str) -> list[Check]:
+    """The checks of these severities, leaving out those on optional columns that ``rows`` lacks."""
     present = set(rows.columns)
-    return [
-        Check("null_id", CASE_ID, ERROR, F.col(CASE_ID).isNull()),
-        Check("date_format", "receivedate", ERROR, malformed_date),
-        *(
-            Check("domain", column, ERROR, ~F.col(column).isin(*allowed))
-            for column, allowed in DOMAINS.items()
-            if column in present
-        ),
-    ]
-
-
-def warning_checks() -> list[Check]:
-    """The checks whose findings are reported but block nothing."""
-    return [
-        Check("token_mismatch", OUTCOMES, WARNING, comma_count(TERMS) != comma_count(OUTCOMES)),
-        *(
-            Check("missing_value", column, WARNING, F.col(column).isNull())
-            for column in ("occurcountry", "patient_patientonsetage")
-        ),
-    ]
+    return [check for check in _checks() if check.severity in severities and check.column in present]
 
 
 def fails_any(checks: list[Check]) -> Column:
     """Whether a row fails at least one of ``checks``; never null."""
-    return or_else(reduce(operator.or_, (check.fails for check in checks)), False)
+    return F.greatest(F.lit(False), *(check.fails for check in checks))
 
 
 def failures(checks: list[Check]) -> Column:
-    """An array with a description of each check that a row fails, and null for each other."""
-    described = [
-        F.when(
-            check.fails,
-            F.struct(
-                F.lit(check.name).alias("check_name"),
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.severity).alias("severity"),
-                F.col(check.column).alias("cell_value"),
-            ),
-        )
-        for check in checks
-    ]
-    return F.array(*described)
+    """An array with the finding of each check that a row fails, and null for each other."""
+    return F.array(*(check.finding for check in checks))
 
 
 def invalid_cells(listing: DataFrame) -> DataFrame:
     """Every cell that makes its dataset invalid, so that the sender can correct it."""
-    cells = _failed_cells(require_listing(listing), error_checks(listing))
+    cells = _failed_cells(require_listing(listing), ERROR)
     return cells.select("row_order", "column_name", "dataset_id", "check_name", "cell_value")
 
 
 def findings(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
     """Errors and warnings per ``key``, check and column, with the values outside a domain."""
-    outside_domain = F.col("check_name") == "domain"
-    values = F.sort_array(F.collect_set(F.when(outside_domain, F.col("cell_value"))))
+    finding = [key, "check_name", "column_name", "severity"]
+    bad_value = F.when(F.col("check_name") == "domain", F.col("cell_value"))
+    values = F.array_join(F.sort_array(F.collect_list("bad_value")), "|")
     return (
-        _failed_cells(rows, error_checks(rows) + warning_checks())
-        .groupBy(key, "check_name", "column_name", "severity")
+        _failed_cells(rows, ERROR, WARNING)
+        .groupBy(*finding, bad_value.alias("bad_value"))
+        .count()
+        .groupBy(*finding)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.when(outside_domain, F.array_join(values, "|")).alias("bad_values"),
+            F.sum("count").alias("n_rows"),
+            F.when(F.count("bad_value") > 0, values).alias("bad_values"),
         )
     )
 
@@ -107,18 +75,41 @@ def validation_report(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     return findings(listing).unionByName(no_rows, allowMissingColumns=True)
 
 
-def with_validity(datasets: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add ``is_valid``: whether the dataset has rows and none of them has an error."""
-    failed = fails_any(error_checks(require_listing(listing)))
-    verdicts = listing.groupBy("dataset_id").agg(F.bool_and(~failed).alias("is_valid"))
-    return datasets.join(verdicts, "dataset_id", "left").fillna({"is_valid": False})
-
-
 def valid_datasets(datasets: DataFrame, listing: DataFrame) -> DataFrame:
-    """The registered datasets that may be analysed."""
-    return with_validity(datasets, listing).where("is_valid")
+    """The registered datasets that may be analysed: they have rows, and none has an error."""
+    failed = fails_any(checks_for(require_listing(listing), ERROR))
+    verdicts = listing.groupBy("dataset_id").agg(F.bool_or(failed).alias("has_error"))
+    return datasets.join(verdicts.where("not has_error"), "dataset_id", "left_semi")
 
 
-def _failed_cells(rows: DataFrame, checks: list[Check]) -> DataFrame:
+def _failed_cells(rows: DataFrame, *severities: str) -> DataFrame:
+    checks = checks_for(rows, *severities)
     failed = rows.where(fails_any(checks)).select("*", F.inline(failures(checks)))
-    return failed.where(F.col("check_name").isNotNull())
+    return failed.where("check_name is not null")
+
+
+@cache
+def _checks() -> list[Check]:
+    def check(name: str, column: str, severity: str, fails: Column) -> Check:
+        finding = F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(severity).alias("severity"),
+            F.col(column).alias("cell_value"),
+        )
+        return Check(column, severity, fails, F.when(fails, finding))
+
+    date = F.col("receivedate")
+    return [
+        check("null_id", CASE_ID, ERROR, F.isnull(CASE_ID)),
+        check("date_format", "receivedate", ERROR, date.isNotNull() & ~has_date_format(date)),
+        *(
+            check("domain", column, ERROR, ~F.col(column).isin(*allowed))
+            for column, allowed in DOMAINS.items()
+        ),
+        check("token_mismatch", OUTCOMES, WARNING, comma_count(TERMS) != comma_count(OUTCOMES)),
+        *(
+            check("missing_value", column, WARNING, F.isnull(column))
+            for column in ("occurcountry", "patient_patientonsetage")
+        ),
+    ]

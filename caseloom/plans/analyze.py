@@ -14,7 +14,7 @@ from caseloom.operators.evidence import (
     listing_figures,
     with_evidence,
 )
-from caseloom.operators.groups import salted_join
+from caseloom.operators.groups import only_for
 from caseloom.operators.metrics import report_figures
 from caseloom.operators.validation import ERROR, WARNING, validation_report
 from caseloom.plans.ingest import DELIVERY, take_in_deliveries
@@ -67,7 +67,7 @@ def analyze_datasets(listing: DataFrame, datasets: DataFrame, store: Store) -> D
         findings, _ = commit.write_all({FINDINGS: report, CHECKED: checked})
         statuses = commit.write(STATUSES, _statuses(datasets, findings))
         valid = statuses.where(F.col("status") == "analysed")
-        rows = salted_join(listing, valid.select("dataset_id"), "dataset_id", "left_semi")
+        rows = only_for(listing, valid, ["dataset_id"])
         cases, reactions, _ = commit.write_all(
             {
                 CASES: case_table(rows),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.admission import is_loaded
 from caseloom.operators.cases import case_versions, merge_versions
-from caseloom.operators.groups import first_row, salted_join
+from caseloom.operators.groups import first_row, only_for
 from caseloom.plans.ingest import DELIVERY, take_in_deliveries
 from caseloom.schema import CASE_KEY
 from caseloom.sources.store import Store, Table
@@ -39,7 +39,7 @@ def merge_deliveries(deliveries: DataFrame, inbox: DataFrame | str, store: Store
 
     with store.commit() as commit:
         merged = commit.write(MERGED_DELIVERIES, new_files.select(DELIVERY, *_SAME_CONTENT))
-        rows = salted_join(intake.rows, merged.select(DELIVERY), DELIVERY, "left_semi", "row_no")
+        rows = only_for(intake.rows, merged, [DELIVERY], salt_by="row_no")
         versions = case_versions(
             rows.withColumnRenamed("row_no", "row_order"), DELIVERY, F.lit("new").alias("change_type")
         )

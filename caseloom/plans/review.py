@@ -27,6 +27,7 @@ from caseloom.sources.store import Store, Table
 
 STATES = Table("review_states", key=("dataset_id",))
 UNREADABLE = Table("unreadable_states", owner=STATES)
+APPLIED = Table("applied_commands")
 REFUSED = Table("refused_commands", key=("event_id",))
 
 
@@ -58,20 +59,32 @@ def apply_reviews(
 ) -> DataFrame:
     """Apply a log of commands and return the stored entries. Applying it again changes nothing.
 
-    A dataset starts from its state in the store, else from the one in ``saved``, else from nothing.
-    Stored states that no command concerns are not rewritten.
+    Only states that are new to the store or have new commands are written. The store keeps the
+    commands too, so one that comes in a later run still takes its place in ``event_id`` order.
     """
-    commands = accepted_commands(events, sections)
+    commands = new_commands = store.unseen(accepted_commands(events, sections), APPLIED, ["event_id"])
     before = store.unseen(saved, STATES, ["dataset_id"])
+    concerned = new_commands.select("dataset_id").distinct()
     if store.has(STATES):
-        concerned = commands.select("dataset_id").distinct()
         before = before.unionByName(store.read(STATES, matching=concerned))
-    tables = _state_tables(before, read_reviews(before, commands))
+    if store.has(APPLIED):
+        commands = commands.unionByName(store.read(APPLIED, matching=concerned))
+
+    reviews = read_reviews(before, commands)
+    applied = new_commands.join(reviews.unreadable, "dataset_id", "left_anti")
+    logs = {APPLIED: applied, REFUSED: refused_commands(events, sections)}
     with store.commit() as commit:
-        commit.write_all({**tables, REFUSED: refused_commands(events, sections)})
+        commit.write_all({**_state_tables(before, reviews), **logs})
     return stored_entries(store)
 
 
+def latest_states(saved: DataFrame, store: Store) -> DataFrame:
+    """Each dataset's JSON state: the one in the store, or else the one in ``saved``."""
+    if not store.has(STATES):
+        return saved
+    return store.read(STATES).unionByName(store.unseen(saved, STATES, ["dataset_id"]))
+
+
 def stored_entries(store: Store) -> DataFrame:
     """The entries of all readable states in the store."""
     return saved_entries(parse_states(store.read(STATES))).select(*SECTION_KEY, *ENTRY_COLUMNS)

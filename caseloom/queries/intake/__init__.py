@@ -50,6 +50,12 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validation_report(tables.listing, tables["datasets"])
 
 
+def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors and warnings in each delivered file that has all required columns."""
+    tables = Warehouse(spark, data_dir)
+    return ingest.take_in_deliveries(tables["deliveries"], tables["inbox_files"]).findings
+
+
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job: each delivery's status, and its rows and cases in the raw table."""
     tables = Warehouse(spark, data_dir)
@@ -73,12 +79,11 @@ def case_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded_deliveries(tables: Warehouse) -> DataFrame:
-    files = inbox.announced_files(tables["deliveries"], tables["inbox_files"])
-    return inbox.decode_files(files, ["delivery_id", "file_path"])
+    return inbox.decode_deliveries(tables["deliveries"], tables["inbox_files"])
 
 
 def _scan_inbox(tables: Warehouse, *suffixes: str) -> DataFrame:
     folder = scratch_folder(tables.spark, "inbox")
     inbox.unpack_archive(tables["inbox_files"].where(inbox.has_suffix(*suffixes)), folder)
     files = inbox.archived_names(inbox.folder_files(tables.spark, folder))
-    return inbox.data_rows(inbox.decode_files(files, ["file_path"]))
+    return inbox.data_rows(inbox.decode_files(files))

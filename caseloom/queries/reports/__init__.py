@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseloom.operators import rendering
 from caseloom.operators.cases import case_listing
 from caseloom.operators.evidence import listing_figures
-from caseloom.operators.groups import salted_join
+from caseloom.operators.groups import only_for
 from caseloom.operators.review import review_gate
 from caseloom.plans import generate, publish
 from caseloom.plans import review as review_job
@@ -32,10 +32,8 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete case index of every report, as Markdown lines."""
     tables = Warehouse(spark, data_dir)
-    registered = tables["datasets"].select("dataset_id")
-    cases = case_listing(tables.listing)
-    indexed = salted_join(cases, registered, "dataset_id", "left_semi", salt_by="case_no")
-    return rendering.case_index_lines(indexed, registered)
+    cases = only_for(case_listing(tables.listing), tables["datasets"], ["dataset_id"], "case_no")
+    return rendering.case_index_lines(cases, tables["datasets"])
 
 
 def report_manifest(

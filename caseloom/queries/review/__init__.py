@@ -38,6 +38,13 @@ def review_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.review_state(commands_of(Warehouse(spark, data_dir)))
 
 
+def refused_review_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commands that changed nothing, with the reason, so that their authors can be told."""
+    tables = Warehouse(spark, data_dir)
+    refused = review.refused_commands(tables["review_events"], tables.sections)
+    return refused.select("event_id", *SECTION_KEY, "review_action", "reason")
+
+
 def review_state_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all saved JSON states again: their entries, as read back."""
     return review_job.import_states(Warehouse(spark, data_dir)["review_files"], scratch_store(spark))

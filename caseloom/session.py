@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,10 +29,33 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step gets: the configured shuffle width, at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    """How many tasks a wide step gets: the shuffle width, and at least one per core.
+
+    On a single machine, Spark's default width only counts if it was asked for.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_WIDTH, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_WIDTH)), cores)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Apply, for a while, those of ``settings`` that the session has not chosen for itself."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
 
 
 def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
@@ -40,6 +66,11 @@ def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *by)
 
 
+def run_through(rows: DataFrame) -> None:
+    """Compute all of ``rows`` for the effect that this has, and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -56,9 +56,13 @@ class Folder:
         entries = self._fs.get_file_info(fs.FileSelector(self._path(subfolder), True))
         return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
 
+    def open(self, name: str) -> BinaryIO:
+        """A file, opened for reading."""
+        return self._fs.open_input_file(self._path(name))
+
     def read(self, name: str) -> bytes:
         """The bytes of a file."""
-        with self._fs.open_input_file(self._path(name)) as source:
+        with self.open(name) as source:
             return source.read()
 
     def write(self, name: str, content: bytes) -> None:
@@ -118,8 +122,10 @@ def fetch_files(wanted: DataFrame, folder: str) -> DataFrame:
     return wanted.mapInArrow(fetch, schema)
 
 
-def for_each_row(rows: DataFrame, folder: str, action: Callable[..., Any]) -> None:
-    """Run ``action(Folder, *values)`` on the executors for every row.
+def after_each_row(
+    rows: DataFrame, folder: str, action: Callable[..., Any], arguments: list[str]
+) -> DataFrame:
+    """The other columns of ``rows``, each row coming once ``action(Folder, *arguments)`` has run.
 
     A task that is lost runs again, so ``action`` must be safe to repeat.
     """
@@ -128,14 +134,14 @@ def for_each_row(rows: DataFrame, folder: str, action: Callable[..., Any]) -> No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = Folder(location)
         for batch in batches:
-            for values in zip(*batch.columns):
+            for values in zip(*batch.select(arguments).columns):
                 action(root, *(value.as_py() for value in values))
-        yield from ()
+            yield batch.drop_columns(arguments)
 
-    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+    return rows.mapInArrow(run, rows.drop(*arguments).schema)
 
 
-def put_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``file_bytes`` to its ``file_path`` below ``folder``."""
+def put_files(files: DataFrame, folder: str) -> DataFrame:
+    """The other columns of ``files``, each row once its ``file_bytes`` lie at its ``file_path``."""
     Folder(qualified(files.sparkSession, folder)).create("")
-    for_each_row(files.select("file_path", "file_bytes"), folder, Folder.write)
+    return after_each_row(files, folder, Folder.write, ["file_path", "file_bytes"])

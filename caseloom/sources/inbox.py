@@ -8,8 +8,11 @@ position, whereas every sender has a header of their own, and it cannot reject a
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caseloom.operators.groups import tiled_join
 from caseloom.schema import LISTING_COLUMNS
-from caseloom.session import ship_with_tasks, spread
-from caseloom.sources.files import fetch_files, put_files, qualified
-from caseloom.sources.formats import DAMAGE, READERS
+from caseloom.session import run_through, ship_with_tasks, spread
+from caseloom.sources.files import Folder, put_files, qualified
+from caseloom.sources.formats import DAMAGE, READERS, Records
 from caseloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -32,6 +36,9 @@ MAX_HELD_RECORDS = 50_000
 
 FILE_COLUMNS = ("status", "problem", "sha256", "header", "n_rows")
 
+Opener = Callable[[], BinaryIO]
+
+_CONTENT = ("is_folder", "file_bytes")
 _DECODED = (
     "row_no bigint, "
     + "".join(f"{column} string, " for column in LISTING_COLUMNS)
@@ -40,13 +47,13 @@ _DECODED = (
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def announced_files(deliveries: DataFrame, inbox: DataFrame | str) -> DataFrame:
-    """Each delivery with its file, from an inbox folder or from an archive table of one."""
+def decode_deliveries(deliveries: DataFrame, inbox: DataFrame | str) -> DataFrame:
+    """``decode_files`` for each delivery, from an inbox folder or from an archive table of one."""
     wanted = deliveries.select("delivery_id", "dataset_id", "file_path")
     if isinstance(inbox, str):
-        return fetch_files(spread(wanted, "delivery_id"), inbox)
-    entries = inbox.select("file_path", "is_folder", "file_bytes")
-    return spread(wanted.join(entries, "file_path", "left"), "delivery_id")
+        return decode_files(spread(wanted, "delivery_id"), folder=inbox)
+    entries = inbox.select("file_path", *_CONTENT)
+    return decode_files(tiled_join(wanted, entries, ["file_path"], "delivery_id", how="left"))
 
 
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +84,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     for character, code in {r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F", r"\*": "%2A"}.items():
         name = F.regexp_replace(name, character, code)
     files = archive.where(~F.col("is_folder") & F.isnotnull("file_bytes"))
-    put_files(files.withColumn("file_path", name), folder)
+    run_through(put_files(files.withColumn("file_path", name), folder))
 
 
 def archived_names(files: DataFrame) -> DataFrame:
@@ -85,23 +92,35 @@ def archived_names(files: DataFrame) -> DataFrame:
     return files.withColumn("file_path", F.url_decode("file_path"))
 
 
-def decode_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Read every file by its suffix. The columns ``keys`` identify a file and are kept.
+def decode_files(files: DataFrame, folder: str | None = None) -> DataFrame:
+    """Read every file by its suffix, keeping all columns of ``files`` but the content.
 
-    Each file gives a summary, with ``row_no`` 0 and the ``FILE_COLUMNS``. Only a file whose status
-    is 'ok' also gives its data rows, from ``row_no`` 1.
+    With a ``folder``, the rows need no content: tasks open each ``file_path`` there themselves and
+    read it as a stream, whatever its size. Each file gives a summary, with ``row_no`` 0 and the
+    ``FILE_COLUMNS``. Only a file whose status is 'ok' also gives its data rows, from ``row_no`` 1.
     """
-    named = files.select(F.struct(*keys).alias("key"), "file_path", "is_folder", "file_bytes")
-    schema = StructType([*named.schema["key"].dataType, *StructType.fromDDL(_DECODED)])
+    kept = files.drop(*_CONTENT).schema
+    schema = StructType([*kept, *StructType.fromDDL(_DECODED)])
     arrow_schema = to_arrow_schema(schema)
+    location = folder and qualified(files.sparkSession, folder)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        root = location and Folder(location)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            path, key = file["file_path"], tuple(file[name] for name in kept.names)
+            if root:
+                is_folder, opener = root.is_folder(path), partial(root.open, path)
+            else:
+                is_folder, content = file["is_folder"], file["file_bytes"]
+                opener = None if content is None else partial(io.BytesIO, content)
+            yield from (key + row for row in _decode(path, is_folder, opener))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = ([cell.as_py() for cell in row] for b in batches for row in zip(*b.columns))
-        rows = ((*key.values(), *row) for key, *file in entries for row in _decode(*file))
+        rows = rows_of(batches)
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
-    return named.mapInArrow(decode, schema)
+    return files.mapInArrow(decode, schema)
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -140,37 +159,53 @@ def _below(binary_files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _decode(path: str, is_folder: bool | None, content: bytes | None) -> Iterator[tuple]:
+def _decode(path: str, is_folder: bool | None, opener: Opener | None) -> Iterator[tuple]:
     """One file's summary, followed by its data rows if all of it can be read."""
-    digest = None if is_folder or content is None else hashlib.sha256(content).hexdigest()
-
-    def summary(status, problem=None, header=None, n_rows=None) -> tuple:
-        return (0, *[None] * len(LISTING_COLUMNS), status, problem, digest, header, n_rows)
-
-    read = READERS.get(path.lower().rpartition(".")[2]) if "." in path else None
     if is_folder is not False:
-        yield summary("not_a_file" if is_folder else "missing")
+        yield _summary("not_a_file" if is_folder else "missing")
         return
-    if read is None:
-        yield summary("unsupported")
+    digest = opener and _sha256(opener)
+    read = READERS.get(path.lower().rpartition(".")[2]) if "." in path else None
+    if read is None or digest in (None, hashlib.sha256().hexdigest()):
+        yield _summary("empty" if read else "unsupported", digest)
         return
+
+    def records() -> Records:
+        with opener() as source:
+            yield from read(source)
+
     try:
-        records = read(content) if content else iter(())
-        held = list(islice(records, MAX_HELD_RECORDS))
-        n_records = len(held) + sum(1 for _ in records)
+        unread = records()
+        held = list(islice(unread, MAX_HELD_RECORDS))
+        n_records = len(held) + sum(1 for _ in unread)
     except DAMAGE as damage:
-        yield summary("unparsable", problem=str(damage))
+        yield _summary("unparsable", digest, problem=str(damage))
         return
     if n_records < 2:
-        yield summary("empty")
+        yield _summary("empty", digest)
         return
+    header = [name for name in LISTING_COLUMNS if name in held[0]]
+    yield _summary("ok", digest, header=header, n_rows=n_records - 1)
+    yield from _data_rows(iter(held) if len(held) == n_records else records())
+
+
+def _sha256(opener: Opener) -> str:
+    digest = hashlib.sha256()
+    with opener() as source:
+        while block := source.read(1 << 20):
+            digest.update(block)
+    return digest.hexdigest()
+
+
+def _summary(status: str, sha256: str | None = None, **details: Any) -> tuple:
+    values = {"status": status, "sha256": sha256, **details}
+    return (0, *[None] * len(LISTING_COLUMNS), *map(values.get, FILE_COLUMNS))
+
 
-    header = held[0]
-    places = {name: header.index(name) for name in LISTING_COLUMNS if name in header}
-    yield summary("ok", header=list(places), n_rows=n_records - 1)
-    wanted = [places.get(name, -1) for name in LISTING_COLUMNS]
+def _data_rows(records: Records) -> Iterator[tuple]:
+    header = next(records)
+    places = [header.index(name) if name in header else -1 for name in LISTING_COLUMNS]
     no_summary = [None] * len(FILE_COLUMNS)
-    records = held if len(held) == n_records else read(content)
-    for row_no, record in enumerate(islice(records, 1, None), start=1):
-        cells = [record[place] or None if 0 <= place < len(record) else None for place in wanted]
+    for row_no, record in enumerate(records, start=1):
+        cells = [record[place] or None if 0 <= place < len(record) else None for place in places]
         yield (row_no, *cells, *no_summary)

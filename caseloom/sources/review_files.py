@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions import display
-from caseloom.functions.common import or_else
+from caseloom.functions.common import once, or_else
 from caseloom.operators.review import ENTRY_COLUMNS, PENDING
 
 # The statuses that a saved entry may have.
@@ -23,20 +25,7 @@ def parse_states(files: DataFrame) -> DataFrame:
 
     One bad entry makes the whole state unreadable, as nobody can tell what it had approved.
     """
-    # Spark stops reading after the first value. The envelope makes it notice trailing text.
-    enveloped = display.text('{"state":', F.col("state_json"), ',"closed":true}')
-    reviews = F.col("parsed.state.reviews")
-    no_reviews = ~F.array_contains(F.json_object_keys("state_json"), "reviews")
-    well_formed = (
-        F.col("parsed.closed") & F.isnull("parsed.corrupt") & (reviews.isNotNull() | no_reviews)
-    )
-    valid = F.forall("saved", lambda saved: or_else(_is_valid(saved["value"]), False))
-    return (
-        files.withColumn("parsed", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-        .withColumn("saved", F.coalesce(_last_of_each_key(reviews), F.array()))
-        .withColumn("entries", F.when(well_formed & valid, F.transform("saved", _entry)))
-        .select("dataset_id", "state_json", "entries")
-    )
+    return files.select("dataset_id", "state_json", _entries().alias("entries"))
 
 
 def saved_entries(states: DataFrame) -> DataFrame:
@@ -60,6 +49,23 @@ def state_documents(entries: DataFrame) -> DataFrame:
     return entries.groupBy("dataset_id").agg(document.alias("state_json"))
 
 
+@cache
+def _entries() -> Column:
+    def if_all_valid(saved: Column) -> Column:
+        valid = F.forall(saved, lambda item: or_else(_is_valid(item["value"]), False))
+        return F.when(valid, F.transform(saved, _entry))
+
+    def if_well_formed(parsed: Column) -> Column:
+        reviews = parsed["state"]["reviews"]
+        no_reviews = ~F.array_contains(F.json_object_keys("state_json"), "reviews")
+        whole = parsed["closed"] & parsed["corrupt"].isNull() & (reviews.isNotNull() | no_reviews)
+        return F.when(whole, once(F.coalesce(_last_of_each_key(reviews), F.array()), if_all_valid))
+
+    # Spark stops reading after the first value. The envelope makes it notice trailing text.
+    enveloped = display.text('{"state":', F.col("state_json"), ',"closed":true}')
+    return once(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON), if_well_formed)
+
+
 def _last_of_each_key(reviews: Column) -> Column:
     keys_from_last = F.reverse(F.map_keys(reviews))
     return F.filter(

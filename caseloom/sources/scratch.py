@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseloom.session import is_local
 from caseloom.sources.files import Folder, qualified
 
 # For each shared folder in use: the subfolder that this process made, and how to remove it.
@@ -34,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -50,7 +51,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="caseloom-"))
     return context.getCheckpointDir()

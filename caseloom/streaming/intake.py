@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caseloom.operators.validation import error_checks, fails_any, failures
+from caseloom.operators.validation import ERROR, checks_for, fails_any, failures
 from caseloom.plans.ingest import take_in
 from caseloom.schema import require_listing
+from caseloom.sources.inbox import decode_files
 from caseloom.sources.store import Commit, Store, Table
 from caseloom.streaming.runtime import into_store
 
@@ -24,7 +25,7 @@ def ingest_files(files: DataFrame, store: Store) -> DataStreamWriter:
     """Load each file of a watched folder once, and record why any other was rejected."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        intake = take_in(batch, "file_path")
+        intake = take_in(decode_files(batch), "file_path")
         commit.write_all({LANDED_ROWS: intake.rows, LANDED_FILES: intake.receipts})
 
     return into_store(files, store, handle)
@@ -42,7 +43,7 @@ def landed_files(store: Store) -> DataFrame:
 
 def validate_rows(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Route each row to the accepted or the quarantine table, and keep ``VALIDITY`` current."""
-    checks = error_checks(require_listing(rows))
+    checks = checks_for(require_listing(rows), ERROR)
     offends, failed_checks = fails_any(checks), F.array_compact(failures(checks))
 
     def handle(batch: DataFrame, commit: Commit) -> None:

@@ -9,14 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from caseloom.session import SHUFFLE_WIDTH, defaults, run_through, task_count
 from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import Commit, Store
 
 REPLAY_BATCHES = 3
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def into_store(
     stream: DataFrame, store: Store, handle: Callable[[DataFrame, Commit], object]
@@ -30,7 +33,7 @@ def into_store(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(batch_id):
             # Spark saves a batch's state only while its rows are being read.
-            batch.write.format("noop").mode("append").save()
+            run_through(batch)
             return
         with store.commit(batch_id) as commit:
             handle(batch, commit)
@@ -42,9 +45,22 @@ def into_store(
     )
 
 
+def run(writer: DataStreamWriter) -> None:
+    """Start a job and wait until it ends. State lies on disk, since it grows with the cases."""
+    spark = SparkSession.active()
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+        SHUFFLE_WIDTH: task_count(spark),
+    }
+    with defaults(spark, settings):
+        writer.start().awaitTermination()
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    run(writer.trigger(availableNow=True))
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
