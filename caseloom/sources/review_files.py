@@ -16,7 +16,7 @@ STATUSES = ("pending", "approved", "flagged", "edited", "analysis_approved")
 
 # Variants keep a value's JSON type, and tell an explicit null from an absent field.
 _ENTRY = "struct<section:variant,status:variant,reviewer_notes:variant,edited_text:variant>"
-_ENVELOPE = f"state struct<reviews:map<string,{_ENTRY}>>, closed boolean, corrupt string"
+_ENVELOPE = f"states array<struct<reviews:map<string,{_ENTRY}>>>, closed boolean, corrupt string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -56,13 +56,14 @@ def _entries() -> Column:
         return F.when(valid, F.transform(saved, _entry))
 
     def if_well_formed(parsed: Column) -> Column:
-        reviews = parsed["state"]["reviews"]
+        reviews = F.get(parsed["states"], 0)["reviews"]
         no_reviews = ~F.array_contains(F.json_object_keys("state_json"), "reviews")
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (reviews.isNotNull() | no_reviews)
-        return F.when(whole, once(F.coalesce(_last_of_each_key(reviews), F.array()), if_all_valid))
+        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["states"]) == 1)
+        saved = F.coalesce(_last_of_each_key(reviews), F.array())
+        return F.when(whole & (reviews.isNotNull() | no_reviews), once(saved, if_all_valid))
 
     # Spark stops reading after the first value. The envelope makes it notice trailing text.
-    enveloped = display.text('{"state":', F.col("state_json"), ',"closed":true}')
+    enveloped = display.text('{"states":[', F.col("state_json"), '],"closed":true}')
     return once(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON), if_well_formed)
 
 
