@@ -42,7 +42,8 @@ def followup_conflicts(listing: DataFrame) -> DataFrame:
         .agg(*spans)
     )
     contested = variants.groupBy(*CASE_KEY).count().where("count > 1")
-    compared = labelled_rows({name: F.col(name) for name in COMPARED_COLUMNS}, "column_name", "value")
+    columns = {name: F.col(name) for name in COMPARED_COLUMNS}
+    compared = labelled_rows(columns, "column_name", "value")
     n_filled = F.when(F.isnotnull("value"), F.col("n")).otherwise(0)
     return (
         only_for(variants, contested, CASE_KEY, salt_by="first")

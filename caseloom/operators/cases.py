@@ -185,7 +185,7 @@ def case_listing(listing: DataFrame) -> DataFrame:
 
 
 def _merged_terms(rows: DataFrame) -> DataFrame:
-    """The ordered terms of the few cases that have several rows; only these are shuffled by term."""
+    """The ordered terms of the cases with several rows; only these few are shuffled by term."""
     with_followups = rows.groupBy(*CASE_KEY).count().where("count > 1")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (

@@ -9,7 +9,7 @@ from caseloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between nodes ``a`` and ``b``: each ``node`` with its component's smallest, ``root``.
+    """For links between ``a`` and ``b``: each ``node`` with ``root``, its component's smallest.
 
     Roots have no row of their own. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), which shorten long chains

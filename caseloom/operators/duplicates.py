@@ -129,7 +129,8 @@ def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
         return F.floor((F.col("lead.day") + shift) / (max_days + 1))
 
     # The smaller case of a match shares two thirds of its terms, so fewer of its leads count.
-    smaller = side(distinct.where(3 * F.size("lead.terms") >= 2 * F.col("lead.size")), "a", week_of(0))
+    long_enough = 3 * F.size("lead.terms") >= 2 * F.col("lead.size")
+    smaller = side(distinct.where(long_enough), "a", week_of(0))
     larger = side(distinct, "b", F.explode(F.sequence(week_of(-max_days), week_of(max_days))))
     sizes = F.col("a.size") + F.col("b.size")
     in_order = F.array("a.size", "first_a") < F.array("b.size", "first_b")

@@ -164,7 +164,7 @@ def _claims(*rules: ClaimRule) -> Column:
 
 
 def _beside(texts: DataFrame, per_section: DataFrame) -> DataFrame:
-    """Texts with their section's columns, spread out because matching costs far more than moving."""
+    """Texts with their section's columns, spread out, as matching costs far more than moving."""
     return spread(texts.join(per_section, SECTION_KEY))
 
 

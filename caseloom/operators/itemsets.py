@@ -21,15 +21,16 @@ def frequent_reaction_sets(
     differ in just their last term, so rare combinations are never spelled out. MLlib's FP-growth
     has no limit on set size and mines each term in a single task, which rules it out here.
     """
-    baskets = materialize(term_sets(identified(listing), CASE_KEY))
-    n_cases = baskets.count()
+    holder = F.min("row_order").alias("holder")
+    cases = materialize(term_sets(identified(listing), CASE_KEY, holder).drop(*CASE_KEY))
+    n_cases = cases.count()
     threshold = max(min_cases, -(-n_cases // one_in))
 
     # A set is its ``stem``, the sorted earlier terms each followed by a comma, and its ``last``.
-    proposed = baskets.select(*CASE_KEY, F.lit("").alias("stem"), F.explode("terms").alias("last"))
+    proposed = cases.selectExpr("holder", "1 as n_cases", "'' as stem", "explode(terms) as last")
     levels = []
     for size in range(1, max_size + 1):
-        counts = proposed.groupBy("stem", "last").agg(F.count("*").alias("n_cases"))
+        counts = proposed.groupBy("stem", "last").agg(F.sum("n_cases").alias("n_cases"))
         frequent = materialize(counts.where(F.col("n_cases") >= threshold))
         levels.append(frequent.withColumn("set_size", F.lit(size)))
         if size < max_size:
@@ -48,15 +49,26 @@ def frequent_reaction_sets(
 
 
 def _extended(held: DataFrame) -> DataFrame:
-    """The sets one term longer that each case proposes, given the frequent sets that it holds."""
-    endings = materialize(
-        held.groupBy(*CASE_KEY, "stem")
+    """The sets one term longer that each holder proposes, given the frequent sets that it holds.
+
+    Holders that would propose the same sets are merged first, so copies cost no more than one case.
+    """
+    per_holder = (
+        held.groupBy("holder", "n_cases", "stem")
         .agg(F.sort_array(F.collect_list("last")).alias("endings"))
         .where(F.size("endings") > 1)
     )
+    merged = per_holder.groupBy("stem", "endings").agg(
+        F.min("holder").alias("holder"), F.sum("n_cases").alias("n_cases")
+    )
     later = F.slice("endings", F.col("index") + 2, F.size("endings"))
-    return endings.select("*", F.posexplode("endings").alias("index", "ending")).select(
-        *CASE_KEY,
-        F.concat("stem", "ending", F.lit(",")).alias("stem"),
-        F.explode(later).alias("last"),
+    return (
+        materialize(merged)
+        .select("*", F.posexplode("endings").alias("index", "ending"))
+        .select(
+            "holder",
+            "n_cases",
+            F.concat("stem", "ending", F.lit(",")).alias("stem"),
+            F.explode(later).alias("last"),
+        )
     )

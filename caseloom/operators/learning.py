@@ -85,11 +85,8 @@ def _scores(
     rows: DataFrame, keep: list[str], tokens: Column, label: Column, is_new: Column
 ) -> DataFrame:
     """Fit a logistic regression to the labelled earlier rows, and give each new row a ``score``."""
-    examples = materialize(
-        rows.select(
-            *keep, tokens.alias("tokens"), label.cast("double").alias("label"), is_new.alias("is_new")
-        )
-    )
+    columns = {"tokens": tokens, "label": label.cast("double"), "is_new": is_new}
+    examples = materialize(rows.withColumns(columns).select(*keep, *columns))
     training = examples.where(~F.col("is_new") & F.isnotnull("label"))
     new = examples.where("is_new")
     n_examples, share = training.agg(F.count("*"), F.avg("label")).first()

@@ -166,8 +166,8 @@ def report_figures(
     """Add to each row of ``datasets`` every figure that its report shows.
 
     These are the four case counts, the period, and a tally (``array<struct<label, n>>`` by label)
-    for each of ``TALLIES``. All come from one pass over the cases and one over the reactions. Labels
-    are counted, and terms cut to the top ``k``, before anything is gathered per dataset.
+    for each of ``TALLIES``. All come from one pass over the cases and one over the reactions.
+    Labels are counted, and terms cut to the top ``k``, before anything is gathered per dataset.
     """
     entry = F.struct("tally", F.struct("label", "n").alias("item"))
     gathered = (

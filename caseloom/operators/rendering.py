@@ -184,9 +184,10 @@ def report_lines(passages: DataFrame) -> DataFrame:
 def _numbered(rows: DataFrame, lines_before: Column) -> DataFrame:
     """Replace the array ``lines`` by one row per ``line`` with its ``line_no``."""
     kept = [column for column in rows.columns if column != "lines"]
-    return rows.select(
-        *kept, lines_before.alias("_before"), F.posexplode_outer("lines").alias("_index", "line")
-    ).select(*kept, (F.col("_before") + F.col("_index") + 1).cast("bigint").alias("line_no"), "line")
+    each_line = F.posexplode_outer("lines").alias("_index", "line")
+    line_no = (F.col("_before") + F.col("_index") + 1).cast("bigint").alias("line_no")
+    unpacked = rows.select(*kept, lines_before.alias("_before"), each_line)
+    return unpacked.select(*kept, line_no, "line")
 
 
 def _passage(block_no: Column | int, stage: int, position: Column | int, text: Column) -> Column:

@@ -26,7 +26,8 @@ class Check(NamedTuple):
 def checks_for(rows: DataFrame, *severities: str) -> list[Check]:
     """The checks of these severities, leaving out those on optional columns that ``rows`` lacks."""
     present = set(rows.columns)
-    return [check for check in _checks() if check.severity in severities and check.column in present]
+    applicable = [check for check in _checks() if check.column in present]
+    return [check for check in applicable if check.severity in severities]
 
 
 def fails_any(checks: list[Check]) -> Column:

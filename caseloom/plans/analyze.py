@@ -39,7 +39,7 @@ HEADLINES = (
 
 
 def analyze_deliveries(deliveries: DataFrame, inbox: DataFrame | str) -> DataFrame:
-    """Each delivery's status, with the headline figures of a loaded file or else the ``problem``."""
+    """Each delivery's status, with its headline figures or else its ``problem``."""
     intake = take_in_deliveries(deliveries, inbox)
     loaded = intake.receipts.where(is_loaded()).select(F.col(DELIVERY).alias("dataset_id"))
     figures = listing_figures(as_listing(intake.rows, DELIVERY), loaded).select(
@@ -82,8 +82,9 @@ def analyze_datasets(listing: DataFrame, datasets: DataFrame, store: Store) -> D
 
 def stored_summary(datasets: DataFrame, store: Store) -> DataFrame:
     """What the store holds for each of ``datasets``: status, row counts and headline evidence."""
+    shown = F.col("display_value")
     headlines = [
-        F.max(F.when(F.col("evidence_id") == name, F.col("display_value"))).alias(name.split(".")[1])
+        F.max(F.when(F.col("evidence_id") == name, shown)).alias(name.partition(".")[2])
         for name in HEADLINES
     ]
     contents = {

@@ -30,8 +30,8 @@ def seed_case_table(listing: DataFrame, store: Store) -> None:
 def merge_deliveries(deliveries: DataFrame, inbox: DataFrame | str, store: Store) -> DataFrame:
     """Upsert the loadable deliveries, and return the cases that any delivery has touched.
 
-    A known case keeps its values and only counts more rows. Only touched cases are written, together
-    with the record of the merged files, so that no content is merged into a dataset twice.
+    A known case keeps its values and only counts more rows. Only touched cases are written, in
+    one commit with the record of the merged files, so no content is merged into a dataset twice.
     """
     intake = take_in_deliveries(store.unseen(deliveries, MERGED_DELIVERIES, [DELIVERY]), inbox)
     originals = first_row(intake.receipts.where(is_loaded()), _SAME_CONTENT, [DELIVERY])
@@ -40,9 +40,8 @@ def merge_deliveries(deliveries: DataFrame, inbox: DataFrame | str, store: Store
     with store.commit() as commit:
         merged = commit.write(MERGED_DELIVERIES, new_files.select(DELIVERY, *_SAME_CONTENT))
         rows = only_for(intake.rows, merged, [DELIVERY], salt_by="row_no")
-        versions = case_versions(
-            rows.withColumnRenamed("row_no", "row_order"), DELIVERY, F.lit("new").alias("change_type")
-        )
+        rows = rows.withColumns({"row_order": F.col("row_no"), "change_type": F.lit("new")})
+        versions = case_versions(rows, DELIVERY, "change_type")
         stored_first = F.struct(F.col("change_type") == "new", DELIVERY, "row_order")
         touched = merge_versions(store.with_stored(versions, CASES), stored_first)
         changes = {"new": "inserted", "unchanged": "updated"}

@@ -62,9 +62,9 @@ def apply_reviews(
     Only states that are new to the store or have new commands are written. The store keeps the
     commands too, so one that comes in a later run still takes its place in ``event_id`` order.
     """
-    commands = new_commands = store.unseen(accepted_commands(events, sections), APPLIED, ["event_id"])
-    before = store.unseen(saved, STATES, ["dataset_id"])
+    new_commands = store.unseen(accepted_commands(events, sections), APPLIED, ["event_id"])
     concerned = new_commands.select("dataset_id").distinct()
+    before, commands = store.unseen(saved, STATES, ["dataset_id"]), new_commands
     if store.has(STATES):
         before = before.unionByName(store.read(STATES, matching=concerned))
     if store.has(APPLIED):

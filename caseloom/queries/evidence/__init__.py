@@ -54,8 +54,8 @@ def missing_evidence(
 ) -> DataFrame:
     """Drafted sections that are unknown, or that need evidence which was never computed."""
     tables = Warehouse(spark, data_dir)
-    analysed = valid_datasets(tables["datasets"], tables.listing)
-    return evidence.missing_evidence(tables["narratives"], analysed, tables.sections, extra_required)
+    requests, analysed = tables["narratives"], valid_datasets(tables["datasets"], tables.listing)
+    return evidence.missing_evidence(requests, analysed, tables.sections, extra_required)
 
 
 def evidence_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,5 @@ def echo_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every prompt to the recorded endpoint, with retries: each text or why there is none."""
     model = recorded_model(Warehouse(spark, data_dir)["model_replies"])
-    return generate.generate_narratives(section_prompts(spark, data_dir), model, scratch_store(spark))
+    store = scratch_store(spark)
+    return generate.generate_narratives(section_prompts(spark, data_dir), model, store)

@@ -58,8 +58,8 @@ def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job: each delivery's status, and its rows and cases in the raw table."""
-    tables = Warehouse(spark, data_dir)
-    return ingest.ingest_deliveries(tables["deliveries"], tables["inbox_files"], scratch_store(spark))
+    tables, store = Warehouse(spark, data_dir), scratch_store(spark)
+    return ingest.ingest_deliveries(tables["deliveries"], tables["inbox_files"], store)
 
 
 def analyze_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,9 @@ def frequent_reaction_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per dataset, and estimate distinct cases and terms from those alone."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
+    summaries = sketches.dataset_sketches(tables.listing, tables["datasets"])
     with store.commit() as commit:
-        commit.write(DATASET_SKETCHES, sketches.dataset_sketches(tables.listing, tables["datasets"]))
+        commit.write(DATASET_SKETCHES, summaries)
     return sketches.distinct_estimates(store.read(DATASET_SKETCHES))
 
 

@@ -82,8 +82,9 @@ def rerun_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
         statuses = publish.with_invalid(outcomes, tables["datasets"])
         return statuses.select("dataset_id", F.col("status").alias(name))
 
-    first = run(tables["review_files"], "first_status")
-    review_job.apply_reviews(tables["review_files"], tables["review_events"], tables.sections, store)
+    saved = tables["review_files"]
+    first = run(saved, "first_status")
+    review_job.apply_reviews(saved, tables["review_events"], tables.sections, store)
     second = run(store.read(review_job.STATES), "second_status")
 
     wrote_first = F.col("first_status") == publish.WRITTEN
@@ -124,7 +125,8 @@ def generate_offline_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reports = intake.receipts.select(F.col(DELIVERY).alias("dataset_id"))
     measures = publish.measure_reports(reports, publication.folder)
-    return statuses.join(measures.withColumnRenamed("dataset_id", DELIVERY), DELIVERY, "left").select(
+    measures = measures.withColumnRenamed("dataset_id", DELIVERY)
+    return statuses.join(measures, DELIVERY, "left").select(
         DELIVERY, "dataset_id", "status", "n_lines", "n_draft_sections", "dataset_sha256"
     )
 

@@ -97,14 +97,15 @@ def hosted_model(
 
 def configured_model(spark: SparkSession) -> Model | None:
     """The hosted model that the ``spark.caseloom.model.*`` settings name; None without a URL."""
-    url = spark.conf.get("spark.caseloom.model.url", None)
+    setting = spark.conf.get
+    url = setting("spark.caseloom.model.url", None)
     if not url:
         return None
     return hosted_model(
         url,
-        spark.conf.get("spark.caseloom.model.name"),
-        tasks=int(spark.conf.get("spark.caseloom.model.tasks", str(HOSTED_TASKS))),
-        calls_per_task=int(spark.conf.get("spark.caseloom.model.callsPerTask", str(CALLS_PER_TASK))),
+        setting("spark.caseloom.model.name"),
+        tasks=int(setting("spark.caseloom.model.tasks", str(HOSTED_TASKS))),
+        calls_per_task=int(setting("spark.caseloom.model.callsPerTask", str(CALLS_PER_TASK))),
     )
 
 

@@ -31,7 +31,7 @@ _SENTENCES = [
     "No safety signal was established.",
     "No, a safety\xa0signal was established!",
     "\N{PILL}\N{PILL} A new SIGNAL; signalé is not one.",
-    "It cannot  be assessed whether Ex+ample (é) 2.5 caused it. Ex+ample (é) 2.5;\nit induced harm.",
+    "It cannot  be assessed whether Ex+ample (é) 2.5 caused it. Ex+ample (é) 2.5;\nit induced it.",
     "Due to " + "very " * 15 + "Examplol with a rather long name it failed.",
     "Not one two three four five six seven given, an unexpected withdrawal?",
     "We need to fill <the month>.\n\n## Case Index\n",
@@ -54,18 +54,19 @@ def write_odd_tables(folder: Path, settings_from: Path, seed: int = 7) -> None:
     rng = random.Random(seed)
     inbox = _inbox(rng)
     paths = [file["file_path"] for file in inbox] + ["never came.csv", "in/0.csv", "in/0.csv"]
+    senders = [1, 1, 2, 3, UNREGISTERED]
     tables = {
         "line_listing": _listing(rng),
         "datasets": _datasets(rng),
         "deliveries": [
-            {"delivery_id": n, "dataset_id": rng.choice([1, 1, 2, 3, UNREGISTERED]), "file_path": path}
+            {"delivery_id": n, "dataset_id": rng.choice(senders), "file_path": path}
             for n, path in enumerate(paths)
         ],
         "inbox_files": inbox,
         "narratives": _narratives(rng),
         "model_replies": _replies(rng),
         "review_events": _events(rng),
-        "review_files": [{"dataset_id": n, "state_json": s} for n, s in enumerate(_STATES, start=1)],
+        "review_files": [{"dataset_id": n, "state_json": s} for n, s in enumerate(_STATES, 1)],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rng.sample(rows, len(rows))), folder / f"{name}.parquet")
@@ -93,7 +94,8 @@ def _valid_row(rng: random.Random) -> dict:
 
 
 def _listing(rng: random.Random) -> list[dict]:
-    rows = [_valid_row(rng) | {"dataset_id": rng.choice([1, 1, 1, *range(1, 9)])} for _ in range(500)]
+    valid = [1, 1, 1, *range(1, 9)]
+    rows = [_valid_row(rng) | {"dataset_id": rng.choice(valid)} for _ in range(500)]
     faults = {
         "safetyreportid": [None],
         "serious": ["serious ", "Serious", ""],
@@ -156,11 +158,13 @@ def _replies(rng: random.Random) -> list[dict]:
         return 200, json.dumps({"choices": [{"message": {"content": content}}]})
 
     passing = [(None, None), (429, "{}"), (503, "<html>"), (302, "")]
-    failing = [(404, ""), (200, '{"choices": ['), (200, None), (200, "[]"), *map(answer, ["", 5, None])]
+    failing = [(404, ""), (200, '{"choices": ['), (200, None), (200, "[]")]
+    failing += map(answer, ["", 5, None])
     replies = []
     for dataset_id in range(1, 13):
         for name in SECTION_NAMES:
-            last = answer(f"\xa0{_text(rng)}\n") if dataset_id < 8 else rng.choice(failing + passing)
+            answered = dataset_id < 8
+            last = answer(f"\xa0{_text(rng)}\n") if answered else rng.choice(failing + passing)
             attempts = [*rng.choices(passing, k=rng.randrange(3)), last, answer("too late")]
             replies += [
                 {
@@ -181,8 +185,9 @@ def _events(rng: random.Random) -> list[dict]:
     actions = ["approve", "approve", "flag", "edit", "edit", "APPROVE", None]
     names = [*SECTION_NAMES, "analysis", "other", None]
     commands = [(rng.randrange(1, 14), rng.choice(names), rng.choice(actions)) for _ in range(300)]
-    commands += [(number, name, "approve") for number in (1, 2, 4, 8, BARE) for name in SECTION_NAMES]
+    commands += [(key, name, "approve") for key in (1, 2, 4, 8, BARE) for name in SECTION_NAMES]
     commands.append((7, "trends", "flag"))
+    times = [None, *map(at, [-1, 0, 0.0005, 1.5, 72, 72.001, 170, 2290, 6001])]
     events = [
         {
             "event_id": event_id,
@@ -191,7 +196,7 @@ def _events(rng: random.Random) -> list[dict]:
             "review_action": action,
             "note": rng.choice([None, "", " ", "see me"]),
             "edited_text": rng.choice([None, _text(rng), _text(rng)]),
-            "acted_at": rng.choice([None, *map(at, [-1, 0, 0.0005, 1.5, 72, 72.001, 170, 2290, 6001])]),
+            "acted_at": rng.choice(times),
         }
         for event_id, (dataset_id, name, action) in enumerate(commands, start=-5)
     ]

@@ -104,11 +104,7 @@ def values(frame: DataFrame, *columns: str) -> list:
 def bag(result: DataFrame | pa.Table) -> Counter:
     """A result's rows regardless of order, with doubles cut to twelve digits."""
     result = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        [float(f"{value:.12g}") if isinstance(value, float) else value for value in column.to_pylist()]
-        for column in result.columns
-    ]
-    return Counter(zip(*columns))
+    return Counter(zip(*(map(_comparable, column.to_pylist()) for column in result.columns)))
 
 
 def by_sql(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
@@ -155,7 +151,8 @@ def workbook(sheet_rows: str, shared_items: str = "") -> bytes:
         f'<Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/>'
         "</Relationships>",
         "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": f"<worksheet {main}>"
+        f"<sheetData>{sheet_rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{shared_items}</sst>",
     }
     content = io.BytesIO()
@@ -165,5 +162,9 @@ def workbook(sheet_rows: str, shared_items: str = "") -> bytes:
     return content.getvalue()
 
 
+def _comparable(value):
+    return float(f"{value:.12g}") if isinstance(value, float) else value
+
+
 def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]

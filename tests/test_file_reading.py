@@ -30,7 +30,9 @@ def test_csv_dialect(content, records):
     assert list(csv_records(io.BytesIO(content))) == records
 
 
-@pytest.mark.parametrize("content", [b'a,b\n1,"open\n', b'a\n"x""', b"a,b\n1,2,\n", b"a\ncaf\xe9\n"])
+@pytest.mark.parametrize(
+    "content", [b'a,b\n1,"open\n', b'a\n"x""', b"a,b\n1,2,\n", b"a\ncaf\xe9\n"]
+)
 def test_damaged_csv_is_refused(content):
     with pytest.raises(DAMAGE):
         list(csv_records(io.BytesIO(content)))
@@ -95,8 +97,8 @@ def test_inbox_folder_gives_every_status_and_keeps_paths_inside(spark, tmp_path)
     announced = [{"delivery_id": n, "file_path": path} for n, path in enumerate(paths)]
 
     decoded = inbox.decode_deliveries(table(spark, "deliveries", announced), str(folder))
-    statuses = [status for _, status in values(inbox.file_summaries(decoded), "delivery_id", "status")]
-    assert statuses == [
+    summaries = values(inbox.file_summaries(decoded), "delivery_id", "status")
+    assert [status for _, status in summaries] == [
         *("ok", "unparsable", "ok", "unparsable", "empty", "unsupported", "missing"),
         *("not_a_file", "missing", "missing", "missing"),
     ]
@@ -105,7 +107,8 @@ def test_inbox_folder_gives_every_status_and_keeps_paths_inside(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    ("query", "suffixes"), [(intake.scan_csv, (".csv",)), (intake.scan_workbooks, (".xlsx", ".xls"))]
+    ("query", "suffixes"),
+    [(intake.scan_csv, (".csv",)), (intake.scan_workbooks, (".xlsx", ".xls"))],
 )
 def test_scans_equal_a_plain_reading(spark, data_dir, query, suffixes):
     assert bag(query(spark, data_dir)) == Counter(

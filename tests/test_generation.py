@@ -7,6 +7,7 @@ import json
 import time
 import urllib.error
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,7 +105,8 @@ def test_hosted_calls_are_retried_and_stay_within_their_limit(spark, tmp_path):
         return answer
 
     hosted = models.hosted_model("https://model.example", "m", tasks=2, calls_per_task=2, send=send)
-    answers = ask_model(numbered_prompts(spark, 24), Model(hosted.connect, 2, 2, 3, 0.001)).collect()
+    impatient = replace(hosted, first_pause_seconds=0.001)
+    answers = ask_model(numbered_prompts(spark, 24), impatient).collect()
     assert {(row.attempts, row.error) for row in answers} == {(2, None)}
     spans = [json.loads(row.narrative) for row in answers]
     most_at_once = max(sum(began <= now < ended for began, ended in spans) for now, _ in spans)

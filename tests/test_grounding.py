@@ -89,7 +89,7 @@ def test_gated_rules_need_their_limitation(spark, config):
 
 
 def test_the_end_of_a_long_text_is_checked(spark, config):
-    text = "No signal was \N{LATIN SMALL LETTER E WITH ACUTE}ver given. " * 20_000 + "A signal in 42"
+    text = "No signal was éver given. " * 20_000 + "A signal in 42"
     assert results(spark, [text], broken_rules(config.claim_rules, [""]))[text] == ["safety_signal"]
     assert results(spark, [text], stated_numbers)[text] == ["42"]
 

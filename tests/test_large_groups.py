@@ -53,7 +53,8 @@ def test_tiled_join_equals_a_plain_join_and_splits_a_crowded_key(spark):
 def test_components_of_a_random_graph_and_a_long_chain(spark):
     rng = random.Random(3)
     chain = rng.sample(range(1000, 1300), 300)
-    links = [*zip(chain, chain[1:]), *((rng.randrange(400), rng.randrange(400)) for _ in range(260))]
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
+    links += zip(chain, chain[1:])
     component = {node: {node} for link in links for node in link}
     for a, b in links:
         joined = component[a] | component[b]

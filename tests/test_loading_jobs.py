@@ -10,7 +10,7 @@ import pytest
 
 from caseloom.plans import analyze, ingest, merge
 from caseloom.queries import intake, metrics
-from caseloom.schema import SchemaError
+from caseloom.schema import CASE_KEY, SchemaError
 from tests import plain_inbox
 from tests.support import (
     arrow_table,
@@ -26,7 +26,7 @@ from tests.support import (
 
 
 def announce(spark, *paths):
-    rows = [{"delivery_id": n, "dataset_id": 1, "file_path": p} for n, p in enumerate(paths, start=1)]
+    rows = [{"delivery_id": n, "dataset_id": 1, "file_path": p} for n, p in enumerate(paths, 1)]
     return table(spark, "deliveries", rows)
 
 
@@ -50,7 +50,10 @@ def test_findings_of_a_file_are_those_of_its_rows_as_a_dataset(spark, data_dir):
         for delivery, _, file in plain_inbox.deliveries(data_dir)
         if file.status in ("loaded", "invalid")
     }
-    tables = {"line_listing": plain_inbox.as_listing(checked), "datasets": arrow_table("datasets", [])}
+    tables = {
+        "line_listing": plain_inbox.as_listing(checked),
+        "datasets": arrow_table("datasets", []),
+    }
     expected = by_sql("validation_report", data_dir, **tables)
     assert bag(intake.delivery_findings(spark, data_dir)) == bag(expected)
 
@@ -82,11 +85,12 @@ def test_merge_equals_a_case_table_of_the_listing_followed_by_the_files(spark, d
             originals.setdefault((dataset, file.sha256), file)
     rows = [row | {"dataset_id": key[0]} for key, file in originals.items() for row in file.rows]
     later = 10**12
-    appended = arrow_table("line_listing", (r | {"row_order": later + n} for n, r in enumerate(rows)))
+    rows = [row | {"row_order": later + n} for n, row in enumerate(rows)]
+    appended = arrow_table("line_listing", rows)
     whole = pa.concat_tables([pq.read_table(f"{data_dir}/line_listing.parquet"), appended])
 
     spans = {row[:2]: row[2:] for row in bag(by_sql("rows_per_case", data_dir, line_listing=whole))}
-    shown = ["dataset_id", "safetyreportid", "seriousness", "age_bucket", "country", "received_date"]
+    shown = [*CASE_KEY, "seriousness", "age_bucket", "country", "received_date"]
     expected = Counter()
     for case in bag(by_sql("case_table", data_dir, line_listing=whole).select(shown)):
         n_rows, first, last = spans[case[:2]]
@@ -111,7 +115,7 @@ def test_analyze_stores_what_the_queries_give(spark, data_dir):
     assert values(metrics.analyze_datasets(spark, data_dir)) == expected
 
 
-def test_ingest_survives_a_stop_and_loads_each_file_once(spark, store, tmp_path, stop_before_commit):
+def test_ingest_loads_each_file_once_despite_a_stop(spark, store, tmp_path, stop_before_commit):
     (tmp_path / "a.csv").write_bytes(csv_file([report_row(), report_row(age=None)]))
     (tmp_path / "bad.csv").write_bytes(csv_file([report_row(), report_row(expedited="YES")]))
     deliveries = announce(spark, "a.csv", "bad.csv", "late.csv")
@@ -168,7 +172,7 @@ def test_analyze_replaces_only_the_datasets_of_its_run(spark, store):
         (1, "analysed", 1, 0, 15),
         (2, "invalid", None, None, None),
     ]
-    assert values(store.read(analyze.CASES), "dataset_id", "safetyreportid") == [(1, "new"), (3, "A")]
+    assert values(store.read(analyze.CASES), *CASE_KEY) == [(1, "new"), (3, "A")]
     assert values(store.read(analyze.REACTIONS), "dataset_id") == [3]
     assert values(store.read(analyze.COUNTERS), "dataset_id") == [1, 3]
     assert values(store.read(analyze.FINDINGS), "dataset_id", "check_name") == [
@@ -178,5 +182,6 @@ def test_analyze_replaces_only_the_datasets_of_its_run(spark, store):
 
 
 def test_analyze_refuses_a_listing_without_a_required_column(spark, store):
+    narrow = listing(spark, {}).drop("serious")
     with pytest.raises(SchemaError, match="serious"):
-        analyze.analyze_datasets(listing(spark, {}).drop("serious"), table(spark, "datasets"), store)
+        analyze.analyze_datasets(narrow, table(spark, "datasets"), store)

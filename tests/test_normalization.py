@@ -21,7 +21,10 @@ AGE_BANDS = {
     "65-74": ["65 year", "74.9 year"],
     "75-84": ["75 year", "84.9 year"],
     "85+": ["85 year", "104 year"],
-    "unknown": ["40 800", "40 years", "5d year", "NaN year", "Infinity year", "0x1p3 year", " year"],
+    "unknown": [
+        *("40 800", "40 years"),
+        *("5d year", "NaN year", "Infinity year", "0x1p3 year", " year"),
+    ],
 }
 
 # Each cell with the date that it gives and whether validation lets it pass.
@@ -90,7 +93,9 @@ def test_trend_skips_empty_months(spark):
 
 
 def test_evidence_groups_thousands_and_keeps_every_outcome(spark):
-    rows = [{"id": str(n), "terms": f"T{n % 12:02}", "outcomes": f"o{n % 12:02}"} for n in range(1024)]
+    rows = [
+        {"id": str(n), "terms": f"T{n % 12:02}", "outcomes": f"o{n % 12:02}"} for n in range(1024)
+    ]
     rows[0] |= {"serious": "not serious", "date": "20241227"}
     dossiers = build_dossiers(listing(spark, *rows), table(spark, "datasets", [dataset_row()]))
     shown = dict(values(evidence_table(dossiers), "evidence_id", "display_value"))
@@ -101,7 +106,8 @@ def test_evidence_groups_thousands_and_keeps_every_outcome(spark):
 
 
 def test_one_fault_blocks_only_its_own_dataset(spark):
-    faults = [{"id": None}, {"serious": "non-serious"}, {"seriousnessdeath": "YES"}, {"date": "soon"}]
+    faults = [{"id": None}, {"serious": "non-serious"}, {"seriousnessdeath": "YES"}]
+    faults.append({"date": "soon"})
     warned = {"terms": "A,B", "country": None}
     rows = listing(spark, *(row | {"dataset_id": n} for n, row in enumerate([warned, *faults])))
     register = table(spark, "datasets", map(dataset_row, range(6)))
@@ -130,7 +136,8 @@ def test_drift_equals_the_evidence_with_and_without_late_rows(spark, data_dir, c
     on_time = (
         row
         for row in pq.read_table(f"{data_dir}/line_listing.parquet").to_pylist()
-        if not row["report_date"] or row["report_date"] <= locks.get(row["dataset_id"], row["report_date"])
+        if not row["report_date"]
+        or row["report_date"] <= locks.get(row["dataset_id"], row["report_date"])
     )
     at_lock = by_sql("evidence_values", data_dir, line_listing=arrow_table("line_listing", on_time))
     now = {row[:2]: row[3] for row in bag(by_sql("evidence_values", data_dir))}

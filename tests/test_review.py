@@ -88,6 +88,7 @@ def test_commands_take_effect_in_id_order_across_runs(spark, store, stop_before_
     late = [(3, 1, "trends", "edit", None, "Better."), (4, 1, "trends", "flag", "")]
     with stop_before_commit():
         run(*late)
-    assert run(*late) == run(*first) == [(1, "trends", "approved", "flagged during review", "Better.")]
+    entry = (1, "trends", "approved", "flagged during review", "Better.")
+    assert run(*late) == run(*first) == [entry]
     assert values(store.read(review.REFUSED), "event_id", "reason") == [(6, "edit_without_text")]
     assert values(store.read(review.UNREADABLE)) == [(2, "not json")]

@@ -107,10 +107,11 @@ def test_a_late_first_row_empties_the_month_that_its_case_leaves(spark, store):
 
 
 def test_a_quarantined_row_is_stored_once_with_all_its_faults(spark, store):
-    drain(intake.validate_rows(replay(listing(spark, {"age": None}, {"id": None, "sex": "f"})), store))
+    rows = listing(spark, {"age": None}, {"id": None, "sex": "f"})
+    drain(intake.validate_rows(replay(rows), store))
     assert values(store.read(intake.ACCEPTED_ROWS), "row_order") == [1]
-    quarantined = store.read(intake.QUARANTINED_ROWS)
-    assert values(quarantined, "row_order", "failed_checks.check_name") == [(2, ["null_id", "domain"])]
+    faults = values(store.read(intake.QUARANTINED_ROWS), "row_order", "failed_checks.check_name")
+    assert faults == [(2, ["null_id", "domain"])]
 
 
 def test_streamed_files_equal_a_plain_reading(spark, data_dir):
