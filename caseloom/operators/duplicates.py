@@ -80,32 +80,30 @@ def duplicate_case_clusters(listing: DataFrame, max_days: int = MAX_DAYS_APART)
 
 def _leads(listing: DataFrame) -> DataFrame:
     """One row per case and ``lead``: ``struct<patient, day, size, terms>``."""
-    traits = ("sex", "country", "age_years", "received_date")
-    first = F.min_by(F.struct("row_order", *traits), "row_order").alias("first")
+    patient = ["dataset_id", "sex", "country", "age_years"]
     cases = materialize(
-        term_sets(normalized(identified(listing)), CASE_KEY, first, lower=True)
-        .select(*CASE_KEY, "first.*", "terms")
-        .dropna()
-    )
-    postings = cases.select(
-        *CASE_KEY,
-        "row_order",
-        F.struct("dataset_id", "sex", "country", "age_years").alias("patient"),
-        F.unix_date("received_date").alias("day"),
-        F.size("terms").alias("size"),
-        F.explode("terms").alias("term"),
-    )
+        first_rows(listing)
+        .join(term_sets(identified(listing), CASE_KEY, lower=True), CASE_KEY)
+        .select(*patient, CASE_ID, "row_order", F.unix_date("received_date").alias("day"), "terms")
+        .withColumn("size", F.size("terms"))
+    ).dropna()
+
     # A term that no similar patient has would come first and can never be shared, so it is dropped.
-    common = postings.groupBy("patient", "term").count().where("count > 1")
+    # The counts only order the terms, so keys that collide cannot change the result.
+    postings = cases.withColumn("term", F.explode("terms")).select(
+        "row_order", "term", F.xxhash64(*patient, "term").alias("key")
+    )
+    common = postings.groupBy("key").count().where("count > 1")
     rare_first = F.sort_array(F.collect_list(F.struct("count", "term")))["term"]
-    remaining = F.slice("terms", F.col("index") + 1, F.size("terms")).alias("terms")
+    shareable = postings.join(common, "key").groupBy("row_order").agg(rare_first.alias("ordered"))
+
+    remaining = F.slice("ordered", F.col("index") + 1, F.size("ordered")).alias("terms")
+    lead = F.struct(F.struct(*patient).alias("patient"), "day", "size", remaining)
     return materialize(
-        postings.join(common, ["patient", "term"])
-        .groupBy(*CASE_KEY, "row_order", "patient", "day", "size")
-        .agg(rare_first.alias("terms"))
-        .select("*", F.posexplode("terms").alias("index", "term"))
-        .where(2 * (F.size("terms") - F.col("index")) >= F.col("size"))
-        .select(*CASE_KEY, "row_order", F.struct("patient", "day", "size", remaining).alias("lead"))
+        shareable.join(cases, "row_order")
+        .select("*", F.posexplode("ordered").alias("index", "term"))
+        .where(2 * (F.size("ordered") - F.col("index")) >= F.col("size"))
+        .select(*CASE_KEY, "row_order", lead.alias("lead"))
     )
 
 

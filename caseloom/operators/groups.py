@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.session import spread
+from caseloom.sources.scratch import materialize
 
 POSITION_BLOCK_BITS = 16
 SALTS = 8
@@ -101,9 +102,10 @@ def tiled_join(
     """An inner or left join in which no task multiplies out a crowded key alone.
 
     The left rows of such a key are cut into tiles by ``tile_by``, and each tile meets all the right
-    rows of that key in a task of its own.
+    rows of that key in a task of its own. The crowded keys are stored first, so that Spark knows
+    from their true size whether it may broadcast them.
     """
-    tiles = (
+    tiles = materialize(
         left.groupBy(*on)
         .agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles"))
         .where("_tiles > 1")

@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,6 +41,16 @@ class Table:
     owner: Table | None = None
 
 
+@dataclass
+class Marker:
+    """What a store holds as of one commit: each table's folders and schema."""
+
+    commit_no: int = 0
+    batch_id: int = -1
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+
+
 class Store:
     """The tables below one folder."""
 
@@ -50,15 +60,15 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written to."""
-        return table.name in self._marker()["tables"]
+        return table.name in self._marker().folders
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been committed."""
-        return batch_id <= self._marker()["batch_id"]
+        return batch_id <= self._marker().batch_id
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows; with ``matching``, only those with its key values."""
-        return self._current(table, self._marker()["tables"], matching).drop(COMMIT_NO)
+        return _current(self, self._marker(), table, matching).drop(COMMIT_NO)
 
     def unseen(self, rows: DataFrame, table: Table, on: list[str]) -> DataFrame:
         """Those of ``rows`` that the table has nothing for yet."""
@@ -71,79 +81,79 @@ class Store:
         return rows.unionByName(self.read(table, matching=rows.select(*table.key).distinct()))
 
     @contextmanager
-    def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
+    def commit(self, batch_id: int = -1) -> Iterator[Commit]:
         """Collect writes and make them visible together, unless the block raises."""
         marker = self._marker()
-        commit = Commit(self, marker[COMMIT_NO] + 1, marker["tables"])
-        yield commit
-        if self._marker()[COMMIT_NO] != marker[COMMIT_NO]:
+        marker.commit_no += 1
+        marker.batch_id = max(marker.batch_id, batch_id)
+        yield Commit(self, marker)
+        if self._marker().commit_no >= marker.commit_no:
             raise RuntimeError(f"another job wrote to {self.location} meanwhile; run again")
-        marker[COMMIT_NO] = commit.number
-        if batch_id is not None:
-            marker["batch_id"] = batch_id
-        content = json.dumps(marker).encode()
-        Folder(self.location).write(f"{_MARKERS}/{commit.number:012d}.json", content)
+        content = json.dumps(asdict(marker)).encode()
+        Folder(self.location).write(f"{_MARKERS}/{marker.commit_no:012d}.json", content)
 
-    def _marker(self) -> dict:
+    def _marker(self) -> Marker:
         folder = Folder(self.location)
         names = folder.names(_MARKERS)
-        if not names:
-            return {COMMIT_NO: 0, "batch_id": -1, "tables": {}}
-        return json.loads(folder.read(f"{_MARKERS}/{names[-1]}"))
-
-    def _current(self, table: Table, listed: dict, matching: DataFrame | None = None) -> DataFrame:
-        if table.name not in listed:
-            raise LookupError(f"{self.location} has no table {table.name}")
-        entry = listed[table.name]
-        paths = [f"{self.location}/{folder}" for folder in entry["folders"]]
-        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
-        columns = rows.columns
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if table.owner and len(paths) > 1:
-            on = [*table.owner.key, COMMIT_NO]
-            rows = rows.join(self._current(table.owner, listed), on, "left_semi")
-        elif table.key and len(paths) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(COMMIT_NO))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*columns)
+        return Marker(**json.loads(folder.read(f"{_MARKERS}/{names[-1]}"))) if names else Marker()
 
 
 class Commit:
     """Writes that are not visible yet."""
 
-    def __init__(self, store: Store, number: int, listed: dict) -> None:
-        self.number = number
+    def __init__(self, store: Store, marker: Marker) -> None:
         self._store = store
-        self._listed = listed
-
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and return them as read from storage."""
-        written = self._add_folder(table, rows.withColumn(COMMIT_NO, F.lit(self.number)))
-        if table.key and len(self._listed[table.name]["folders"]) > MAX_FOLDERS_PER_KEYED_TABLE:
-            current = self._store._current(table, self._listed)
-            self._listed[table.name]["folders"] = []
-            self._add_folder(table, current)
-        return written.drop(COMMIT_NO)
+        self._marker = marker
 
     def read(self, table: Table) -> DataFrame:
         """The rows that the table will have once this commit is visible."""
-        return self._store._current(table, self._listed).drop(COMMIT_NO)
+        return _current(self._store, self._marker, table).drop(COMMIT_NO)
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table, and return them as read from storage.
+
+        A keyed table that has gathered too many folders is compacted into one.
+        """
+        written = self._add(table, rows.withColumn(COMMIT_NO, F.lit(self._marker.commit_no)))
+        folders = self._marker.folders[table.name]
+        if table.key and len(folders) > MAX_FOLDERS_PER_KEYED_TABLE:
+            current = _current(self._store, self._marker, table)
+            folders.clear()
+            self._add(table, current)
+        return written.drop(COMMIT_NO)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """``write`` for several tables that do not depend on each other, side by side."""
         writes = [partial(self.write, table, rows) for table, rows in tables.items()]
         return side_by_side(self._store.spark, *writes)
 
-    def _add_folder(self, table: Table, rows: DataFrame) -> DataFrame:
-        folder = f"{table.name}/{self.number:012d}-{uuid.uuid4().hex}"
+    def _add(self, table: Table, rows: DataFrame) -> DataFrame:
+        folder = f"{table.name}/{self._marker.commit_no:012d}-{uuid.uuid4().hex}"
         written = write_table(rows, f"{self._store.location}/{folder}", self._store.spark)
-        entry = self._listed.setdefault(table.name, {"folders": []})
-        entry["folders"].append(folder)
-        entry["schema"] = written.schema.jsonValue()
+        self._marker.folders.setdefault(table.name, []).append(folder)
+        self._marker.schemas[table.name] = written.schema.jsonValue()
         return written
 
 
 def scratch_store(spark: SparkSession) -> Store:
     """A new, empty store in the shared checkpoint folder."""
     return Store(spark, scratch_folder(spark, "store"))
+
+
+def _current(
+    store: Store, marker: Marker, table: Table, matching: DataFrame | None = None
+) -> DataFrame:
+    if table.name not in marker.folders:
+        raise LookupError(f"{store.location} has no table {table.name}")
+    paths = [f"{store.location}/{folder}" for folder in marker.folders[table.name]]
+    schema = StructType.fromJson(marker.schemas[table.name])
+    rows = store.spark.read.schema(schema).parquet(*paths)
+    if matching is not None:
+        rows = rows.join(matching, matching.columns, "left_semi")
+    if table.owner and marker.commit_no > 1:
+        owners = _current(store, marker, table.owner)
+        rows = rows.join(owners, [*table.owner.key, COMMIT_NO], "left_semi")
+    if table.key and len(paths) > 1:
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc(COMMIT_NO))
+        rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+    return rows.select(*schema.names)

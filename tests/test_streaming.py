@@ -69,7 +69,7 @@ class StoreThatStops(Store):
     """Fails just after a commit, before Spark has noted that the batch is done."""
 
     @contextmanager
-    def commit(self, batch_id=None):
+    def commit(self, batch_id=-1):
         with super().commit(batch_id) as commit:
             yield commit
         raise InterruptedError("stopped by the test")
