@@ -21,6 +21,11 @@ def lines(*parts: Column | str) -> Column:
     return F.concat_ws("\n", *map(F.lit, parts))
 
 
+def paragraphs(*parts: Column | str) -> Column:
+    """Texts with an empty line between them, which Markdown needs; nulls are left out."""
+    return F.concat_ws("\n\n", *map(F.lit, parts))
+
+
 def count(n: Column | str) -> Column:
     """A count with thousands commas."""
     return F.format_number(n, 0)

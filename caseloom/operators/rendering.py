@@ -1,6 +1,6 @@
 """Reports as Markdown. A report is never one string, but a table of ordered lines.
 
-Its parts are first rendered as *passages*: runs of lines with a ``block_no`` and a ``position``.
+Its parts are first rendered as *passages*: texts with a ``block_no`` and a ``position``.
 Block 0 is the header, the sections follow, then the case index and last the appendix.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,12 +97,6 @@ def render_sections(drafted: DataFrame, config: ReportConfig, generated_at: str)
     ``is_complete`` tells whether all of a dataset's sections have a draft.
     """
     is_first = F.col("section_order") == min(s.section_order for s in config.sections)
-    tables = {
-        section.section_name: display.lines(
-            *(_table_lines(t) for t in REPORT_TABLES if t.section_name == section.section_name)
-        )
-        for section in config.sections
-    }
     note = display.text("Note: ", F.array_join("limitations", "; "))
     complete = F.bool_and(F.isnotnull("draft_text")).over(Window.partitionBy("dataset_id"))
     grounded = spread(drafted, "dataset_id").withColumns(
@@ -116,7 +111,7 @@ def render_sections(drafted: DataFrame, config: ReportConfig, generated_at: str)
         "model_name",
         "is_complete",
         *VERDICT_COLUMNS,
-        choose(F.col("section_name"), tables).alias("tables"),
+        _section_tables().alias("tables"),
         _trace_lines().alias("trace"),
         F.when(is_first, _header()).alias("header"),
         F.when(is_first & (F.size("limitations") > 0), note).alias("note"),
@@ -133,11 +128,12 @@ def report_manifests(rendered: DataFrame) -> DataFrame:
 def traceability_appendix(rendered: DataFrame) -> DataFrame:
     """Each complete report's appendix: evidence and verdict per section, then the manifest."""
     traces = F.sort_array(F.collect_list(F.struct("section_order", "trace")))["trace"]
+    lines = F.array_remove(F.concat("traces", _manifest_lines()), "")
     appendices = (
         rendered.where("is_complete")
         .groupBy("dataset_id")
         .agg(F.flatten(traces).alias("traces"), F.max("manifest").alias("manifest"))
-        .select("dataset_id", F.concat("traces", _manifest_lines()).alias("lines"))
+        .select("dataset_id", lines.alias("lines"))
     )
     return _numbered(appendices, F.lit(0))
 
@@ -146,37 +142,46 @@ def report_passages(gate: DataFrame, index: DataFrame, sections: Sequence[Sectio
     """The passages of whole reports, from rendered sections after review and their case index."""
     index_block = max(section.section_order for section in sections) + 1
     appendix_block = index_block + 1
-    order, shown, is_first = F.col("section_order"), F.col("shown"), F.isnotnull("manifest")
-    section = display.lines(
+    order, shown = F.col("section_order"), F.col("shown")
+
+    def set_off(*lines: Column | str) -> Column:
+        return display.lines("", *lines)
+
+    def only_once(*lines: Column | str) -> Column:
+        return F.when(F.isnotnull("manifest"), set_off(*lines))
+
+    section = display.paragraphs(
         display.text("## ", F.col("title")),
         F.when(shown == "draft", display.text("> Review required: ", F.col("status"))),
         F.col("body"),
         F.when(shown == "edited", "> Edited by reviewer"),
         F.col("tables"),
     )
-    index_head = display.lines(CASE_INDEX_TITLE, display.table_head(list(CASE_INDEX_COLUMNS)))
+    index_head = display.table_head(list(CASE_INDEX_COLUMNS))
     of_sections = F.array(
         _passage(0, _BODY, 0, F.col("header")),
-        _passage(order, _BODY, 0, section),
-        _passage(index_block, _OPENING, 0, F.when(is_first, index_head)),
-        _passage(index_block, _CLOSING, 0, F.col("note")),
-        _passage(appendix_block, _OPENING, 0, F.when(is_first, APPENDIX_TITLE)),
-        _passage(appendix_block, _BODY, order, display.lines(F.col("trace"))),
-        _passage(appendix_block, _CLOSING, 0, F.when(is_first, display.lines(_manifest_lines()))),
+        _passage(order, _BODY, 1, set_off(section)),
+        _passage(index_block, _OPENING, 0, only_once(CASE_INDEX_TITLE, "", index_head)),
+        _passage(index_block, _CLOSING, 0, F.when(F.isnotnull("note"), set_off(F.col("note")))),
+        _passage(appendix_block, _OPENING, 0, only_once(APPENDIX_TITLE)),
+        _passage(appendix_block, _BODY, order, set_off(F.col("trace"))),
+        _passage(appendix_block, _CLOSING, 0, only_once(_manifest_lines())),
     )
     of_case = _passage(index_block, _BODY, F.col("row_order"), _case_line())
     return (
         gate.select("dataset_id", F.inline(of_sections))
-        .where(F.isnotnull("lines"))
+        .where(F.isnotnull("text"))
         .unionByName(index.select("dataset_id", F.inline(F.array(of_case))))
     )
 
 
-def report_lines(passages: DataFrame) -> DataFrame:
+def report_lines(passages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per line, numbered through the whole report, however long its case index is."""
+    lines = F.split("text", "\n") if keep_empty else non_empty_lines("text")
+    cut = passages.withColumn("lines", lines)
     order = ["block_no", "stage", "position"]
     block = F.struct("block_no", "stage", position_block("position").alias("positions"))
-    ended = running_total(passages, ["dataset_id"], order, block, F.size("lines"), "last_line_no")
+    ended = running_total(cut, ["dataset_id"], order, block, F.size("lines"), "last_line_no")
     numbered = _numbered(ended, F.col("last_line_no") - F.size("lines"))
     return numbered.select("dataset_id", "line_no", "block_no", "line")
 
@@ -195,7 +200,7 @@ def _passage(block_no: Column | int, stage: int, position: Column | int, text: C
         F.lit(block_no).alias("block_no"),
         F.lit(stage).alias("stage"),
         F.lit(position).cast("bigint").alias("position"),
-        non_empty_lines(text).alias("lines"),
+        text.alias("text"),
     )
 
 
@@ -214,6 +219,16 @@ def _table_lines(table: ReportTable) -> Column:
     )
 
 
+@cache
+def _section_tables() -> Column:
+    """The tables under a section's text; null if it has none."""
+    texts = {
+        name: display.paragraphs(*(display.lines(_table_lines(table)) for table in tables))
+        for name, tables in groupby(REPORT_TABLES, lambda table: table.section_name)
+    }
+    return choose(F.col("section_name"), texts)
+
+
 def _case_line() -> Column:
     return display.table_row([F.col(column) for column in CASE_INDEX_COLUMNS.values()])
 
@@ -237,13 +252,13 @@ def _trace_lines() -> Column:
     verdict = F.when(F.col("passed"), "passed").otherwise(display.text("FAILED: ", offenders))
     fields = ("evidence_id", "display_value", "kind", "provenance")
     return F.concat(
-        F.array(display.text("### ", F.col("section_name"))),
+        F.array(display.text("### ", F.col("section_name")), F.lit("")),
         display.table(
             ("evidence_id", "value", "kind", "provenance"),
             "evidence",
             lambda item: [item[field] for field in fields],
         ),
-        F.array(display.text("grounding: ", verdict)),
+        F.array(F.lit(""), display.text("grounding: ", verdict)),
     )
 
 
@@ -269,4 +284,4 @@ def _manifest_lines() -> Column:
         display.text(f"- {field.removesuffix('_name')}: ", F.col("manifest")[field])
         for field in fields
     ]
-    return F.array(F.lit("### Manifest"), *entries)
+    return F.array(F.lit("### Manifest"), F.lit(""), *entries)

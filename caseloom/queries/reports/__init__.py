@@ -57,7 +57,7 @@ def assemble_reports(
     tables = Warehouse(spark, data_dir)
     complete = _rendered(tables, generated_at).where("is_complete")
     gate = materialize(review_gate(complete, reviews_of(tables).entries))
-    return publish.assemble(gate, tables.listing, tables.config)
+    return rendering.report_lines(publish.assemble(gate, tables.listing, tables.config))
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
