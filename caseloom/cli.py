@@ -1,27 +1,32 @@
-"""The jobs' command line. Each job prints how many datasets or files ended in each status."""
+"""The jobs' command line. A batch job prints how many datasets or files ended in each status."""
 
 from __future__ import annotations
 
 import argparse
 import datetime
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom import standard
 from caseloom.config import ReportConfig
 from caseloom.operators.review import STATUS_AFTER, refused_commands
 from caseloom.plans import analyze, generate, ingest, merge, publish, review
 from caseloom.session import build_session
+from caseloom.sources.inbox import watch_folder
 from caseloom.sources.models import configured_model
 from caseloom.sources.scratch import discard_scratch, materialize, write_table
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import SCHEMAS, Warehouse
+from caseloom.streaming import jobs, runtime
+from caseloom.streaming.intake import ingest_files
 
 SUCCESSES = ("loaded", "analysed", "written", "inserted", "updated", "approved", "edited")
 
-Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables"},
@@ -32,10 +37,15 @@ _OPTIONS = {
     "--skip-model": {"action": "store_true", "help": "use each section's evidence as its text"},
     "--allow-pending": {"action": "store_true", "help": "show open sections as drafts"},
     "--product": {"required": True, "help": "the product that the files are about"},
+    "--outcomes": {"help": "new folder for the full result, as Parquet"},
+    "--strict": {"action": "store_true", "help": "fail if anything is held back"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "the most files in a micro-batch"},
+    "--every": {"help": "keep running, at an interval such as '1 minute' (default: catch up once)"},
     "--note": {"help": "a remark to keep with the decision"},
     "--text": {"help": "the replacement text of an edit"},
     "folder": {"help": "folder that holds the files"},
     "files": {"nargs": "+", "help": "CSV files or workbooks in it, numbered from 1 in this order"},
+    "name": {"choices": jobs.NAMES},
     "action": {"choices": list(STATUS_AFTER)},
     "dataset_id": {"type": int, "help": "a dataset, or the number of a file"},
     "section": {"help": "a section's name, or 'analysis'"},
@@ -125,24 +135,41 @@ def run_review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return entries.where(F.col("dataset_id") == args.dataset_id)
 
 
-_PUBLISHING = ("--store", "--output", "--settings", "--allow-pending")
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a store current from the files that are added to the tables' folders."""
+    tables, store = Warehouse(spark, args.data), Store(spark, args.store)
+    stream = partial(tables.stream, files_per_batch=args.files_per_batch)
+    _keep_current(jobs.table_job(args.name, stream, tables, _config(spark, args), store), args)
+
+
+def run_watch_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load each file that lands in a folder, announced or not, exactly once."""
+    files = watch_folder(spark, args.folder, args.files_per_batch)
+    _keep_current(ingest_files(files, Store(spark, args.store)), args)
+
+
+_BATCH = ("--outcomes", "--strict")
+_STREAMING = ("--store", "--files-per-batch", "--every")
+_PUBLISHING = ("--store", "--output", "--settings", "--allow-pending", *_BATCH)
 
 JOBS: dict[str, tuple[Job, Sequence[str]]] = {
-    "ingest": (run_ingest, ("--data", "--inbox", "--store")),
-    "merge": (run_merge, ("--data", "--inbox", "--store")),
-    "analyze": (run_analyze, ("--data", "--store")),
-    "analyze-files": (run_analyze_files, ("folder", "files")),
+    "ingest": (run_ingest, ("--data", "--inbox", "--store", *_BATCH)),
+    "merge": (run_merge, ("--data", "--inbox", "--store", *_BATCH)),
+    "analyze": (run_analyze, ("--data", "--store", *_BATCH)),
+    "analyze-files": (run_analyze_files, ("folder", "files", *_BATCH)),
     "generate": (run_generate, ("--data", "--skip-model", *_PUBLISHING)),
     "generate-files": (
         run_generate_files,
         ("folder", "files", "--product", "--skip-model", *_PUBLISHING),
     ),
     "publish": (run_publish, ("--data", *_PUBLISHING)),
-    "apply-reviews": (run_apply_reviews, ("--data", "--store", "--settings")),
+    "apply-reviews": (run_apply_reviews, ("--data", "--store", "--settings", *_BATCH)),
     "review": (
         run_review,
         ("action", "dataset_id", "section", "--note", "--text", "--store", "--settings"),
     ),
+    "stream": (run_stream, ("name", "--data", "--settings", *_STREAMING)),
+    "watch-inbox": (run_watch_inbox, ("folder", *_STREAMING)),
 }
 
 
@@ -152,17 +179,17 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (job, options) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, outcomes=None, strict=False)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        command.add_argument("--outcomes", help="new folder for the full result, as Parquet")
-        command.add_argument("--strict", action="store_true", help="fail if anything is held back")
     return parser.parse_args(argv)
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one job, print a preview and a tally of its result, and return the exit code."""
     result = args.job(spark, args)
+    if result is None:
+        return 0
     result = write_table(result, args.outcomes) if args.outcomes else materialize(result)
     result.show(truncate=False, vertical=True, n=5)
     tally = dict(result.groupBy("status").count().collect())
@@ -180,6 +207,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         discard_scratch()
 
 
+def _keep_current(job: DataStreamWriter, args: argparse.Namespace) -> None:
+    if args.every:
+        runtime.run(job.trigger(processingTime=args.every))
+    else:
+        runtime.drain(job)
+
+
 def _named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     rows = [(number, number, path, None) for number, path in enumerate(paths, start=1)]
     return spark.createDataFrame(rows, SCHEMAS["deliveries"])

@@ -1 +1,5 @@
-"""DataFrame transforms, each of which handles any number of datasets at once."""
+"""DataFrame transforms, each of which handles any number of datasets at once.
+
+Building a large column expression takes thousands of calls into the JVM, so those that never
+change are cached.
+"""

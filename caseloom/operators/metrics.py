@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caseloom.functions import display
@@ -190,6 +190,7 @@ def report_figures(
 
 
 def _case_label_counts(cases: DataFrame) -> DataFrame:
+    """Cases per ``label`` of each ``tally``, which is given as its place in ``TALLIES``."""
     labels = {
         **demographic_labels(),
         "month": year_month(F.col("received_date")),
@@ -210,23 +211,27 @@ def _case_label_counts(cases: DataFrame) -> DataFrame:
 
 
 def _reaction_label_counts(reactions: DataFrame, k: int) -> DataFrame:
+    """All outcomes, the top ``k`` terms and the top ``k`` serious terms, counted together."""
     outcome, term, serious_term = map(TALLIES.index, ("outcome", "term", "serious_term"))
-    labels = F.posexplode(F.array("outcome", "term")).alias("is_term", "label")
     is_term = F.col("is_term") == 1
+    both_labels = F.posexplode(F.array("outcome", "term")).alias("is_term", "label")
+    both_counts = F.posexplode(F.array("n_all", "n_serious")).alias("serious_only", "n")
+    tally = F.when(F.col("serious_only") == 1, serious_term).when(is_term, term).otherwise(outcome)
     counts = (
-        reactions.select("dataset_id", is_serious().alias("is_serious"), labels)
+        reactions.select("dataset_id", "seriousness", both_labels)
         .groupBy("dataset_id", "is_term", "label")
-        .agg(F.array(F.count("*"), F.count_if(is_term & F.col("is_serious"))).alias("both"))
-        .select("dataset_id", "is_term", "label", F.posexplode("both").alias("of_serious", "n"))
+        .agg(F.count("*").alias("n_all"), F.count_if(is_term & is_serious()).alias("n_serious"))
+        .select("*", both_counts)
+        .select("dataset_id", tally.alias("tally"), "label", "n")
         .where("n > 0")
     )
-    tally = F.when(F.col("of_serious") == 1, serious_term).when(is_term, term).otherwise(outcome)
     # Only terms have a sort key here. Outcomes all tie for first place, so they all stay.
-    ranking = Window.partitionBy("dataset_id", "is_term", "of_serious").orderBy(
-        F.when(is_term, -F.col("n")), F.when(is_term, F.col("label"))
+    is_ranked = F.col("tally") != outcome
+    ranking = Window.partitionBy("dataset_id", "tally").orderBy(
+        F.when(is_ranked, -F.col("n")), F.when(is_ranked, F.col("label"))
     )
-    leading = counts.withColumn("place", F.rank().over(ranking)).where(F.col("place") <= k)
-    return leading.select("dataset_id", tally.alias("tally"), "label", "n")
+    placed = counts.withColumn("place", F.rank().over(ranking))
+    return placed.where(F.col("place") <= k).drop("place")
 
 
 @cache
@@ -252,5 +257,5 @@ def _case_counts() -> dict[str, Column]:
     }
 
 
-def _by_month() -> Window:
+def _by_month() -> WindowSpec:
     return Window.partitionBy("dataset_id").orderBy("year_month")

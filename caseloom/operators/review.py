@@ -15,18 +15,15 @@ from pyspark.sql import functions as F
 from caseloom.config import Section
 from caseloom.functions.common import choose, epoch_micros, or_else
 from caseloom.operators.groups import first_row, running_max
-from caseloom.schema import SECTION_KEY
+from caseloom.schema import ENTRY_COLUMNS, PENDING, SECTION_KEY
 
 STATUS_AFTER = {"approve": "approved", "flag": "flagged", "edit": "edited"}
 FINAL_STATUSES = ("approved", "edited")
-PENDING = "pending"
 DEFAULT_FLAG_NOTE = "flagged during review"
 
 # The figures as a whole can be reviewed under this name, which holds up no report.
 ANALYSIS = "analysis"
 
-ENTRY_COLUMNS = ("status", "reviewer_notes", "edited_text")
-
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3600 * _MICROS_PER_SECOND
 

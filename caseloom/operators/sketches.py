@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.cells import calendar_date, packed_items
 from caseloom.functions.common import labelled_rows
 from caseloom.operators.cases import first_rows, term_rows
 from caseloom.schema import CASE_ID, TERMS
+from caseloom.session import task_count
 
 # 2**13 registers: at most 8 KiB per sketch and a standard error of about 1.2 percent.
 HLL_PRECISION = 13
@@ -59,15 +60,20 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def dominant_terms(listing: DataFrame, min_share: float = 0.004) -> DataFrame:
-    """Per year of receipt, the terms whose estimated share is at least ``min_share``."""
+    """Per year of receipt, the terms whose estimated share is at least ``min_share``.
+
+    The terms are dealt out to several sketches per year, so no one task merges a whole year's.
+    """
     leaders = F.call_function(
         "approx_top_k", F.col("term"), F.lit(math.ceil(2 / min_share)), F.lit(TRACKED_TERMS)
     )
+    shard = F.pmod(F.hash("term"), F.lit(task_count(listing.sparkSession)))
     return (
         term_rows(listing.withColumn("received_year", F.year(calendar_date(F.col("receivedate")))))
-        .groupBy("received_year")
-        .agg(F.count("received_year").alias("n_total"), leaders.alias("leaders"))
-        .where("n_total > 0")
+        .groupBy("received_year", shard)
+        .agg(F.count("received_year").alias("n_dated"), leaders.alias("leaders"))
+        .where("n_dated > 0")
+        .withColumn("n_total", F.sum("n_dated").over(Window.partitionBy("received_year")))
         .select("received_year", F.inline("leaders").alias("term", "approx_count"), "n_total")
         .where(F.col("approx_count") >= min_share * F.col("n_total"))
     )

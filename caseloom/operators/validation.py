@@ -40,9 +40,16 @@ def failures(checks: list[Check]) -> Column:
     return F.array(*(check.finding for check in checks))
 
 
+def failed_cells(rows: DataFrame, *severities: str) -> DataFrame:
+    """Each row once per check that it fails, with that finding's columns."""
+    checks = checks_for(rows, *severities)
+    failed = rows.where(fails_any(checks)).select("*", F.inline(failures(checks)))
+    return failed.where("check_name is not null")
+
+
 def invalid_cells(listing: DataFrame) -> DataFrame:
     """Every cell that makes its dataset invalid, so that the sender can correct it."""
-    cells = _failed_cells(require_listing(listing), ERROR)
+    cells = failed_cells(require_listing(listing), ERROR)
     return cells.select("row_order", "column_name", "dataset_id", "check_name", "cell_value")
 
 
@@ -52,7 +59,7 @@ def findings(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
     bad_value = F.when(F.col("check_name") == "domain", F.col("cell_value"))
     values = F.array_join(F.sort_array(F.collect_list("bad_value")), "|")
     return (
-        _failed_cells(rows, ERROR, WARNING)
+        failed_cells(rows, ERROR, WARNING)
         .groupBy(*finding, bad_value.alias("bad_value"))
         .count()
         .groupBy(*finding)
@@ -83,12 +90,6 @@ def valid_datasets(datasets: DataFrame, listing: DataFrame) -> DataFrame:
     return datasets.join(verdicts.where("not has_error"), "dataset_id", "left_semi")
 
 
-def _failed_cells(rows: DataFrame, *severities: str) -> DataFrame:
-    checks = checks_for(rows, *severities)
-    failed = rows.where(fails_any(checks)).select("*", F.inline(failures(checks)))
-    return failed.where("check_name is not null")
-
-
 @cache
 def _checks() -> list[Check]:
     def check(name: str, column: str, severity: str, fails: Column) -> Check:

@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.config import Section
-from caseloom.operators.review import (
-    ENTRY_COLUMNS,
-    accepted_commands,
-    apply_commands,
-    refused_commands,
-)
-from caseloom.schema import SECTION_KEY
+from caseloom.operators.review import accepted_commands, apply_commands, refused_commands
+from caseloom.schema import ENTRY_COLUMNS, SECTION_KEY
 from caseloom.sources.review_files import (
     parse_states,
     saved_entries,

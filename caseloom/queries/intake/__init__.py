@@ -36,7 +36,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's size and hash, and the first file that had the same bytes."""
-    return inbox.fingerprints(Warehouse(spark, data_dir)["inbox_files"])
+    return admission.fingerprints(Warehouse(spark, data_dir)["inbox_files"])
 
 
 def invalid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def case_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded_deliveries(tables: Warehouse) -> DataFrame:
-    return inbox.decode_deliveries(tables["deliveries"], tables["inbox_files"])
+    return admission.decode_deliveries(tables["deliveries"], tables["inbox_files"])
 
 
 def _scan_inbox(tables: Warehouse, *suffixes: str) -> DataFrame:

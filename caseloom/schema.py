@@ -1,4 +1,4 @@
-"""Column names, keys and value lists of an adverse-event line listing."""
+"""Column names, keys and value lists of adverse-event line listings and their reviews."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ SECTION_KEY = ["dataset_id", "section_name"]
 
 UNKNOWN = "unknown"
 
+# What review keeps for a section, and the status of one that nobody has looked at.
+ENTRY_COLUMNS = ("status", "reviewer_notes", "edited_text")
+PENDING = "pending"
+
 # The columns that every listing must have.
 REQUIRED_COLUMNS = (
     "safetyreportid",

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseloom.operators.groups import tiled_join
 from caseloom.schema import LISTING_COLUMNS
-from caseloom.session import run_through, ship_with_tasks, spread
+from caseloom.session import run_through, ship_with_tasks
 from caseloom.sources.files import Folder, put_files, qualified
 from caseloom.sources.formats import DAMAGE, READERS, Records
-from caseloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -47,15 +45,6 @@ _DECODED = (
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def decode_deliveries(deliveries: DataFrame, inbox: DataFrame | str) -> DataFrame:
-    """``decode_files`` for each delivery, from an inbox folder or from an archive table of one."""
-    wanted = deliveries.select("delivery_id", "dataset_id", "file_path")
-    if isinstance(inbox, str):
-        return decode_files(spread(wanted, "delivery_id"), folder=inbox)
-    entries = inbox.select("file_path", *_CONTENT)
-    return decode_files(tiled_join(wanted, entries, ["file_path"], "delivery_id", how="left"))
-
-
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder, apart from empty and hidden ones."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -133,23 +122,6 @@ def file_summaries(decoded: DataFrame) -> DataFrame:
     return decoded.where("row_no = 0").drop("row_no", *LISTING_COLUMNS)
 
 
-def fingerprints(archive: DataFrame) -> DataFrame:
-    """Each file's size and hash, and the path under which the same bytes first landed."""
-    hashed = materialize(
-        archive.where(~F.col("is_folder") & F.isnotnull("file_bytes")).select(
-            "file_path",
-            F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
-            F.sha2("file_bytes", 256).alias("sha256"),
-            "landed_at",
-        )
-    )
-    earliest = F.min(F.struct("landed_at", "file_path"))["file_path"]
-    originals = hashed.groupBy("sha256").agg(earliest.alias("first_path"))
-    return hashed.join(originals, "sha256").select(
-        "file_path", "n_bytes", "sha256", F.substring("sha256", 1, 8).alias("hash8"), "first_path"
-    )
-
-
 def _below(binary_files: DataFrame, folder: str) -> DataFrame:
     prefix = qualified(binary_files.sparkSession, folder) + "/"
     return binary_files.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions import display
 from caseloom.functions.common import once, or_else
-from caseloom.operators.review import ENTRY_COLUMNS, PENDING
+from caseloom.schema import ENTRY_COLUMNS, PENDING
 
 # The statuses that a saved entry may have.
 STATUSES = ("pending", "approved", "flagged", "edited", "analysis_approved")

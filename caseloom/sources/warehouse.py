@@ -53,6 +53,11 @@ class Warehouse:
         """A table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A table's folder as a stream of the files that are added to it."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path(name))
+
     @cached_property
     def listing(self) -> DataFrame:
         """The line listing with the columns it really has; refused if a required one is absent."""

@@ -17,6 +17,7 @@ from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import Commit, Store
 
 REPLAY_BATCHES = 3
+MIN_FILES_PER_BATCH = 4
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -67,7 +68,8 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches, for a backfill."""
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", per_batch(table.count(), batches)).parquet(folder)
+    rows_per_file = per_batch(table.count(), batches * MIN_FILES_PER_BATCH)
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", per_batch(n_files, batches)).parquet(folder)

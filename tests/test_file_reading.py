@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from caseloom.operators.admission import decode_deliveries
 from caseloom.queries import intake
 from caseloom.schema import CRITERIA_COLUMNS, REQUIRED_COLUMNS
 from caseloom.sources import inbox
@@ -96,7 +97,7 @@ def test_inbox_folder_gives_every_status_and_keeps_paths_inside(spark, tmp_path)
     paths = [*contents, "sub.csv", "absent.csv", "csv/below.csv", str(tmp_path / "outside.csv")]
     announced = [{"delivery_id": n, "file_path": path} for n, path in enumerate(paths)]
 
-    decoded = inbox.decode_deliveries(table(spark, "deliveries", announced), str(folder))
+    decoded = decode_deliveries(table(spark, "deliveries", announced), str(folder))
     summaries = values(inbox.file_summaries(decoded), "delivery_id", "status")
     assert [status for _, status in summaries] == [
         *("ok", "unparsable", "ok", "unparsable", "empty", "unsupported", "missing"),

@@ -133,7 +133,7 @@ def test_ingest_loads_each_file_once_despite_a_stop(spark, store, tmp_path, stop
     (tmp_path / "late.csv").write_bytes(csv_file([report_row()]))
     assert run() == run() == [(1, "loaded", 2), (2, "invalid", 0), (3, "loaded", 1)]
     assert values(store.read(ingest.QUARANTINE), "delivery_id", "problem") == [
-        (2, "rows with errors: 1")
+        (2, "domain in fulfillexpeditecriteria")
     ]
     assert values(store.read(ingest.FINDINGS), "delivery_id", "severity", "bad_values") == [
         (1, "warning", None),

@@ -5,63 +5,30 @@ from __future__ import annotations
 import random
 from collections import Counter
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from caseloom.operators.grounding import grounds
 from caseloom.queries import streams
-from caseloom.queries.evidence import packets_of
 from caseloom.sources.inbox import watch_folder
 from caseloom.sources.store import Store
-from caseloom.sources.warehouse import SCHEMAS, Warehouse
-from caseloom.streaming import cases, intake, review
+from caseloom.sources.warehouse import Warehouse
+from caseloom.streaming import cases, intake, jobs, review
 from caseloom.streaming.runtime import drain, replay
 from tests import plain_inbox
 from tests.support import bag, by_sql, csv_file, listing, report_row, values
 
-# For the SQL of each final result: how to set up the job, and how to read that result.
-JOBS = {
-    "stream_validation": (
-        lambda stream, tables, store: intake.validate_rows(stream("line_listing"), store),
-        lambda store: store.read(intake.VALIDITY),
-    ),
-    "stream_case_table": (
-        lambda stream, tables, store: cases.maintain_case_table(stream("line_listing"), store),
-        lambda store: store.read(cases.CASES).drop("country_source", "qualification"),
-    ),
-    "stream_monthly_cases": (
-        lambda stream, tables, store: cases.maintain_monthly_cases(stream("line_listing"), store),
-        cases.monthly_cases,
-    ),
-    "stream_expedited_alerts": (
-        lambda stream, tables, store: cases.raise_expedited_alerts(stream("line_listing"), store),
-        lambda store: store.read(cases.ALERTS),
-    ),
-    "stream_top_reactions": (
-        lambda stream, tables, store: cases.maintain_top_reactions(
-            stream("line_listing"), tables["datasets"], store
-        ),
-        lambda store: store.read(cases.LEADING_TERMS),
-    ),
-    "stream_review_state": (
-        lambda stream, tables, store: review.maintain_review_state(
-            stream("review_events"), tables.sections, store
-        ),
-        review.review_entries,
-    ),
-    "stream_grounding": (
-        lambda stream, tables, store: review.check_drafts(
-            stream("narratives"), grounds(packets_of(tables)), tables.claim_rules, store
-        ),
-        review.section_verdicts,
-    ),
-    "stream_overdue_reviews": (
-        lambda stream, tables, store: review.watch_review_deadlines(
-            stream("narratives"), stream("review_events"), tables.sections, store
-        ),
-        review.overdue_drafts,
-    ),
+# How to read each job's final result.
+RESULTS = {
+    "validation": lambda store: store.read(intake.VALIDITY),
+    "case_table": lambda store: store.read(cases.CASES).drop("country_source", "qualification"),
+    "monthly_cases": cases.monthly_cases,
+    "expedited_alerts": lambda store: store.read(cases.ALERTS),
+    "top_reactions": lambda store: store.read(cases.LEADING_TERMS),
+    "review_state": review.review_entries,
+    "grounding": review.section_verdicts,
+    "overdue_reviews": review.overdue_drafts,
 }
 
 
@@ -75,28 +42,25 @@ class StoreThatStops(Store):
         raise InterruptedError("stopped by the test")
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", jobs.NAMES)
 def test_shuffled_arrival_with_two_stops(spark, odd_dir, store, tmp_path, stop_before_commit, name):
-    tables, (job, result) = Warehouse(spark, odd_dir), JOBS[name]
-
-    def stream(source):
-        folder = tmp_path / source
-        if not folder.exists():
-            folder.mkdir()
-            rows = pq.read_table(tables.path(source))
-            order = random.Random(1).sample(range(len(rows)), len(rows))
-            for part in range(4):
-                pq.write_table(rows.take(order[part::4]), folder / f"{part}.parquet")
-        reader = spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", 1)
-        return reader.parquet(str(folder))
+    tables = Warehouse(spark, odd_dir)
+    for source in ("line_listing", "narratives", "review_events"):
+        folder, rows = tmp_path / f"{source}.parquet", pq.read_table(tables.path(source))
+        folder.mkdir()
+        order = random.Random(1).sample(range(len(rows)), len(rows))
+        for part in range(4):
+            pq.write_table(rows.take(order[part::4]), folder / f"{part}.parquet")
+    stream = partial(Warehouse(spark, str(tmp_path)).stream, files_per_batch=1)
+    job = partial(jobs.table_job, name, stream, tables, tables.config)
 
     with stop_before_commit(after_commits=1):
-        drain(job(stream, tables, store))
+        drain(job(store))
     with pytest.raises(Exception, match="stopped by the test"):
-        drain(job(stream, tables, StoreThatStops(spark, store.location)))
+        drain(job(StoreThatStops(spark, store.location)))
     assert store.has_batch(1) and not store.has_batch(2)
-    drain(job(stream, tables, store))
-    assert bag(result(store)) == bag(by_sql(name, odd_dir))
+    drain(job(store))
+    assert bag(RESULTS[name](store)) == bag(by_sql(f"stream_{name}", odd_dir))
 
 
 def test_a_late_first_row_empties_the_month_that_its_case_leaves(spark, store):
