@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom import standard
 from caseloom.config import ReportConfig
@@ -21,8 +20,9 @@ from caseloom.sources.models import configured_model
 from caseloom.sources.scratch import discard_scratch, materialize, write_table
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import SCHEMAS, Warehouse
-from caseloom.streaming import jobs, runtime
+from caseloom.streaming import jobs
 from caseloom.streaming.intake import ingest_files
+from caseloom.streaming.runtime import StreamingJob
 
 SUCCESSES = ("loaded", "analysed", "written", "inserted", "updated", "approved", "edited")
 
@@ -207,11 +207,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         discard_scratch()
 
 
-def _keep_current(job: DataStreamWriter, args: argparse.Namespace) -> None:
+def _keep_current(job: StreamingJob, args: argparse.Namespace) -> None:
     if args.every:
-        runtime.run(job.trigger(processingTime=args.every))
+        job.keep_running(args.every)
     else:
-        runtime.drain(job)
+        job.catch_up()
 
 
 def _named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

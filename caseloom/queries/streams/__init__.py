@@ -11,7 +11,7 @@ from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import scratch_store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.streaming import cases, intake, review
-from caseloom.streaming.runtime import drain, per_batch, replay
+from caseloom.streaming.runtime import per_batch, replay
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,49 +20,50 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "inbox")
     inbox.unpack_archive(archive, folder)
     files = inbox.watch_folder(spark, folder, files_per_batch=per_batch(archive.count()))
-    drain(intake.ingest_files(inbox.archived_names(files), store))
+    intake.ingest_files(inbox.archived_names(files), store).catch_up()
     return intake.landed_files(store)
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's accepted and quarantined rows, and whether it is valid."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    drain(intake.validate_rows(replay(tables["line_listing"]), store))
+    intake.validate_rows(replay(tables["line_listing"]), store).catch_up()
     return store.read(intake.VALIDITY)
 
 
 def stream_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case table, maintained while rows arrive out of order."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    drain(cases.maintain_case_table(replay(tables["line_listing"]), store))
+    cases.maintain_case_table(replay(tables["line_listing"]), store).catch_up()
     return store.read(cases.CASES).drop("country_source", "qualification")
 
 
 def stream_monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of cases, maintained while late rows move cases between months."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    drain(cases.maintain_monthly_cases(replay(tables["line_listing"]), store))
+    cases.maintain_monthly_cases(replay(tables["line_listing"]), store).catch_up()
     return cases.monthly_cases(store)
 
 
 def stream_top_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten leading terms per quarter, maintained while reports arrive."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    drain(cases.maintain_top_reactions(replay(tables["line_listing"]), tables["datasets"], store))
+    rows = replay(tables["line_listing"])
+    cases.maintain_top_reactions(rows, tables["datasets"], store).catch_up()
     return store.read(cases.LEADING_TERMS)
 
 
 def stream_expedited_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 15-day alert per case that has a row both serious and expedited."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    drain(cases.raise_expedited_alerts(replay(tables["line_listing"]), store))
+    cases.raise_expedited_alerts(replay(tables["line_listing"]), store).catch_up()
     return store.read(cases.ALERTS)
 
 
 def stream_review_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review entries, maintained from commands that come late and more than once."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    drain(review.maintain_review_state(replay(tables["review_events"]), tables.sections, store))
+    review.maintain_review_state(replay(tables["review_events"]), tables.sections, store).catch_up()
     return review.review_entries(store)
 
 
@@ -70,7 +71,7 @@ def stream_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each section's latest verdict, maintained while drafts are generated."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
     drafts = replay(tables["narratives"])
-    drain(review.check_drafts(drafts, grounds(packets_of(tables)), tables.claim_rules, store))
+    review.check_drafts(drafts, grounds(packets_of(tables)), tables.claim_rules, store).catch_up()
     return review.section_verdicts(store)
 
 
@@ -78,5 +79,5 @@ def stream_overdue_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drafts that nobody acted on within three days, from the streams of drafts and commands."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
     drafts, events = replay(tables["narratives"]), replay(tables["review_events"])
-    drain(review.watch_review_deadlines(drafts, events, tables.sections, store))
+    review.watch_review_deadlines(drafts, events, tables.sections, store).catch_up()
     return review.overdue_drafts(store)

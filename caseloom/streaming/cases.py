@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom.functions.cells import year_month
 from caseloom.operators.cases import (
@@ -18,7 +17,7 @@ from caseloom.operators.metrics import is_expedited, is_serious, leading_terms
 from caseloom.operators.portfolio import with_product
 from caseloom.schema import CASE_KEY
 from caseloom.sources.store import Commit, Store, Table
-from caseloom.streaming.runtime import into_store
+from caseloom.streaming.runtime import StreamingJob
 
 REPORTING_DEADLINE_DAYS = 15
 
@@ -31,13 +30,13 @@ TERM_COUNTS = Table("quarterly_term_counts", key=(*_QUARTER, "term"))
 LEADING_TERMS = Table("quarterly_leading_terms", key=(*_QUARTER, "rank_no"))
 
 
-def maintain_case_table(rows: DataFrame, store: Store) -> DataStreamWriter:
+def maintain_case_table(rows: DataFrame, store: Store) -> StreamingJob:
     """Keep ``CASES`` current. An earlier row that comes late replaces the stored one whole."""
     cases = merge_versions(case_versions(rows))
-    return into_store(cases, store, lambda changed, commit: commit.write(CASES, changed))
+    return StreamingJob(cases, store, lambda changed, commit: commit.write(CASES, changed))
 
 
-def maintain_monthly_cases(rows: DataFrame, store: Store) -> DataStreamWriter:
+def maintain_monthly_cases(rows: DataFrame, store: Store) -> StreamingJob:
     """Keep ``CASES`` and their monthly counts current.
 
     A changed case is taken out of the month it stood in and put into the one it stands in now, so
@@ -54,7 +53,7 @@ def maintain_monthly_cases(rows: DataFrame, store: Store) -> DataStreamWriter:
         sums = [F.sum(name).alias(name) for name in ("n_cases", "n_serious", "n_expedited")]
         commit.write(MONTHLY_COUNTS, counts.agg(*sums))
 
-    return into_store(merge_versions(case_versions(rows)), store, handle)
+    return StreamingJob(merge_versions(case_versions(rows)), store, handle)
 
 
 def monthly_cases(store: Store) -> DataFrame:
@@ -62,7 +61,7 @@ def monthly_cases(store: Store) -> DataFrame:
     return store.read(MONTHLY_COUNTS).where("n_cases > 0")
 
 
-def raise_expedited_alerts(rows: DataFrame, store: Store) -> DataStreamWriter:
+def raise_expedited_alerts(rows: DataFrame, store: Store) -> StreamingJob:
     """Keep one row in ``ALERTS`` for each case with a row that is both serious and expedited."""
     alerts = (
         normalized(identified(rows))
@@ -71,10 +70,10 @@ def raise_expedited_alerts(rows: DataFrame, store: Store) -> DataStreamWriter:
         .agg(F.min("row_order").alias("row_order"), F.min("received_date").alias("clock_start"))
         .withColumn("due_date", F.date_add("clock_start", REPORTING_DEADLINE_DAYS))
     )
-    return into_store(alerts, store, lambda changed, commit: commit.write(ALERTS, changed))
+    return StreamingJob(alerts, store, lambda changed, commit: commit.write(ALERTS, changed))
 
 
-def maintain_top_reactions(rows: DataFrame, datasets: DataFrame, store: Store) -> DataStreamWriter:
+def maintain_top_reactions(rows: DataFrame, datasets: DataFrame, store: Store) -> StreamingJob:
     """Keep each product's term counts and ``LEADING_TERMS`` per quarter of issue current.
 
     Counts only grow, so the new leaders are among the old ones and the terms that just changed.
@@ -97,7 +96,7 @@ def maintain_top_reactions(rows: DataFrame, datasets: DataFrame, store: Store) -
             )
         commit.write(LEADING_TERMS, leading_terms(contenders, _QUARTER))
 
-    return into_store(counts, store, handle)
+    return StreamingJob(counts, store, handle)
 
 
 def _in_months(cases: DataFrame, sign: int) -> DataFrame:

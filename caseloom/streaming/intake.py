@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom.operators.validation import ERROR, checks_for, fails_any, failures
 from caseloom.plans.ingest import take_in
 from caseloom.schema import require_listing
 from caseloom.sources.inbox import decode_files
 from caseloom.sources.store import Commit, Store, Table
-from caseloom.streaming.runtime import into_store
+from caseloom.streaming.runtime import StreamingJob
 
 LANDED_ROWS = Table("landed_rows")
 LANDED_FILES = Table("landed_files")
@@ -21,14 +20,14 @@ QUARANTINED_ROWS = Table("quarantined_rows")
 VALIDITY = Table("dataset_validity", key=("dataset_id",))
 
 
-def ingest_files(files: DataFrame, store: Store) -> DataStreamWriter:
+def ingest_files(files: DataFrame, store: Store) -> StreamingJob:
     """Load each file of a watched folder once, and record why any other was rejected."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         intake = take_in(decode_files(batch), "file_path")
         commit.write_all({LANDED_ROWS: intake.rows, LANDED_FILES: intake.receipts})
 
-    return into_store(files, store, handle)
+    return StreamingJob(files, store, handle)
 
 
 def landed_files(store: Store) -> DataFrame:
@@ -41,7 +40,7 @@ def landed_files(store: Store) -> DataFrame:
     return receipts.join(stored, "file_path", "left").fillna(0)
 
 
-def validate_rows(rows: DataFrame, store: Store) -> DataStreamWriter:
+def validate_rows(rows: DataFrame, store: Store) -> StreamingJob:
     """Route each row to the accepted or the quarantine table, and keep ``VALIDITY`` current."""
     checks = checks_for(require_listing(rows), ERROR)
     offends, failed_checks = fails_any(checks), F.array_compact(failures(checks))
@@ -65,7 +64,7 @@ def validate_rows(rows: DataFrame, store: Store) -> DataStreamWriter:
             ),
         )
 
-    return into_store(rows, store, handle)
+    return StreamingJob(rows, store, handle)
 
 
 def _counted(rows: DataFrame, bad: bool) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom.config import ReportConfig
 from caseloom.operators.evidence import build_dossiers, build_packets
@@ -13,6 +12,7 @@ from caseloom.operators.grounding import grounds
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.streaming import cases, intake, review
+from caseloom.streaming.runtime import StreamingJob
 
 NAMES = (
     "validation",
@@ -32,7 +32,7 @@ def table_job(
     tables: Warehouse,
     config: ReportConfig,
     store: Store,
-) -> DataStreamWriter:
+) -> StreamingJob:
     """One of ``NAMES``. ``stream`` opens a table that keeps arriving; the others stand still."""
     match name:
         case "validation":

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom.config import ClaimRule, Section
 from caseloom.functions.common import epoch_micros, or_else
@@ -16,7 +15,7 @@ from caseloom.operators.grounding import check_texts
 from caseloom.schema import SECTION_KEY
 from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Commit, Store, Table
-from caseloom.streaming.runtime import into_store
+from caseloom.streaming.runtime import StreamingJob
 
 REVIEW_DEADLINE = datetime.timedelta(hours=72)
 
@@ -33,7 +32,7 @@ DRAFT_DEADLINES = Table("draft_deadlines", key=("draft_id",))
 
 def maintain_review_state(
     events: DataFrame, sections: Sequence[Section], store: Store
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Keep each section's review entry current, and set refused commands aside.
 
     Each stored value carries the id of the command that set it, so a late or repeated command can
@@ -49,7 +48,7 @@ def maintain_review_state(
             }
         )
 
-    return into_store(events, store, handle)
+    return StreamingJob(events, store, handle)
 
 
 def review_entries(store: Store) -> DataFrame:
@@ -60,7 +59,7 @@ def review_entries(store: Store) -> DataFrame:
 
 def check_drafts(
     drafts: DataFrame, grounds: DataFrame, rules: Sequence[ClaimRule], store: Store
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Store a verdict for each draft as it comes, and keep each section's tally and latest verdict.
 
     ``grounds`` are computed once, when this is called.
@@ -95,7 +94,7 @@ def check_drafts(
             ),
         )
 
-    return into_store(drafts, store, handle)
+    return StreamingJob(drafts, store, handle)
 
 
 def section_verdicts(store: Store) -> DataFrame:
@@ -110,7 +109,7 @@ def watch_review_deadlines(
     sections: Sequence[Section],
     store: Store,
     deadline: datetime.timedelta = REVIEW_DEADLINE,
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Track for each draft whether any command was given within ``deadline`` of it.
 
     Time is cut into slots as long as the deadline, and only the first and last command of each
@@ -150,7 +149,7 @@ def watch_review_deadlines(
         news = judged.where(F.isnull("was_timely") | F.col("is_timely"))
         commit.write(DRAFT_DEADLINES, news.drop("was_timely"))
 
-    return into_store(timeline, store, handle)
+    return StreamingJob(timeline, store, handle)
 
 
 def overdue_drafts(store: Store) -> DataFrame:

@@ -1,16 +1,15 @@
 """What all streaming jobs share: an exactly-once sink, and replaying stored tables as streams.
 
-No job here sets a watermark, because a safety report counts a row however late it comes. Each job
-returns a writer that is not started yet, so that the caller chooses the trigger.
+No job here sets a watermark, because a safety report counts a row however late it comes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from caseloom.session import SHUFFLE_WIDTH, defaults, run_through, task_count
 from caseloom.sources.scratch import scratch_folder
@@ -19,49 +18,56 @@ from caseloom.sources.store import Commit, Store
 REPLAY_BATCHES = 3
 MIN_FILES_PER_BATCH = 4
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LISTING_WIDTH = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# State grows with the number of cases, so it cannot live on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def into_store(
-    stream: DataFrame, store: Store, handle: Callable[[DataFrame, Commit], object]
-) -> DataStreamWriter:
-    """A writer that turns each micro-batch into one commit; an aggregate gives its changed rows.
 
-    The commit records the batch's id. If Spark hands over that batch again after a restart, it is
-    not stored a second time.
+@dataclass(frozen=True)
+class StreamingJob:
+    """A stream whose micro-batches ``handle`` turns into one commit each.
+
+    An aggregated stream hands over its changed rows. A commit records its batch's id, so a batch
+    that Spark hands over again after a restart is not stored a second time.
     """
 
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(batch_id):
+    stream: DataFrame
+    store: Store
+    handle: Callable[[DataFrame, Commit], object]
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived so far, and stop."""
+        self._run(availableNow=True)
+
+    def keep_running(self, every: str) -> None:
+        """Process what arrives at an interval such as '1 minute', until the query is stopped."""
+        self._run(processingTime=every)
+
+    def _run(self, **trigger: bool | str) -> None:
+        spark = self.stream.sparkSession
+        writer = (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.store.location}/_checkpoint")
+            .foreachBatch(self._commit)
+            .trigger(**trigger)
+        )
+        widths = dict.fromkeys((SHUFFLE_WIDTH, _LISTING_WIDTH), task_count(spark))
+        with defaults(spark, _STATE_ON_DISK | widths):
+            writer.start().awaitTermination()
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.has_batch(batch_id):
             # Spark saves a batch's state only while its rows are being read.
             run_through(batch)
             return
-        with store.commit(batch_id) as commit:
-            handle(batch, commit)
-
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_checkpoint")
-        .foreachBatch(commit_batch)
-    )
-
-
-def run(writer: DataStreamWriter) -> None:
-    """Start a job and wait until it ends. State lies on disk, since it grows with the cases."""
-    spark = SparkSession.active()
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
-        SHUFFLE_WIDTH: task_count(spark),
-    }
-    with defaults(spark, settings):
-        writer.start().awaitTermination()
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, and stop."""
-    run(writer.trigger(availableNow=True))
+        with self.store.commit(batch_id) as commit:
+            self.handle(batch, commit)
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from caseloom.sources import scratch
@@ -52,3 +54,9 @@ def test_scratch_lies_in_the_named_folder_and_only_it_is_removed(spark, tmp_path
     assert files and all(str(tmp_path) in path for path in files)
     scratch.discard_scratch()
     assert [path.name for path in tmp_path.iterdir()] == ["someone else's"]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")

@@ -15,7 +15,7 @@ from caseloom.sources.inbox import watch_folder
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.streaming import cases, intake, jobs, review
-from caseloom.streaming.runtime import drain, replay
+from caseloom.streaming.runtime import replay
 from tests import plain_inbox
 from tests.support import bag, by_sql, csv_file, listing, report_row, values
 
@@ -55,24 +55,24 @@ def test_shuffled_arrival_with_two_stops(spark, odd_dir, store, tmp_path, stop_b
     job = partial(jobs.table_job, name, stream, tables, tables.config)
 
     with stop_before_commit(after_commits=1):
-        drain(job(store))
+        job(store).catch_up()
     with pytest.raises(Exception, match="stopped by the test"):
-        drain(job(StoreThatStops(spark, store.location)))
+        job(StoreThatStops(spark, store.location)).catch_up()
     assert store.has_batch(1) and not store.has_batch(2)
-    drain(job(store))
+    job(store).catch_up()
     assert bag(RESULTS[name](store)) == bag(by_sql(f"stream_{name}", odd_dir))
 
 
 def test_a_late_first_row_empties_the_month_that_its_case_leaves(spark, store):
     rows = listing(spark, {"row_order": 9, "date": "20250301"}, {"row_order": 2, "expedited": "no"})
-    drain(cases.maintain_monthly_cases(replay(rows.coalesce(1), batches=2), store))
+    cases.maintain_monthly_cases(replay(rows.coalesce(1), batches=2), store).catch_up()
     assert store.has_batch(1)
     assert values(cases.monthly_cases(store)) == [(1, "2025-01", 1, 1, 0)]
 
 
 def test_a_quarantined_row_is_stored_once_with_all_its_faults(spark, store):
     rows = listing(spark, {"age": None}, {"id": None, "sex": "f"})
-    drain(intake.validate_rows(replay(rows), store))
+    intake.validate_rows(replay(rows), store).catch_up()
     assert values(store.read(intake.ACCEPTED_ROWS), "row_order") == [1]
     faults = values(store.read(intake.QUARANTINED_ROWS), "row_order", "failed_checks.check_name")
     assert faults == [(2, ["null_id", "domain"])]
@@ -93,7 +93,7 @@ def test_a_watched_folder_loads_each_file_once(spark, store, tmp_path, stop_befo
     folder.mkdir()
 
     def run():
-        drain(intake.ingest_files(watch_folder(spark, str(folder), files_per_batch=1), store))
+        intake.ingest_files(watch_folder(spark, str(folder), files_per_batch=1), store).catch_up()
         return values(intake.landed_files(store), "file_path", "n_rows_stored")
 
     assert run() == []
