@@ -81,7 +81,7 @@ def run_analyze_files(spark: SparkSession, args: argparse.Namespace) -> DataFram
 def run_generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Draft, check and publish the report of every valid dataset."""
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
-    reviews = review.read_reviews(review.latest_states(tables["review_files"], store))
+    reviews = review.current_reviews(tables["review_files"], store)
     model = None if args.skip_model else configured_model(spark)
     return generate.generate_reports(
         tables.listing, tables["datasets"], reviews, model, _publication(spark, args), store
@@ -97,7 +97,7 @@ def run_generate_files(spark: SparkSession, args: argparse.Namespace) -> DataFra
         F.lit("periodic").alias("report_type"),
         F.lit(list(standard.LIMITATIONS)).alias("limitations"),
     ).unionByName(_empty(spark, "datasets"), allowMissingColumns=True)
-    reviews = review.read_reviews(review.latest_states(_empty(spark, "review_files"), store))
+    reviews = review.current_reviews(_empty(spark, "review_files"), store)
     model = None if args.skip_model else configured_model(spark)
     intake = ingest.take_in_deliveries(deliveries, args.folder)
     return generate.generate_for_deliveries(
@@ -108,7 +108,7 @@ def run_generate_files(spark: SparkSession, args: argparse.Namespace) -> DataFra
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish reports from the stored drafts."""
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
-    reviews = review.read_reviews(review.latest_states(tables["review_files"], store))
+    reviews = review.current_reviews(tables["review_files"], store)
     return publish.publish_reports(
         tables.listing, tables["datasets"], tables["narratives"], reviews, _publication(spark, args)
     )

@@ -62,6 +62,7 @@ CASE_INDEX_COLUMNS = {
     "reactions": "reactions",
 }
 
+# The stages within a block, in order.
 _OPENING, _BODY, _CLOSING = range(3)
 
 

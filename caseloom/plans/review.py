@@ -22,6 +22,7 @@ from caseloom.sources.store import Store, Table
 
 STATES = Table("review_states", key=("dataset_id",))
 UNREADABLE = Table("unreadable_states", owner=STATES)
+IMPORTED = Table("imported_states")
 APPLIED = Table("applied_commands")
 REFUSED = Table("refused_commands", key=("event_id",))
 
@@ -38,11 +39,11 @@ def read_reviews(saved: DataFrame, commands: DataFrame | None = None) -> Reviews
     states = materialize(parse_states(saved))
     entries, unreadable = saved_entries(states), unreadable_states(states)
     if commands is not None:
-        entries = apply_commands(entries, commands).join(unreadable, "dataset_id", "left_anti")
+        entries = _if_readable(apply_commands(entries, commands), unreadable)
     return Reviews(entries, unreadable)
 
 
-def import_states(saved: DataFrame, store: Store) -> DataFrame:
+def resave_states(saved: DataFrame, store: Store) -> DataFrame:
     """Store the ``saved`` states, quarantining unreadable ones; return the stored entries."""
     with store.commit() as commit:
         commit.write_all(_state_tables(saved, read_reviews(saved)))
@@ -54,30 +55,35 @@ def apply_reviews(
 ) -> DataFrame:
     """Apply a log of commands and return the stored entries. Applying it again changes nothing.
 
-    Only states that are new to the store or have new commands are written. The store keeps the
-    commands too, so one that comes in a later run still takes its place in ``event_id`` order.
+    A state in ``saved`` is imported the first time that it can be read. Beyond those, only states
+    with new commands are written. The store keeps the commands too, so whatever comes in a later
+    run, a command or a saved state, still takes its proper place.
     """
+    new_states = store.unseen(saved, IMPORTED, ["dataset_id"])
     new_commands = store.unseen(accepted_commands(events, sections), APPLIED, ["event_id"])
-    concerned = new_commands.select("dataset_id").distinct()
-    before, commands = store.unseen(saved, STATES, ["dataset_id"]), new_commands
-    if store.has(STATES):
-        before = before.unionByName(store.read(STATES, matching=concerned))
+    before = _with_stored_states(new_states, store, new_commands.select("dataset_id").distinct())
+    commands = new_commands
     if store.has(APPLIED):
-        commands = commands.unionByName(store.read(APPLIED, matching=concerned))
+        commands = commands.unionByName(store.read(APPLIED, matching=before.select("dataset_id")))
 
     reviews = read_reviews(before, commands)
-    applied = new_commands.join(reviews.unreadable, "dataset_id", "left_anti")
-    logs = {APPLIED: applied, REFUSED: refused_commands(events, sections)}
+    logs = {
+        IMPORTED: _if_readable(new_states.select("dataset_id"), reviews.unreadable),
+        APPLIED: _if_readable(new_commands, reviews.unreadable),
+        REFUSED: refused_commands(events, sections),
+    }
     with store.commit() as commit:
-        commit.write_all({**_state_tables(before, reviews), **logs})
+        commit.write_all(_state_tables(before, reviews) | logs)
     return stored_entries(store)
 
 
-def latest_states(saved: DataFrame, store: Store) -> DataFrame:
-    """Each dataset's JSON state: the one in the store, or else the one in ``saved``."""
-    if not store.has(STATES):
-        return saved
-    return store.read(STATES).unionByName(store.unseen(saved, STATES, ["dataset_id"]))
+def current_reviews(saved: DataFrame, store: Store) -> Reviews:
+    """The reviews in the store, together with the ``saved`` states that it has not imported."""
+    new_states = store.unseen(saved, IMPORTED, ["dataset_id"])
+    commands = None
+    if store.has(APPLIED):
+        commands = store.read(APPLIED, matching=new_states.select("dataset_id"))
+    return read_reviews(_with_stored_states(new_states, store), commands)
 
 
 def stored_entries(store: Store) -> DataFrame:
@@ -85,6 +91,18 @@ def stored_entries(store: Store) -> DataFrame:
     return saved_entries(parse_states(store.read(STATES))).select(*SECTION_KEY, *ENTRY_COLUMNS)
 
 
+def _if_readable(rows: DataFrame, unreadable: DataFrame) -> DataFrame:
+    return rows.join(unreadable, "dataset_id", "left_anti")
+
+
+def _with_stored_states(states: DataFrame, store: Store, of: DataFrame | None = None) -> DataFrame:
+    """``states``, and the stored states of other datasets: all, or those in ``of``."""
+    if not store.has(STATES):
+        return states
+    others = store.read(STATES, matching=of).join(states, "dataset_id", "left_anti")
+    return states.unionByName(others)
+
+
 def _state_tables(before: DataFrame, reviews: Reviews) -> dict[Table, DataFrame]:
     """The states to store. One without entries, unreadable or empty, keeps its text."""
     rewritten = state_documents(reviews.entries).withColumnRenamed("state_json", "rewritten")

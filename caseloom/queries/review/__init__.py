@@ -48,7 +48,7 @@ def refused_review_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_state_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all saved JSON states again: their entries, as read back."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    return review_job.import_states(tables["review_files"], store)
+    return review_job.resave_states(tables["review_files"], store)
 
 
 def apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_states_come_back_unchanged(spark, store):
     awkward = 'A "quote", a \\, \r\n\t\0 and \N{PILL}'
     entry = {"section": "other", "status": "edited", "reviewer_notes": " ", "edited_text": awkward}
     state = {"reviews": {awkward: entry, "": entry | {"edited_text": None}}}
-    review.import_states(states(spark, [(1, json.dumps(state)), (2, "{")]), store)
+    review.resave_states(states(spark, [(1, json.dumps(state)), (2, "{")]), store)
     stored = dict(values(store.read(review.STATES)))
     assert json.loads(stored[1]) == state and stored[2] == "{"
     assert values(store.read(review.UNREADABLE)) == [(2, "{")]
@@ -92,3 +92,17 @@ def test_commands_take_effect_in_id_order_across_runs(spark, store, stop_before_
     assert run(*late) == run(*first) == [entry]
     assert values(store.read(review.REFUSED), "event_id", "reason") == [(6, "edit_without_text")]
     assert values(store.read(review.UNREADABLE)) == [(2, "not json")]
+
+
+def test_a_state_that_comes_late_or_is_repaired_goes_under_the_commands(spark, store):
+    events = log(spark, (1, 1, "trends", "approve"), (2, 2, "trends", "approve"))
+    review.apply_reviews(states(spark, [(2, "not json")]), events, SECTIONS, store)
+
+    edited = json.dumps({"reviews": {"trends": {"section": "trends", "edited_text": "Kept."}}})
+    saved = states(spark, [(1, edited), (2, edited)])
+    entries = review.current_reviews(saved, store).entries
+    assert values(entries, "status", "edited_text") == [("approved", "Kept."), ("pending", "Kept.")]
+    assert values(review.apply_reviews(saved, events, SECTIONS, store)) == [
+        (dataset_id, "trends", "approved", "", "Kept.") for dataset_id in (1, 2)
+    ]
+    assert store.read(review.UNREADABLE).isEmpty()
