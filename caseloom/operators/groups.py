@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.session import spread
+from caseloom.session import spread, task_count
 from caseloom.sources.scratch import materialize
 
 POSITION_BLOCK_BITS = 16
 SALTS = 8
 ROWS_PER_TILE = 256
+SMALLEST_SHARE = 128
 
 Order = Sequence[Column | str]
 
@@ -96,6 +97,45 @@ def only_for(
     return salted_join(facts, wanted.select(*on), on, "left_semi", salt_by)
 
 
+def crowded_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that hold over half of one task's share, with the ``_salts`` that would split them.
+
+    ``sizes`` has a row per key with its size ``n``, and is read twice. At most two keys per task
+    can be that large, whatever the table's size, so the result is marked for broadcast.
+    """
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    share = max(total / (2 * task_count(sizes.sparkSession)), SMALLEST_SHARE)
+    salts = F.ceil(F.col("n") / share).alias("_salts")
+    return F.broadcast(materialize(sizes.where(F.col("n") > share).select(*on, salts)))
+
+
+def with_salt(rows: DataFrame, crowded: DataFrame, on: Sequence[str], salt_by: Order) -> DataFrame:
+    """Add the ``_salts`` of each row's key, 1 unless it is ``crowded``, and the row's ``_salt``."""
+    counted = rows.join(crowded, list(on), "left").fillna({"_salts": 1})
+    return counted.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.col("_salts")))
+
+
+def balanced_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    sizes: DataFrame,
+    salt_by: Order,
+    how: str = "inner",
+) -> DataFrame:
+    """Join many rows per key to one row per key, splitting only the keys that are crowded.
+
+    ``sizes`` counts the facts as for ``crowded_keys``. Unlike ``salted_join`` this adds just a few
+    rows per task to ``lookup``, which may therefore be as long as the facts. It is stored first, so
+    that Spark knows from its true size whether the facts need to move at all.
+    """
+    crowded = crowded_keys(sizes, on)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    copies = lookup.join(crowded, list(on), "left").withColumn("_salt", every_salt).drop("_salts")
+    salted = with_salt(facts, crowded, on, salt_by)
+    return salted.join(materialize(copies), [*on, "_salt"], how).drop("_salt", "_salts")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: list[str], tile_by: str, how: str = "inner"
 ) -> DataFrame:

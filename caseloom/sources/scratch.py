@@ -35,7 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return them as read from there."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
