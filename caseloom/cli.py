@@ -15,11 +15,11 @@ from caseloom.config import ReportConfig
 from caseloom.operators.review import STATUS_AFTER, refused_commands
 from caseloom.plans import analyze, generate, ingest, merge, publish, review
 from caseloom.session import build_session
-from caseloom.sources.inbox import watch_folder
 from caseloom.sources.models import configured_model
 from caseloom.sources.scratch import discard_scratch, materialize, write_table
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import SCHEMAS, Warehouse
+from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming import jobs
 from caseloom.streaming.intake import ingest_files
 from caseloom.streaming.runtime import StreamingJob
@@ -144,8 +144,9 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_watch_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each file that lands in a folder, announced or not, exactly once."""
-    files = watch_folder(spark, args.folder, args.files_per_batch)
-    _keep_current(ingest_files(files, Store(spark, args.store)), args)
+    store = Store(spark, args.store)
+    inbox = WatchedFolder(args.folder, store, args.files_per_batch)
+    _keep_current(ingest_files(inbox, store), args)
 
 
 _BATCH = ("--outcomes", "--strict")

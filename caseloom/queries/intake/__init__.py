@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom.operators import admission, validation
 from caseloom.plans import analyze, ingest, merge
 from caseloom.schema import CASE_KEY
+from caseloom.session import spread
 from caseloom.sources import inbox
 from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import scratch_store
@@ -15,13 +16,13 @@ from caseloom.sources.warehouse import Warehouse
 
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each announced file's status: ok, missing, a folder, unsupported, empty or unparsable."""
-    summaries = inbox.file_summaries(_decoded_deliveries(Warehouse(spark, data_dir)))
+    summaries = _audited_deliveries(Warehouse(spark, data_dir))
     return summaries.select("delivery_id", "file_path", "status", "n_rows")
 
 
 def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required columns that each readable delivery's header lacks."""
-    return admission.header_checks(_decoded_deliveries(Warehouse(spark, data_dir)), "delivery_id")
+    return admission.header_checks(_audited_deliveries(Warehouse(spark, data_dir)), "delivery_id")
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +79,11 @@ def case_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decoded_deliveries(tables: Warehouse) -> DataFrame:
-    return admission.decode_deliveries(tables["deliveries"], tables["inbox_files"])
+def _audited_deliveries(tables: Warehouse) -> DataFrame:
+    return admission.audit_deliveries(tables["deliveries"], tables["inbox_files"])
 
 
 def _scan_inbox(tables: Warehouse, *suffixes: str) -> DataFrame:
     folder = scratch_folder(tables.spark, "inbox")
-    inbox.unpack_archive(tables["inbox_files"].where(inbox.has_suffix(*suffixes)), folder)
-    files = inbox.archived_names(inbox.folder_files(tables.spark, folder))
-    return inbox.data_rows(inbox.decode_files(files))
+    files = inbox.unpack_archive(tables["inbox_files"].where(inbox.has_suffix(*suffixes)), folder)
+    return inbox.data_rows(inbox.decode_files(spread(files, "file_path"), folder))

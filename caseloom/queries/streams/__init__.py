@@ -8,8 +8,9 @@ from caseloom.operators.grounding import grounds
 from caseloom.queries.evidence import packets_of
 from caseloom.sources import inbox
 from caseloom.sources.scratch import scratch_folder
-from caseloom.sources.store import scratch_store
+from caseloom.sources.store import Store, scratch_store
 from caseloom.sources.warehouse import Warehouse
+from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming import cases, intake, review
 from caseloom.streaming.runtime import per_batch, replay
 
@@ -17,10 +18,7 @@ from caseloom.streaming.runtime import per_batch, replay
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inbox file's status and stored rows, after the files have landed in a watched folder."""
     archive, store = Warehouse(spark, data_dir)["inbox_files"], scratch_store(spark)
-    folder = scratch_folder(spark, "inbox")
-    inbox.unpack_archive(archive, folder)
-    files = inbox.watch_folder(spark, folder, files_per_batch=per_batch(archive.count()))
-    intake.ingest_files(inbox.archived_names(files), store).catch_up()
+    intake.ingest_files(_unpacked_inbox(archive, store), store).catch_up()
     return intake.landed_files(store)
 
 
@@ -81,3 +79,9 @@ def stream_overdue_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     drafts, events = replay(tables["narratives"]), replay(tables["review_events"])
     review.watch_review_deadlines(drafts, events, tables.sections, store).catch_up()
     return review.overdue_drafts(store)
+
+
+def _unpacked_inbox(archive: DataFrame, store: Store) -> WatchedFolder:
+    folder = scratch_folder(store.spark, "inbox")
+    names = inbox.unpack_archive(archive, folder)
+    return WatchedFolder(folder, store, per_batch(names.count()), names)

@@ -1,11 +1,12 @@
 """Whole files under exact names in shared storage, read and written by the executors.
 
-Spark's own writers choose their file names, and its readers skip empty files and fail on missing
-ones. Reports and announced deliveries need all three, so they go through Arrow's file systems.
+Spark's own writers choose their file names, and its readers skip empty and hidden files and fail on
+missing ones. Reports and deliveries cannot live with that, so they go through Arrow's file systems.
 """
 
 from __future__ import annotations
 
+import errno
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,9 +15,10 @@ from typing import Any, BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseloom.session import ship_with_tasks
+from caseloom.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -48,13 +50,19 @@ class Folder:
         """True for a folder, False for a file, None if this folder holds no such thing."""
         if not _stays_inside(name):
             return None
-        kind = self._fs.get_file_info(self._path(name)).type
+        try:
+            kind = self._fs.get_file_info(self._path(name)).type
+        except OSError as error:
+            if error.errno == errno.ENAMETOOLONG:
+                return None
+            raise
         return None if kind == fs.FileType.NotFound else kind == fs.FileType.Directory
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted names of what lies directly in a subfolder, hidden files aside."""
+    def sizes(self, subfolder: str) -> dict[str, int | None]:
+        """By name, the size of each file directly in a subfolder, and None for each folder."""
         entries = self._fs.get_file_info(fs.FileSelector(self._path(subfolder), True))
-        return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
+        kinds = (fs.FileType.File, fs.FileType.Directory)
+        return {entry.base_name: entry.size for entry in entries if entry.type in kinds}
 
     def open(self, name: str) -> BinaryIO:
         """A file, opened for reading."""
@@ -97,6 +105,23 @@ def _stays_inside(name: str) -> bool:
     return not (name.startswith("/") or ".." in name.split("/") or "\0" in name)
 
 
+def list_children(subfolders: DataFrame, folder: str) -> DataFrame:
+    """What lies directly in each ``file_path``, with ``is_folder`` and ``n_bytes``."""
+    location = qualified(subfolders.sparkSession, folder)
+    schema = StructType.fromDDL("file_path string, is_folder boolean, n_bytes bigint")
+    arrow_schema = to_arrow_schema(schema)
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = Folder(location)
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            sizes = root.sizes(parent)
+            paths = [posixpath.join(parent, name) for name in sizes]
+            are_folders = [size is None for size in sizes.values()]
+            yield pa.record_batch([paths, are_folders, list(sizes.values())], schema=arrow_schema)
+
+    return spread(subfolders.select("file_path"), "file_path").mapInArrow(children, schema)
+
+
 def fetch_files(wanted: DataFrame, folder: str) -> DataFrame:
     """Add ``is_folder`` and ``file_bytes`` for each ``file_path``; both are null if it is absent.
 

@@ -1,8 +1,14 @@
 """Delivered CSV files and workbooks as one table of raw text cells.
 
-Files are given as rows of ``file_path``, ``is_folder`` and ``file_bytes``, whether they come from a
-folder or from an archive table. Spark's CSV source cannot be used for them: it matches columns by
-position, whereas every sender has a header of their own, and it cannot reject a file as a whole.
+Spark's CSV source cannot be used for them: it matches columns by position, whereas every sender has
+a header of their own, and it cannot reject a file as a whole. Reading takes two steps instead. One
+light pass over a file hashes it, checks it and cuts it into *parts* that end with a record. The
+parts are then dealt out and turned into rows, so a large file is decoded by many tasks. A small
+file is simply one part.
+
+Files are rows with a ``file_path``. Those of an archive table carry ``is_folder`` and
+``file_bytes``. Those in a folder are opened by the tasks, under ``stored_as`` if there is such a
+column, and may have any size.
 """
 
 from __future__ import annotations
@@ -11,52 +17,37 @@ import hashlib
 import io
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseloom.schema import LISTING_COLUMNS
-from caseloom.session import run_through, ship_with_tasks
-from caseloom.sources.files import Folder, put_files, qualified
-from caseloom.sources.formats import DAMAGE, READERS, Records
+from caseloom.session import ship_with_tasks, spread
+from caseloom.sources.files import BATCH_BYTES, Folder, put_files, qualified
+from caseloom.sources.formats import CUTTERS, DAMAGE, Part, part_rows
+from caseloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+PART_BYTES = 4 << 20
 ROWS_PER_BATCH = 10_000
 
-# Larger files are read twice, to check them and then to emit them, rather than held as objects.
-MAX_HELD_RECORDS = 50_000
-
 FILE_COLUMNS = ("status", "problem", "sha256", "header", "n_rows")
 
 Opener = Callable[[], BinaryIO]
 
-_CONTENT = ("is_folder", "file_bytes")
-_DECODED = (
-    "row_no bigint, "
-    + "".join(f"{column} string, " for column in LISTING_COLUMNS)
-    + "status string, problem string, sha256 string, header array<string>, n_rows bigint"
+_WHEREABOUTS = ("is_folder", "file_bytes", "stored_as")
+_SURVEYED = (
+    "status string, problem string, sha256 string, header array<string>, n_rows bigint, "
+    "row_no bigint, stored_as string, "
+    "part struct<places: array<int>, n_rows: bigint, start: bigint, end: bigint, content: binary>"
 )
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder, apart from empty and hidden ones."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return _below(reader.schema(_BINARY_FILE).load(folder), folder)
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``folder_files`` as a stream that picks up each file once."""
-    reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch
-    )
-    return _below(reader.schema(_BINARY_FILE).load(folder), folder)
+_DECODED = "row_no bigint, " + ", ".join(f"{column} string" for column in LISTING_COLUMNS)
 
 
 def has_suffix(*suffixes: str) -> Column:
@@ -64,52 +55,54 @@ def has_suffix(*suffixes: str) -> Column:
     return F.col("file_path").rlike(rf"(?i)\.(?:{'|'.join(suffixes)})\z")
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write the files of an archive table to a folder, under names that Spark is sure to see.
+def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
+    """Write the files of an archive table to a folder; return each ``file_path``, ``stored_as``.
 
-    Names are URL-encoded, since Spark hides or misreads some; ``archived_names`` undoes that.
+    A file is stored under the hash of its path, which every file system accepts.
     """
-    name = F.regexp_replace(F.url_encode("file_path"), r"(?<=.)(?<!%2F)%2F(?=.)", "/")
-    for character, code in {r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F", r"\*": "%2A"}.items():
-        name = F.regexp_replace(name, character, code)
-    files = archive.where(~F.col("is_folder") & F.isnotnull("file_bytes"))
-    run_through(put_files(files.withColumn("file_path", name), folder))
+    hashed = F.overlay(F.sha2("file_path", 256), F.lit("/"), 3, 0)
+    files = archive.where(~F.col("is_folder") & F.isnotnull("file_bytes")).select(
+        F.struct("file_path", hashed.alias("stored_as")).alias("names"),
+        hashed.alias("file_path"),
+        "file_bytes",
+    )
+    return materialize(put_files(files, folder).select("names.*"))
 
 
-def archived_names(files: DataFrame) -> DataFrame:
-    """Files from a folder that ``unpack_archive`` wrote, under their own names again."""
-    return files.withColumn("file_path", F.url_decode("file_path"))
+def audit_files(files: DataFrame, folder: str | None = None) -> DataFrame:
+    """One row per file with the ``FILE_COLUMNS``, as ``file_summaries`` gives. No row is decoded."""
+    return _survey(files, folder, PART_BYTES, with_parts=False).drop("row_no", "stored_as", "part")
 
 
-def decode_files(files: DataFrame, folder: str | None = None) -> DataFrame:
+def decode_files(
+    files: DataFrame, folder: str | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Read every file by its suffix, keeping all columns of ``files`` but the content.
 
-    With a ``folder``, the rows need no content: tasks open each ``file_path`` there themselves and
-    read it as a stream, whatever its size. Each file gives a summary, with ``row_no`` 0 and the
-    ``FILE_COLUMNS``. Only a file whose status is 'ok' also gives its data rows, from ``row_no`` 1.
+    Each file gives a summary, with ``row_no`` 0 and the ``FILE_COLUMNS``. Only a file whose status
+    is 'ok' also gives its data rows, from ``row_no`` 1.
     """
-    kept = files.drop(*_CONTENT).schema
+    surveyed = _survey(files, folder, part_bytes, with_parts=True)
+    kept = surveyed.drop("row_no", "stored_as", "part").schema
     schema = StructType([*kept, *StructType.fromDDL(_DECODED)])
-    arrow_schema = to_arrow_schema(schema)
     location = folder and qualified(files.sparkSession, folder)
 
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        root = location and Folder(location)
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            path, key = file["file_path"], tuple(file[name] for name in kept.names)
-            if root:
-                is_folder, opener = root.is_folder(path), partial(root.open, path)
-            else:
-                is_folder, content = file["is_folder"], file["file_bytes"]
-                opener = None if content is None else partial(io.BytesIO, content)
-            yield from (key + row for row in _decode(path, is_folder, opener))
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
-
-    return files.mapInArrow(decode, schema)
+        root = location and Folder(location)
+        for batch in batches:
+            sources, numbers, records = [], [], []
+            for at, row_no in enumerate(batch["row_no"].to_pylist()):
+                rows = _rows_of(batch["part"][at].as_py(), root, batch["stored_as"][at].as_py())
+                sources += [at] * len(rows)
+                numbers += range(row_no, row_no + len(rows))
+                records += rows
+                if len(records) >= ROWS_PER_BATCH or at == batch.num_rows - 1:
+                    of_file = batch.select(kept.names).take(sources).columns
+                    cells = map(_empty_as_null, zip(*records))
+                    yield pa.record_batch([*of_file, pa.array(numbers), *cells], schema.names)
+                    sources, numbers, records = [], [], []
+
+    return spread(surveyed, *kept.names, "row_no").mapInArrow(decode, schema)
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -122,43 +115,62 @@ def file_summaries(decoded: DataFrame) -> DataFrame:
     return decoded.where("row_no = 0").drop("row_no", *LISTING_COLUMNS)
 
 
-def _below(binary_files: DataFrame, folder: str) -> DataFrame:
-    prefix = qualified(binary_files.sparkSession, folder) + "/"
-    return binary_files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.lit(False).alias("is_folder"),
-        F.col("content").alias("file_bytes"),
-    )
+def _survey(files: DataFrame, folder: str | None, part_bytes: int, with_parts: bool) -> DataFrame:
+    """Each file's summary, and each ``part`` of a readable one with its first ``row_no``."""
+    schema = StructType([*files.drop(*_WHEREABOUTS).schema, *StructType.fromDDL(_SURVEYED)])
+    arrow_schema = to_arrow_schema(schema)
+    location = folder and qualified(files.sparkSession, folder)
 
+    def entries(file: dict[str, Any], root: Folder | None) -> Iterator[dict[str, Any]]:
+        name, content = file.get("stored_as", file["file_path"]), file.pop("file_bytes", None)
+        if root:
+            is_folder, opener = root.is_folder(name), partial(root.open, name)
+        else:
+            is_folder = file["is_folder"]
+            opener = None if content is None else partial(io.BytesIO, content)
+        summary, parts = _examine(file["file_path"], is_folder, opener, part_bytes)
+        yield file | summary | {"row_no": 0}
+        row_no = 1
+        for part in parts if with_parts else ():
+            if part.content is None and not root:
+                part = part._replace(content=content[part.start : part.end])
+            yield file | {"row_no": row_no, "stored_as": name, "part": part}
+            row_no += part.n_rows
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, held, size = location and Folder(location), [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for entry in entries(file, root):
+                held.append(entry)
+                size += len(entry["part"].content or b"") if entry["row_no"] else 0
+                if len(held) >= ROWS_PER_BATCH or size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                    held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-def _decode(path: str, is_folder: bool | None, opener: Opener | None) -> Iterator[tuple]:
-    """One file's summary, followed by its data rows if all of it can be read."""
-    if is_folder is not False:
-        yield _summary("not_a_file" if is_folder else "missing")
-        return
-    digest = opener and _sha256(opener)
-    read = READERS.get(path.lower().rpartition(".")[2]) if "." in path else None
-    if read is None or digest in (None, hashlib.sha256().hexdigest()):
-        yield _summary("empty" if read else "unsupported", digest)
-        return
+    return files.mapInArrow(survey, schema)
 
-    def records() -> Records:
-        with opener() as source:
-            yield from read(source)
 
+def _examine(
+    path: str, is_folder: bool | None, opener: Opener | None, part_bytes: int
+) -> tuple[dict[str, Any], list[Part]]:
+    """One file's summary, and its parts if all of it can be read."""
+    if is_folder is not False:
+        return {"status": "not_a_file" if is_folder else "missing"}, []
+    digest = opener and _sha256(opener)
+    cut = CUTTERS.get(path.lower().rpartition(".")[2]) if "." in path else None
+    if cut is None or digest in (None, hashlib.sha256().hexdigest()):
+        return {"status": "empty" if cut else "unsupported", "sha256": digest}, []
     try:
-        unread = records()
-        held = list(islice(unread, MAX_HELD_RECORDS))
-        n_records = len(held) + sum(1 for _ in unread)
+        with opener() as source:
+            parts = list(cut(source, LISTING_COLUMNS, part_bytes))
     except DAMAGE as damage:
-        yield _summary("unparsable", digest, problem=str(damage))
-        return
-    if n_records < 2:
-        yield _summary("empty", digest)
-        return
-    header = [name for name in LISTING_COLUMNS if name in held[0]]
-    yield _summary("ok", digest, header=header, n_rows=n_records - 1)
-    yield from _data_rows(iter(held) if len(held) == n_records else records())
+        return {"status": "unparsable", "sha256": digest, "problem": str(damage)}, []
+    if not parts:
+        return {"status": "empty", "sha256": digest}, []
+    header = [name for name, place in zip(LISTING_COLUMNS, parts[0].places) if place >= 0]
+    n_rows = sum(part.n_rows for part in parts)
+    return {"status": "ok", "sha256": digest, "header": header, "n_rows": n_rows}, parts
 
 
 def _sha256(opener: Opener) -> str:
@@ -169,15 +181,20 @@ def _sha256(opener: Opener) -> str:
     return digest.hexdigest()
 
 
-def _summary(status: str, sha256: str | None = None, **details: Any) -> tuple:
-    values = {"status": status, "sha256": sha256, **details}
-    return (0, *[None] * len(LISTING_COLUMNS), *map(values.get, FILE_COLUMNS))
+def _rows_of(fields: dict[str, Any] | None, root: Folder | None, name: str) -> list[tuple]:
+    """The cells of a part's rows; a summary has no part, and one row without cells."""
+    if fields is None:
+        return [("",) * len(LISTING_COLUMNS)]
+    part = Part(**fields)
+    if part.content is None:
+        with root.open(name) as source:
+            part = part._replace(content=source.read_at(part.end - part.start, part.start))
+    rows = part_rows(part)
+    if len(rows) != part.n_rows:
+        raise OSError(f"{name} changed while it was being read")
+    return rows
 
 
-def _data_rows(records: Records) -> Iterator[tuple]:
-    header = next(records)
-    places = [header.index(name) if name in header else -1 for name in LISTING_COLUMNS]
-    no_summary = [None] * len(FILE_COLUMNS)
-    for row_no, record in enumerate(records, start=1):
-        cells = [record[place] or None if 0 <= place < len(record) else None for place in places]
-        yield (row_no, *cells, *no_summary)
+def _empty_as_null(cells: tuple[str, ...]) -> pa.Array:
+    column = pa.array(cells, pa.string())
+    return pc.if_else(pc.equal(column, ""), None, column)

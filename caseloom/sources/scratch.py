@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from caseloom.session import is_local
 from caseloom.sources.files import Folder, qualified
@@ -33,11 +33,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return them as read from there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _writer(rows).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_shelves(rows: DataFrame, shelf: Column, path: str) -> list[str]:
+    """Write ``rows`` to one new subfolder per value of ``shelf``, and return those folders' names.
+
+    Each can then be read alone. A name ends in ``=`` and its value.
+    """
+    shelved = rows.withColumn("shelf", shelf).hint("rebalance", "shelf")
+    _writer(shelved).partitionBy("shelf").parquet(path)
+    names = Folder(qualified(rows.sparkSession, path)).sizes("")
+    return sorted(name for name in names if name.startswith("shelf="))
 
 
 def discard_scratch() -> None:
@@ -47,6 +57,14 @@ def discard_scratch() -> None:
         remove()
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return (
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .option("compression", "zstd")
+        .option("parquet.compression.codec.zstd.level", 1)
+    )
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,25 +7,27 @@ A store takes one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseloom.session import side_by_side
+from caseloom.session import side_by_side, task_count
 from caseloom.sources.files import Folder, qualified
-from caseloom.sources.scratch import scratch_folder, write_table
+from caseloom.sources.scratch import scratch_folder, write_shelves, write_table
 
 COMMIT_NO = "commit_no"
-MAX_FOLDERS_PER_KEYED_TABLE = 32
+MAX_FOLDERS_PER_BUCKET = 32
 
-_MARKERS = "_commits"
+_MARKER = "_commits/{:012d}.json"
 
 
 @dataclass(frozen=True)
@@ -34,19 +36,27 @@ class Table:
 
     By default rows are appended. With a ``key``, a row replaces the earlier row of that key.
     With an ``owner``, rows last until their key's row in the owner table is replaced.
+
+    A table that is looked up in every micro-batch names a column to ``bucket_by``, which must be
+    the same in all rows of a key. Lookups and compaction then only touch the buckets concerned.
     """
 
     name: str
     key: tuple[str, ...] = ()
     owner: Table | None = None
+    bucket_by: str | None = None
 
 
 @dataclass
 class Marker:
-    """What a store holds as of one commit: each table's folders and schema."""
+    """What a store holds as of one commit: each table's folders and schema.
+
+    ``n_buckets`` follows the shuffle width of the first commit and never changes.
+    """
 
     commit_no: int = 0
     batch_id: int = -1
+    n_buckets: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
 
@@ -57,6 +67,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.location = qualified(spark, folder)
+        self._newest = Marker()
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written to."""
@@ -83,19 +94,27 @@ class Store:
     @contextmanager
     def commit(self, batch_id: int = -1) -> Iterator[Commit]:
         """Collect writes and make them visible together, unless the block raises."""
-        marker = self._marker()
+        marker = copy.deepcopy(self._marker())
         marker.commit_no += 1
+        marker.n_buckets = marker.n_buckets or task_count(self.spark)
         marker.batch_id = max(marker.batch_id, batch_id)
         yield Commit(self, marker)
         if self._marker().commit_no >= marker.commit_no:
             raise RuntimeError(f"another job wrote to {self.location} meanwhile; run again")
         content = json.dumps(asdict(marker)).encode()
-        Folder(self.location).write(f"{_MARKERS}/{marker.commit_no:012d}.json", content)
+        Folder(self.location).write(_MARKER.format(marker.commit_no), content)
 
     def _marker(self) -> Marker:
-        folder = Folder(self.location)
-        names = folder.names(_MARKERS)
-        return Marker(**json.loads(folder.read(f"{_MARKERS}/{names[-1]}"))) if names else Marker()
+        """The newest marker. Their numbers have no gaps, so it is found without listing them."""
+        folder, number, stride = Folder(self.location), self._newest.commit_no, 1
+        while stride:
+            if folder.is_folder(_MARKER.format(number + stride)) is None:
+                stride //= 2
+            else:
+                number, stride = number + stride, 2 * stride
+        if number != self._newest.commit_no:
+            self._newest = Marker(**json.loads(folder.read(_MARKER.format(number))))
+        return self._newest
 
 
 class Commit:
@@ -105,34 +124,41 @@ class Commit:
         self._store = store
         self._marker = marker
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows that the table will have once this commit is visible."""
-        return _current(self._store, self._marker, table).drop(COMMIT_NO)
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """What ``Store.read`` will give once this commit is visible."""
+        return _current(self._store, self._marker, table, matching).drop(COMMIT_NO)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as read from storage.
 
-        A keyed table that has gathered too many folders is compacted into one.
+        Each bucket of a keyed table that has gathered too many folders is compacted into one.
         """
-        written = self._add(table, rows.withColumn(COMMIT_NO, F.lit(self._marker.commit_no)))
+        added = self._add(table, rows.withColumn(COMMIT_NO, F.lit(self._marker.commit_no)))
         folders = self._marker.folders[table.name]
-        if table.key and len(folders) > MAX_FOLDERS_PER_KEYED_TABLE:
-            current = _current(self._store, self._marker, table)
-            folders.clear()
-            self._add(table, current)
-        return written.drop(COMMIT_NO)
+        per_bucket = Counter(map(_bucket_of, folders))
+        full = {bucket for bucket, n in per_bucket.items() if n > MAX_FOLDERS_PER_BUCKET}
+        if table.key and full:
+            crowded = [folder for folder in folders if _bucket_of(folder) in full]
+            folders[:] = [folder for folder in folders if _bucket_of(folder) not in full]
+            self._add(table, _newest(_scan(self._store, self._marker, table, crowded), table))
+        return _scan(self._store, self._marker, table, added).drop(COMMIT_NO)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """``write`` for several tables that do not depend on each other, side by side."""
         writes = [partial(self.write, table, rows) for table, rows in tables.items()]
         return side_by_side(self._store.spark, *writes)
 
-    def _add(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _add(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{self._marker.commit_no:012d}-{uuid.uuid4().hex}"
-        written = write_table(rows, f"{self._store.location}/{folder}", self._store.spark)
-        self._marker.folders.setdefault(table.name, []).append(folder)
-        self._marker.schemas[table.name] = written.schema.jsonValue()
-        return written
+        path, added = f"{self._store.location}/{folder}", [folder]
+        if table.bucket_by:
+            shelves = write_shelves(rows, _bucket(table, self._marker), path)
+            added = [f"{folder}/{shelf}" for shelf in shelves]
+        else:
+            write_table(rows, path)
+        self._marker.folders.setdefault(table.name, []).extend(added)
+        self._marker.schemas[table.name] = rows.schema.jsonValue()
+        return added
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -145,15 +171,36 @@ def _current(
 ) -> DataFrame:
     if table.name not in marker.folders:
         raise LookupError(f"{store.location} has no table {table.name}")
-    paths = [f"{store.location}/{folder}" for folder in marker.folders[table.name]]
-    schema = StructType.fromJson(marker.schemas[table.name])
-    rows = store.spark.read.schema(schema).parquet(*paths)
+    folders = marker.folders[table.name]
+    if folders and matching is not None and table.bucket_by in matching.columns:
+        buckets = matching.select(_bucket(table, marker)).distinct().collect()
+        touched = {None, *(bucket for [bucket] in buckets)}
+        folders = [folder for folder in folders if _bucket_of(folder) in touched]
+    rows = stored = _scan(store, marker, table, folders)
     if matching is not None:
         rows = rows.join(matching, matching.columns, "left_semi")
     if table.owner and marker.commit_no > 1:
         owners = _current(store, marker, table.owner)
         rows = rows.join(owners, [*table.owner.key, COMMIT_NO], "left_semi")
-    if table.key and len(paths) > 1:
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc(COMMIT_NO))
-        rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-    return rows.select(*schema.names)
+    n_writes = len({folder.split("/")[1] for folder in folders})
+    return (_newest(rows, table) if table.key and n_writes > 1 else rows).select(*stored.columns)
+
+
+def _scan(store: Store, marker: Marker, table: Table, folders: list[str]) -> DataFrame:
+    reader = store.spark.read.schema(StructType.fromJson(marker.schemas[table.name]))
+    return reader.parquet(*(f"{store.location}/{folder}" for folder in folders))
+
+
+def _newest(rows: DataFrame, table: Table) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(COMMIT_NO)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _bucket(table: Table, marker: Marker) -> Column:
+    return F.pmod(F.xxhash64(F.col(table.bucket_by).cast("string")), marker.n_buckets)
+
+
+def _bucket_of(folder: str) -> int | None:
+    """The bucket that a stored folder holds; None if it may hold any."""
+    _, is_shelf, bucket = folder.partition("=")
+    return int(bucket) if is_shelf else None

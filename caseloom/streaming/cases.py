@@ -23,11 +23,13 @@ REPORTING_DEADLINE_DAYS = 15
 
 _QUARTER = ["product_name", "quarter_start"]
 
-CASES = Table("current_cases", key=tuple(CASE_KEY))
-MONTHLY_COUNTS = Table("monthly_counts", key=("dataset_id", "year_month"))
-ALERTS = Table("expedited_alerts", key=tuple(CASE_KEY))
-TERM_COUNTS = Table("quarterly_term_counts", key=(*_QUARTER, "term"))
-LEADING_TERMS = Table("quarterly_leading_terms", key=(*_QUARTER, "rank_no"))
+CASES = Table("current_cases", key=tuple(CASE_KEY), bucket_by="dataset_id")
+MONTHLY_COUNTS = Table("monthly_counts", key=("dataset_id", "year_month"), bucket_by="dataset_id")
+ALERTS = Table("expedited_alerts", key=tuple(CASE_KEY), bucket_by="dataset_id")
+TERM_COUNTS = Table("quarterly_term_counts", key=(*_QUARTER, "term"), bucket_by="product_name")
+LEADING_TERMS = Table(
+    "quarterly_leading_terms", key=(*_QUARTER, "rank_no"), bucket_by="product_name"
+)
 
 
 def maintain_case_table(rows: DataFrame, store: Store) -> StreamingJob:

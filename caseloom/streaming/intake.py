@@ -10,6 +10,7 @@ from caseloom.plans.ingest import take_in
 from caseloom.schema import require_listing
 from caseloom.sources.inbox import decode_files
 from caseloom.sources.store import Commit, Store, Table
+from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming.runtime import StreamingJob
 
 LANDED_ROWS = Table("landed_rows")
@@ -17,17 +18,17 @@ LANDED_FILES = Table("landed_files")
 
 ACCEPTED_ROWS = Table("accepted_rows")
 QUARANTINED_ROWS = Table("quarantined_rows")
-VALIDITY = Table("dataset_validity", key=("dataset_id",))
+VALIDITY = Table("dataset_validity", key=("dataset_id",), bucket_by="dataset_id")
 
 
-def ingest_files(files: DataFrame, store: Store) -> StreamingJob:
+def ingest_files(inbox: WatchedFolder, store: Store) -> StreamingJob:
     """Load each file of a watched folder once, and record why any other was rejected."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        intake = take_in(decode_files(batch), "file_path")
+        intake = take_in(decode_files(batch, inbox.folder), "file_path")
         commit.write_all({LANDED_ROWS: intake.rows, LANDED_FILES: intake.receipts})
 
-    return StreamingJob(files, store, handle)
+    return StreamingJob(inbox.stream(), store, handle, inbox.look)
 
 
 def landed_files(store: Store) -> DataFrame:

@@ -19,15 +19,16 @@ from caseloom.streaming.runtime import StreamingJob
 
 REVIEW_DEADLINE = datetime.timedelta(hours=72)
 
-REVIEW_EFFECTS = Table("review_effects", key=tuple(SECTION_KEY))
+REVIEW_EFFECTS = Table("review_effects", key=tuple(SECTION_KEY), bucket_by="dataset_id")
 REFUSED_COMMANDS = Table("refused_commands", key=("event_id",))
 
 DRAFT_VERDICTS = Table("draft_verdicts")
 UNCHECKED_DRAFTS = Table("unchecked_drafts")
-SECTION_VERDICTS = Table("section_verdicts", key=tuple(SECTION_KEY))
+SECTION_VERDICTS = Table("section_verdicts", key=tuple(SECTION_KEY), bucket_by="dataset_id")
 
-COMMAND_SPANS = Table("command_spans", key=(*SECTION_KEY, "slot"))
-DRAFT_DEADLINES = Table("draft_deadlines", key=("draft_id",))
+_SLOT = (*SECTION_KEY, "slot")
+COMMAND_SPANS = Table("command_spans", key=_SLOT, bucket_by="dataset_id")
+DRAFT_DEADLINES = Table("draft_deadlines", key=(*_SLOT, "draft_id"), bucket_by="dataset_id")
 
 
 def maintain_review_state(
@@ -114,7 +115,8 @@ def watch_review_deadlines(
 
     Time is cut into slots as long as the deadline, and only the first and last command of each
     slot are kept. A draft's period covers the end of its own slot and the start of the next, so two
-    lookups settle it, however many drafts and commands its section has.
+    lookups settle it, however many drafts and commands its section has. A batch reads only the
+    slots beside its own drafts and commands.
     """
     length = deadline // datetime.timedelta(microseconds=1)
     drafted = review.usable_drafts(drafts, sections).select(
@@ -131,23 +133,28 @@ def watch_review_deadlines(
     slot = F.col("at") - F.pmod("at", F.lit(length))
     timeline = drafted.unionByName(acted, allowMissingColumns=True).withColumn("slot", slot)
 
+    def slots_of(rows: DataFrame, also: int) -> DataFrame:
+        both = F.explode(F.array("slot", F.col("slot") + also * length))
+        return rows.select(*SECTION_KEY, both.alias("slot")).distinct()
+
     def handle(batch: DataFrame, commit: Commit) -> None:
         moments = batch.where(F.isnull("draft_id")).select(
-            *COMMAND_SPANS.key, F.col("at").alias("first_at"), F.col("at").alias("last_at")
+            *_SLOT, F.col("at").alias("first_at"), F.col("at").alias("last_at")
         )
-        spans = store.with_stored(moments, COMMAND_SPANS).groupBy(*COMMAND_SPANS.key)
-        commit.write(
+        spans = store.with_stored(moments, COMMAND_SPANS).groupBy(*_SLOT)
+        changed_spans = commit.write(
             COMMAND_SPANS,
             spans.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")),
         )
 
-        waiting = batch.where(F.isnotnull("draft_id")).withColumn("was_timely", F.lit(None))
+        new_drafts = batch.where(F.isnotnull("draft_id"))
+        their_spans = commit.read(COMMAND_SPANS, matching=slots_of(new_drafts, also=1))
+        news = _judged(new_drafts, their_spans, length)
         if store.has(DRAFT_DEADLINES):
-            earlier = store.read(DRAFT_DEADLINES).where("not is_timely")
-            waiting = waiting.unionByName(earlier.withColumnRenamed("is_timely", "was_timely"))
-        judged = _judged(waiting, commit.read(COMMAND_SPANS), length)
-        news = judged.where(F.isnull("was_timely") | F.col("is_timely"))
-        commit.write(DRAFT_DEADLINES, news.drop("was_timely"))
+            earlier = store.read(DRAFT_DEADLINES, matching=slots_of(changed_spans, also=-1))
+            served = _judged(earlier.where("not is_timely"), changed_spans, length)
+            news = news.unionByName(served.where("is_timely"))
+        commit.write(DRAFT_DEADLINES, news)
 
     return StreamingJob(timeline, store, handle)
 
@@ -159,7 +166,7 @@ def overdue_drafts(store: Store) -> DataFrame:
 
 
 def _judged(drafts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    on = list(COMMAND_SPANS.key)
+    on = list(_SLOT)
     own_slot = spans.drop("first_at")
     next_slot = spans.drop("last_at").withColumn("slot", F.col("slot") - length)
     timely = (F.col("last_at") >= F.col("at")) | (F.col("first_at") <= F.col("at") + length)

@@ -34,22 +34,26 @@ class StreamingJob:
     """A stream whose micro-batches ``handle`` turns into one commit each.
 
     An aggregated stream hands over its changed rows. A commit records its batch's id, so a batch
-    that Spark hands over again after a restart is not stored a second time.
+    that Spark hands over again after a restart is not stored a second time. ``look`` is called at
+    the start and once per interval, for a source that must be asked for what is new.
     """
 
     stream: DataFrame
     store: Store
     handle: Callable[[DataFrame, Commit], object]
+    look: Callable[[], None] = lambda: None
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, and stop."""
-        self._run(availableNow=True)
+        self._run(None, availableNow=True)
 
     def keep_running(self, every: str) -> None:
         """Process what arrives at an interval such as '1 minute', until the query is stopped."""
-        self._run(processingTime=every)
+        length = "select unix_seconds(timestamp_seconds(0) + cast(:every as interval))"
+        seconds = self.stream.sparkSession.sql(length, {"every": every}).first()[0]
+        self._run(max(seconds, 1), processingTime=every)
 
-    def _run(self, **trigger: bool | str) -> None:
+    def _run(self, seconds_per_look: int | None, **trigger: bool | str) -> None:
         spark = self.stream.sparkSession
         writer = (
             self.stream.writeStream.outputMode("update")
@@ -59,7 +63,13 @@ class StreamingJob:
         )
         widths = dict.fromkeys((SHUFFLE_WIDTH, _LISTING_WIDTH), task_count(spark))
         with defaults(spark, _STATE_ON_DISK | widths):
-            writer.start().awaitTermination()
+            self.look()
+            query = writer.start()
+            try:
+                while query.awaitTermination(seconds_per_look) is False:
+                    self.look()
+            finally:
+                query.stop()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.has_batch(batch_id):
@@ -76,7 +86,8 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     rows_per_file = per_batch(table.count(), batches * MIN_FILES_PER_BATCH)
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    written = spark.read.schema(table.schema).parquet(folder)
+    n_files = written.where("_metadata.row_index = 0").count()
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", per_batch(n_files, batches)).parquet(folder)
 

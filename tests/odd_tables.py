@@ -217,6 +217,8 @@ def _inbox(rng: random.Random) -> list[dict]:
         "in/renamed.XLS": workbook_file(rows(), LISTING_COLUMNS[:13]),
         "in/narrow.csv": csv_file(rows(), LISTING_COLUMNS[2:15]),
         "in/faulty.csv": csv_file([*rows(), report_row(sex="other")]),
+        "in/" + "отчёт " * 19 + ".csv": contents["in/1.csv"],
+        "in/" + "книга " * 19 + ".xlsx": workbook_file([report_row()]),
         "in/header.csv": csv_file([]),
         "in/cut.csv": csv_file(rows()) + b'1,"open',
         "in/cut.xlsx": workbook_file(rows())[:-40],

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseloom.operators.admission import decode_deliveries
 from caseloom.queries import intake
-from caseloom.schema import CRITERIA_COLUMNS, REQUIRED_COLUMNS
+from caseloom.schema import CRITERIA_COLUMNS, REQUIRED_COLUMNS, TERMS
 from caseloom.sources import inbox
-from caseloom.sources.formats import DAMAGE, csv_records, workbook_records
+from caseloom.sources.formats import DAMAGE, CsvRecords, workbook_records
 from tests import plain_inbox
 from tests.support import bag, csv_file, report_row, table, values, workbook, workbook_file
 
@@ -23,12 +25,13 @@ from tests.support import bag, csv_file, report_row, table, values, workbook, wo
         (b'a,b\n"x,\r\n\ny","say ""no"""', [["a", "b"], ["x,\r\n\ny", 'say "no"']]),
         (b'a,b\n5" tall,c:\\\n', [["a", "b"], ['5" tall', "c:\\"]]),
         (b'\n\na,b\n\n1\n\r\n,\n""\n \n', [["a", "b"], ["1"], ["", ""], [""], [" "]]),
+        (b'a,b\r"x"y"z,2\r', [["a", "b"], ['xy"z', "2"]]),
         ("a\nx\N{LINE SEPARATOR}\x0c\0y".encode(), [["a"], ["x\N{LINE SEPARATOR}\x0c\0y"]]),
         pytest.param(b"a\n" + b"x" * 200_000, [["a"], ["x" * 200_000]], id="long field"),
     ],
 )
 def test_csv_dialect(content, records):
-    assert list(csv_records(io.BytesIO(content))) == records
+    assert list(CsvRecords(io.BytesIO(content))) == records
 
 
 @pytest.mark.parametrize(
@@ -36,7 +39,7 @@ def test_csv_dialect(content, records):
 )
 def test_damaged_csv_is_refused(content):
     with pytest.raises(DAMAGE):
-        list(csv_records(io.BytesIO(content)))
+        list(CsvRecords(io.BytesIO(content)))
 
 
 def test_workbook_cells_keep_their_places_and_digits():
@@ -81,7 +84,7 @@ def test_columns_are_found_by_each_files_own_header(spark):
 def test_inbox_folder_gives_every_status_and_keeps_paths_inside(spark, tmp_path):
     folder = tmp_path / "in box"
     (folder / "sub.csv").mkdir(parents=True)
-    n_rows = inbox.MAX_HELD_RECORDS + 7
+    n_rows = 50_007
     long_file = b"safetyreportid\n" + b"".join(b"%d\n" % (n + 1) for n in range(n_rows))
     contents = {
         "long.csv": long_file,
@@ -94,19 +97,43 @@ def test_inbox_folder_gives_every_status_and_keeps_paths_inside(spark, tmp_path)
     }
     for name, content in contents.items():
         (folder / name).write_bytes(content)
-    paths = [*contents, "sub.csv", "absent.csv", "csv/below.csv", str(tmp_path / "outside.csv")]
+    paths = [*contents, "sub.csv", "absent.csv", "csv/below.csv", "x" * 300 + ".csv"]
+    paths += [str(tmp_path / "outside.csv")]
     announced = [{"delivery_id": n, "file_path": path} for n, path in enumerate(paths)]
 
     decoded = decode_deliveries(table(spark, "deliveries", announced), str(folder))
     summaries = values(inbox.file_summaries(decoded), "delivery_id", "status")
     assert [status for _, status in summaries] == [
         *("ok", "unparsable", "ok", "unparsable", "empty", "unsupported", "missing"),
-        *("not_a_file", "missing", "missing", "missing"),
+        *("not_a_file", "missing", "missing", "missing", "missing"),
     ]
     rows = inbox.data_rows(decoded)
     assert rows.count() == rows.where("row_no = safetyreportid").count() == n_rows + 1
 
 
+@pytest.mark.parametrize("source", ["folder", "archive"])
+@pytest.mark.parametrize("name", ["large.csv", "large.xlsx"])
+def test_a_large_file_is_decoded_by_several_tasks(spark, tmp_path, source, name):
+    cells = ['two\n"lines",\n\n', "\ufeffé", None, '5" tall']
+    rows = [report_row(id=str(n), terms=cells[n % 4]) for n in range(1, 2001)]
+    write = csv_file if name.endswith(".csv") else workbook_file
+    content = write(rows, [TERMS, "safetyreportid"])
+    if source == "folder":
+        (tmp_path / name).write_bytes(content)
+        given = table(spark, "deliveries", [{"file_path": name}]), str(tmp_path)
+    else:
+        file = {"file_path": name, "is_folder": False, "file_bytes": content}
+        given = table(spark, "inbox_files", [file]), None
+
+    decoded = inbox.decode_files(*given, part_bytes=999).withColumn("task", F.spark_partition_id())
+    found = values(inbox.data_rows(decoded), "row_no", "safetyreportid", TERMS, "task")
+    assert [row[:3] for row in found] == [(n, str(n), cells[n % 4]) for n in range(1, 2001)]
+    assert len({row[3] for row in found}) > 4
+    for summaries in (inbox.file_summaries(decoded), inbox.audit_files(*given)):
+        summary = ("ok", hashlib.sha256(content).hexdigest(), 2000)
+        assert values(summaries, "status", "sha256", "n_rows") == [summary]
+
+
 @pytest.mark.parametrize(
     ("query", "suffixes"),
     [(intake.scan_csv, (".csv",)), (intake.scan_workbooks, (".xlsx", ".xls"))],

@@ -8,16 +8,17 @@ import pytest
 
 from caseloom.sources import scratch
 from caseloom.sources import store as store_module
-from caseloom.sources.store import Table
+from caseloom.sources.store import Store, Table
 from tests.support import values
 
 LOG = Table("log")
 LATEST = Table("latest", key=("id",))
 DETAILS = Table("details", owner=LATEST)
+BUCKETED = Table("bucketed", key=("id",), bucket_by="id")
 
 
 def test_appended_keyed_and_owned_rows_through_a_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_KEYED_TABLE", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
     for run in range(4):
         rows = spark.range(run, run + 2).selectExpr("id", f"{run} as run")
         with store.commit() as commit:
@@ -29,6 +30,29 @@ def test_appended_keyed_and_owned_rows_through_a_compaction(spark, store, monkey
     assert len({path.split("/")[-2] for path in store.read(LATEST).inputFiles()}) == 2
 
 
+def test_a_small_change_reads_and_compacts_only_its_own_bucket(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
+    with store.commit() as commit:
+        before = set(commit.write(BUCKETED, spark.range(999).selectExpr("id", "0 as n")).inputFiles())
+    assert len(before) == 8
+    for run in (1, 2):
+        with store.commit() as commit:
+            commit.write(BUCKETED, spark.range(7, 8).selectExpr("id", f"{run} as n"))
+
+    looked_up = store.read(BUCKETED, matching=spark.range(7, 8))
+    after = set(store.read(BUCKETED).inputFiles())
+    assert values(looked_up) == [(7, 2)] and store.read(BUCKETED).count() == 999
+    assert after - before == set(looked_up.inputFiles()) and len(before - after) == 1
+    assert store.read(BUCKETED, matching=spark.range(0)).isEmpty()
+
+
+def test_the_newest_of_many_commits_is_found(spark, store):
+    for batch_id in range(37):
+        with store.commit(batch_id):
+            reopened = Store(spark, store.location)
+            assert reopened.has_batch(batch_id - 1) and not reopened.has_batch(batch_id)
+
+
 def test_nothing_shows_before_the_commit_ends(spark, store):
     with pytest.raises(InterruptedError), store.commit() as commit:
         commit.write(LOG, spark.range(3))

@@ -5,15 +5,16 @@ from __future__ import annotations
 import random
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from caseloom.queries import streams
-from caseloom.sources.inbox import watch_folder
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import Warehouse
+from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming import cases, intake, jobs, review
 from caseloom.streaming.runtime import replay
 from tests import plain_inbox
@@ -93,12 +94,30 @@ def test_a_watched_folder_loads_each_file_once(spark, store, tmp_path, stop_befo
     folder.mkdir()
 
     def run():
-        intake.ingest_files(watch_folder(spark, str(folder), files_per_batch=1), store).catch_up()
+        intake.ingest_files(WatchedFolder(str(folder), store, 2), store).catch_up()
         return values(intake.landed_files(store), "file_path", "n_rows_stored")
 
     assert run() == []
     (folder / "a.csv").write_bytes(csv_file([report_row()] * 2))
     with stop_before_commit():
         run()
-    (folder / "b 2.csv").write_bytes(csv_file([report_row()]))
-    assert run() == run() == [("a.csv", 2), ("b 2.csv", 1)]
+    later = ["b 2.csv", "_b.csv", ".c.csv", "_late/d.csv", "é" * 100 + ".csv"]
+    (folder / "_late").mkdir()
+    for name in later:
+        (folder / name).write_bytes(csv_file([report_row()]))
+    assert run() == run() == sorted([("a.csv", 2), *((name, 1) for name in later)])
+
+
+def test_a_job_that_keeps_running_keeps_looking(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    inbox = WatchedFolder(str(tmp_path / "inbox"), store, 5)
+
+    def look_and_deliver():
+        if store.has_batch(0):
+            raise InterruptedError
+        inbox.look()
+        (tmp_path / "inbox" / "a.txt").write_text("late")
+
+    with pytest.raises(InterruptedError):
+        replace(intake.ingest_files(inbox, store), look=look_and_deliver).keep_running("1 second")
+    assert values(intake.landed_files(store), "file_path") == ["a.txt"]
