@@ -24,6 +24,9 @@ from caseloom.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 16
 
+# Every fit runs until it meets its tolerance.
+_NO_LIMIT = 2**31 - 1
+
 
 def seriousness_scores(listing: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Learn seriousness from the cases received before ``cutoff``, and score the later ones.
@@ -74,7 +77,7 @@ def reaction_profiles(listing: DataFrame, n_profiles: int = 20, seed: int = 1) -
     if cases.isEmpty():
         assigned = cases.withColumn("prediction", F.lit(0))
     else:
-        kmeans = KMeans(featuresCol="unit", k=n_profiles, seed=seed, maxIter=10, tol=1e-2)
+        kmeans = KMeans(featuresCol="unit", k=n_profiles, seed=seed, maxIter=_NO_LIMIT, tol=1e-2)
         assigned = kmeans.fit(vectors).transform(vectors)
     return assigned.select(
         *CASE_KEY, F.size("terms").alias("n_terms"), F.col("prediction").alias("profile_no")
@@ -95,7 +98,7 @@ def _scores(
 
     # The penalty is a fixed prior on the weights, so it matters less as examples accumulate.
     regression = LogisticRegression(
-        regParam=10 / n_examples, standardization=False, maxIter=30, tol=1e-4
+        regParam=10 / n_examples, standardization=False, maxIter=_NO_LIMIT, tol=1e-4
     )
     scored = regression.fit(_hashed(training, "tokens")).transform(_hashed(new, "tokens"))
     return scored.select(*keep, vector_to_array("probability")[1].alias("score"))
