@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from caseloom.config import ClaimRule
 from caseloom.functions import display
 from caseloom.functions.common import constant, once
-from caseloom.functions.text import is_denial, matches, sentence_pieces, strip
+from caseloom.functions.text import WORD_CHARACTER, is_denial, matches, sentence_pieces, strip
 
 PRODUCT_MARK = "@PRODUCT@"
 MAX_PHRASE_LENGTH = 100
@@ -22,6 +23,16 @@ _RULES_TYPE = (
 )
 _DENIED, _ASSERTED = "d", "a"
 
+# Java's own word characters include combining marks and leave out numbers such as superscripts.
+_BOUNDARY = "(?:(?<={0})(?!{0})|(?<!{0})(?={0}))".format(WORD_CHARACTER)
+_WORD_ESCAPES = {
+    r"\w": WORD_CHARACTER,
+    r"\W": f"[^{WORD_CHARACTER}]",
+    r"\b": _BOUNDARY,
+    r"\B": f"(?!{_BOUNDARY})",
+}
+_WITHOUT_BOUNDARIES = _WORD_ESCAPES | {r"\b": "", r"\B": ""}
+
 
 def unsupported_claims(
     text: Column, product: Column, limitations: Column, rules: Sequence[ClaimRule]
@@ -31,7 +42,8 @@ def unsupported_claims(
     Every text is screened with patterns that are compiled once per task. Only the few rules
     that match at all are then traced to their sentences, to let matches in denials pass.
     """
-    rule_table = constant([asdict(rule) for rule in rules], _RULES_TYPE)
+    exact = [asdict(rule) | {"regex": _translated(rule.regex)} for rule in rules]
+    rule_table = constant(exact, _RULES_TYPE)
     declared = F.lower(F.concat_ws(" ", limitations))
     screened = [
         F.when(_applies_to(rule, text, product, declared), index)
@@ -52,14 +64,22 @@ def unsupported_claims(
 
 
 def _applies_to(rule: ClaimRule, text: Column, product: Column, declared: Column) -> Column:
-    """Whether the rule is switched on and matches anywhere in the text."""
+    """Whether the rule is switched on and may match anywhere in the text.
+
+    Word boundaries are slow, so a pattern is tried without them first.
+    """
+    loose = _translated(rule.regex, _WITHOUT_BOUNDARIES)
     if PRODUCT_MARK in rule.regex:
-        found = F.rlike(text, _pattern(F.lit(rule.regex), product))
+        found = F.rlike(text, _pattern(F.lit(loose), product))
     else:
-        found = text.rlike(_FLAGS + rule.regex)
+        found = text.rlike(_FLAGS + loose) & text.rlike(_FLAGS + _translated(rule.regex))
     return found if rule.gate is None else declared.contains(rule.gate) & found
 
 
+def _translated(regex: str, escapes: Mapping[str, str] = _WORD_ESCAPES) -> str:
+    return re.sub(r"\\.", lambda escape: escapes.get(escape[0], escape[0]), regex)
+
+
 def _pattern(regex: Column, product: Column) -> Column:
     quoted = display.text("(?:", F.regexp_replace(product, r"\p{Punct}", r"\\$0"), ")")
     return display.text(_FLAGS, F.replace(regex, F.lit(PRODUCT_MARK), quoted))

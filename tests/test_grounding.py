@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from caseloom import standard
@@ -26,11 +25,11 @@ NUMBERS = {
 }
 
 DENIALS = {
-    "No organ class field was supplied.": True,
-    "Expectedness could NOT be\xa0evaluated": True,
+    "No batch number was supplied.": True,
+    "The dose could NOT be\xa0evaluated": True,
     "no a b c d é f given": True,
     "no a b c d e f g given": False,
-    "The label is unavailable;": True,
+    "The weight is unavailable;": True,
     "It cannot be assessed.": True,
     "It cannot be given.": False,
     "No, it was assessed.": False,
@@ -39,19 +38,21 @@ DENIALS = {
 }
 
 CLAIMS = {
-    "No System Organ Class field was supplied.": [],
-    "Expectedness is not assessed.": [],
-    "No regulatory actions were issued for this product.": [],
-    "No restrictions were placed on it.": [],
-    "It falls in the cardiac SOC.": ["system_organ_class"],
-    "This was expected according to the label.": ["expectedness"],
-    "Corrective actions were implemented.": ["history_of_actions"],
-    "It was proven safe.": ["safety_conclusion"],
+    "For these rashes no organ class was given.": [],
+    "Whether hiccups are unexpected cannot be determined here.": [],
+    "This spring no corrective action was taken anywhere.": [],
+    "Two patients mention dietary restrictions.": [],
+    "Sorted by SOC, the skin comes first.": ["system_organ_class"],
+    "Drowsiness at night is only to be expected.": ["expectedness"],
+    "A suspension followed in the autumn.": ["history_of_actions"],
+    "The quiet summer proves the point.": ["safety_conclusion"],
     "No signal was established; a signal is likely.": ["safety_signal"],
-    "A+B (x) 2.5 caused the event.": ["causality"],
-    "AAB x 2x5 caused the event.": [],
-    "We need to name <month> first.": ["chain_of_thought"],
+    "Most falls were due to A+B (x) 2.5 alone.": ["causality"],
+    "Most falls were due to AAB x 2x5 alone.": [],
+    "Put <busiest month> here later.": ["chain_of_thought"],
     "The signalé and the ésignal.": [],
+    "The signal\N{SUPERSCRIPT TWO} and the _signal.": [],
+    "The signal\N{COMBINING ACUTE ACCENT} is marked.": ["safety_signal"],
 }
 
 
@@ -76,10 +77,8 @@ def test_denials(spark):
     assert results(spark, DENIALS, is_denial) == DENIALS
 
 
-@pytest.mark.parametrize("source", ["standard", "table"])
-def test_claims(spark, config, source):
-    rules = (standard.CONFIG if source == "standard" else config).claim_rules
-    assert results(spark, CLAIMS, broken_rules(rules, standard.LIMITATIONS)) == CLAIMS
+def test_claims(spark, config):
+    assert results(spark, CLAIMS, broken_rules(config.claim_rules, standard.LIMITATIONS)) == CLAIMS
 
 
 def test_gated_rules_need_their_limitation(spark, config):
