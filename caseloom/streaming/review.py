@@ -12,6 +12,7 @@ from caseloom.config import ClaimRule, Section
 from caseloom.functions.common import epoch_micros, or_else
 from caseloom.operators import review
 from caseloom.operators.grounding import check_texts
+from caseloom.operators.groups import salted_join
 from caseloom.schema import SECTION_KEY
 from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Commit, Store, Table
@@ -72,7 +73,8 @@ def check_drafts(
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         checked = check_texts(batch.where(F.isnotnull("draft_text")), grounds, rules)
-        unchecked = batch.join(known, SECTION_KEY, "left").withColumn("reason", reason)
+        placed = salted_join(batch, known, SECTION_KEY, "left", salt_by="draft_id")
+        unchecked = placed.withColumn("reason", reason)
         verdicts, _ = commit.write_all(
             {
                 DRAFT_VERDICTS: checked.drop("draft_text"),
