@@ -18,6 +18,7 @@ from caseloom.sources.store import Commit, Store
 REPLAY_BATCHES = 3
 MIN_FILES_PER_BATCH = 4
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _LISTING_WIDTH = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # State grows with the number of cases, so it cannot live on the executors' heaps.
@@ -76,8 +77,16 @@ class StreamingJob:
             # Spark saves a batch's state only while its rows are being read.
             run_through(batch)
             return
-        with self.store.commit(batch_id) as commit:
-            self.handle(batch, commit)
+        # Spark plans a stateful stream without adaptive execution. This batch is planned by now,
+        # and the queries that store it need their crowded keys split.
+        conf = batch.sparkSession.conf
+        of_stream = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, self.store.spark.conf.get(_ADAPTIVE))
+        try:
+            with self.store.commit(batch_id) as commit:
+                self.handle(batch, commit)
+        finally:
+            conf.set(_ADAPTIVE, of_stream)
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -7,6 +7,8 @@ from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +73,27 @@ def test_a_late_first_row_empties_the_month_that_its_case_leaves(spark, store):
     assert values(cases.monthly_cases(store)) == [(1, "2025-01", 1, 1, 0)]
 
 
+def test_a_small_batch_reads_only_its_own_bucket_of_a_large_store(spark, store, tmp_path):
+    tables = Warehouse(spark, str(tmp_path))
+
+    def arrive(*rows: dict) -> None:
+        listing(spark, *rows).write.parquet(tables.path("line_listing"), "append")
+        cases.maintain_monthly_cases(tables.stream("line_listing", 99), store).catch_up()
+
+    arrive(*({"dataset_id": n, "row_order": 9} for n in range(200)))
+    stored = [cases.CASES, cases.MONTHLY_COUNTS]
+    files = {file for table in stored for file in store.read(table).inputFiles()}
+    dataset = spark.range(1).toDF("dataset_id")
+    own = {file for table in stored for file in store.read(table, dataset).inputFiles()}
+    assert (len(own), len(files)) == (2, 16)
+    for file in files - own:
+        Path(urlparse(file).path).write_text("spoiled on purpose, so that reading it would fail")
+
+    arrive({"dataset_id": 0, "date": "20250301"})
+    counts = store.read(cases.MONTHLY_COUNTS, dataset)
+    assert values(counts, "year_month", "n_cases") == [("2025-01", 0), ("2025-03", 1)]
+
+
 def test_a_quarantined_row_is_stored_once_with_all_its_faults(spark, store):
     rows = listing(spark, {"age": None}, {"id": None, "sex": "f"})
     intake.validate_rows(replay(rows), store).catch_up()
