@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom import standard
-from caseloom.config import ReportConfig
 from caseloom.operators.review import STATUS_AFTER, refused_commands
-from caseloom.plans import analyze, generate, ingest, merge, publish, review
+from caseloom.plans import analyze, flows, generate, ingest, merge, publish, review
 from caseloom.session import build_session
-from caseloom.sources.models import configured_model
+from caseloom.sources.models import Model, configured_model
 from caseloom.sources.scratch import discard_scratch, materialize, write_table
+from caseloom.sources.settings import MissingSettings, Settings
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import SCHEMAS, Warehouse
 from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming import jobs
+from caseloom.streaming.deliveries import maintain_evidence
 from caseloom.streaming.intake import ingest_files
 from caseloom.streaming.runtime import StreamingJob
 
@@ -33,7 +34,8 @@ _OPTIONS = {
     "--store": {"required": True, "help": "folder for the tables that the job keeps"},
     "--output": {"required": True, "help": "folder for the reports"},
     "--inbox": {"help": "folder with the delivered files (default: the table inbox_files)"},
-    "--settings": {"help": "folder with the settings tables (default: the standard report)"},
+    "--settings": {"help": "folder with the settings tables (default: that of --data)"},
+    "--reviews": {"help": "folder of JSON review states, used instead of those in the store"},
     "--skip-model": {"action": "store_true", "help": "use each section's evidence as its text"},
     "--allow-pending": {"action": "store_true", "help": "show open sections as drafts"},
     "--product": {"required": True, "help": "the product that the files are about"},
@@ -69,8 +71,8 @@ def run_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run_analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate all datasets, and store cases, reactions and evidence for the valid ones."""
-    tables = Warehouse(spark, args.data)
-    return analyze.analyze_datasets(tables.listing, tables["datasets"], Store(spark, args.store))
+    store = Store(spark, args.store)
+    return analyze.analyze_datasets(*_all_rows(Warehouse(spark, args.data), store), store)
 
 
 def run_analyze_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,10 +83,22 @@ def run_analyze_files(spark: SparkSession, args: argparse.Namespace) -> DataFram
 def run_generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Draft, check and publish the report of every valid dataset."""
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
-    reviews = review.current_reviews(tables["review_files"], store)
-    model = None if args.skip_model else configured_model(spark)
-    return generate.generate_reports(
-        tables.listing, tables["datasets"], reviews, model, _publication(spark, args), store
+    publication, model = _publication(spark, args), _model(spark, args)
+    rows, events = _all_rows(tables, store), _optional(tables, "review_events")
+    if args.reviews:
+        return flows.open_review_round(args.reviews, events, *rows, model, publication, store)
+    reviews = _reviews(tables, publication, store)
+    return generate.generate_reports(*rows, reviews, model, publication, store)
+
+
+def run_deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the announced files, and then generate every report from all its dataset's rows."""
+    tables, store = Warehouse(spark, args.data), Store(spark, args.store)
+    publication, model = _publication(spark, args), _model(spark, args)
+    files = tables["deliveries"], args.inbox or tables["inbox_files"]
+    reviews = _reviews(tables, publication, store)
+    return flows.report_on_deliveries(
+        *files, tables.listing, tables["datasets"], reviews, model, publication, store
     )
 
 
@@ -97,41 +111,42 @@ def run_generate_files(spark: SparkSession, args: argparse.Namespace) -> DataFra
         F.lit("periodic").alias("report_type"),
         F.lit(list(standard.LIMITATIONS)).alias("limitations"),
     ).unionByName(_empty(spark, "datasets"), allowMissingColumns=True)
-    reviews = review.current_reviews(_empty(spark, "review_files"), store)
-    model = None if args.skip_model else configured_model(spark)
+    publication = _publication(spark, args)
+    nothing_new = _empty(spark, "review_files"), _empty(spark, "review_events")
+    reviews = review.settled_reviews(*nothing_new, publication.config.sections, store)
     intake = ingest.take_in_deliveries(deliveries, args.folder)
     return generate.generate_for_deliveries(
-        intake, datasets, reviews, model, _publication(spark, args), store
+        intake, datasets, reviews, _model(spark, args), publication, store
     )
 
 
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish reports from the stored drafts."""
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
-    reviews = review.current_reviews(tables["review_files"], store)
-    return publish.publish_reports(
-        tables.listing, tables["datasets"], tables["narratives"], reviews, _publication(spark, args)
-    )
+    publication = _publication(spark, args)
+    rows, reviews = _all_rows(tables, store), _reviews(tables, publication, store)
+    return publish.publish_reports(*rows, tables["narratives"], reviews, publication)
 
 
 def run_apply_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge the log of review commands into the stored review states."""
-    tables, sections = Warehouse(spark, args.data), _config(spark, args).sections
-    return review.apply_reviews(
-        tables["review_files"], tables["review_events"], sections, Store(spark, args.store)
-    )
+    """Merge the log of review commands into the stored review states, or into state files."""
+    tables, store = Warehouse(spark, args.data), Store(spark, args.store)
+    events, sections = _optional(tables, "review_events"), _settings(spark, args).sections
+    if args.reviews:
+        return review.merge_into_files(args.reviews, events, sections, store).entries
+    return review.apply_reviews(_optional(tables, "review_files"), events, sections, store)
 
 
 def run_review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Approve, flag or edit one section in the store. The command's id is the present time."""
-    now, sections = datetime.datetime.now(datetime.UTC), _config(spark, args).sections
-    event_id = int(now.timestamp() * 1e6)
-    command = (event_id, args.dataset_id, args.section, args.action, args.note, args.text)
-    events = spark.createDataFrame([(*command, now.replace(tzinfo=None))], SCHEMAS["review_events"])
-    if refused := refused_commands(events, sections).first():
+    """Approve, flag or edit one section, after all commands of the log that are known by now."""
+    now, sections = datetime.datetime.now(datetime.UTC), _settings(spark, args).sections
+    fields = (None, args.dataset_id, args.section, args.action, args.note, args.text)
+    command = spark.createDataFrame([(*fields, now.replace(tzinfo=None))], SCHEMAS["review_events"])
+    if refused := refused_commands(command, sections).first():
         raise SystemExit(f"command refused: {refused.reason}")
-    store = Store(spark, args.store)
-    entries = review.apply_reviews(_empty(spark, "review_files"), events, sections, store)
+    if args.data:
+        run_apply_reviews(spark, args)
+    entries = review.give_command(command, sections, Store(spark, args.store))
     return entries.where(F.col("dataset_id") == args.dataset_id)
 
 
@@ -139,38 +154,46 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a store current from the files that are added to the tables' folders."""
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
     stream = partial(tables.stream, files_per_batch=args.files_per_batch)
-    _keep_current(jobs.table_job(args.name, stream, tables, _config(spark, args), store), args)
+    _keep_current(jobs.table_job(args.name, stream, tables, _settings(spark, args), store), args)
 
 
 def run_watch_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load each file that lands in a folder, announced or not, exactly once."""
+    """Load each file that lands in a folder once; with --data, into its announced dataset."""
     store = Store(spark, args.store)
     inbox = WatchedFolder(args.folder, store, args.files_per_batch)
-    _keep_current(ingest_files(inbox, store), args)
+    if args.data:
+        tables = Warehouse(spark, args.data)
+        announced = tables.stream("deliveries", args.files_per_batch)
+        job = maintain_evidence(announced, inbox, tables.listing, tables["datasets"], store)
+    else:
+        job = ingest_files(inbox, store)
+    _keep_current(job, args)
 
 
 _BATCH = ("--outcomes", "--strict")
 _STREAMING = ("--store", "--files-per-batch", "--every")
 _PUBLISHING = ("--store", "--output", "--settings", "--allow-pending", *_BATCH)
 
+# Each job with its options. A question mark makes an option that others require optional.
 JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "ingest": (run_ingest, ("--data", "--inbox", "--store", *_BATCH)),
     "merge": (run_merge, ("--data", "--inbox", "--store", *_BATCH)),
     "analyze": (run_analyze, ("--data", "--store", *_BATCH)),
     "analyze-files": (run_analyze_files, ("folder", "files", *_BATCH)),
-    "generate": (run_generate, ("--data", "--skip-model", *_PUBLISHING)),
+    "generate": (run_generate, ("--data", "--reviews", "--skip-model", *_PUBLISHING)),
+    "deliver": (run_deliver, ("--data", "--inbox", "--skip-model", *_PUBLISHING)),
     "generate-files": (
         run_generate_files,
         ("folder", "files", "--product", "--skip-model", *_PUBLISHING),
     ),
     "publish": (run_publish, ("--data", *_PUBLISHING)),
-    "apply-reviews": (run_apply_reviews, ("--data", "--store", "--settings", *_BATCH)),
+    "apply-reviews": (run_apply_reviews, ("--data", "--reviews", "--store", "--settings", *_BATCH)),
     "review": (
         run_review,
-        ("action", "dataset_id", "section", "--note", "--text", "--store", "--settings"),
+        ("action", "dataset_id", "section", "--note", "--text", "--data?", "--store", "--settings"),
     ),
     "stream": (run_stream, ("name", "--data", "--settings", *_STREAMING)),
-    "watch-inbox": (run_watch_inbox, ("folder", *_STREAMING)),
+    "watch-inbox": (run_watch_inbox, ("folder", "--data?", *_STREAMING)),
 }
 
 
@@ -180,15 +203,20 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (job, options) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, outcomes=None, strict=False)
+        command.set_defaults(job=job, data=None, reviews=None, outcomes=None, strict=False)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.removesuffix("?")
+            relaxed = {} if flag == option else {"required": False}
+            command.add_argument(flag, **_OPTIONS[flag] | relaxed)
     return parser.parse_args(argv)
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one job, print a preview and a tally of its result, and return the exit code."""
-    result = args.job(spark, args)
+    try:
+        result = args.job(spark, args)
+    except MissingSettings as missing:
+        raise SystemExit(f"{missing}; put it in the folder of --settings or --data") from None
     if result is None:
         return 0
     result = write_table(result, args.outcomes) if args.outcomes else materialize(result)
@@ -224,10 +252,29 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[table])
 
 
-def _config(spark: SparkSession, args: argparse.Namespace) -> ReportConfig:
-    return Warehouse(spark, args.settings).config if args.settings else standard.CONFIG
+def _optional(tables: Warehouse, name: str) -> DataFrame:
+    return tables[name] if tables.has(name) else _empty(tables.spark, name)
+
+
+def _all_rows(tables: Warehouse, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The listing and its register, with whatever has been ingested into the store."""
+    loaded = tables.listing, tables["datasets"]
+    return ingest.with_delivered(*loaded, store) if store.has(ingest.RECEIPTS) else loaded
+
+
+def _reviews(tables: Warehouse, publication: publish.Publication, store: Store) -> review.Reviews:
+    saved, events = _optional(tables, "review_files"), _optional(tables, "review_events")
+    return review.settled_reviews(saved, events, publication.config.sections, store)
+
+
+def _model(spark: SparkSession, args: argparse.Namespace) -> Model | None:
+    return None if args.skip_model else configured_model(spark)
+
+
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    return Settings(spark, args.settings, args.data)
 
 
 def _publication(spark: SparkSession, args: argparse.Namespace) -> publish.Publication:
     now = datetime.datetime.now(datetime.UTC).isoformat(timespec="seconds")
-    return publish.Publication(args.output, _config(spark, args), now, args.allow_pending)
+    return publish.Publication(args.output, _settings(spark, args).config, now, args.allow_pending)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from caseloom.functions import cells
 from caseloom.functions.common import or_else, or_unknown
 from caseloom.functions.text import strip
-from caseloom.operators.groups import first_row, number_rows, only_for, position_block
-from caseloom.schema import CASE_ID, CASE_KEY, OUTCOMES, TERMS, UNKNOWN
+from caseloom.operators.groups import balanced_join, first_row, number_rows, position_block
+from caseloom.schema import CASE_ID, CASE_KEY, OUTCOMES, REQUIRED_COLUMNS, TERMS, UNKNOWN
+from caseloom.sources.scratch import materialize
 
 CASE_ATTRIBUTES = (
     "seriousness",
@@ -124,79 +125,102 @@ def term_sets(rows: DataFrame, key: list[str], *also: Column, lower: bool = Fals
     )
 
 
-def normalization_report(listing: DataFrame) -> DataFrame:
-    """Per dataset, everything that normalization padded, dropped or defaulted."""
-    surplus = F.col("n_outcomes") - F.col("n_terms")
+def case_records(listing: DataFrame, *also: Column) -> DataFrame:
+    """One record per case: its first row, raw and normalized, ``n_rows``, and other aggregates.
+
+    A dataset's rows without an id make one further record, so that the aggregates cover all rows.
+    """
+    raw = [name for name in REQUIRED_COLUMNS if name not in (CASE_ID, OUTCOMES)]
+    first = F.min_by(F.struct("row_order", *raw), "row_order").alias("first")
+    merged = listing.groupBy(*CASE_KEY).agg(first, F.count("*").alias("n_rows"), *also)
+    aggregates = merged.drop("first").columns
+    records = normalized(merged.select(*aggregates, "first.*"))
+    return records.select(*aggregates, "row_order", *CASE_ATTRIBUTES, "occurcountry", TERMS)
+
+
+def counted_records(listing: DataFrame) -> DataFrame:
+    """``case_records`` with each case's share of the counters that concern raw rows."""
     sizes = {
         "n_terms": F.size(cells.packed_items(TERMS)),
         "n_outcomes": F.size(cells.packed_items(OUTCOMES)),
     }
-    of_rows = (
-        listing.withColumns(sizes)
-        .groupBy("dataset_id")
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.sum("n_terms").alias("reaction_tokens"),
-            F.count_if(surplus != 0).alias("misaligned_rows"),
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("padded_outcomes"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("dropped_outcomes"),
-            F.count_if(F.isnull("occurcountry")).alias("rows_without_occurcountry"),
-        )
+    sums = [F.sum(value).alias(name) for name, value in _row_counters().items()]
+    return case_records(listing.withColumns(sizes), *sums)
+
+
+def normalization_counters(records: DataFrame) -> DataFrame:
+    """``normalization_report`` from the ``counted_records`` of a listing."""
+    is_case = F.isnotnull(CASE_ID)
+    return records.groupBy("dataset_id").agg(
+        F.sum("n_rows").alias("raw_rows"),
+        *(F.sum(name).alias(name) for name in _row_counters()),
+        F.count_if(is_case).alias("unique_cases"),
+        F.count_if(is_case & F.isnull("occurcountry")).alias("country_fallback_cases"),
+        F.count_if(is_case & F.isnull("country")).alias("unknown_country_cases"),
+        F.count_if(is_case & (F.col("age_bucket") == UNKNOWN)).alias("unknown_age_cases"),
     )
-    of_cases = (
-        first_rows(listing)
-        .groupBy("dataset_id")
-        .agg(
-            F.count("*").alias("unique_cases"),
-            F.count_if(F.isnull("occurcountry")).alias("country_fallback_cases"),
-            F.count_if(F.isnull("country")).alias("unknown_country_cases"),
-            F.count_if(F.col("age_bucket") == UNKNOWN).alias("unknown_age_cases"),
-        )
-    )
-    return of_rows.join(of_cases, "dataset_id", "left").fillna(0)
 
 
-def case_index(listing: DataFrame) -> DataFrame:
-    """Each case as a report shows it, with its distinct terms in order of first appearance."""
-    terms = F.coalesce("merged_terms", F.array_distinct(cells.packed_items(TERMS)))
-    return (
-        first_rows(listing)
-        .join(_merged_terms(identified(listing)), CASE_KEY, "left")
-        .select(
-            *CASE_KEY,
-            "row_order",
-            or_unknown(F.col("received_date").cast("string")).alias("received_date"),
-            "seriousness",
-            "expedited",
-            or_unknown("sex").alias("sex"),
-            "age_bucket",
-            or_unknown("country").alias("country"),
-            F.array_join(terms, "; ").alias("reactions"),
-        )
+def normalization_report(listing: DataFrame) -> DataFrame:
+    """Per dataset, everything that normalization padded, dropped or defaulted."""
+    return normalization_counters(counted_records(listing))
+
+
+def case_index(records: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each case as a report shows it, with its distinct terms in order of first appearance.
+
+    ``records`` are the listing's stored ``case_records``, and all that a case of one row needs.
+    """
+    own_terms = F.array_distinct(cells.packed_items(TERMS))
+    single = identified(records).where("n_rows = 1").withColumn("terms", own_terms)
+    followed_up = identified(records).where("n_rows > 1")
+    merged = followed_up.join(_merged_terms(listing, followed_up), CASE_KEY, "left")
+    return single.unionByName(merged).select(
+        *CASE_KEY,
+        "row_order",
+        or_unknown(F.col("received_date").cast("string")).alias("received_date"),
+        "seriousness",
+        "expedited",
+        or_unknown("sex").alias("sex"),
+        "age_bucket",
+        or_unknown("country").alias("country"),
+        F.concat_ws("; ", "terms").alias("reactions"),
     )
 
 
 def case_listing(listing: DataFrame) -> DataFrame:
     """The case index with ``case_no``, which counts a dataset's cases in source order."""
-    index = case_index(listing)
-    block = position_block("row_order")
-    numbered = number_rows(index, ["dataset_id"], ["row_order"], block, "case_no")
+    records = materialize(case_records(identified(listing)))
+    index, block = case_index(records, listing), position_block("row_order")
+    numbered = number_rows(index, ["dataset_id"], ["row_order"], block, "case_no", outline=records)
     return numbered.select(*("case_no" if name == "row_order" else name for name in index.columns))
 
 
-def _merged_terms(rows: DataFrame) -> DataFrame:
-    """The ordered terms of the cases with several rows; only these few are shuffled by term."""
-    with_followups = rows.groupBy(*CASE_KEY).count().where("count > 1")
+def _merged_terms(listing: DataFrame, cases: DataFrame) -> DataFrame:
+    """The ordered ``terms`` of all rows of some cases; only these few are shuffled by term."""
+    sizes = cases.select(*CASE_KEY, F.col("n_rows").alias("n"))
+    rows = balanced_join(listing, sizes.drop("n"), CASE_KEY, sizes, ["row_order"], "left_semi")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (
-        term_rows(only_for(rows, with_followups, CASE_KEY))
+        term_rows(rows)
         .groupBy(*CASE_KEY, "term")
         .agg(F.min(F.struct("row_order", "term_index")).alias("place"))
         .groupBy(*CASE_KEY)
-        .agg(in_order.alias("merged_terms"))
+        .agg(in_order.alias("terms"))
     )
 
 
+def _row_counters() -> dict[str, Column]:
+    surplus = F.col("n_outcomes") - F.col("n_terms")
+    return {
+        "reaction_tokens": F.col("n_terms"),
+        "misaligned_rows": (surplus != 0).cast("int"),
+        "padded_outcomes": F.greatest(-surplus, F.lit(0)),
+        "dropped_outcomes": F.greatest(surplus, F.lit(0)),
+        "rows_without_occurcountry": F.isnull("occurcountry").cast("int"),
+    }
+
+
 @cache
 def _case_values() -> dict[str, Column]:
     return {

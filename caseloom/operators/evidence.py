@@ -18,7 +18,7 @@ from caseloom.config import Section
 from caseloom.functions import display
 from caseloom.functions.common import constant, or_else, or_unknown, strings
 from caseloom.operators.cases import case_table, reaction_table
-from caseloom.operators.groups import salted_join
+from caseloom.operators.groups import balanced_join
 from caseloom.operators.metrics import report_figures
 from caseloom.schema import SECTION_KEY
 from caseloom.sources.scratch import materialize
@@ -214,21 +214,26 @@ def evidence_drift(
 ) -> DataFrame:
     """Evidence that rows issued after the data lock have changed, and the sections that quote it.
 
-    Only datasets that have such rows are analysed, once with them and once without.
+    Only datasets that have such rows are analysed. Each is counted as two datasets in one go: as
+    it is now, and as it was at the lock.
     """
-    newest = listing.groupBy("dataset_id").agg(F.max("report_date").alias("newest"))
+    sizes = listing.groupBy("dataset_id").agg(
+        F.max("report_date").alias("newest"), F.count("*").alias("n")
+    )
     affected = materialize(
-        datasets.join(newest, "dataset_id")
+        datasets.join(sizes, "dataset_id")
         .where(F.col("newest") > F.col("locked_at"))
-        .select("dataset_id", "locked_at")
+        .select("dataset_id", "locked_at", "n")
     )
-    is_late = F.col("report_date") > F.col("locked_at")
-    rows = salted_join(listing, affected, ["dataset_id"])
+    rows = balanced_join(listing, affected.drop("n"), ["dataset_id"], affected, ["row_order"])
 
-    def values(of_rows: DataFrame, name: str) -> DataFrame:
-        shown = F.array(*map(display_value, EVIDENCE))
-        return listing_figures(of_rows, affected).select("dataset_id", shown.alias(name))
+    def in_versions(table: DataFrame, is_late: Column) -> DataFrame:
+        versions = F.when(is_late, F.lit([False])).otherwise(F.lit([False, True]))
+        doubled = table.withColumn("at_lock", F.explode(versions))
+        return doubled.withColumn("dataset_id", F.struct("dataset_id", "at_lock"))
 
+    is_late = F.col("report_date") > F.col("locked_at")
+    figures = listing_figures(in_versions(rows, is_late), in_versions(affected, F.lit(False)))
     quoting = [
         ", ".join(section.section_name for section in sections if name in section.required_evidence)
         for name in EVIDENCE
@@ -240,8 +245,12 @@ def evidence_drift(
         strings(quoting).alias("sections"),
     )
     return (
-        values(rows.where(~or_else(is_late, False)), "value_at_lock")
-        .join(values(rows, "value_now"), "dataset_id")
+        figures.select("dataset_id.*", F.array(*map(display_value, EVIDENCE)).alias("shown"))
+        .groupBy("dataset_id")
+        .agg(
+            F.max_by("shown", "at_lock").alias("value_at_lock"),
+            F.min_by("shown", "at_lock").alias("value_now"),
+        )
         .select("dataset_id", F.inline(side_by_side))
         .where(F.col("value_at_lock") != F.col("value_now"))
     )

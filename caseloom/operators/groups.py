@@ -6,6 +6,7 @@ A plain window sends a whole group to one task. The running operators here cut e
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from caseloom.session import spread, task_count
 from caseloom.sources.scratch import materialize
 
 POSITION_BLOCK_BITS = 16
-SALTS = 8
+FEWEST_SALTS = 8
 ROWS_PER_TILE = 256
 SMALLEST_SHARE = 128
 
@@ -67,9 +68,13 @@ def number_rows(
     block: Column,
     name: str,
     size: str = "group_size",
+    outline: DataFrame | None = None,
 ) -> DataFrame:
-    """Add column ``name``, which counts each group's rows from 1, and their number ``size``."""
-    parts = _running(rows, group, order, block, F.lit(1), F.sum)
+    """Add column ``name``, which counts each group's rows from 1, and their number ``size``.
+
+    ``rows`` are computed twice, unless a cheaper ``outline`` has the same groups and positions.
+    """
+    parts = _running(rows, group, order, block, F.lit(1), F.sum, outline)
     return parts.select(*rows.columns, _sum_so_far().alias(name), F.col("_in_group").alias(size))
 
 
@@ -83,10 +88,13 @@ def salted_join(
     """Join many rows per key to a narrow table with one row per key.
 
     The salt splits a dominant key. It also keeps later steps from inheriting a partitioning by
-    that key alone, which would stop adaptive execution from splitting it further.
+    that key alone, which would stop adaptive execution from splitting it further. The whole
+    register is copied once per salt, so their number grows with the root of the shuffle width.
+    Where the keys' sizes are known, ``balanced_join`` is cheaper.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copies = register.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = max(FEWEST_SALTS, math.isqrt(task_count(facts.sparkSession)))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    copies = register.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -129,11 +137,23 @@ def balanced_join(
     rows per task to ``lookup``, which may therefore be as long as the facts. It is stored first, so
     that Spark knows from its true size whether the facts need to move at all.
     """
+    return balanced_lookup(lookup, on, sizes, salt_by)(facts, how)
+
+
+def balanced_lookup(
+    lookup: DataFrame, on: Sequence[str], sizes: DataFrame, salt_by: Order
+) -> Callable[[DataFrame, str], DataFrame]:
+    """``balanced_join`` prepared once, as a function of the facts and the kind of join."""
     crowded = crowded_keys(sizes, on)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    copies = lookup.join(crowded, list(on), "left").withColumn("_salt", every_salt).drop("_salts")
-    salted = with_salt(facts, crowded, on, salt_by)
-    return salted.join(materialize(copies), [*on, "_salt"], how).drop("_salt", "_salts")
+    copies = lookup.join(crowded, list(on), "left").withColumn("_salt", every_salt)
+    copies = materialize(copies.drop("_salts"))
+
+    def join(facts: DataFrame, how: str) -> DataFrame:
+        salted = with_salt(facts, crowded, on, salt_by)
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt", "_salts")
+
+    return join
 
 
 def tiled_join(
@@ -172,13 +192,17 @@ def _running(
     block: Column,
     value: Column,
     combine: Callable[[str], Column],
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     block_key = [*group, "_block"]
-    blocked = rows.withColumns({"_block": block, "_value": value})
+    blocked, outlined = (
+        table.withColumns({"_block": block, "_value": value})
+        for table in (rows, rows if outline is None else outline)
+    )
     start = Window.unboundedPreceding
     earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(start, -1)
     carried = (
-        blocked.groupBy(*block_key)
+        outlined.groupBy(*block_key)
         .agg(combine("_value").alias("_value"))
         .select(
             *block_key,

@@ -24,6 +24,9 @@ from caseloom.operators.groups import position_block, running_total
 from caseloom.operators.prompts import NOT_SUPPLIED
 from caseloom.schema import SECTION_KEY
 from caseloom.session import spread
+from caseloom.sources.scratch import materialize
+
+CASES_PER_FILE = 25_000
 
 CASE_INDEX_TITLE = "## Case Index"
 APPENDIX_TITLE = "## Appendix - Traceability"
@@ -141,7 +144,68 @@ def traceability_appendix(rendered: DataFrame) -> DataFrame:
 
 def report_passages(gate: DataFrame, index: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """The passages of whole reports, from rendered sections after review and their case index."""
-    index_block = max(section.section_order for section in sections) + 1
+    of_cases = index.select("dataset_id", _case_passage(sections))
+    return _section_passages(gate, sections).unionByName(of_cases)
+
+
+def report_lines(passages: DataFrame) -> DataFrame:
+    """One row per line, numbered through the whole report, however long its case index is."""
+    cut = passages.withColumn("lines", non_empty_lines("text"))
+    order = ["block_no", "stage", "position"]
+    block = F.struct("block_no", "stage", position_block("position").alias("positions"))
+    ended = running_total(cut, ["dataset_id"], order, block, F.size("lines"), "last_line_no")
+    numbered = _numbered(ended, F.col("last_line_no") - F.size("lines"))
+    return numbered.select("dataset_id", "line_no", "block_no", "line")
+
+
+def report_texts(
+    gate: DataFrame,
+    index: DataFrame,
+    cases: DataFrame,
+    sections: Sequence[Section],
+    cases_per_file: int = CASES_PER_FILE,
+) -> DataFrame:
+    """The ``text`` of each ``file_no`` of the reports in ``gate``. No line needs a number for this.
+
+    The ``cases`` behind the index are counted in stretches of so many positions, and whole
+    stretches go into a file until it is full. So no file has twice ``cases_per_file``.
+    """
+    stretch = F.expr(f"(row_order - pmod(row_order, {cases_per_file}))").alias("stretch")
+    in_order = Window.partitionBy("dataset_id").orderBy("stretch")
+    file_no = F.floor((F.sum("count").over(in_order) - F.col("count")) / cases_per_file) + 1
+    files = materialize(
+        cases.groupBy("dataset_id", stretch)
+        .count()
+        .join(gate.where(F.isnotnull("manifest")).select("dataset_id"), "dataset_id")
+        .select("dataset_id", "stretch", file_no.alias("file_no"))
+    )
+    of_cases = index.select("*", stretch).join(files, ["dataset_id", "stretch"])
+    last_files = files.groupBy("dataset_id").agg(F.max("file_no").alias("file_no"))
+    follows_cases = F.struct("block_no", "stage") > F.struct(
+        F.lit(_index_block(sections)).alias("block_no"), F.lit(_BODY).alias("stage")
+    )
+    texts = F.sort_array(F.collect_list(F.struct("block_no", "stage", "position", "text")))["text"]
+    return (
+        _section_passages(gate.join(last_files, "dataset_id", "left"), sections, "file_no")
+        .withColumn("file_no", or_else(F.when(follows_cases, F.col("file_no")), 1))
+        .unionByName(of_cases.select("dataset_id", "file_no", _case_passage(sections)))
+        .groupBy("dataset_id", "file_no")
+        .agg(display.text(display.lines(texts), "\n").alias("text"))
+    )
+
+
+def _index_block(sections: Sequence[Section]) -> int:
+    return max(section.section_order for section in sections) + 1
+
+
+def _case_passage(sections: Sequence[Section]) -> Column:
+    passage = _passage(_index_block(sections), _BODY, F.col("row_order"), _case_line())
+    return F.inline(F.array(passage))
+
+
+def _section_passages(gate: DataFrame, sections: Sequence[Section], *also: str) -> DataFrame:
+    """Everything in the reports but the lines of their cases."""
+    index_block = _index_block(sections)
     appendix_block = index_block + 1
     order, shown = F.col("section_order"), F.col("shown")
 
@@ -168,23 +232,7 @@ def report_passages(gate: DataFrame, index: DataFrame, sections: Sequence[Sectio
         _passage(appendix_block, _BODY, order, set_off(F.col("trace"))),
         _passage(appendix_block, _CLOSING, 0, only_once(_manifest_lines())),
     )
-    of_case = _passage(index_block, _BODY, F.col("row_order"), _case_line())
-    return (
-        gate.select("dataset_id", F.inline(of_sections))
-        .where(F.isnotnull("text"))
-        .unionByName(index.select("dataset_id", F.inline(F.array(of_case))))
-    )
-
-
-def report_lines(passages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per line, numbered through the whole report, however long its case index is."""
-    lines = F.split("text", "\n") if keep_empty else non_empty_lines("text")
-    cut = passages.withColumn("lines", lines)
-    order = ["block_no", "stage", "position"]
-    block = F.struct("block_no", "stage", position_block("position").alias("positions"))
-    ended = running_total(cut, ["dataset_id"], order, block, F.size("lines"), "last_line_no")
-    numbered = _numbered(ended, F.col("last_line_no") - F.size("lines"))
-    return numbered.select("dataset_id", "line_no", "block_no", "line")
+    return gate.select("dataset_id", *also, F.inline(of_sections)).where(F.isnotnull("text"))
 
 
 def _numbered(rows: DataFrame, lines_before: Column) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.config import Section
-from caseloom.functions.common import choose, epoch_micros, or_else
-from caseloom.operators.groups import first_row, running_max
+from caseloom.functions.common import choose, epoch_micros, or_else, strings
+from caseloom.operators.groups import first_row, running_max, salted_join
 from caseloom.schema import ENTRY_COLUMNS, PENDING, SECTION_KEY
 
 STATUS_AFTER = {"approve": "approved", "flag": "flagged", "edit": "edited"}
@@ -104,6 +104,17 @@ def apply_commands(saved: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
+def with_pending(entries: DataFrame, datasets: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """The entries of ``datasets``, and a pending one for each section that they have none for."""
+    names = F.explode(strings(section.section_name for section in sections)).alias("section_name")
+    ids = datasets.select("dataset_id")
+    return (
+        entries.join(ids, "dataset_id", "left_semi")
+        .join(ids.select("dataset_id", names), SECTION_KEY, "full")
+        .fillna({"status": PENDING, "reviewer_notes": ""})
+    )
+
+
 def usable_drafts(narratives: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """The drafts that have a text and belong to a report section."""
     known = F.col("section_name").isin([section.section_name for section in sections])
@@ -210,7 +221,7 @@ def stale_approvals(gate: DataFrame, drafts: DataFrame, commands: DataFrame) ->
         F.max("event_id").alias("event_id"), F.max_by("acted_at", "event_id").alias("acted_at")
     )
     reviewed = (
-        drafts.join(last_command, SECTION_KEY)
+        salted_join(drafts, last_command, SECTION_KEY, salt_by="draft_id")
         .where(F.col("generated_at") <= F.col("acted_at"))
         .groupBy("event_id")
         .agg(F.max(F.struct("generated_at", "draft_id", "draft_text")).alias("reviewed"))

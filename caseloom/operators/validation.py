@@ -12,6 +12,7 @@ from caseloom.functions.cells import comma_count, has_date_format
 from caseloom.schema import CASE_ID, DOMAINS, OUTCOMES, TERMS, require_listing
 
 ERROR, WARNING = "error", "warning"
+FINDING = ("check_name", "column_name", "severity")
 
 
 class Check(NamedTuple):
@@ -53,41 +54,54 @@ def invalid_cells(listing: DataFrame) -> DataFrame:
     return cells.select("row_order", "column_name", "dataset_id", "check_name", "cell_value")
 
 
-def findings(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
-    """Errors and warnings per ``key``, check and column, with the values outside a domain."""
-    finding = [key, "check_name", "column_name", "severity"]
-    bad_value = F.when(F.col("check_name") == "domain", F.col("cell_value"))
+def findings_by_value(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
+    """Errors and warnings per ``key``, check, column and ``bad_value`` outside a domain."""
+    bad_value = F.when(F.col("check_name") == "domain", F.col("cell_value")).alias("bad_value")
+    failed = failed_cells(rows, ERROR, WARNING)
+    return failed.groupBy(key, *FINDING, bad_value).agg(F.count("*").alias("n_rows"))
+
+
+def gathered(findings: DataFrame, key: str = "dataset_id") -> DataFrame:
+    """``findings_by_value`` for display: one row per check and column, its values in one text."""
     values = F.array_join(F.sort_array(F.collect_list("bad_value")), "|")
-    return (
-        failed_cells(rows, ERROR, WARNING)
-        .groupBy(*finding, bad_value.alias("bad_value"))
-        .count()
-        .groupBy(*finding)
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.when(F.count("bad_value") > 0, values).alias("bad_values"),
-        )
+    return findings.groupBy(key, *FINDING).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.when(F.count("bad_value") > 0, values).alias("bad_values"),
     )
 
 
-def validation_report(listing: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The findings of every dataset, and an error for each registered dataset without rows."""
-    with_rows = require_listing(listing).select("dataset_id").distinct()
-    no_rows = datasets.join(with_rows, "dataset_id", "left_anti").select(
+def lacking_rows(datasets: DataFrame, present: DataFrame) -> DataFrame:
+    """A finding for each registered dataset that does not occur in ``present``."""
+    return datasets.join(present.select("dataset_id").distinct(), "dataset_id", "left_anti").select(
         "dataset_id",
         F.lit("no_rows").alias("check_name"),
         F.lit("").alias("column_name"),
         F.lit(ERROR).alias("severity"),
+        F.lit(None).cast("string").alias("bad_value"),
         F.lit(0).cast("bigint").alias("n_rows"),
     )
-    return findings(listing).unionByName(no_rows, allowMissingColumns=True)
+
+
+def validation_report(listing: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The findings of every dataset, and an error for each registered dataset without rows."""
+    of_rows = findings_by_value(require_listing(listing))
+    return gathered(of_rows.union(lacking_rows(datasets, listing)))
+
+
+def has_error(listing: DataFrame) -> Column:
+    """The aggregate ``has_error``: whether any of a group's rows makes its dataset invalid."""
+    return F.bool_or(fails_any(checks_for(require_listing(listing), ERROR))).alias("has_error")
+
+
+def without_errors(datasets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The registered datasets that have ``groups`` of rows, of which none ``has_error``."""
+    verdicts = groups.groupBy("dataset_id").agg(F.bool_or("has_error").alias("has_error"))
+    return datasets.join(verdicts.where("not has_error"), "dataset_id", "left_semi")
 
 
 def valid_datasets(datasets: DataFrame, listing: DataFrame) -> DataFrame:
     """The registered datasets that may be analysed: they have rows, and none has an error."""
-    failed = fails_any(checks_for(require_listing(listing), ERROR))
-    verdicts = listing.groupBy("dataset_id").agg(F.bool_or(failed).alias("has_error"))
-    return datasets.join(verdicts.where("not has_error"), "dataset_id", "left_semi")
+    return without_errors(datasets, listing.groupBy("dataset_id").agg(has_error(listing)))
 
 
 @cache

@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.common import or_else
 from caseloom.operators.admission import as_listing, is_loaded
-from caseloom.operators.cases import case_table, normalization_report, reaction_table
+from caseloom.operators.cases import (
+    CASE_ATTRIBUTES,
+    counted_records,
+    identified,
+    normalization_counters,
+    reaction_table,
+)
 from caseloom.operators.evidence import (
     display_value,
     evidence_table,
     listing_figures,
     with_evidence,
 )
-from caseloom.operators.groups import only_for
+from caseloom.operators.groups import balanced_lookup
 from caseloom.operators.metrics import report_figures
-from caseloom.operators.validation import ERROR, WARNING, validation_report
+from caseloom.operators.validation import ERROR, FINDING, WARNING, findings_by_value, lacking_rows
 from caseloom.plans.ingest import DELIVERY, take_in_deliveries
+from caseloom.schema import CASE_KEY, require_listing
+from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Store, Table
 
 CHECKED = Table("checked_datasets", key=("dataset_id",))
@@ -59,20 +67,25 @@ def analyze_deliveries(deliveries: DataFrame, inbox: DataFrame | str) -> DataFra
 def analyze_datasets(listing: DataFrame, datasets: DataFrame, store: Store) -> DataFrame:
     """Store findings for every dataset and results for the valid ones; return their summary.
 
-    A run replaces all that was stored for its datasets and leaves other datasets as they were.
+    A run replaces all that was stored for its datasets and leaves other datasets as they were. The
+    listing is read three times: for its cases, its findings and its reactions.
     """
-    report = validation_report(listing, datasets)
-    checked = listing.select("dataset_id").union(datasets.select("dataset_id")).distinct()
+    require_listing(listing)
+    records = materialize(counted_records(listing))
+    sizes = materialize(records.groupBy("dataset_id").agg(F.sum("n_rows").alias("n")))
+    report = findings_by_value(listing).union(lacking_rows(datasets, sizes))
+    checked = sizes.select("dataset_id").union(datasets.select("dataset_id")).distinct()
     with store.commit() as commit:
         findings, _ = commit.write_all({FINDINGS: report, CHECKED: checked})
         statuses = commit.write(STATUSES, _statuses(datasets, findings))
         valid = statuses.where(F.col("status") == "analysed")
-        rows = only_for(listing, valid, ["dataset_id"])
+        admitted = balanced_lookup(valid.select("dataset_id"), ["dataset_id"], sizes, ["row_order"])
+        firsts = identified(records).select(*CASE_KEY, "row_order", *CASE_ATTRIBUTES)
         cases, reactions, _ = commit.write_all(
             {
-                CASES: case_table(rows),
-                REACTIONS: reaction_table(rows),
-                COUNTERS: normalization_report(rows),
+                CASES: admitted(firsts, "left_semi"),
+                REACTIONS: reaction_table(admitted(listing, "left_semi")),
+                COUNTERS: normalization_counters(records).join(valid, "dataset_id", "left_semi"),
             }
         )
         figures = report_figures(valid, cases, reactions)
@@ -101,7 +114,8 @@ def stored_summary(datasets: DataFrame, store: Store) -> DataFrame:
 
 
 def _statuses(datasets: DataFrame, findings: DataFrame) -> DataFrame:
-    counts = findings.groupBy("dataset_id").agg(
+    checks = findings.select("dataset_id", *FINDING).distinct()
+    counts = checks.groupBy("dataset_id").agg(
         F.count_if(F.col("severity") == ERROR).alias("n_errors"),
         F.count_if(F.col("severity") == WARNING).alias("n_warnings"),
     )

@@ -13,9 +13,11 @@ from caseloom.operators.review import accepted_commands, apply_commands, refused
 from caseloom.schema import ENTRY_COLUMNS, SECTION_KEY
 from caseloom.sources.review_files import (
     parse_states,
+    read_state_files,
     saved_entries,
     state_documents,
     unreadable_states,
+    write_changed_states,
 )
 from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Store, Table
@@ -24,7 +26,12 @@ STATES = Table("review_states", key=("dataset_id",))
 UNREADABLE = Table("unreadable_states", owner=STATES)
 IMPORTED = Table("imported_states")
 APPLIED = Table("applied_commands")
-REFUSED = Table("refused_commands", key=("event_id",))
+REFUSED = Table("refused_commands", key=("event_id", "turn"))
+FILED = Table("commands_merged_into_files")
+
+# A command of the log has turn 0. One that is given directly has the latest id and the next turn.
+_PLACE = ["event_id", "turn"]
+_BEFORE_ALL_EVENTS = -(2**63)
 
 
 class Reviews(NamedTuple):
@@ -59,17 +66,72 @@ def apply_reviews(
     with new commands are written. The store keeps the commands too, so whatever comes in a later
     run, a command or a saved state, still takes its proper place.
     """
+    return _apply(saved, _logged(events), sections, store)
+
+
+def give_command(command: DataFrame, sections: Sequence[Section], store: Store) -> DataFrame:
+    """Apply one command that does not come from the log, and return the stored entries.
+
+    It takes its turn after everything that the store has seen, and before all later ids of the log.
+    """
+    seen = [store.read(table).select(*_PLACE) for table in (APPLIED, REFUSED) if store.has(table)]
+    latest = [rows.agg(F.max(F.struct(*_PLACE))).first()[0] for rows in seen]
+    event_id, turn = max(filter(None, latest), default=(_BEFORE_ALL_EVENTS, 0))
+    place = {"event_id": F.lit(event_id).cast("bigint"), "turn": F.lit(turn + 1)}
+    no_states = command.select("dataset_id", F.lit("").alias("state_json")).limit(0)
+    return _apply(no_states, command.withColumns(place), sections, store)
+
+
+def settled_reviews(
+    saved: DataFrame, events: DataFrame, sections: Sequence[Section], store: Store
+) -> Reviews:
+    """What a gate must go by: the store's reviews, once all new states and commands are in it."""
+    apply_reviews(saved, events, sections, store)
+    return read_reviews(store.read(STATES))
+
+
+def merge_into_files(
+    folder: str, events: DataFrame, sections: Sequence[Section], store: Store
+) -> Reviews:
+    """Apply a log to a folder of state files, and return the reviews that they then hold.
+
+    A section is only touched if it has a command that was not merged before, so a change made by
+    hand stays until then. Unreadable files keep their bytes, and their commands wait.
+    """
+    saved = read_reviews(read_state_files(store.spark, folder))
+    commands = _if_readable(accepted_commands(events, sections), saved.unreadable)
+    new = store.unseen(commands, FILED, ["event_id"])
+    due = commands.join(new.select(*SECTION_KEY), SECTION_KEY, "left_semi")
+    entries = materialize(apply_commands(saved.entries, due))
+    write_changed_states(saved.entries, entries, folder)
+    with store.commit() as commit:
+        commit.write(FILED, new.select("event_id"))
+    return Reviews(entries, saved.unreadable)
+
+
+def stored_entries(store: Store) -> DataFrame:
+    """The entries of all readable states in the store."""
+    return saved_entries(parse_states(store.read(STATES))).select(*SECTION_KEY, *ENTRY_COLUMNS)
+
+
+def _logged(events: DataFrame) -> DataFrame:
+    return events.withColumn("turn", F.lit(0))
+
+
+def _apply(
+    saved: DataFrame, events: DataFrame, sections: Sequence[Section], store: Store
+) -> DataFrame:
     new_states = store.unseen(saved, IMPORTED, ["dataset_id"])
-    new_commands = store.unseen(accepted_commands(events, sections), APPLIED, ["event_id"])
+    new_commands = store.unseen(accepted_commands(events, sections), APPLIED, _PLACE)
     before = _with_stored_states(new_states, store, new_commands.select("dataset_id").distinct())
     commands = new_commands
     if store.has(APPLIED):
         commands = commands.unionByName(store.read(APPLIED, matching=before.select("dataset_id")))
 
-    reviews = read_reviews(before, commands)
+    reviews = read_reviews(before, commands.withColumn("event_id", F.struct(*_PLACE)))
     logs = {
         IMPORTED: _if_readable(new_states.select("dataset_id"), reviews.unreadable),
-        APPLIED: _if_readable(new_commands, reviews.unreadable),
+        APPLIED: new_commands,
         REFUSED: refused_commands(events, sections),
     }
     with store.commit() as commit:
@@ -77,26 +139,12 @@ def apply_reviews(
     return stored_entries(store)
 
 
-def current_reviews(saved: DataFrame, store: Store) -> Reviews:
-    """The reviews in the store, together with the ``saved`` states that it has not imported."""
-    new_states = store.unseen(saved, IMPORTED, ["dataset_id"])
-    commands = None
-    if store.has(APPLIED):
-        commands = store.read(APPLIED, matching=new_states.select("dataset_id"))
-    return read_reviews(_with_stored_states(new_states, store), commands)
-
-
-def stored_entries(store: Store) -> DataFrame:
-    """The entries of all readable states in the store."""
-    return saved_entries(parse_states(store.read(STATES))).select(*SECTION_KEY, *ENTRY_COLUMNS)
-
-
 def _if_readable(rows: DataFrame, unreadable: DataFrame) -> DataFrame:
     return rows.join(unreadable, "dataset_id", "left_anti")
 
 
-def _with_stored_states(states: DataFrame, store: Store, of: DataFrame | None = None) -> DataFrame:
-    """``states``, and the stored states of other datasets: all, or those in ``of``."""
+def _with_stored_states(states: DataFrame, store: Store, of: DataFrame) -> DataFrame:
+    """``states``, and the stored states of the other datasets in ``of``."""
     if not store.has(STATES):
         return states
     others = store.read(STATES, matching=of).join(states, "dataset_id", "left_anti")

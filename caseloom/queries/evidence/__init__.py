@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.operators import evidence, prompts
+from caseloom.operators import evidence, generation, prompts
 from caseloom.operators.validation import valid_datasets
 from caseloom.plans import generate
 from caseloom.schema import SECTION_KEY
@@ -80,4 +80,5 @@ def generate_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every prompt to the recorded endpoint, with retries: each text or why there is none."""
     model = recorded_model(Warehouse(spark, data_dir)["model_replies"])
     store = scratch_store(spark)
-    return generate.generate_narratives(section_prompts(spark, data_dir), model, store)
+    answers = generate.generate_narratives(section_prompts(spark, data_dir), model, store)
+    return answers.drop(*generation.FAILURE_COLUMNS)

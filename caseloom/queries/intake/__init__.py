@@ -54,7 +54,8 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors and warnings in each delivered file that has all required columns."""
     tables = Warehouse(spark, data_dir)
-    return ingest.take_in_deliveries(tables["deliveries"], tables["inbox_files"]).findings
+    intake = ingest.take_in_deliveries(tables["deliveries"], tables["inbox_files"])
+    return validation.gathered(intake.findings, ingest.DELIVERY)
 
 
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,14 @@ from caseloom.operators.cases import case_listing
 from caseloom.operators.evidence import listing_figures
 from caseloom.operators.groups import only_for
 from caseloom.operators.review import review_gate
-from caseloom.plans import generate, publish
+from caseloom.plans import flows, generate, publish
 from caseloom.plans import review as review_job
+from caseloom.plans.caseload import take_caseload
 from caseloom.plans.ingest import DELIVERY, take_in_deliveries
+from caseloom.queries.evidence import dossiers_of
 from caseloom.queries.review import reviews_of
 from caseloom.sources.models import Model, configured_model, recorded_model
+from caseloom.sources.review_files import read_state_files, write_state_files
 from caseloom.sources.scratch import materialize, scratch_folder
 from caseloom.sources.store import scratch_store
 from caseloom.sources.warehouse import Warehouse
@@ -40,14 +43,18 @@ def report_manifest(
     spark: SparkSession, data_dir: str, generated_at: str = GENERATED_AT
 ) -> DataFrame:
     """The lineage record of every valid, fully drafted report."""
-    return rendering.report_manifests(_rendered(Warehouse(spark, data_dir), generated_at))
+    tables = Warehouse(spark, data_dir)
+    dossiers = dossiers_of(tables, valid_only=True)
+    return rendering.report_manifests(_rendered(dossiers, tables, generated_at))
 
 
 def traceability_appendix(
     spark: SparkSession, data_dir: str, generated_at: str = GENERATED_AT
 ) -> DataFrame:
     """The appendix of every valid, fully drafted report, as Markdown lines."""
-    return rendering.traceability_appendix(_rendered(Warehouse(spark, data_dir), generated_at))
+    tables = Warehouse(spark, data_dir)
+    dossiers = dossiers_of(tables, valid_only=True)
+    return rendering.traceability_appendix(_rendered(dossiers, tables, generated_at))
 
 
 def assemble_reports(
@@ -55,9 +62,10 @@ def assemble_reports(
 ) -> DataFrame:
     """Every valid, fully drafted report as ordered lines, with open sections marked."""
     tables = Warehouse(spark, data_dir)
-    complete = _rendered(tables, generated_at).where("is_complete")
+    caseload = take_caseload(tables.listing, tables["datasets"])
+    complete = _rendered(caseload.dossiers(), tables, generated_at).where("is_complete")
     gate = materialize(review_gate(complete, reviews_of(tables).entries))
-    return rendering.report_lines(publish.assemble(gate, tables.listing, tables.config))
+    return rendering.report_lines(publish.assemble(gate, caseload, tables.config))
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +81,12 @@ def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, apply the review log, and publish again: what became of each dataset's report."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
-    publication = _publication(tables)
-    rendered = materialize(_rendered(tables, publication.generated_at))
+    publication, caseload = _publication(tables), take_caseload(tables.listing, tables["datasets"])
+    rendered = materialize(_rendered(caseload.dossiers(), tables, publication.generated_at))
 
     def run(states: DataFrame, name: str) -> DataFrame:
         reviews = review_job.read_reviews(states)
-        outcomes = publish.release(rendered, tables.listing, reviews, publication)
+        outcomes = publish.release(rendered, caseload, reviews, publication)
         statuses = publish.with_invalid(outcomes, tables["datasets"])
         return statuses.select("dataset_id", F.col("status").alias(name))
 
@@ -131,10 +139,63 @@ def generate_offline_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rendered(tables: Warehouse, generated_at: str) -> DataFrame:
-    return publish.render_current_drafts(
-        tables.listing, tables["datasets"], tables["narratives"], tables.config, generated_at
+def generation_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the generate job: each section that held a report back, with the answer or note why."""
+    tables, store = Warehouse(spark, data_dir), scratch_store(spark)
+    model = recorded_model(tables["model_replies"])
+    generate.generate_reports(
+        tables.listing, tables["datasets"], reviews_of(tables), model, _publication(tables), store
     )
+    return store.read(generate.BLOCKERS)
+
+
+def deliveries_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries and report on all rows: each dataset's outcome, figures and size."""
+    tables, store = Warehouse(spark, data_dir), scratch_store(spark)
+    publication, model = _publication(tables), recorded_model(tables["model_replies"])
+    inputs = tables["deliveries"], tables["inbox_files"], tables.listing, tables["datasets"]
+    outcomes = flows.report_on_deliveries(*inputs, reviews_of(tables), model, publication, store)
+    shown = ["total_cases", "top_reactions", "monthly_cases"]
+    headlines = (
+        store.read(generate.REPORTED_EVIDENCE)
+        .withColumn("figure", F.substring_index("evidence_id", ".", -1))
+        .groupBy("dataset_id")
+        .pivot("figure", shown)
+        .agg(F.max("display_value"))
+    )
+    summary = outcomes.join(headlines, "dataset_id", "left").select(
+        "dataset_id", "status", "n_deliveries", "n_rows", *shown, "n_ungrounded"
+    )
+    return _with_measures(summary, publication, "n_lines", "n_bytes", "dataset_sha256")
+
+
+def open_review_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write draft reports for review: every entry of the state files afterwards, as read back."""
+    tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "reviews")
+    write_state_files(tables["review_files"], folder)
+    outcomes = flows.open_review_round(
+        folder,
+        tables["review_events"],
+        tables.listing,
+        tables["datasets"],
+        recorded_model(tables["model_replies"]),
+        _publication(tables, allow_pending=True),
+        scratch_store(spark),
+    )
+    entries, unreadable = review_job.read_reviews(read_state_files(spark, folder))
+    broken = unreadable.selectExpr("dataset_id", "'' as section_name", "'unreadable' as status")
+    has_report = (F.col("status") == publish.WRITTEN).alias("has_report")
+    return (
+        entries.drop("section")
+        .unionByName(broken, allowMissingColumns=True)
+        .join(outcomes.select("dataset_id", has_report), "dataset_id", "left")
+        .fillna({"has_report": False})
+    )
+
+
+def _rendered(dossiers: DataFrame, tables: Warehouse, generated_at: str) -> DataFrame:
+    drafts = tables["narratives"]
+    return publish.render_current_drafts(dossiers, drafts, tables.config, generated_at)
 
 
 def _publication(tables: Warehouse, allow_pending: bool = False) -> publish.Publication:

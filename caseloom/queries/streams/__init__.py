@@ -11,7 +11,7 @@ from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import Store, scratch_store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.sources.watching import WatchedFolder
-from caseloom.streaming import cases, intake, review
+from caseloom.streaming import cases, deliveries, intake, review
 from caseloom.streaming.runtime import per_batch, replay
 
 
@@ -22,6 +22,15 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.landed_files(store)
 
 
+def stream_inbox_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid dataset's evidence, maintained while announcements and their files arrive."""
+    tables, store = Warehouse(spark, data_dir), scratch_store(spark)
+    announced, files = replay(tables["deliveries"]), _unpacked_inbox(tables["inbox_files"], store)
+    job = deliveries.maintain_evidence(announced, files, tables.listing, tables["datasets"], store)
+    job.catch_up()
+    return deliveries.current_evidence(store).drop("provenance")
+
+
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's accepted and quarantined rows, and whether it is valid."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)

@@ -30,11 +30,21 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would read it from."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, hadoop_path = _in_hadoop(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's own readers would find anything at ``path``."""
+    file_system, hadoop_path = _in_hadoop(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def _in_hadoop(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 class Folder:
     """A folder given by a qualified path. Names are relative to it and cannot leave it."""
 

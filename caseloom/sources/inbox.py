@@ -70,7 +70,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
 
 
 def audit_files(files: DataFrame, folder: str | None = None) -> DataFrame:
-    """One row per file with the ``FILE_COLUMNS``, as ``file_summaries`` gives. No row is decoded."""
+    """One row per file, as ``file_summaries`` gives it, without decoding any data row."""
     return _survey(files, folder, PART_BYTES, with_parts=False).drop("row_no", "stored_as", "part")
 
 

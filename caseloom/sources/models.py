@@ -5,6 +5,7 @@ from __future__ import annotations
 import http.client
 import json
 import os
+import re
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
@@ -24,6 +25,9 @@ HOSTED_TASKS = 4
 CALLS_PER_TASK = 4
 API_KEY_VARIABLE = "CASELOOM_API_KEY"
 
+# Quotes within a reply's text are escaped, so this can only match the field itself.
+_CUT_SHORT = re.compile(r'"finish_reason"\s*:\s*"(?:length|content_filter)"')
+
 
 class Request(NamedTuple):
     """One attempt, counted from 1, to have a section drafted. ``prompt`` is the prompt's row."""
@@ -34,11 +38,15 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """An endpoint's raw answer. Without a status, none came in time."""
+    """An endpoint's raw answer. Without a status, none came in time.
+
+    A reply that ``is_cut`` ended at a limit on its length, and is no usable text.
+    """
 
     status: int | None = None
     body: str | None = None
     model_name: str | None = None
+    is_cut: bool = False
 
 
 Client = Callable[[Request], Reply]
@@ -69,15 +77,18 @@ def hosted_model(
     calls_per_task: int = CALLS_PER_TASK,
     timeout_seconds: float = 120.0,
     temperature: float = 0.2,
-    max_tokens: int = 1500,
+    max_tokens: int | None = None,
     send: Callable[..., Any] = urllib.request.urlopen,
 ) -> Model:
     """A model behind a chat-completions endpoint.
 
-    Executors take the key from their own environment, so it never enters a plan or a log.
+    Executors take the key from their own environment, so it never enters a plan or a log. No limit
+    on a reply's length is sent unless ``max_tokens`` is given.
     """
     url = f"{base_url.rstrip('/')}/chat/completions"
-    settings = {"model": model_name, "temperature": temperature, "max_tokens": max_tokens}
+    settings = {"model": model_name, "temperature": temperature}
+    if max_tokens is not None:
+        settings["max_tokens"] = max_tokens
 
     def ask(request: Request) -> Reply:
         body = json.dumps({**settings, "messages": request.messages}).encode()
@@ -86,11 +97,12 @@ def hosted_model(
             call.add_unredirected_header("Authorization", f"Bearer {key}")
         try:
             with send(call, timeout=timeout_seconds) as answer:
-                return Reply(answer.status, answer.read().decode(errors="replace"), model_name)
+                status, text = answer.status, answer.read().decode(errors="replace")
         except urllib.error.HTTPError as refusal:
-            return Reply(refusal.code)
-        except (OSError, http.client.HTTPException):
-            return Reply()
+            return Reply(refusal.code, refusal.read().decode(errors="replace"))
+        except http.client.HTTPException as broken:
+            raise ConnectionError(repr(broken)) from broken
+        return Reply(status, text, model_name, is_cut=bool(_CUT_SHORT.search(text)))
 
     return Model(lambda: ask, tasks, calls_per_task)
 
@@ -106,6 +118,7 @@ def configured_model(spark: SparkSession) -> Model | None:
         setting("spark.caseloom.model.name"),
         tasks=int(setting("spark.caseloom.model.tasks", str(HOSTED_TASKS))),
         calls_per_task=int(setting("spark.caseloom.model.callsPerTask", str(CALLS_PER_TASK))),
+        max_tokens=int(setting("spark.caseloom.model.maxTokens", "0")) or None,
     )
 
 

@@ -1,22 +1,29 @@
-"""Saved review states: one JSON document per dataset, with an entry per section."""
+"""Saved review states: one JSON document per dataset, with an entry per section.
+
+They are rows of ``dataset_id`` and ``state_json``, or a folder of files ``<dataset_id>.json``.
+"""
 
 from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions import display
 from caseloom.functions.common import once, or_else
-from caseloom.schema import ENTRY_COLUMNS, PENDING
+from caseloom.schema import ENTRY_COLUMNS, PENDING, SECTION_KEY
+from caseloom.session import run_through, spread
+from caseloom.sources.files import fetch_files, put_files
+from caseloom.sources.scratch import materialize
+from caseloom.sources.watching import folder_files
 
 # The statuses that a saved entry may have.
 STATUSES = ("pending", "approved", "flagged", "edited", "analysis_approved")
 
 # Variants keep a value's JSON type, and tell an explicit null from an absent field.
 _ENTRY = "struct<section:variant,status:variant,reviewer_notes:variant,edited_text:variant>"
-_ENVELOPE = f"states array<struct<reviews:map<string,{_ENTRY}>>>, closed boolean, corrupt string"
+_ENVELOPE = f"states array<struct<reviews:map<string,{_ENTRY}>>>, closed string, corrupt string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -49,6 +56,34 @@ def state_documents(entries: DataFrame) -> DataFrame:
     return entries.groupBy("dataset_id").agg(document.alias("state_json"))
 
 
+def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The states in a folder as they are now. A file that is not UTF-8 counts as an empty one."""
+    dataset_id = F.substring_index("file_path", ".", 1).try_cast("bigint")
+    named = folder_files(spark, folder).withColumn("dataset_id", dataset_id)
+    states = named.where(F.isnotnull("dataset_id") & (F.col("file_path") == _file_name()))
+    text = or_else(F.try_validate_utf8(F.col("file_bytes").cast("string")), "")
+    fetched = fetch_files(spread(states, "file_path"), folder)
+    return materialize(fetched.select("dataset_id", text.alias("state_json")))
+
+
+def write_state_files(states: DataFrame, folder: str) -> None:
+    """Create or replace the file of each state, each in one step."""
+    content = F.col("state_json").cast("binary").alias("file_bytes")
+    files = spread(states, "dataset_id").select(_file_name().alias("file_path"), content)
+    run_through(put_files(files, folder))
+
+
+def write_changed_states(before: DataFrame, after: DataFrame, folder: str) -> None:
+    """Write the file of each dataset that has an entry ``after`` which it lacked ``before``."""
+    compared = [*SECTION_KEY, *ENTRY_COLUMNS]
+    changed = after[compared].subtract(before[compared]).select("dataset_id")
+    write_state_files(state_documents(after.join(changed, "dataset_id", "left_semi")), folder)
+
+
+def _file_name() -> Column:
+    return F.format_string("%s.json", "dataset_id")
+
+
 @cache
 def _entries() -> Column:
     def if_all_valid(saved: Column) -> Column:
@@ -58,12 +93,19 @@ def _entries() -> Column:
     def if_well_formed(parsed: Column) -> Column:
         reviews = F.get(parsed["states"], 0)["reviews"]
         no_reviews = ~F.array_contains(F.json_object_keys("state_json"), "reviews")
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["states"]) == 1)
+        whole = (
+            (parsed["closed"] == seal)
+            & (F.json_object_keys(enveloped) == F.lit(["states", "closed"]))
+            & parsed["corrupt"].isNull()
+            & (F.size(parsed["states"]) == 1)
+        )
         saved = F.coalesce(_last_of_each_key(reviews), F.array())
         return F.when(whole & (reviews.isNotNull() | no_reviews), once(saved, if_all_valid))
 
-    # Spark stops reading after the first value. The envelope makes it notice trailing text.
-    enveloped = display.text('{"states":[', F.col("state_json"), '],"closed":true}')
+    # Spark stops reading after the first value. The envelope makes it notice trailing text, and is
+    # sealed with the text's own hash, which the text cannot supply.
+    seal = F.sha2("state_json", 256)
+    enveloped = display.text('{"states":[', F.col("state_json"), '],"closed":"', seal, '"}')
     return once(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON), if_well_formed)
 
 

@@ -77,9 +77,14 @@ class Store:
         """Whether a stream's micro-batch has been committed."""
         return batch_id <= self._marker().batch_id
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``matching``, only those with its key values."""
-        return _current(self, self._marker(), table, matching).drop(COMMIT_NO)
+    def read(
+        self, table: Table, matching: DataFrame | None = None, roughly: bool = False
+    ) -> DataFrame:
+        """The table's current rows; with ``matching``, only those with its key values.
+
+        ``roughly`` saves the join, and leaves out only the buckets that cannot hold such rows.
+        """
+        return _current(self, self._marker(), table, matching, roughly).drop(COMMIT_NO)
 
     def unseen(self, rows: DataFrame, table: Table, on: list[str]) -> DataFrame:
         """Those of ``rows`` that the table has nothing for yet."""
@@ -124,9 +129,11 @@ class Commit:
         self._store = store
         self._marker = marker
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table, matching: DataFrame | None = None, roughly: bool = False
+    ) -> DataFrame:
         """What ``Store.read`` will give once this commit is visible."""
-        return _current(self._store, self._marker, table, matching).drop(COMMIT_NO)
+        return _current(self._store, self._marker, table, matching, roughly).drop(COMMIT_NO)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as read from storage.
@@ -167,7 +174,11 @@ def scratch_store(spark: SparkSession) -> Store:
 
 
 def _current(
-    store: Store, marker: Marker, table: Table, matching: DataFrame | None = None
+    store: Store,
+    marker: Marker,
+    table: Table,
+    matching: DataFrame | None = None,
+    roughly: bool = False,
 ) -> DataFrame:
     if table.name not in marker.folders:
         raise LookupError(f"{store.location} has no table {table.name}")
@@ -177,7 +188,7 @@ def _current(
         touched = {None, *(bucket for [bucket] in buckets)}
         folders = [folder for folder in folders if _bucket_of(folder) in touched]
     rows = stored = _scan(store, marker, table, folders)
-    if matching is not None:
+    if matching is not None and not roughly:
         rows = rows.join(matching, matching.columns, "left_semi")
     if table.owner and marker.commit_no > 1:
         owners = _current(store, marker, table.owner)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from caseloom.config import ClaimRule, ReportConfig, Section
 from caseloom.schema import LISTING_COLUMNS, require_listing
+from caseloom.sources.files import exists
 
 # Settings become literals of the query plans, so their tables have to stay this small.
 MAX_SETTING_ROWS = 1000
@@ -49,6 +50,10 @@ class Warehouse:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return exists(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from caseloom.config import ReportConfig
 from caseloom.operators.evidence import build_dossiers, build_packets
 from caseloom.operators.grounding import grounds
+from caseloom.sources.settings import Settings
 from caseloom.sources.store import Store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.streaming import cases, intake, review
@@ -30,7 +30,7 @@ def table_job(
     name: str,
     stream: Callable[[str], DataFrame],
     tables: Warehouse,
-    config: ReportConfig,
+    settings: Settings,
     store: Store,
 ) -> StreamingJob:
     """One of ``NAMES``. ``stream`` opens a table that keeps arriving; the others stand still."""
@@ -46,12 +46,12 @@ def table_job(
         case "top_reactions":
             return cases.maintain_top_reactions(stream("line_listing"), tables["datasets"], store)
         case "review_state":
-            return review.maintain_review_state(stream("review_events"), config.sections, store)
+            return review.maintain_review_state(stream("review_events"), settings.sections, store)
         case "grounding":
             dossiers = build_dossiers(tables.listing, tables["datasets"])
-            evidence = grounds(build_packets(dossiers, config.sections))
-            return review.check_drafts(stream("narratives"), evidence, config.claim_rules, store)
+            evidence = grounds(build_packets(dossiers, settings.sections))
+            return review.check_drafts(stream("narratives"), evidence, settings.claim_rules, store)
         case "overdue_reviews":
             drafts, events = stream("narratives"), stream("review_events")
-            return review.watch_review_deadlines(drafts, events, config.sections, store)
+            return review.watch_review_deadlines(drafts, events, settings.sections, store)
     raise ValueError(f"there is no streaming job {name}")

@@ -5,19 +5,28 @@ from __future__ import annotations
 import csv
 import datetime
 import io
+import json
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from caseloom import standard
+from caseloom.config import ClaimRule, ReportConfig
 from caseloom.queries.catalog import statement
 from caseloom.schema import LISTING_COLUMNS, OUTCOMES, TERMS
 from caseloom.sources.warehouse import SCHEMAS
 
+SIGNAL_RULE = ClaimRule(1, "signal_talk", 1, r"\bsignal\b", "Counts show no signal.")
+SMALL_CONFIG = ReportConfig(standard.SECTIONS, standard.TEMPLATES, [SIGNAL_RULE])
+
 _SHORT_NAMES = {
     "id": "safetyreportid",
     "expedited": "fulfillexpeditecriteria",
@@ -118,6 +127,36 @@ def by_sql(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Write input tables, given by name, to a folder and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def report_text(folder: Path) -> str:
+    """The report in a dataset's folder, read by its manifest."""
+    names = json.loads((folder / "manifest.json").read_text())["files"]
+    return "".join((folder / name).read_bytes().decode() for name in names)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets, at the end of the context, the plan of each query that ran within it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    first = newest_id() + 1
+    yield plans
+    found = map(history.execution, range(first, newest_id() + 1))
+    plans += [one.get().physicalPlanDescription() for one in found if one.isDefined()]
+
+
 def csv_file(rows: Iterable[Mapping], columns: Sequence[str] = LISTING_COLUMNS) -> bytes:
     """Listing rows as a CSV file."""
     text = io.StringIO()

@@ -62,7 +62,8 @@ def test_a_section_cannot_require_unknown_evidence(spark):
 
 
 def test_hosted_model_sends_both_messages_and_the_key(monkeypatch):
-    calls, outcomes = [], [TimeoutError(), urllib.error.HTTPError("", 429, "", None, None), None]
+    refusal = urllib.error.HTTPError("", 429, "", None, io.BytesIO(b"slow down"))
+    calls, outcomes = [], [refusal, None]
 
     def send(call, timeout):
         calls.append(call)
@@ -75,12 +76,40 @@ def test_hosted_model_sends_both_messages_and_the_key(monkeypatch):
     monkeypatch.setenv(models.API_KEY_VARIABLE, "made-up-key")
     client = models.hosted_model("https://model.example/v1/", "tiny", send=send).connect()
     messages = [{"role": "system", "content": "a"}, {"role": "user", "content": "b"}]
-    replies = [client(Request(messages, attempt, {})) for attempt in (1, 2, 3)]
+    replies = [client(Request(messages, attempt, {})) for attempt in (1, 2)]
 
-    assert replies == [Reply(), Reply(429), Reply(200, "body", "tiny")]
+    assert replies == [Reply(429, "slow down"), Reply(200, "body", "tiny")]
     assert calls[0].full_url == "https://model.example/v1/chat/completions"
     assert calls[0].get_header("Authorization") == "Bearer made-up-key"
     assert json.loads(calls[0].data)["messages"] == messages
+    assert "max_tokens" not in json.loads(calls[0].data)
+
+
+def test_each_failure_is_stored_with_its_cause_and_stops_no_other_prompt(spark, store):
+    def send(call, timeout):
+        asked = json.loads(call.data)["messages"][1]["content"]
+        wrong = urllib.error.HTTPError("", 401, "", None, io.BytesIO(b"wrong key"))
+        failures = dict(zip("0123", [KeyError("bug"), OSError("no route"), TimeoutError(), wrong]))
+        if asked in failures:
+            raise failures[asked]
+        ending = "length" if asked == "4" else "stop"
+        choice = {"finish_reason": ending, "message": {"content": '"finish_reason":"length"'}}
+        answer = io.BytesIO(json.dumps({"choices": [choice]}).encode())
+        answer.status = 200
+        return answer
+
+    hosted = models.hosted_model("https://model.example", "m", max_tokens=9, send=send)
+    generate_narratives(numbered_prompts(spark, 6), replace(hosted, first_pause_seconds=0), store)
+    stored = store.read(NARRATIVES).withColumn("detail", F.substring("detail", 1, 19))
+    assert values(stored, "dataset_id", "error", "attempts", "http_status", "detail") == [
+        (0, "client_error", 1, None, "KeyError('bug')"),
+        (1, "exhausted", 3, None, "OSError('no route')"),
+        (2, "exhausted", 3, None, None),
+        (3, "refused", 1, 401, "wrong key"),
+        (4, "cut_reply", 1, 200, '{"choices": [{"fini'),
+        (5, None, 1, None, None),
+    ]
+    assert values(stored.where("narrative is not null"), "dataset_id") == [5]
 
 
 def test_session_settings_choose_the_hosted_model(spark):

@@ -50,6 +50,16 @@ def test_tiled_join_equals_a_plain_join_and_splits_a_crowded_key(spark):
         assert largest_task_share(tiled) < 0.4
 
 
+def test_balanced_join_equals_a_plain_join_and_salts_only_the_crowded_key(spark):
+    facts = spark.range(9000).selectExpr("if(id < 3000, 0, id div 3) as key", "id as a")
+    lookup = spark.range(0, 4000, 2).selectExpr("id as key", "-id as b")
+    sizes = facts.groupBy("key").agg(F.count("*").alias("n"))
+    assert values(groups.crowded_keys(sizes, ["key"])) == [(0, 6)]
+    for how in ("inner", "left", "left_semi"):
+        balanced = groups.balanced_join(facts, lookup, ["key"], sizes, ["a"], how)
+        assert bag(balanced) == bag(facts.join(lookup, "key", how))
+
+
 def test_components_of_a_random_graph_and_a_long_chain(spark):
     rng = random.Random(3)
     chain = rng.sample(range(1000, 1300), 300)

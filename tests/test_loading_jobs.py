@@ -135,7 +135,7 @@ def test_ingest_loads_each_file_once_despite_a_stop(spark, store, tmp_path, stop
     assert values(store.read(ingest.QUARANTINE), "delivery_id", "problem") == [
         (2, "domain in fulfillexpeditecriteria")
     ]
-    assert values(store.read(ingest.FINDINGS), "delivery_id", "severity", "bad_values") == [
+    assert values(store.read(ingest.FINDINGS), "delivery_id", "severity", "bad_value") == [
         (1, "warning", None),
         (2, "error", "YES"),
     ]

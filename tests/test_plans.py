@@ -7,6 +7,8 @@ import re
 import pytest
 
 from caseloom.queries import cases, evidence, grounding, intake, metrics, portfolio, reports
+from caseloom.session import run_through
+from tests.support import executed_plans
 
 # Each query with the most scans of the listing and the most shuffles that it may need.
 BUDGETS = [
@@ -15,6 +17,7 @@ BUDGETS = [
     (cases.reaction_table, 1, 0),
     (cases.case_table, 1, 1),
     (cases.expedited_case_audit, 1, 2),
+    (cases.normalization_report, 1, 2),
     (metrics.top_reactions, 1, 2),
     (metrics.case_distributions, 1, 3),
     (portfolio.case_cube, 1, 3),
@@ -23,6 +26,15 @@ BUDGETS = [
     (reports.report_tables, 2, 6),
 ]
 
+# Each query that runs in several steps, with the most scans of the listing in all of them together.
+JOB_BUDGETS = [
+    (cases.case_listing, 2),
+    (reports.case_index_lines, 2),
+    (metrics.analyze_datasets, 3),
+    (evidence.evidence_drift, 3),
+    (reports.generate_reports, 3),
+]
+
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
@@ -41,6 +53,16 @@ def test_plans_stay_within_budget_and_inside_the_jvm(plan_of, query, scans, shuf
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("query", "scans"), JOB_BUDGETS)
+def test_jobs_read_the_listing_only_a_few_times(spark, odd_dir, query, scans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with executed_plans(session) as plans:
+        run_through(query(session, odd_dir))
+    assert len(re.findall(r"Location: .*line_listing", "\n".join(plans))) == scans
+
+
 def test_first_rows_are_chosen_before_the_shuffle_from_few_columns(plan_of):
     plan = plan_of(metrics.monthly_trend)
     assert re.search(r"row_number\(\), 1, Partial", plan)

@@ -12,6 +12,9 @@ from tests.support import table, values
 UNREADABLE = [
     *("", " ", "null", "[]", "[{}]", '"{}"', "7", "{} {}", "{} x", "{},", "{}}", "{'reviews': {}}"),
     '{}, "extra": {}',
+    '{"reviews": {"a": {"section": "a"}}}],"x":[1',
+    '{"reviews": {"a": {"section": "a"}}}],"closed":true} junk',
+    '{}],"states":[{}',
     '{"reviews": null}',
     '{"reviews": []}',
     '{"reviews": ""}',
@@ -100,9 +103,42 @@ def test_a_state_that_comes_late_or_is_repaired_goes_under_the_commands(spark, s
 
     edited = json.dumps({"reviews": {"trends": {"section": "trends", "edited_text": "Kept."}}})
     saved = states(spark, [(1, edited), (2, edited)])
-    entries = review.current_reviews(saved, store).entries
-    assert values(entries, "status", "edited_text") == [("approved", "Kept."), ("pending", "Kept.")]
+    entries = review.settled_reviews(saved, log(spark), SECTIONS, store).entries
+    assert values(entries, "status", "edited_text") == [("approved", "Kept.")] * 2
     assert values(review.apply_reviews(saved, events, SECTIONS, store)) == [
         (dataset_id, "trends", "approved", "", "Kept.") for dataset_id in (1, 2)
     ]
     assert store.read(review.UNREADABLE).isEmpty()
+
+
+def test_a_direct_command_outranks_the_known_log_but_not_what_follows(spark, store):
+    def logged(*commands) -> list:
+        events = log(spark, *commands)
+        return values(review.apply_reviews(states(spark, []), events, SECTIONS, store))
+
+    def direct(action: str) -> list:
+        return values(review.give_command(log(spark, (None, 1, "trends", action)), SECTIONS, store))
+
+    logged((5, 1, "trends", "flag", "early"))
+    assert direct("approve") == [(1, "trends", "approved", "early", None)]
+    assert logged((4, 1, "trends", "flag", "late")) == [(1, "trends", "approved", "early", None)]
+    assert logged((6, 1, "trends", "flag", "next")) == [(1, "trends", "flagged", "next", None)]
+
+
+def test_state_files_change_only_where_there_are_new_commands(spark, store, tmp_path):
+    folder = tmp_path / "reviews"
+    folder.mkdir()
+    untouched = {"2.json": b'{"a": "\xff"}', "3.json": b"{} ", "03.json": b"?", "notes.txt": b"?"}
+    for name, content in untouched.items():
+        (folder / name).write_bytes(content)
+    events = log(spark, (1, 1, "trends", "approve"), (2, 2, "trends", "approve"))
+
+    reviews = review.merge_into_files(str(folder), events, SECTIONS, store)
+    assert values(reviews.unreadable, "dataset_id") == [2]
+    made = folder / "1.json"
+    assert json.loads(made.read_text())["reviews"]["trends"]["status"] == "approved"
+
+    made.write_text(made.read_text().replace("approved", "flagged"))
+    reviews = review.merge_into_files(str(folder), events, SECTIONS, store)
+    assert values(reviews.entries, "status") == ["flagged"]
+    assert {name: (folder / name).read_bytes() for name in untouched} == untouched

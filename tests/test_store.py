@@ -33,7 +33,8 @@ def test_appended_keyed_and_owned_rows_through_a_compaction(spark, store, monkey
 def test_a_small_change_reads_and_compacts_only_its_own_bucket(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
     with store.commit() as commit:
-        before = set(commit.write(BUCKETED, spark.range(999).selectExpr("id", "0 as n")).inputFiles())
+        commit.write(BUCKETED, spark.range(999).selectExpr("id", "0 as n"))
+    before = set(store.read(BUCKETED).inputFiles())
     assert len(before) == 8
     for run in (1, 2):
         with store.commit() as commit:
