@@ -2,14 +2,16 @@
 
 Fingerprints within ``radius`` bits agree on at least one of ``radius + 1`` bands of their bits, so
 only those that share a band are compared, and no link is missed. Copies are reduced to one
-fingerprint first. A bucket too large for one task is cut into tiles, each pair of which is
-compared on its own. A task hands on only a spanning forest of the links that it finds.
+fingerprint first. A crowded bucket is split in the same way by bands of its other bits. What is
+still too large for one task is cut into a few tiles, each pair of which is compared on its own. A
+task hands on only a spanning forest of the links that it finds.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -18,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.common import constant
 from caseloom.llm.bit_slices import neighbours, unpack
 from caseloom.llm.texts import document_key, keeping_columns, map_slices, slices, text_of, utf8
 from caseloom.operators.components import connected_components
@@ -28,6 +31,8 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
 TILE_SIZE = 4096
+# At radius 2, four splits leave 14 bits open, so that no bucket has more than four tiles.
+MAX_SPLITS = 4
 STRETCH_BYTES = 1 << 18
 
 _SPACE = re.compile(rb"\s")
@@ -83,16 +88,9 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SI
     """Links ``a``, ``b`` that connect the same distinct fingerprints as all near pairs would."""
     if not 0 <= radius < 64:
         raise ValueError("the radius is a number of bits from 0 to 63")
-    # Bands are interleaved, so that the planes read first differ within any bucket.
-    masks = [sum(1 << bit for bit in range(band, 64, radius + 1)) for band in range(radius + 1)]
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed]
-    entries = prints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-
     n_tiles, own, other = F.ceil(F.col("n") / tile_size), F.col("own"), F.col("other")
     tile_pairs = (
-        balanced_join(entries, sizes, ["bucket"], sizes, ["fingerprint"])
+        _buckets(prints, radius, largest=(radius + 1) * tile_size)
         .withColumn("own", F.pmod(F.hash("fingerprint"), n_tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .groupBy("bucket", F.least(own, other), F.greatest(own, other))
@@ -149,6 +147,37 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     return joined.withColumn("first", F.coalesce("first", "doc")).fillna({"group_size": 1})
 
 
+def _buckets(prints: DataFrame, radius: int, largest: int) -> DataFrame:
+    """Each ``fingerprint`` with the buckets that it shares, and their sizes ``n``.
+
+    A bucket's members agree on the bits of a mask, and any two near fingerprints share a bucket.
+    """
+    entries, masks, settled = prints.select("fingerprint", F.lit(0).alias("mask_no")), [0], []
+    for splits in range(1, MAX_SPLITS + 1):
+        masks = [mask | band for mask in masks for band in _bands(~mask, radius + 1)]
+        signed = constant(np.array(masks, np.uint64).view(np.int64).tolist(), "array<bigint>")
+        first = F.col("mask_no") * (radius + 1)
+        shared_bits = F.col("fingerprint").bitwiseAND(F.get(signed, "mask_no"))
+        entries = entries.select(
+            "fingerprint", F.explode(F.sequence(first, first + radius)).alias("mask_no")
+        ).withColumn("bucket", F.xxhash64("mask_no", shared_bits))
+        sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+        entries = balanced_join(entries, sizes, ["bucket"], sizes, ["fingerprint"])
+        is_crowded = F.col("n") > largest
+        if splits == MAX_SPLITS or sizes.where(is_crowded).isEmpty():
+            break
+        entries = materialize(entries)
+        settled.append(entries.where(~is_crowded))
+        entries = entries.where(is_crowded)
+    return reduce(lambda some, more: some.unionByName(more), settled, entries)
+
+
+def _bands(mask: int, count: int) -> list[int]:
+    """A mask's bits dealt out in turn, so that the planes read first differ within any bucket."""
+    bits = [1 << bit for bit in range(64) if mask >> bit & 1]
+    return [sum(bits[band::count]) for band in range(count)]
+
+
 def _spanning_links(probes: pa.ListArray, targets: pa.ListArray, radius: int) -> pa.RecordBatch:
     """Compare each row's probes with its targets; link each fingerprint to the least it reaches."""
     ours, theirs = (side.flatten().to_numpy().view(np.uint64) for side in (probes, targets))

@@ -72,9 +72,11 @@ def test_bit_planes_find_exactly_the_near_targets_in_range(radius):
     ]
 
 
-def test_tiled_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("tile_size", [2, 30])
+def test_split_and_tiled_buckets_lose_no_link(spark, tile_size):
     prints = [signed(value) for value in clustered_prints(700, 3)]
-    links = near_links(frame(spark, zip(prints), "fingerprint bigint"), tile_size=4).collect()
+    table = frame(spark, zip(prints), "fingerprint bigint")
+    links = near_links(table, tile_size=tile_size).collect()
     assert components(prints, links) == components(prints, near_pairs(prints, 2))
 
 
