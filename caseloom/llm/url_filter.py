@@ -19,13 +19,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.common import constant, or_else
+from caseloom.functions.common import constant, once, or_else
 from caseloom.llm.texts import carried, lower_ascii, text_of
 from caseloom.sources.scratch import materialize
 
-# A cascade takes at most 16 bytes per rule and becomes part of the plan. A longer list is applied
-# in several cascades, one after the other.
+# A cascade takes a few bytes per rule and becomes part of the plan, so each filter's size is checked
+# before it is built. A longer list is applied in several cascades, one after the other.
 RULES_PER_CASCADE = 1_000_000
+MAX_FILTER_BYTES = 16 << 20
 # Every URL is probed once per shape of rule, and the shapes become part of the plan too.
 MAX_RULE_SHAPES = 100_000
 
@@ -54,26 +55,29 @@ class BloomLevel:
     @classmethod
     def of(cls, keys: DataFrame, n_keys: int, n_hashes: int, seed: int) -> BloomLevel:
         """A filter of column ``key`` that lets one in ``2 ** n_hashes`` other keys through."""
-        level = cls(seed, n_hashes, [0] * math.ceil(n_keys * n_hashes / math.log(2) / 64))
-        bits = keys.select(F.explode(F.array(*level._bits(F.col("key")))).alias("bit"))
-        words = bits.groupBy(F.shiftright("bit", 6)).agg(
-            F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
-        )
-        for place, word in words.collect():
+        n_words = math.ceil(n_keys * n_hashes / math.log(2) / 64)
+        if 8 * n_words > MAX_FILTER_BYTES:
+            raise ValueError(f"a filter of {n_keys} keys is too large; lower rules_per_cascade")
+        level = cls(seed, n_hashes, [0] * n_words)
+        hashed = keys.select("key", F.explode(F.lit(list(range(n_hashes)))).alias("hash_no"))
+        bits = hashed.select(level._bit(F.col("key"), F.col("hash_no")).alias("bit"))
+        words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
+        for place, word in zip(*words.toArrow().to_pydict().values()):
             level.words[place] = word
         return level
 
     def may_hold(self, key: Column) -> Column:
         """True for every key of the filter, and by chance for others."""
         words = constant(self.words, "array<bigint>")
-        are_set = [
-            F.getbit(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1 for bit in self._bits(key)
-        ]
-        return reduce(operator.and_, are_set)
-
-    def _bits(self, key: Column) -> list[Column]:
-        hashes = [F.xxhash64(F.lit(self.seed), F.lit(n), key) for n in range(self.n_hashes)]
-        return [F.pmod(value, 64 * len(self.words)).cast("int") for value in hashes]
+
+        def is_set(bit: Column) -> Column:
+            return F.getbit(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1
+
+        hash_nos = F.lit(list(range(self.n_hashes)))
+        return F.forall(hash_nos, lambda hash_no: once(self._bit(key, hash_no), is_set))
+
+    def _bit(self, key: Column, hash_no: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self.seed), hash_no, key), 64 * len(self.words)).cast("int")
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame, n_hashes: int = 4) -> list[BloomLevel]:
