@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseloom.sources.scratch import materialize
+from tests.support import executed_plans
 
 Doc = tuple[int | None, str | None]
 
@@ -84,14 +85,6 @@ def bag(rows: DataFrame) -> Counter:
 @contextmanager
 def without_python(spark: SparkSession) -> Iterator[None]:
     """A context in which no query may run Python on the executors."""
-    history = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = history.executionsList()
-        return [listed.apply(at) for at in range(max(listed.size() - 50, 0), listed.size())]
-
-    earlier = {execution.executionId() for execution in executions()}
-    yield
-    plans = [e.physicalPlanDescription() for e in executions() if e.executionId() not in earlier]
+    with executed_plans(spark) as plans:
+        yield
     assert plans and not re.search("EvalPython|InPandas|InArrow|ExistingRDD", "".join(plans))

@@ -7,12 +7,13 @@ import html
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from caseloom.llm import queries
+from caseloom.llm import queries, statements
 from caseloom.llm.piece_model import load_model
 from caseloom.sources.scratch import materialize
 from tests.llm import test_decontamination, test_exact_dedup, test_url_filter
@@ -36,6 +37,27 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.exact_copies, statements.EXACT_COPIES),
+        (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
+        (queries.url_verdicts, statements.URL_VERDICTS),
+    ],
+    ids=["exact_copies", "benchmark_overlap", "url_verdicts"],
+)
+def test_query_equals_its_sql(spark, sample_dir, query, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "pages"):
+            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        expected = connection.sql(sql).to_arrow_table()
+    result = query(spark, sample_dir).toArrow()
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    key = result.schema.names[0]
+    assert result.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
+
+
 def test_page_texts_are_the_articles(spark, folder):
     expected = Counter()
     for page_id, url, page in table(folder, "pages", "page_id", "url", "html"):
