@@ -7,6 +7,8 @@ accepts an empty table, null and repeated ids, and texts of any length.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from caseloom.llm.quality import drop_low_quality
 from caseloom.llm.queries import read_table, round_trip_digests
 from caseloom.llm.simhash import drop_near_copies
 from caseloom.llm.texts import text_of
-from caseloom.sources.scratch import materialize
+from caseloom.session import build_session
+from caseloom.sources.scratch import discard_scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    try:
+        run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+    finally:
+        discard_scratch()
+
+
+if __name__ == "__main__":
+    main()
