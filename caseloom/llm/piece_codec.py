@@ -78,7 +78,7 @@ class MergeEncoder:
         segments = pa.LargeStringArray.from_buffers(
             len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)
         ).dictionary_encode()
-        pieces = self._merge_segments(segments.dictionary).take(segments.indices)
+        pieces = self._merge_segments(segments.dictionary.cast(pa.string())).take(segments.indices)
         cuts = pieces.offsets.to_numpy()[np.searchsorted(edges, text_edges[1:-1])]
         return np.split(pieces.values.to_numpy(), cuts)
 
@@ -97,7 +97,8 @@ class MergeEncoder:
 
     def _first_symbols(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A piece per character, or per byte of an unknown one, and the segments' edges in them."""
-        points = np.frombuffer("".join(segments.to_pylist()).encode("utf-32-le"), "<u4")
+        together = pc.binary_join(pa.ListArray.from_arrays([0, len(segments)], segments), "")
+        points = np.frombuffer(together[0].as_py().encode("utf-32-le"), "<u4")
         symbols = self.character_ids[self.characters.get_indexer(points.astype(np.int64))]
         unknown = points[symbols == _NOTHING]
         widths = np.ones(len(points), np.int64)
@@ -150,8 +151,9 @@ def encode_pieces(
     def compute(column: pa.Array) -> list:
         texts = column.to_pylist()
         encoded = encoder.encode(texts)
-        for text, ids in zip(texts, encoded, strict=True):
-            if not np.array_equal(ids, encoder.model.encode_as_numpy(text)):
+        by_library = encoder.model.encode_as_numpy(texts, num_threads=1)
+        for text, ids, expected in zip(texts, encoded, by_library, strict=True):
+            if not np.array_equal(ids, expected):
                 raise ValueError(f"the library encodes {len(text)} characters differently")
         rows = [np.concatenate([opening, ids, closing]) for ids in encoded]
         return [rows, _decode(encoder.model, rows)] if decode else [rows]
