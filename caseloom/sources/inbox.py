@@ -42,7 +42,7 @@ FILE_COLUMNS = ("status", "problem", "sha256", "header", "n_rows")
 Opener = Callable[[], BinaryIO]
 
 _WHEREABOUTS = ("is_folder", "file_bytes", "stored_as")
-_SURVEYED = (
+_INSPECTED = (
     "status string, problem string, sha256 string, header array<string>, n_rows bigint, "
     "row_no bigint, stored_as string, "
     "part struct<places: array<int>, n_rows: bigint, start: bigint, end: bigint, content: binary>"
@@ -71,7 +71,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
 
 def audit_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     """One row per file, as ``file_summaries`` gives it, without decoding any data row."""
-    return _survey(files, folder, PART_BYTES, with_parts=False).drop("row_no", "stored_as", "part")
+    return _inspect(files, folder, PART_BYTES, with_parts=False).drop("row_no", "stored_as", "part")
 
 
 def decode_files(
@@ -82,8 +82,8 @@ def decode_files(
     Each file gives a summary, with ``row_no`` 0 and the ``FILE_COLUMNS``. Only a file whose status
     is 'ok' also gives its data rows, from ``row_no`` 1.
     """
-    surveyed = _survey(files, folder, part_bytes, with_parts=True)
-    kept = surveyed.drop("row_no", "stored_as", "part").schema
+    inspected = _inspect(files, folder, part_bytes, with_parts=True)
+    kept = inspected.drop("row_no", "stored_as", "part").schema
     schema = StructType([*kept, *StructType.fromDDL(_DECODED)])
     location = folder and qualified(files.sparkSession, folder)
 
@@ -102,7 +102,7 @@ def decode_files(
                     yield pa.record_batch([*of_file, pa.array(numbers), *cells], schema.names)
                     sources, numbers, records = [], [], []
 
-    return spread(surveyed, *kept.names, "row_no").mapInArrow(decode, schema)
+    return spread(inspected, *kept.names, "row_no").mapInArrow(decode, schema)
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -115,9 +115,9 @@ def file_summaries(decoded: DataFrame) -> DataFrame:
     return decoded.where("row_no = 0").drop("row_no", *LISTING_COLUMNS)
 
 
-def _survey(files: DataFrame, folder: str | None, part_bytes: int, with_parts: bool) -> DataFrame:
+def _inspect(files: DataFrame, folder: str | None, part_bytes: int, with_parts: bool) -> DataFrame:
     """Each file's summary, and each ``part`` of a readable one with its first ``row_no``."""
-    schema = StructType([*files.drop(*_WHEREABOUTS).schema, *StructType.fromDDL(_SURVEYED)])
+    schema = StructType([*files.drop(*_WHEREABOUTS).schema, *StructType.fromDDL(_INSPECTED)])
     arrow_schema = to_arrow_schema(schema)
     location = folder and qualified(files.sparkSession, folder)
 
@@ -137,7 +137,7 @@ def _survey(files: DataFrame, folder: str | None, part_bytes: int, with_parts: b
             yield file | {"row_no": row_no, "stored_as": name, "part": part}
             row_no += part.n_rows
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root, held, size = location and Folder(location), [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
             for entry in entries(file, root):
@@ -148,7 +148,7 @@ def _survey(files: DataFrame, folder: str | None, part_bytes: int, with_parts: b
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    return files.mapInArrow(survey, schema)
+    return files.mapInArrow(inspect, schema)
 
 
 def _examine(
