@@ -152,6 +152,9 @@ def find_contamination(
     and one without words is none. ``hit_words`` numbers, from 0, the words inside any occurrence of
     a window. ``item_ids`` are distinct strings in order; an item without an id hits words but is
     not listed. A text without words is clean, and so is everything under an empty benchmark.
+
+    Each row is searched whole and by itself, also if its id is null or repeated. An empty table
+    gives no rows, and other columns are ignored unless named in ``carry``.
     """
     keyed = docs.withColumn("_doc", document_key())
 

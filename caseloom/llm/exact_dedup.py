@@ -38,6 +38,9 @@ def mark_exact_copies(docs: DataFrame, carry: Sequence[str] = ID) -> DataFrame:
     null only for a group without any id. Repeated rows all count in ``group_size``.
 
     A group too large for one task is sorted in slices, whose first rows are then sorted again.
+
+    Texts of any length are compared whole. An empty table gives no rows, and other columns are
+    ignored unless named in ``carry``.
     """
     contents = docs.select(
         "doc_id",

@@ -93,6 +93,9 @@ def extract_main_text(
     Character references are decoded, and white space within a block becomes one space. Null or
     empty html gives an empty text. Pages without a host are compared with no other page. Repeated
     rows count as pages of their own, and a host that has only copies of one page keeps its text.
+
+    Ids may be null, and pages of any length or depth are read whole. An empty table gives no rows,
+    and other columns are ignored unless named in ``carry``.
     """
     columns = carried(carry, ["text"])
     parsed = _parse(pages, columns)

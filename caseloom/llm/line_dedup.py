@@ -57,6 +57,9 @@ def remove_repeated_chunks(
     get the same result. Blank lines are neither counted nor compared, and go with the line before.
     ``removed`` lists each chunk's ``first_line`` from 0 and its ``n_lines``, whose sum is
     ``n_lines_removed``. A text without repeats stays as it is, also if it is null or empty.
+
+    A null id comes last, and texts may have any length. An empty table gives no rows, and other
+    columns are ignored unless named in ``carry``.
     """
     columns = carried(carry, _RESULTS)
     extras = {f"_{name}": name for name in columns if name != "doc_id"}

@@ -90,6 +90,9 @@ def score_quality(
 
     Without a ``model``, one is trained on ``docs`` first. A score equal to the threshold is kept.
     Null, empty and blank texts score 0, and equal texts score alike.
+
+    Texts of any length are scored whole, and ids may be null or repeated. An empty table gives no
+    rows, and other columns are ignored unless named in ``carry``.
     """
     scorer = model or train_quality_model(docs)
     scored = map_slices(docs, [text_of()], scorer, "score double", carried(carry, ["keep"]))

@@ -64,6 +64,9 @@ def near_copy_groups(
     A component holds all rows that a chain of links reaches, and is named by its smallest id; that
     is null only if it has no id at all. Null and empty texts have fingerprint zero and are linked
     like any other. Repeated rows all count in ``group_size``.
+
+    Texts of any length are hashed whole. An empty table gives no rows, and other columns are
+    ignored.
     """
     return _grouped(docs, shingle_words, radius).select(
         "doc.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "group_size"

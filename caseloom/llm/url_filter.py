@@ -11,7 +11,6 @@ of the corpus.
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,8 +22,8 @@ from caseloom.functions.common import constant, once, or_else
 from caseloom.llm.texts import carried, lower_ascii, text_of
 from caseloom.sources.scratch import materialize
 
-# A cascade takes a few bytes per rule and becomes part of the plan, so each filter's size is checked
-# before it is built. A longer list is applied in several cascades, one after the other.
+# A cascade takes a few bytes per rule and becomes part of the plan, so each filter's size is
+# checked before it is built. A longer list is applied in several cascades, one after the other.
 RULES_PER_CASCADE = 1_000_000
 MAX_FILTER_BYTES = 16 << 20
 # Every URL is probed once per shape of rule, and the shapes become part of the plan too.
@@ -122,6 +121,9 @@ def judge_urls(
     host, and then to block. A page that no rule fits gets ``default``, as does a URL that is null
     or has no ``://``. A rule without a host or a known verdict is ignored, a null path fits all
     paths, and repeated rules count once.
+
+    Repeated pages are all judged, whatever their ids or lengths. An empty table gives no rows, and
+    other columns are ignored unless named in ``carry``.
     """
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block"))
     own_key = _key(lower_ascii("host"), text_of("path"), F.col("verdict"))
