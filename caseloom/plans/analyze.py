@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from caseloom.operators.metrics import report_figures
 from caseloom.operators.validation import ERROR, FINDING, WARNING, findings_by_value, lacking_rows
 from caseloom.plans.ingest import DELIVERY, take_in_deliveries
 from caseloom.schema import CASE_KEY, require_listing
+from caseloom.session import side_by_side
 from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Store, Table
 
@@ -70,10 +73,11 @@ def analyze_datasets(listing: DataFrame, datasets: DataFrame, store: Store) -> D
     A run replaces all that was stored for its datasets and leaves other datasets as they were. The
     listing is read three times: for its cases, its findings and its reactions.
     """
-    require_listing(listing)
-    records = materialize(counted_records(listing))
-    sizes = materialize(records.groupBy("dataset_id").agg(F.sum("n_rows").alias("n")))
-    report = findings_by_value(listing).union(lacking_rows(datasets, sizes))
+    of_rows = findings_by_value(require_listing(listing))
+    (records, sizes), of_rows = side_by_side(
+        store.spark, partial(_records_and_sizes, listing), partial(materialize, of_rows)
+    )
+    report = of_rows.union(lacking_rows(datasets, sizes))
     checked = sizes.select("dataset_id").union(datasets.select("dataset_id")).distinct()
     with store.commit() as commit:
         findings, _ = commit.write_all({FINDINGS: report, CHECKED: checked})
@@ -113,6 +117,12 @@ def stored_summary(datasets: DataFrame, store: Store) -> DataFrame:
     return summary.withColumn("n_reactions", F.when(analysed, or_else("n_reactions", 0)))
 
 
+def _records_and_sizes(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored record of each case, and each dataset's number of rows ``n``."""
+    records = materialize(counted_records(listing))
+    return records, materialize(records.groupBy("dataset_id").agg(F.sum("n_rows").alias("n")))
+
+
 def _statuses(datasets: DataFrame, findings: DataFrame) -> DataFrame:
     checks = findings.select("dataset_id", *FINDING).distinct()
     counts = checks.groupBy("dataset_id").agg(
