@@ -62,22 +62,23 @@ def train_quality_model(
     voted = map_slices(texts, [F.col("text")], vote, "votes array<tinyint>", ["text_hash"])
     voted = materialize(voted.distinct())
     tally = voted.groupBy("votes").count().toArrow()
-    votes, counts = _matrix(tally["votes"], len(labellers)), tally["count"].to_numpy()
+    votes = np.reshape(tally["votes"].to_pylist(), (-1, len(labellers)))
+    counts = tally["count"].to_numpy()
     label_model = LabelModel.fit(votes, counts, [labeller.fault for labeller in labellers])
 
     def example(column: pa.Array) -> list:
         profiles = TextProfiles(utf8(column))
-        with_bias = np.pad(profiles.features(n_buckets), [(0, 0), (0, 1)], constant_values=1)
-        return [label_model.posterior(cast_votes(profiles, labellers)), list(with_bias)]
+        rows = profiles.features(n_buckets)
+        labels = label_model.posterior(cast_votes(profiles, labellers))
+        buckets = [np.flatnonzero(row).astype(np.int32) for row in rows]
+        return [labels, buckets, [row[used] for row, used in zip(rows, buckets)]]
 
     chosen = voted.select("text_hash").orderBy("text_hash").limit(training_texts)
     last_hash = chosen.agg(F.max("text_hash")).first()[0]
     sample = texts.where(F.col("text_hash") <= F.lit(last_hash)).dropDuplicates(["text_hash"])
-    results = "label float, features array<float>"
+    results = "label float, buckets array<int>, amounts array<float>"
     examples = map_slices(sample, [F.col("text")], example, results, ["text_hash"]).toArrow()
-    examples = examples.sort_by("text_hash")
-    features = _matrix(examples["features"], n_buckets + 1)
-    return QualityModel(label_model, fit_logistic(features, examples["label"].to_numpy()))
+    return QualityModel(label_model, fit_logistic(*_training_set(examples, n_buckets)))
 
 
 def score_quality(
@@ -140,5 +141,11 @@ def _newton_step(
     return step
 
 
-def _matrix(rows: pa.ChunkedArray, width: int) -> np.ndarray:
-    return rows.combine_chunks().flatten().to_numpy().reshape(-1, width)
+def _training_set(examples: pa.Table, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Dense features with a last column of ones, and their labels, in the order of their hashes."""
+    order = np.argsort(examples["text_hash"].to_numpy())
+    features = np.zeros((len(order), n_buckets + 1), np.float32)
+    features[:, -1] = 1
+    for row, at in zip(features, order):
+        row[examples["buckets"][at].values.to_numpy()] = examples["amounts"][at].values.to_numpy()
+    return features, examples["label"].to_numpy()[order]
