@@ -11,7 +11,7 @@ first of equal chunks are removed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -62,25 +62,18 @@ def remove_repeated_chunks(
     columns are ignored unless named in ``carry``.
     """
     columns = carried(carry, _RESULTS)
-    extras = {f"_{name}": name for name in columns if name != "doc_id"}
-    keyed = docs.select(
-        document_key().alias("doc"),
-        "text",
-        *(F.col(name).alias(hidden) for hidden, name in extras.items()),
-    )
+    keyed = docs.select(document_key().alias("doc"), F.struct("text", *columns).alias("row"))
     chunks = materialize(cut_chunks(_recurring_lines(keyed), chunking))
     repeats = chunks.join(_first_copies(keyed, chunks, chunking), ["doc", "first_line"], "anti")
 
     joined = keyed.join(_by_document(repeats), "doc", "left")
     removed = F.coalesce("chunks", F.array())
-    results = joined.select(
-        "doc.doc_id",
-        *(F.col(hidden).alias(name) for hidden, name in extras.items()),
-        F.when(F.isnull("chunks"), F.col("text")).otherwise(once(_lines(), _rest)).alias("text"),
+    return joined.select(
+        *(f"row.{name}" for name in columns),
+        F.when(F.isnull("chunks"), F.col("row.text")).otherwise(_on_lines(_rest)).alias("text"),
         F.aggregate(removed, F.lit(0), lambda n, chunk: n + chunk.n_lines).alias("n_lines_removed"),
         removed.alias("removed"),
     )
-    return results.select(*columns, *_RESULTS)
 
 
 def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -121,8 +114,12 @@ def cut_chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _lines() -> Column:
-    return F.split("text", _BEFORE_LINE)
+def _on_lines(use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the lines of a ``row``.
+
+    The row is taken whole, so that both joins need the same columns and can share one shuffle.
+    """
+    return once(F.col("row"), lambda row: once(F.split(row.text, _BEFORE_LINE), use))
 
 
 def _bare(line: Column) -> Column:
@@ -132,7 +129,11 @@ def _bare(line: Column) -> Column:
 
 def _recurring_lines(keyed: DataFrame) -> DataFrame:
     """The place and hash of each line whose hash occurs more than once in the corpus."""
-    hashes = F.transform(_lines(), lambda line: F.when(line.rlike(r"\S"), _line_hash(_bare(line))))
+
+    def unless_blank(line: Column) -> Column:
+        return F.when(line.rlike(r"\S"), _line_hash(_bare(line)))
+
+    hashes = F.transform(F.split("row.text", _BEFORE_LINE), unless_blank)
     hashed = materialize(keyed.select("doc", hashes.alias("hashes")).distinct())
     lines = hashed.select("doc", F.posexplode("hashes").alias("line_no", "line_hash")).dropna()
     counts = materialize(lines.groupBy("line_hash").agg(F.count("*").alias("n")).where("n > 1"))
@@ -164,7 +165,7 @@ def _first_copies(keyed: DataFrame, chunks: DataFrame, chunking: Chunking) -> Da
     place = F.struct("doc", "first_line")
     return (
         keyed.join(_by_document(chunks), "doc")
-        .select("doc", F.inline(once(_lines(), with_content)))
+        .select("doc", F.inline(_on_lines(with_content)))
         .groupBy("content", F.when(is_small, place).alias("on_its_own"))
         .agg(F.min(place).alias("first"))
         .select("first.*")
