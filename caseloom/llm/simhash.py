@@ -80,8 +80,8 @@ def drop_near_copies(
 
     def step(rows: DataFrame) -> DataFrame:
         grouped = _grouped(rows, shingle_words, radius)
-        firsts = materialize(grouped.where("doc = first").select("doc"))
-        chosen = rows.withColumn("doc", document_key()).join(firsts, "doc", "semi")
+        firsts = materialize(grouped.where("doc = first").select("doc").distinct())
+        chosen = rows.join(firsts, document_key() == firsts.doc)
         return first_row(chosen, ["doc"], [F.to_json("others")])
 
     return keeping_columns(docs, step)
