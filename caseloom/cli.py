@@ -22,7 +22,7 @@ from caseloom.sources.warehouse import SCHEMAS, Warehouse
 from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming import jobs
 from caseloom.streaming.deliveries import maintain_evidence
-from caseloom.streaming.intake import ingest_files
+from caseloom.streaming.intake import LANDED_FILES, adopt_landed, ingest_files
 from caseloom.streaming.runtime import StreamingJob
 
 SUCCESSES = ("loaded", "analysed", "written", "inserted", "updated", "approved", "edited")
@@ -258,6 +258,8 @@ def _optional(tables: Warehouse, name: str) -> DataFrame:
 
 def _all_rows(tables: Warehouse, store: Store) -> tuple[DataFrame, DataFrame]:
     """The listing and its register, with whatever has been ingested into the store."""
+    if store.has(LANDED_FILES):
+        adopt_landed(_optional(tables, "deliveries"), store)
     loaded = tables.listing, tables["datasets"]
     return ingest.with_delivered(*loaded, store) if store.has(ingest.RECEIPTS) else loaded
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.operators.groups import tiled_join
 from caseloom.operators.validation import ERROR, checks_for, fails_any, failures
-from caseloom.plans.ingest import take_in
+from caseloom.plans.ingest import DELIVERY, tables_of, take_in, unsettled
 from caseloom.schema import require_listing
 from caseloom.sources.inbox import decode_files
+from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Commit, Store, Table
 from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming.runtime import StreamingJob
@@ -31,6 +33,15 @@ def ingest_files(inbox: WatchedFolder, store: Store) -> StreamingJob:
     return StreamingJob(inbox.stream(), store, handle, inbox.look)
 
 
+def adopt_landed(deliveries: DataFrame, store: Store) -> None:
+    """Enter the landed files that have been announced into the ingest job's tables, each once."""
+    announced = unsettled(deliveries, store).select(DELIVERY, "dataset_id", "file_path")
+    receipts = materialize(announced.join(store.read(LANDED_FILES), "file_path"))
+    rows = tiled_join(store.read(LANDED_ROWS), receipts[announced.columns], ["file_path"], "row_no")
+    with store.commit() as commit:
+        commit.write_all(tables_of(receipts, rows))
+
+
 def landed_files(store: Store) -> DataFrame:
     """Each file seen so far, with its status and the number of its rows in the raw table."""
     if not store.has(LANDED_FILES):
