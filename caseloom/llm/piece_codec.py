@@ -12,7 +12,7 @@ against the sentencepiece library.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from caseloom.llm.piece_model import SPACE_MARK, load_model
+from caseloom.llm.piece_model import SPACE_MARK, continuation, load_model
 from caseloom.llm.texts import ID, map_slices, text_of
 
 # An agenda of so few pairs is a stretch of an array, searched together with all the others. A
 # longer one is a heap. The order of merges is the same.
 ARRAY_AGENDA_PAIRS = 48
+# Encoding takes some fifty times a text's size in memory, so a huge one is done in stretches.
+STRETCH_CHARS = 1 << 18
 
 _NOTHING = -1
 _NO_RANK = 1 << 30
@@ -37,7 +39,7 @@ class MergeEncoder:
     """The merges of one vocabulary, as tables over piece ids."""
 
     def __init__(self, model: SentencePieceProcessor) -> None:
-        self.model = model
+        self.model, self.continuing = model, continuation(model)
         reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ids = {
             model.id_to_piece(piece).replace(SPACE_MARK, " "): piece
@@ -67,8 +69,35 @@ class MergeEncoder:
         self.may_cut[:, 0x80:0xC0] = False
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The piece ids of each text."""
-        spelled = [self.model.normalize(text).replace(SPACE_MARK, " ").encode() for text in texts]
+        """The piece ids of each text. Any difference from the library's is an error."""
+        stretches = [self._stretches(text) for text in texts]
+        heads = self._checked([next(rest) for rest in stretches], self.model)
+        return [
+            np.concatenate([head, *(self._checked([more], self.continuing)[0] for more in rest)])
+            for head, rest in zip(heads, stretches)
+        ]
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        """A text in at least one part, cut where no merge can cross."""
+        start, end = 0, STRETCH_CHARS
+        while end < len(text):
+            if self.may_cut[_spelled(text[end - 1])[-1], _spelled(text[end])[0]]:
+                yield text[start:end]
+                start, end = end, end + STRETCH_CHARS
+            else:
+                end += 1
+        yield text[start:]
+
+    def _checked(self, texts: list[str], library: SentencePieceProcessor) -> list[np.ndarray]:
+        prefix = library.normalize("a").removesuffix("a")
+        encoded = self._encode_spelled([_spelled(text and prefix + text) for text in texts])
+        by_library = library.encode_as_numpy(texts, num_threads=1)
+        for text, ids, expected in zip(texts, encoded, by_library, strict=True):
+            if not np.array_equal(ids, expected):
+                raise ValueError(f"the library encodes {len(text)} characters differently")
+        return encoded
+
+    def _encode_spelled(self, spelled: list[bytes]) -> list[np.ndarray]:
         text_edges = np.cumsum([0, *map(len, spelled)])
         data = np.frombuffer(b"".join(spelled), np.uint8)
         is_edge = np.ones(len(data) + 1, bool)
@@ -143,20 +172,19 @@ def encode_pieces(
 
     A null or empty text has only the begin and end ids that were asked for. The job fails if any
     text's ids differ from the library's, so no wrong id is ever written. Nothing is shuffled.
+
+    Each row is encoded whole and by itself, also if its id is null or repeated. An empty table
+    gives no rows, and other columns are ignored unless named in ``carry``.
     """
     encoder = MergeEncoder(load_model(model_path))
+    decoded = _decoder(encoder.model)
     opening = np.array([encoder.model.bos_id()] * add_bos, np.int32)
     closing = np.array([encoder.model.eos_id()] * add_eos, np.int32)
 
-    def compute(column: pa.Array) -> list:
-        texts = column.to_pylist()
-        encoded = encoder.encode(texts)
-        by_library = encoder.model.encode_as_numpy(texts, num_threads=1)
-        for text, ids, expected in zip(texts, encoded, by_library, strict=True):
-            if not np.array_equal(ids, expected):
-                raise ValueError(f"the library encodes {len(text)} characters differently")
+    def compute(texts: pa.Array) -> list:
+        encoded = encoder.encode(texts.to_pylist())
         rows = [np.concatenate([opening, ids, closing]) for ids in encoded]
-        return [rows, _decode(encoder.model, rows)] if decode else [rows]
+        return [rows, map(decoded, rows)] if decode else [rows]
 
     results = "ids array<int>, decoded string" if decode else "ids array<int>"
     return map_slices(docs, [text_of()], compute, results, carry)
@@ -166,17 +194,36 @@ def decode_pieces(
     encoded: DataFrame, model_path: str | None = None, carry: Sequence[str] = ID
 ) -> DataFrame:
     """The text ``decoded`` from each row's ``ids``. Null lists and null ids give no text."""
-    model = load_model(model_path)
+    decoded = _decoder(load_model(model_path))
 
     def compute(rows: pa.ListArray) -> list:
-        return [_decode(model, [row.values.to_numpy() for row in rows])]
+        return [[decoded(row.values.to_numpy()) for row in rows]]
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
     return map_slices(encoded, [ids], compute, "decoded string", carry)
 
 
-def _decode(model: SentencePieceProcessor, rows: list[np.ndarray]) -> list[str]:
-    return [model.decode(ids) if len(ids) else "" for ids in rows]
+def _spelled(text: str) -> bytes:
+    return text.replace(SPACE_MARK, " ").encode()
+
+
+def _decoder(model: SentencePieceProcessor) -> Callable[[np.ndarray], str]:
+    """The library's decoding, stretch by stretch. A cut never falls among a character's bytes."""
+    continuing = continuation(model)
+
+    def decode(ids: np.ndarray) -> str:
+        parts, start, library = [], 0, model
+        while start < len(ids):
+            end = start + STRETCH_CHARS
+            while end < len(ids) and any(
+                test(int(ids[end - 1])) for test in (model.is_byte, model.is_control)
+            ):
+                end += 1
+            parts.append(library.decode(ids[start:end]))
+            start, library = end, continuing
+        return "".join(parts)
+
+    return decode
 
 
 def _merge_by_heap(segment: list[int], merges: dict[int, tuple[int, int]]) -> list[int]:

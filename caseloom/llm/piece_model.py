@@ -10,6 +10,11 @@ from sentencepiece import SentencePieceProcessor
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
+# Appended to a model file, this sets normalizer_spec.add_dummy_prefix to false.
+_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
+# Doubled spaces, a capital, a ligature and a combining accent, which normalisers like to change.
+_UNTIDY_TEXT = " A  \ufb01\te\u0301 "
+
 
 def load_model(path: str | None = None) -> SentencePieceProcessor:
     """A merge-type model with byte fallback; by default the one in the folder ``$TOKENIZER_DIR``.
@@ -23,6 +28,14 @@ def load_model(path: str | None = None) -> SentencePieceProcessor:
     return model
 
 
+def continuation(model: SentencePieceProcessor) -> SentencePieceProcessor:
+    """The same model for the later parts of a text, which get no leading space of their own."""
+    later = SentencePieceProcessor(model_proto=model.serialized_model_proto() + _NO_LEADING_SPACE)
+    if later.normalize(_UNTIDY_TEXT) != _UNTIDY_TEXT.replace(" ", SPACE_MARK):
+        raise ValueError("a text can only be encoded in parts if the model does not normalise it")
+    return later
+
+
 def _ranks_segmentations(model: SentencePieceProcessor) -> bool:
     """Only unigram models can offer a second-best encoding."""
     try:

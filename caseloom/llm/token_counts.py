@@ -22,17 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from caseloom.llm.piece_model import SPACE_MARK, load_model
+from caseloom.llm.piece_model import continuation, load_model
 from caseloom.llm.texts import ID, map_slices, text_of
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 64
 
-# Appended to a model file, this sets normalizer_spec.add_dummy_prefix to false.
-_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
-# Doubled spaces, a capital, a ligature and a combining accent, which normalisers like to change.
-_UNTIDY_TEXT = " A  \ufb01\te\u0301 "
-
 
 class Chunk(NamedTuple):
     """Characters ``begin`` to ``end``, whose tokens count from offset ``splice`` on."""
@@ -50,12 +45,7 @@ class ChunkedCounter:
         if min(chunk_chars, overlap_chars) < 1:
             raise ValueError("chunks and overlaps need at least one character")
         self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
-        self.opening = model
-        self.continuing = SentencePieceProcessor(
-            model_proto=model.serialized_model_proto() + _NO_LEADING_SPACE
-        )
-        if self.continuing.normalize(_UNTIDY_TEXT) != _UNTIDY_TEXT.replace(" ", SPACE_MARK):
-            raise ValueError("splices are only proven for models that do not normalise their text")
+        self.opening, self.continuing = model, continuation(model)
 
     def count(self, text: str) -> int:
         """The number of tokens that encoding the whole text would give."""
@@ -104,6 +94,9 @@ def count_tokens(
 
     Both are zero for a null or empty text. The chunk sizes never change a count, and rows are
     independent of each other, so nothing is shuffled.
+
+    Ids may be null or repeated. An empty table gives no rows, and other columns are ignored unless
+    named in ``carry``.
     """
     counter = ChunkedCounter(load_model(model_path), chunk_chars, overlap_chars)
 

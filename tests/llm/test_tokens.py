@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +30,11 @@ def encoder(model):
     return MergeEncoder(model)
 
 
+@pytest.fixture(scope="module")
+def decoder(model):
+    return piece_codec._decoder(model)
+
+
 @pytest.fixture(scope="module")
 def counters(model):
     return [ChunkedCounter(model, *sizes) for sizes in [(1, 1), (3, 1), (7, 2), (16, 4), (50, 200)]]
@@ -78,6 +84,16 @@ def test_heap_and_array_agendas_each_suffice(model, encoder, array_agenda_pairs,
     assert encoder.encode([text])[0].tolist() == model.encode(text)
 
 
+@settings(deadline=None, database=None, max_examples=40)
+@given(text=texts)
+def test_stretches_change_neither_ids_nor_decoded_text(model, encoder, decoder, text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(piece_codec, "STRETCH_CHARS", 1 + len(text) % 7)
+        [ids] = encoder.encode([text])
+        assert ids.tolist() == model.encode(text)
+        assert decoder(np.int32([1, *ids, 2])) == model.decode([1, *ids.tolist(), 2])
+
+
 def test_odd_rows_are_counted_encoded_and_decoded(spark, model):
     docs = with_clashes(documents(spark, odd_docs()))
     rows = [(doc_id, text or "", model.encode(text or "")) for doc_id, text in odd_docs()]
