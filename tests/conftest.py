@@ -22,6 +22,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The queries are many and tiny, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with summer time, so that any dependence on the zone shows.
