@@ -5,6 +5,11 @@ maximum. That depends on a few neighbouring lines only, so a passage is cut in t
 however far it is shifted. A line that occurs only once in the corpus cannot be part of a repeated
 chunk and is a boundary as well, which lets chunks end exactly where a shared passage does.
 
+A passage can still hide in chunks that differ at their edges, as it does in a document that has
+copies of its own. So the first of each chunk is cut once more, around the lines that recur among
+these first chunks alone, after Kruus et al., "Bimodal Content Defined Chunking for Backup Streams"
+(2010). This time a line that is a whole passage stands by itself.
+
 Chunks are found from hashes alone. Their texts are then compared byte by byte, and all but the
 first of equal chunks are removed.
 """
@@ -20,12 +25,13 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.common import once
 from caseloom.llm.texts import ID, PACKED, carried, document_key, keeping_columns
-from caseloom.operators.groups import balanced_join
+from caseloom.operators.groups import balanced_join, first_row
 from caseloom.sources.scratch import materialize
 
 # Texts are split before each line that is not blank, so blank lines go with the line before them.
 _BEFORE_LINE = r"\n(?=[^\S\n]*+\S)"
 _RESULTS = ("text", "n_lines_removed", "removed")
+_CHUNK_KEY = ["doc", "first_line", "is_recut"]
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,7 @@ class Chunking:
     The rolling hash covers ``window`` lines. Its boundaries are at least ``min_lines`` apart, and
     one is forced after ``max_lines``. A chunk of fewer than ``min_lines`` is only removed if it has
     more than ``passage_words`` words, as a whole paragraph on one line does; None spares them all.
+    Of a line that long, exactly one copy stays in the corpus.
     """
 
     window: int = 2
@@ -63,10 +70,10 @@ def remove_repeated_chunks(
     """
     columns = carried(carry, _RESULTS)
     keyed = docs.select(document_key().alias("doc"), F.struct("text", *columns).alias("row"))
-    chunks = materialize(cut_chunks(_recurring_lines(keyed), chunking))
-    repeats = chunks.join(_first_copies(keyed, chunks, chunking), ["doc", "first_line"], "anti")
+    chunks = _candidates(_hashed_lines(keyed, chunking), chunking)
+    repeats = chunks.join(_first_copies(keyed, chunks, chunking), _CHUNK_KEY, "anti")
 
-    joined = keyed.join(_by_document(repeats), "doc", "left")
+    joined = keyed.join(_by_document(repeats.drop("is_recut")), "doc", "left")
     removed = F.coalesce("chunks", F.array())
     return joined.select(
         *(f"row.{name}" for name in columns),
@@ -86,8 +93,11 @@ def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
     return keeping_columns(docs, step)
 
 
-def cut_chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
-    """Group rows of ``doc``, ``line_no`` and ``line_hash`` into chunks; a gap always ends one."""
+def cut_chunks(lines: DataFrame, chunking: Chunking, passages_apart: bool = False) -> DataFrame:
+    """Group rows of ``doc``, ``line_no``, ``line_hash`` and ``is_passage`` into chunks.
+
+    A gap always ends a chunk. With ``passages_apart``, a line that is a passage shares none.
+    """
     in_order = Window.partitionBy("doc").orderBy("line_no")
     line_no, rolling, reach = F.col("line_no"), F.col("rolling"), chunking.min_lines - 1
 
@@ -104,16 +114,35 @@ def cut_chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
         & (rolling > F.max(rolling).over(in_order.rowsBetween(-reach, -1)))
         & (rolling > F.max(rolling).over(in_order.rowsBetween(1, reach)))
     )
+    opens = ~is_unbroken(1) | is_peak
+    if passages_apart:
+        opens |= F.col("is_passage") | F.lag("is_passage").over(in_order)
     last_boundary = F.max("boundary").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    line = F.struct("line_no", "line_hash", "is_passage")
     return (
         lines.withColumn("rolling", F.when(is_unbroken(chunking.window - 1), cyclic))
-        .withColumn("boundary", F.when(~is_unbroken(1) | is_peak, line_no))
+        .withColumn("boundary", F.when(opens, line_no))
         .withColumn("first_line", line_no - (line_no - last_boundary) % chunking.max_lines)
         .groupBy("doc", "first_line")
-        .agg(F.count("*").cast("int").alias("n_lines"))
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
     )
 
 
+def _candidates(lines: DataFrame, chunking: Chunking) -> DataFrame:
+    """The chunks of both cuts. Those of the second lie within chunks of the first that stay."""
+
+    def outline(chunks: DataFrame, is_recut: bool) -> DataFrame:
+        n_lines = F.size("lines").alias("n_lines")
+        return chunks.select("doc", "first_line", n_lines, F.lit(is_recut).alias("is_recut"))
+
+    chunks = materialize(cut_chunks(_recurring(lines), chunking))
+    hashed = chunks.withColumn("chunk_hash", F.xxhash64("lines.line_hash"))
+    firsts = first_row(hashed, ["chunk_hash"], ["doc", "first_line"])
+    left = materialize(firsts.select("doc", F.inline("lines")))
+    recut = cut_chunks(_recurring(left), chunking, passages_apart=True)
+    return outline(chunks, False).unionByName(materialize(outline(recut, True)))
+
+
 def _on_lines(use: Callable[[Column], Column]) -> Column:
     """``use`` applied to the lines of a ``row``.
 
@@ -127,15 +156,29 @@ def _bare(line: Column) -> Column:
     return F.substring_index(line, "\n", 1)
 
 
-def _recurring_lines(keyed: DataFrame) -> DataFrame:
-    """The place and hash of each line whose hash occurs more than once in the corpus."""
+def _is_passage(text: Column, chunking: Chunking) -> Column:
+    """Whether a text has more than ``passage_words`` words."""
+    if chunking.passage_words is None:
+        return F.lit(False)
+    return text.rlike(rf"\A\s*+(?:\S++\s++){{{chunking.passage_words}}}+\S")
+
+
+def _hashed_lines(keyed: DataFrame, chunking: Chunking) -> DataFrame:
+    """The place and hash of each line that is not blank, and whether it is a passage."""
 
     def unless_blank(line: Column) -> Column:
-        return F.when(line.rlike(r"\S"), _line_hash(_bare(line)))
+        is_passage = _is_passage(line, chunking).alias("is_passage")
+        summary = F.struct(_line_hash(_bare(line)).alias("line_hash"), is_passage)
+        return F.when(line.rlike(r"\S"), summary)
+
+    summaries = F.transform(F.split("row.text", _BEFORE_LINE), unless_blank)
+    hashed = materialize(keyed.select("doc", summaries.alias("lines")).distinct())
+    lines = hashed.select("doc", F.posexplode("lines").alias("line_no", "line")).dropna()
+    return lines.select("doc", "line_no", "line.*")
+
 
-    hashes = F.transform(F.split("row.text", _BEFORE_LINE), unless_blank)
-    hashed = materialize(keyed.select("doc", hashes.alias("hashes")).distinct())
-    lines = hashed.select("doc", F.posexplode("hashes").alias("line_no", "line_hash")).dropna()
+def _recurring(lines: DataFrame) -> DataFrame:
+    """Those of ``lines`` whose hash occurs more than once among them."""
     counts = materialize(lines.groupBy("line_hash").agg(F.count("*").alias("n")).where("n > 1"))
     return balanced_join(lines, counts.drop("n"), ["line_hash"], counts, ["doc", "line_no"], "semi")
 
@@ -145,7 +188,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
-    listed = F.sort_array(F.collect_list(F.struct("first_line", "n_lines")))
+    listed = F.sort_array(F.collect_list(F.struct(*chunks.drop("doc").columns)))
     return chunks.groupBy("doc").agg(listed.alias("chunks"))
 
 
@@ -159,14 +202,12 @@ def _first_copies(keyed: DataFrame, chunks: DataFrame, chunking: Chunking) -> Da
 
         return F.transform("chunks", lambda chunk: chunk.withField("content", content(chunk)))
 
-    is_small = F.col("n_lines") < chunking.min_lines
-    if chunking.passage_words is not None:
-        is_small &= F.regexp_count("content", F.lit(r"\S+")) <= chunking.passage_words
-    place = F.struct("doc", "first_line")
+    is_small = (F.col("n_lines") < chunking.min_lines) & ~_is_passage(F.col("content"), chunking)
+    place = F.struct(*_CHUNK_KEY)
     return (
         keyed.join(_by_document(chunks), "doc")
         .select("doc", F.inline(_on_lines(with_content)))
-        .groupBy("content", F.when(is_small, place).alias("on_its_own"))
+        .groupBy("content", "is_recut", F.when(is_small, place).alias("on_its_own"))
         .agg(F.min(place).alias("first"))
         .select("first.*")
     )

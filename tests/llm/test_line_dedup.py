@@ -35,6 +35,22 @@ def plain_chunks(run: list[str]) -> list[tuple[str, ...]]:
     ]
 
 
+def plain_cut(texts: list[list[str | None]]) -> tuple[list[list[str | None]], set]:
+    """The texts with only the first of each chunk, and the places of the lines to remove."""
+    counts = Counter(line for text in texts for line in text if line)
+    firsts, gone, seen = [], set(), set()
+    for doc_id, text in enumerate(texts):
+        left = []
+        for recurs, run in groupby(text, lambda line: counts[line] > 1):
+            for chunk in plain_chunks(list(run)) if recurs else [tuple(run)]:
+                if recurs and len(chunk) > 1 and chunk in seen:
+                    gone |= {(doc_id, len(left) + at) for at in range(len(chunk))}
+                left += chunk if recurs and chunk not in seen else [None] * len(chunk)
+                seen.add(chunk)
+        firsts.append(left)
+    return firsts, gone
+
+
 def test_the_result_equals_a_plain_version(spark):
     pick, shared = random.Random(3), lines("shared", 60)
     texts = [["again"] * 70]
@@ -42,17 +58,15 @@ def test_the_result_equals_a_plain_version(spark):
         start = pick.randrange(60)
         passage = shared[start : start + pick.randint(0, 25)]
         texts.append([*lines(n, n % 4), *passage, *lines(-n, n % 3), "hot line", "hot too"])
-    counts, seen, expected = Counter(line for text in texts for line in text), set(), Counter()
+    firsts, gone = plain_cut(texts)
+    gone |= plain_cut(firsts)[1]
+    expected = Counter()
     for doc_id, text in enumerate(texts):
-        left = []
-        for recurs, run in groupby(text, lambda line: counts[line] > 1):
-            for chunk in plain_chunks(list(run)) if recurs else [tuple(run)]:
-                left += () if len(chunk) > 1 and chunk in seen else chunk
-                seen.add(chunk)
+        left = [line for at, line in enumerate(text) if (doc_id, at) not in gone]
         expected[doc_id, "\n".join(left)] += 1
     found = cleaned(spark, [(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts)])
     assert found == expected
-    assert {line for _, text in found for line in text.splitlines()} == set(counts)
+    assert {line for _, text in found for line in text.splitlines()} == set().union(*texts)
 
 
 def test_a_passage_goes_wherever_it_is_shifted_and_all_else_stays(spark):
@@ -68,6 +82,31 @@ def test_a_passage_goes_wherever_it_is_shifted_and_all_else_stays(spark):
     assert cleaned(spark, rows) == Counter(expected)
 
 
+def test_of_a_passage_in_documents_with_copies_only_a_lone_line_at_an_edge_can_stay(spark):
+    rows, allowed = [], {}
+    for n in range(24):
+        before, passage, after = lines((n, "a"), 1 + n % 5), lines(n % 4, 7), lines((n, "b"), 3)
+        text = "\n".join([*before, *passage, *after])
+        rows += [(n, text), (100 + n, text)]
+        rests = [passage] if n < 4 else [[], passage[:1], passage[-1:], passage[::6]]
+        allowed |= {n: ["\n".join(before + rest + after) for rest in rests], 100 + n: [""]}
+    found = cleaned(spark, rows)
+    assert found.total() == len(rows)
+    assert all(text in allowed[doc_id] for doc_id, text in found)
+
+
+def test_only_the_first_copy_of_a_long_line_stays_whatever_stands_beside_it(spark):
+    pick, paragraphs = random.Random(5), [prose(n, 51 + n) for n in range(12)]
+    texts = [pick.choices(paragraphs + lines("common", 12), k=9) for _ in range(60)]
+    docs = documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts)])
+    found = remove_repeated_chunks(docs).collect()
+    left = [(line, row.doc_id) for row in found for line in row.text.splitlines()]
+    for paragraph in paragraphs:
+        first = next(doc_id for doc_id, text in enumerate(texts) if paragraph in text)
+        assert [doc_id for line, doc_id in left if line == paragraph] == [first]
+    assert all(row.n_lines_removed + len(row.text.splitlines()) == 9 for row in found)
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_line_hash", lambda line: F.length(line).cast("bigint"))
     long_line = prose("long", 80)
