@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.operators.groups import crowded_keys, split_join
 from caseloom.sources.scratch import materialize
 
 
@@ -13,41 +14,48 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots have no row of their own. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), which shorten long chains
-    geometrically and never add to the number of links.
+    geometrically and never add to the number of links. The links of a hub go to several tasks.
     """
     edges = materialize(
         links.where("a != b")
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while not _are_stars(degrees := _degrees(edges)):
+        hubs = crowded_keys(degrees, ["end"])
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     return edges
 
 
-def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _with_smallest(edges: DataFrame, end: str, hubs: DataFrame) -> DataFrame:
+    """Add the ``smallest`` neighbour of one ``end``, or null if none is smaller than that end."""
+    smallest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("smallest"))
+    crowded = hubs.withColumnRenamed("end", end)
+    return split_join(edges, smallest, [end], ["node", "root"], "left", crowded)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    beyond = _smallest_neighbour(edges).withColumnRenamed("node", "root")
-    handed_over = edges.join(beyond, "root", "left")
+    handed_over = _with_smallest(edges, "root", hubs)
     return handed_over.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     attached = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_smallest_neighbour(edges), "node")
+        _with_smallest(edges, "node", hubs)
         .select(attached.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root takes part in no other edge."""
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Each ``end`` with its number of edges ``n``, and whether it ``points`` to a root."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("n"))
+    return ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("n"))
+
+
+def _are_stars(degrees: DataFrame) -> bool:
+    """Whether every node that points to a root takes part in no other edge."""
     return degrees.where("points = 1 and n > 1").isEmpty()

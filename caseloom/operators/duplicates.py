@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.cases import first_rows, identified, term_sets
 from caseloom.operators.components import connected_components
-from caseloom.operators.groups import tiled_join
+from caseloom.operators.groups import split_join, tiled_join
 from caseloom.schema import CASE_ID, CASE_KEY
 from caseloom.sources.scratch import materialize
 
@@ -64,16 +64,16 @@ def duplicate_case_clusters(listing: DataFrame, max_days: int = MAX_DAYS_APART)
         .distinct()
     )
     links = matches.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")).union(
-        leads.join(matched, "lead").select("row_order", "first")
+        split_join(leads, matched, ["lead"], ["row_order"]).select("row_order", "first")
     )
     followers = connected_components(links)
     clusters = followers.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
     names = leads.select(F.col("row_order").alias("node"), *CASE_KEY).distinct()
     masters = names.select(F.col("node").alias("root"), F.col(CASE_ID).alias("master_case"))
+    members = followers.unionByName(clusters.select(F.col("root").alias("node"), "root"))
     return (
-        followers.unionByName(clusters.select(F.col("root").alias("node"), "root"))
+        split_join(members, clusters.join(masters, "root"), ["root"], ["node"])
         .join(names, "node")
-        .join(clusters.join(masters, "root"), "root")
         .select(*CASE_KEY, "master_case", "cluster_size")
     )
 

@@ -15,6 +15,7 @@ from caseloom.config import ClaimRule
 from caseloom.functions import claims
 from caseloom.functions.common import or_else, or_unknown
 from caseloom.functions.text import is_denial, sentence_pieces, stated_numbers, strip
+from caseloom.operators.groups import split_join
 from caseloom.schema import SECTION_KEY
 from caseloom.session import spread
 
@@ -75,11 +76,17 @@ def with_verdict(texts: DataFrame, rules: Sequence[ClaimRule]) -> DataFrame:
 
 
 def check_texts(texts: DataFrame, grounds: DataFrame, rules: Sequence[ClaimRule]) -> DataFrame:
-    """The verdict on each text that has grounds; the other texts are left out."""
-    checked = with_verdict(_beside(texts, grounds), rules)
+    """The verdict on the one text of each section that has grounds; the others are left out."""
+    checked = with_verdict(spread(texts.join(grounds, SECTION_KEY)), rules)
     return checked.select(*texts.columns, "n_numbers", *VERDICT_COLUMNS)
 
 
+def check_drafts(drafts: DataFrame, grounds: DataFrame, rules: Sequence[ClaimRule]) -> DataFrame:
+    """``check_texts`` for stored drafts, of which one section may have any number."""
+    checked = with_verdict(_beside(drafts, grounds), rules)
+    return checked.select(*drafts.columns, "n_numbers", *VERDICT_COLUMNS)
+
+
 def unsupported_claims(
     drafts: DataFrame, sections: DataFrame, rules: Sequence[ClaimRule]
 ) -> DataFrame:
@@ -163,9 +170,9 @@ def _claims(*rules: ClaimRule) -> Column:
     )
 
 
-def _beside(texts: DataFrame, per_section: DataFrame) -> DataFrame:
-    """Texts with their section's columns, spread out, as matching costs far more than moving."""
-    return spread(texts.join(per_section, SECTION_KEY))
+def _beside(drafts: DataFrame, per_section: DataFrame) -> DataFrame:
+    """Drafts with their section's columns, spread out, as matching costs far more than moving."""
+    return spread(split_join(drafts, per_section, SECTION_KEY, ["draft_id"]))
 
 
 def _numbers_of_both(drafts: DataFrame, packets: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def salted_join(
     register: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    salt_by: str = "row_order",
+    salt_by: Column | str = "row_order",
 ) -> DataFrame:
     """Join many rows per key to a narrow table with one row per key.
 
@@ -99,7 +99,7 @@ def salted_join(
 
 
 def only_for(
-    facts: DataFrame, wanted: DataFrame, on: Sequence[str], salt_by: str = "row_order"
+    facts: DataFrame, wanted: DataFrame, on: Sequence[str], salt_by: Column | str = "row_order"
 ) -> DataFrame:
     """The ``facts`` whose key is in ``wanted``, by a salted join."""
     return salted_join(facts, wanted.select(*on), on, "left_semi", salt_by)
@@ -108,13 +108,14 @@ def only_for(
 def crowded_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that hold over half of one task's share, with the ``_salts`` that would split them.
 
-    ``sizes`` has a row per key with its size ``n``, and is read twice. At most two keys per task
-    can be that large, whatever the table's size, so the result is marked for broadcast.
+    ``sizes`` has a row per key with its size ``n``, and is read again if there are such keys. At
+    most two per task can be that large, whatever the table's size, so they are broadcast.
     """
-    total = sizes.agg(F.sum("n")).first()[0] or 0
+    total, largest = (n or 0 for n in sizes.agg(F.sum("n"), F.max("n")).first())
     share = max(total / (2 * task_count(sizes.sparkSession)), SMALLEST_SHARE)
     salts = F.ceil(F.col("n") / share).alias("_salts")
-    return F.broadcast(materialize(sizes.where(F.col("n") > share).select(*on, salts)))
+    crowded = sizes.where(F.col("n") > share).select(*on, salts)
+    return F.broadcast(materialize(crowded) if largest > share else crowded.limit(0))
 
 
 def with_salt(rows: DataFrame, crowded: DataFrame, on: Sequence[str], salt_by: Order) -> DataFrame:
@@ -123,6 +124,24 @@ def with_salt(rows: DataFrame, crowded: DataFrame, on: Sequence[str], salt_by: O
     return counted.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.col("_salts")))
 
 
+def split_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    salt_by: Order,
+    how: str = "inner",
+    crowded: DataFrame | None = None,
+) -> DataFrame:
+    """Join many rows per key to one row per key, with each of the ``crowded`` keys in many tasks.
+
+    If those keys are not given, they are found by counting, so ``facts`` should be a stored table.
+    """
+    if crowded is None:
+        crowded = crowded_keys(facts.groupBy(*on).agg(F.count("*").alias("n")), on)
+    salted, copies = with_salt(facts, crowded, on, salt_by), _per_salt(lookup, crowded, on)
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt", "_salts")
+
+
 def balanced_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -145,9 +164,7 @@ def balanced_lookup(
 ) -> Callable[[DataFrame, str], DataFrame]:
     """``balanced_join`` prepared once, as a function of the facts and the kind of join."""
     crowded = crowded_keys(sizes, on)
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    copies = lookup.join(crowded, list(on), "left").withColumn("_salt", every_salt)
-    copies = materialize(copies.drop("_salts"))
+    copies = materialize(_per_salt(lookup, crowded, on))
 
     def join(facts: DataFrame, how: str) -> DataFrame:
         salted = with_salt(facts, crowded, on, salt_by)
@@ -181,6 +198,12 @@ def tiled_join(
     return tiled(left, own_tile).join(tiled(right, every_tile), [*on, "_tile"], how).drop("_tile")
 
 
+def _per_salt(lookup: DataFrame, crowded: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A copy of each row for every ``_salt`` of its key."""
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    return lookup.join(crowded, list(on), "left").withColumn("_salt", every_salt).drop("_salts")
+
+
 def _sum_so_far() -> Column:
     return F.col("_in_block") + F.coalesce("_before_block", F.lit(0))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.config import Section
+from caseloom.operators.groups import only_for, salted_join
 from caseloom.operators.review import accepted_commands, apply_commands, refused_commands
 from caseloom.schema import ENTRY_COLUMNS, SECTION_KEY
 from caseloom.sources.review_files import (
@@ -99,9 +100,10 @@ def merge_into_files(
     hand stays until then. Unreadable files keep their bytes, and their commands wait.
     """
     saved = read_reviews(read_state_files(store.spark, folder))
-    commands = _if_readable(accepted_commands(events, sections), saved.unreadable)
+    accepted, waiting = accepted_commands(events, sections), saved.unreadable.select("dataset_id")
+    commands = salted_join(accepted, waiting, ["dataset_id"], "left_anti", "event_id")
     new = store.unseen(commands, FILED, ["event_id"])
-    due = commands.join(new.select(*SECTION_KEY), SECTION_KEY, "left_semi")
+    due = only_for(commands, new.select(*SECTION_KEY).distinct(), SECTION_KEY, "event_id")
     entries = materialize(apply_commands(saved.entries, due))
     write_changed_states(saved.entries, entries, folder)
     with store.commit() as commit:

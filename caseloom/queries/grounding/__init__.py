@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.config import ClaimRule
 from caseloom.operators import grounding, review
 from caseloom.operators.evidence import per_section
 from caseloom.queries.evidence import packets_of
@@ -48,8 +45,7 @@ def unsupported_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grounding_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per draft from both checks."""
-    tables = Warehouse(spark, data_dir)
-    checked = _checked(tables, tables["narratives"], tables.claim_rules)
+    checked = _checked_drafts(Warehouse(spark, data_dir))
     return checked.select("draft_id", *SECTION_KEY, *grounding.VERDICT_COLUMNS)
 
 
@@ -57,7 +53,7 @@ def edited_text_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each replacement text that would be published."""
     tables = Warehouse(spark, data_dir)
     edits = review.final_edits(reviews_of(tables).entries, tables.sections)
-    checked = _checked(tables, edits, tables.claim_rules)
+    checked = grounding.check_texts(edits, _grounds(tables), tables.claim_rules)
     return checked.select(*SECTION_KEY, *grounding.VERDICT_COLUMNS)
 
 
@@ -80,10 +76,13 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     drafts = review.usable_drafts(tables["narratives"], tables.sections)
     return grounding.model_scorecard(
-        _checked(tables, tables["narratives"], tables.claim_rules),
-        review.first_decisions(drafts, commands_of(tables)),
+        _checked_drafts(tables), review.first_decisions(drafts, commands_of(tables))
     )
 
 
-def _checked(tables: Warehouse, texts: DataFrame, rules: Sequence[ClaimRule]) -> DataFrame:
-    return grounding.check_texts(texts, grounding.grounds(packets_of(tables)), rules)
+def _grounds(tables: Warehouse) -> DataFrame:
+    return grounding.grounds(packets_of(tables))
+
+
+def _checked_drafts(tables: Warehouse) -> DataFrame:
+    return grounding.check_drafts(tables["narratives"], _grounds(tables), tables.claim_rules)

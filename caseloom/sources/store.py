@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseloom.operators.groups import only_for
 from caseloom.session import side_by_side, task_count
 from caseloom.sources.files import Folder, qualified
 from caseloom.sources.scratch import scratch_folder, write_shelves, write_table
@@ -192,7 +193,8 @@ def _current(
         rows = rows.join(matching, matching.columns, "left_semi")
     if table.owner and marker.commit_no > 1:
         owners = _current(store, marker, table.owner)
-        rows = rows.join(owners, [*table.owner.key, COMMIT_NO], "left_semi")
+        place_in_file = stored.metadataColumn("_metadata")["row_index"]
+        rows = only_for(rows, owners, [*table.owner.key, COMMIT_NO], place_in_file)
     n_writes = len({folder.split("/")[1] for folder in folders})
     return (_newest(rows, table) if table.key and n_writes > 1 else rows).select(*stored.columns)
 

@@ -60,6 +60,24 @@ def test_balanced_join_equals_a_plain_join_and_salts_only_the_crowded_key(spark)
         assert bag(balanced) == bag(facts.join(lookup, "key", how))
 
 
+def test_split_join_equals_a_plain_join_and_spreads_the_crowded_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = session.range(9000).selectExpr("if(id < 6000, 0, nullif(id, 8000)) as key", "id as a")
+    lookup = session.range(0, 9000, 2).selectExpr("id as key", "-id as b")
+    for rows in (facts, facts.where("key > 0"), facts.limit(0)):
+        split = groups.split_join(rows, lookup, ["key"], ["a"], "left")
+        assert bag(split) == bag(rows.join(lookup, "key", "left"))
+    assert largest_task_share(facts.join(lookup, "key")) > 0.8
+    assert largest_task_share(groups.split_join(facts, lookup, ["key"], ["a"])) < 0.4
+
+
+def test_components_of_a_hub_with_smaller_and_larger_neighbours(spark):
+    found = connected_components(spark.range(6000).selectExpr("id as a", "3000L as b"))
+    assert values(found, "node", "root") == [(node, 0) for node in range(1, 6000)]
+
+
 def test_components_of_a_random_graph_and_a_long_chain(spark):
     rng = random.Random(3)
     chain = rng.sample(range(1000, 1300), 300)
