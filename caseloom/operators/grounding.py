@@ -81,7 +81,7 @@ def check_texts(texts: DataFrame, grounds: DataFrame, rules: Sequence[ClaimRule]
     return checked.select(*texts.columns, "n_numbers", *VERDICT_COLUMNS)
 
 
-def check_drafts(drafts: DataFrame, grounds: DataFrame, rules: Sequence[ClaimRule]) -> DataFrame:
+def judge_drafts(drafts: DataFrame, grounds: DataFrame, rules: Sequence[ClaimRule]) -> DataFrame:
     """``check_texts`` for stored drafts, of which one section may have any number."""
     checked = with_verdict(_beside(drafts, grounds), rules)
     return checked.select(*drafts.columns, "n_numbers", *VERDICT_COLUMNS)

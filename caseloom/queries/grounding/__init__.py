@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.config import ClaimRule
 from caseloom.operators import grounding, review
 from caseloom.operators.evidence import per_section
 from caseloom.queries.evidence import packets_of
@@ -26,7 +29,7 @@ def packet_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in each draft that its section's evidence does not hold."""
     tables = Warehouse(spark, data_dir)
-    return _checked(tables, tables["narratives"], rules=()).select(
+    return _checked_drafts(tables, rules=()).select(
         "draft_id", "n_numbers", F.col("bad_numbers").alias("offenders"), "passed"
     )
 
@@ -45,7 +48,8 @@ def unsupported_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grounding_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per draft from both checks."""
-    checked = _checked_drafts(Warehouse(spark, data_dir))
+    tables = Warehouse(spark, data_dir)
+    checked = _checked_drafts(tables, tables.claim_rules)
     return checked.select("draft_id", *SECTION_KEY, *grounding.VERDICT_COLUMNS)
 
 
@@ -76,7 +80,8 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     drafts = review.usable_drafts(tables["narratives"], tables.sections)
     return grounding.model_scorecard(
-        _checked_drafts(tables), review.first_decisions(drafts, commands_of(tables))
+        _checked_drafts(tables, tables.claim_rules),
+        review.first_decisions(drafts, commands_of(tables)),
     )
 
 
@@ -84,5 +89,5 @@ def _grounds(tables: Warehouse) -> DataFrame:
     return grounding.grounds(packets_of(tables))
 
 
-def _checked_drafts(tables: Warehouse) -> DataFrame:
-    return grounding.check_drafts(tables["narratives"], _grounds(tables), tables.claim_rules)
+def _checked_drafts(tables: Warehouse, rules: Sequence[ClaimRule]) -> DataFrame:
+    return grounding.judge_drafts(tables["narratives"], _grounds(tables), rules)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caseloom.config import ClaimRule, Section
 from caseloom.functions.common import epoch_micros, or_else
 from caseloom.operators import review
-from caseloom.operators.grounding import check_drafts
+from caseloom.operators.grounding import judge_drafts
 from caseloom.operators.groups import salted_join
 from caseloom.schema import SECTION_KEY
 from caseloom.sources.scratch import materialize
@@ -72,7 +72,7 @@ def check_drafts(
     latest = F.struct("generated_at", "draft_id", "passed", "bad_numbers", "broken_rules")
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        checked = check_drafts(batch.where(F.isnotnull("draft_text")), grounds, rules)
+        checked = judge_drafts(batch.where(F.isnotnull("draft_text")), grounds, rules)
         placed = salted_join(batch, known, SECTION_KEY, "left", salt_by="draft_id")
         unchecked = placed.withColumn("reason", reason)
         verdicts, _ = commit.write_all(
