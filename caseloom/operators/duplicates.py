@@ -9,18 +9,22 @@ Joins for Near Duplicate Detection", 2008). A case's terms are ordered from rare
 cases match, the first term that they share comes early in both, and all else that they share comes
 after it. So each early term opens a *lead*: the case's patient, day and size, and its terms from
 that one on. Only leads that start with the same term are compared. Copies and near copies have
-equal leads, and those are compared once, however many cases stand behind them.
+equal leads, and those are compared once, however many cases stand behind them. A lead's id is a
+digest of its content, so cases get it without a join, and matches find their cases by that alone.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.cases import first_rows, identified, term_sets
 from caseloom.operators.components import connected_components
-from caseloom.operators.groups import split_join, tiled_join
+from caseloom.operators.groups import crowded_keys, split_join, tile_counts, tiled_join
 from caseloom.schema import CASE_ID, CASE_KEY
+from caseloom.session import side_by_side
 from caseloom.sources.scratch import materialize
 
 MAX_DAYS_APART = 7
@@ -29,23 +33,27 @@ MAX_DAYS_APART = 7
 def duplicate_case_pairs(listing: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """Every matching pair. Its size is quadratic in a group of copies; the clusters' is not."""
     leads = _leads(listing)
-
-    def cases_as(side: str) -> DataFrame:
-        return leads.select(F.col("lead").alias(side), F.col(CASE_ID).alias(f"id_{side}"))
-
-    half_expanded = _matching_leads(leads, max_days).join(cases_as("b"), "b")
+    pairs, tiles = side_by_side(
+        listing.sparkSession,
+        partial(_matching_leads, leads, max_days),
+        partial(tile_counts, leads, ["lead_id"]),
+    )
+    pairs = pairs.withColumn("are_copies", F.col("lead_a") == F.col("lead_b"))
+    for side in "ab":
+        cases = leads.select("lead_id", F.col(CASE_ID).alias(f"id_{side}"))
+        pairs = pairs.withColumnRenamed(f"lead_{side}", "lead_id")
+        pairs = tiled_join(cases, pairs, ["lead_id"], f"id_{side}", tiles=tiles).drop("lead_id")
     return (
-        tiled_join(cases_as("a"), half_expanded, ["a"], tile_by="id_a")
-        .where(F.when(F.col("a") == F.col("b"), F.col("id_a") < F.col("id_b")).otherwise(True))
+        pairs.where(~F.col("are_copies") | (F.col("id_a") < F.col("id_b")))
         .groupBy(
-            "a.patient.dataset_id",
+            "dataset_id",
             F.least("id_a", "id_b").alias("case_a"),
             F.greatest("id_a", "id_b").alias("case_b"),
         )
         .agg(
-            F.max(F.abs(F.col("a.day") - F.col("b.day"))).alias("days_apart"),
+            F.max("days_apart").alias("days_apart"),
             F.max("n_shared").alias("n_shared"),
-            F.min(F.col("a.size") + F.col("b.size") - F.col("n_shared")).alias("n_terms"),
+            F.min("n_terms").alias("n_terms"),
         )
     )
 
@@ -59,12 +67,12 @@ def duplicate_case_clusters(listing: DataFrame, max_days: int = MAX_DAYS_APART)
     leads = _leads(listing)
     matches = _matching_leads(leads, max_days)
     matched = (
-        matches.select(F.col("a").alias("lead"), F.col("first_a").alias("first"))
-        .union(matches.select("b", "first_b"))
+        matches.select(F.col("lead_a").alias("lead_id"), F.col("first_a").alias("first"))
+        .union(matches.select("lead_b", "first_b"))
         .distinct()
     )
     links = matches.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")).union(
-        split_join(leads, matched, ["lead"], ["row_order"]).select("row_order", "first")
+        split_join(leads, matched, ["lead_id"], ["row_order"]).select("row_order", "first")
     )
     followers = connected_components(links)
     clusters = followers.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
@@ -79,7 +87,7 @@ def duplicate_case_clusters(listing: DataFrame, max_days: int = MAX_DAYS_APART)
 
 
 def _leads(listing: DataFrame) -> DataFrame:
-    """One row per case and ``lead``: ``struct<patient, day, size, terms>``."""
+    """One row per case and ``lead``, a ``struct<patient, day, size, terms>`` with a ``lead_id``."""
     patient = ["dataset_id", "sex", "country", "age_years"]
     cases = materialize(
         first_rows(listing)
@@ -93,9 +101,11 @@ def _leads(listing: DataFrame) -> DataFrame:
     postings = cases.withColumn("term", F.explode("terms")).select(
         "row_order", "term", F.xxhash64(*patient, "term").alias("key")
     )
-    common = postings.groupBy("key").count().where("count > 1")
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "term")))["term"]
-    shareable = postings.join(common, "key").groupBy("row_order").agg(rare_first.alias("ordered"))
+    common = materialize(postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    crowded = crowded_keys(common, ["key"])
+    counted = split_join(postings, common, ["key"], ["row_order"], crowded=crowded)
+    rare_first = F.sort_array(F.collect_list(F.struct("n", "term")))["term"]
+    shareable = counted.groupBy("row_order").agg(rare_first.alias("ordered"))
 
     remaining = F.slice("ordered", F.col("index") + 1, F.size("ordered")).alias("terms")
     lead = F.struct(F.struct(*patient).alias("patient"), "day", "size", remaining)
@@ -104,13 +114,16 @@ def _leads(listing: DataFrame) -> DataFrame:
         .select("*", F.posexplode("ordered").alias("index", "term"))
         .where(2 * (F.size("ordered") - F.col("index")) >= F.col("size"))
         .select(*CASE_KEY, "row_order", lead.alias("lead"))
+        .withColumn("lead_id", F.unhex(F.sha2(F.to_json("lead"), 256)))
     )
 
 
 def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
-    """Distinct leads ``a`` and ``b`` whose cases match, with each one's first case's position."""
+    """The ids ``lead_a`` and ``lead_b`` whose cases match, how closely, and their first cases."""
     distinct = materialize(
-        leads.groupBy("lead").agg(F.min("row_order").alias("first"), F.count("*").alias("n_cases"))
+        leads.groupBy("lead_id", "lead").agg(
+            F.min("row_order").alias("first"), F.count("*").alias("n_cases")
+        )
     )
 
     def side(rows: DataFrame, name: str, week: Column) -> DataFrame:
@@ -118,7 +131,8 @@ def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
             "lead.patient",
             F.col("lead.terms")[0].alias("term"),
             week.alias("week"),
-            F.col("lead").alias(name),
+            F.col("lead").dropFields("patient").alias(name),
+            F.col("lead_id").alias(f"lead_{name}"),
             F.col("first").alias(f"first_{name}"),
             F.col("n_cases").alias(f"n_cases_{name}"),
         )
@@ -131,13 +145,23 @@ def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
     smaller = side(distinct.where(long_enough), "a", week_of(0))
     larger = side(distinct, "b", F.explode(F.sequence(week_of(-max_days), week_of(max_days))))
     sizes = F.col("a.size") + F.col("b.size")
+    days_apart = F.abs(F.col("a.day") - F.col("b.day"))
     in_order = F.array("a.size", "first_a") < F.array("b.size", "first_b")
     own_copies = (F.col("first_a") == F.col("first_b")) & (F.col("n_cases_a") > 1)
     return materialize(
         tiled_join(smaller, larger, ["patient", "term", "week"], tile_by="first_a")
-        .where((in_order | own_copies) & (F.abs(F.col("a.day") - F.col("b.day")) <= max_days))
+        .where((in_order | own_copies) & (days_apart <= max_days))
         .where(3 * F.least(F.size("a.terms"), F.size("b.terms")) >= sizes)
         .withColumn("n_shared", F.size(F.array_intersect("a.terms", "b.terms")))
         .where(3 * F.col("n_shared") >= sizes)
-        .select("a", "b", "first_a", "first_b", "n_shared")
+        .select(
+            "patient.dataset_id",
+            "lead_a",
+            "lead_b",
+            "first_a",
+            "first_b",
+            "n_shared",
+            days_apart.alias("days_apart"),
+            (sizes - F.col("n_shared")).alias("n_terms"),
+        )
     )

@@ -173,20 +173,30 @@ def balanced_lookup(
     return join
 
 
+def tile_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys whose rows fill several ``_tiles``.
+
+    They are stored, so that Spark knows from their true size whether it may broadcast them.
+    """
+    counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles"))
+    return materialize(counts.where("_tiles > 1"))
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: list[str], tile_by: str, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    tile_by: str,
+    how: str = "inner",
+    tiles: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which no task multiplies out a crowded key alone.
 
     The left rows of such a key are cut into tiles by ``tile_by``, and each tile meets all the right
-    rows of that key in a task of its own. The crowded keys are stored first, so that Spark knows
-    from their true size whether it may broadcast them.
+    rows of that key in a task of its own. Joins of the same left rows can share their ``tiles``.
     """
-    tiles = materialize(
-        left.groupBy(*on)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles"))
-        .where("_tiles > 1")
-    )
+    if tiles is None:
+        tiles = tile_counts(left, on)
     n_tiles = F.coalesce("_tiles", F.lit(1))
 
     def tiled(rows: DataFrame, tile: Column) -> DataFrame:

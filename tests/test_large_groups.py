@@ -110,3 +110,13 @@ def test_every_pair_of_a_group_of_copies_is_listed_once(spark):
     n = groups.ROWS_PER_TILE + 50
     pairs = duplicates.duplicate_case_pairs(copies(spark, n, **{TERMS: "'Ache,Rash,Itch'"}))
     assert values(pairs.groupBy("n_shared", "n_terms").count()) == [(3, 3, n * (n - 1) // 2)]
+
+
+def test_two_large_groups_of_near_copies_are_paired_across_all_tiles(spark):
+    n = groups.ROWS_PER_TILE + 10
+    rows = copies(spark, 2 * n, **{TERMS: f"if(id < {n}, 'Ache,Rash,Itch', 'Ache,Rash,Cough')"})
+    pairs = duplicates.duplicate_case_pairs(rows)
+    assert values(pairs.groupBy("n_shared", "n_terms").count()) == [
+        (2, 4, n * n),
+        (3, 3, n * (n - 1)),
+    ]
