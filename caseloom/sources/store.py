@@ -29,6 +29,7 @@ COMMIT_NO = "commit_no"
 MAX_FOLDERS_PER_BUCKET = 32
 
 _MARKER = "_commits/{:012d}.json"
+_PLACE_IN_FILE = "_place_in_file"
 
 
 @dataclass(frozen=True)
@@ -188,17 +189,24 @@ def _current(
         buckets = matching.select(_bucket(table, marker)).distinct().collect()
         touched = {None, *(bucket for [bucket] in buckets)}
         folders = [folder for folder in folders if _bucket_of(folder) in touched]
-    rows = stored = _scan(store, marker, table, folders)
+    stored = _scan(store, marker, table, folders)
+    rows = stored.withColumn(_PLACE_IN_FILE, stored.metadataColumn("_metadata")["row_index"])
     if matching is not None and not roughly:
-        rows = rows.join(matching, matching.columns, "left_semi")
+        rows = _matched(rows, table, matching)
     if table.owner and marker.commit_no > 1:
         owners = _current(store, marker, table.owner)
-        place_in_file = stored.metadataColumn("_metadata")["row_index"]
-        rows = only_for(rows, owners, [*table.owner.key, COMMIT_NO], place_in_file)
+        rows = only_for(rows, owners, [*table.owner.key, COMMIT_NO], _PLACE_IN_FILE)
     n_writes = len({folder.split("/")[1] for folder in folders})
     return (_newest(rows, table) if table.key and n_writes > 1 else rows).select(*stored.columns)
 
 
+def _matched(rows: DataFrame, table: Table, matching: DataFrame) -> DataFrame:
+    """A lookup by less than the table's key may find any number of rows, so it is salted."""
+    if table.key and set(table.key) <= set(matching.columns):
+        return rows.join(matching, matching.columns, "left_semi")
+    return only_for(rows, matching, matching.columns, _PLACE_IN_FILE)
+
+
 def _scan(store: Store, marker: Marker, table: Table, folders: list[str]) -> DataFrame:
     reader = store.spark.read.schema(StructType.fromJson(marker.schemas[table.name]))
     return reader.parquet(*(f"{store.location}/{folder}" for folder in folders))

@@ -47,6 +47,19 @@ def test_a_small_change_reads_and_compacts_only_its_own_bucket(spark, store, mon
     assert store.read(BUCKETED, matching=spark.range(0)).isEmpty()
 
 
+def test_a_lookup_spreads_the_rows_of_one_large_key_over_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = Store(session, str(tmp_path))
+    with store.commit() as commit:
+        commit.write(LOG, session.range(9000).selectExpr("greatest(id, 2999) as id"))
+
+    found = store.read(LOG, matching=session.range(2).selectExpr("2999L as id"))
+    per_task = values(found.selectExpr("spark_partition_id() p").groupBy("p").count(), "count")
+    assert found.columns == ["id"] and sum(per_task) == 3000 and max(per_task) < 1500
+
+
 def test_the_newest_of_many_commits_is_found(spark, store):
     for batch_id in range(37):
         with store.commit(batch_id):
