@@ -114,16 +114,21 @@ def _leads(listing: DataFrame) -> DataFrame:
         .select("*", F.posexplode("ordered").alias("index", "term"))
         .where(2 * (F.size("ordered") - F.col("index")) >= F.col("size"))
         .select(*CASE_KEY, "row_order", lead.alias("lead"))
-        .withColumn("lead_id", F.unhex(F.sha2(F.to_json("lead"), 256)))
+        .withColumn("lead_id", _lead_id(F.col("lead.patient"), F.col("lead").dropFields("patient")))
     )
 
 
+def _lead_id(patient: Column, rest: Column) -> Column:
+    """128 bits of a lead's SHA-256. Adding zero makes an age of -0.0 the 0.0 that it equals."""
+    plain = patient.withField("age_years", patient["age_years"] + 0.0)
+    content = F.to_json(F.struct(plain.alias("patient"), rest.alias("rest")))
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+
+
 def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
     """The ids ``lead_a`` and ``lead_b`` whose cases match, how closely, and their first cases."""
     distinct = materialize(
-        leads.groupBy("lead_id", "lead").agg(
-            F.min("row_order").alias("first"), F.count("*").alias("n_cases")
-        )
+        leads.groupBy("lead").agg(F.min("row_order").alias("first"), F.count("*").alias("n_cases"))
     )
 
     def side(rows: DataFrame, name: str, week: Column) -> DataFrame:
@@ -132,7 +137,6 @@ def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
             F.col("lead.terms")[0].alias("term"),
             week.alias("week"),
             F.col("lead").dropFields("patient").alias(name),
-            F.col("lead_id").alias(f"lead_{name}"),
             F.col("first").alias(f"first_{name}"),
             F.col("n_cases").alias(f"n_cases_{name}"),
         )
@@ -156,8 +160,7 @@ def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
         .where(3 * F.col("n_shared") >= sizes)
         .select(
             "patient.dataset_id",
-            "lead_a",
-            "lead_b",
+            *(_lead_id(F.col("patient"), F.col(name)).alias(f"lead_{name}") for name in "ab"),
             "first_a",
             "first_b",
             "n_shared",

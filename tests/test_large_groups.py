@@ -120,3 +120,8 @@ def test_two_large_groups_of_near_copies_are_paired_across_all_tiles(spark):
         (2, 4, n * n),
         (3, 3, n * (n - 1)),
     ]
+
+
+def test_copies_whose_ages_are_zero_with_either_sign_are_all_paired(spark):
+    rows = copies(spark, 4, patient_patientonsetage="if(id < 2, '-0', '0')")
+    assert duplicates.duplicate_case_pairs(rows).count() == 6
