@@ -10,6 +10,10 @@ copies of its own. So the first of each chunk is cut once more, around the lines
 these first chunks alone, after Kruus et al., "Bimodal Content Defined Chunking for Backup Streams"
 (2010). This time a line that is a whole passage stands by itself.
 
+Both cuts miss a passage that shares its chunks with different recurring neighbours. So an exact
+pass takes the shortest passage that starts at each line, and the shortest that ends there, as
+further chunks. These overlap, and together they cover every repeated passage from end to end.
+
 Chunks are found from hashes alone. Their texts are then compared byte by byte, and all but the
 first of equal chunks are removed.
 """
@@ -20,7 +24,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caseloom.functions.common import once
@@ -31,7 +35,7 @@ from caseloom.sources.scratch import materialize
 # Texts are split before each line that is not blank, so blank lines go with the line before them.
 _BEFORE_LINE = r"\n(?=[^\S\n]*+\S)"
 _RESULTS = ("text", "n_lines_removed", "removed")
-_CHUNK_KEY = ["doc", "first_line", "is_recut"]
+_CHUNK_KEY = ["doc", "first_line", "n_lines", "cut"]
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ class Chunking:
     The rolling hash covers ``window`` lines. Its boundaries are at least ``min_lines`` apart, and
     one is forced after ``max_lines``. A chunk of fewer than ``min_lines`` is only removed if it has
     more than ``passage_words`` words, as a whole paragraph on one line does; None spares them all.
-    Of a line that long, exactly one copy stays in the corpus.
+    Of a line that long, exactly one copy stays in the corpus. A run of lines that long is removed
+    wherever a whole copy of it comes before, whatever the boundaries; None turns that off too.
     """
 
     window: int = 2
@@ -63,7 +68,8 @@ def remove_repeated_chunks(
     texts under one id, a hash of the text decides. Rows equal in id and text are one document and
     get the same result. Blank lines are neither counted nor compared, and go with the line before.
     ``removed`` lists each chunk's ``first_line`` from 0 and its ``n_lines``, whose sum is
-    ``n_lines_removed``. A text without repeats stays as it is, also if it is null or empty.
+    ``n_lines_removed``; chunks that overlap are listed as one. A text without repeats stays as it
+    is, also if it is null or empty.
 
     A null id comes last, and texts may have any length. An empty table gives no rows, and other
     columns are ignored unless named in ``carry``.
@@ -73,7 +79,7 @@ def remove_repeated_chunks(
     chunks = _candidates(_hashed_lines(keyed, chunking), chunking)
     repeats = chunks.join(_first_copies(keyed, chunks, chunking), _CHUNK_KEY, "anti")
 
-    joined = keyed.join(_by_document(repeats.drop("is_recut")), "doc", "left")
+    joined = keyed.join(_by_document(_merge_overlaps(repeats)), "doc", "left")
     removed = F.coalesce("chunks", F.array())
     return joined.select(
         *(f"row.{name}" for name in columns),
@@ -118,7 +124,7 @@ def cut_chunks(lines: DataFrame, chunking: Chunking, passages_apart: bool = Fals
     if passages_apart:
         opens |= F.col("is_passage") | F.lag("is_passage").over(in_order)
     last_boundary = F.max("boundary").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    line = F.struct("line_no", "line_hash", "is_passage")
+    line = F.struct("line_no", *lines.drop("doc", "line_no").columns)
     return (
         lines.withColumn("rolling", F.when(is_unbroken(chunking.window - 1), cyclic))
         .withColumn("boundary", F.when(opens, line_no))
@@ -129,18 +135,96 @@ def cut_chunks(lines: DataFrame, chunking: Chunking, passages_apart: bool = Fals
 
 
 def _candidates(lines: DataFrame, chunking: Chunking) -> DataFrame:
-    """The chunks of both cuts. Those of the second lie within chunks of the first that stay."""
+    """The chunks of both cuts and of the exact pass, each with the number of its ``cut``."""
 
-    def outline(chunks: DataFrame, is_recut: bool) -> DataFrame:
-        n_lines = F.size("lines").alias("n_lines")
-        return chunks.select("doc", "first_line", n_lines, F.lit(is_recut).alias("is_recut"))
+    def outline(chunks: DataFrame) -> DataFrame:
+        return chunks.select("doc", "first_line", F.size("lines").alias("n_lines"))
 
     chunks = materialize(cut_chunks(_recurring(lines), chunking))
     hashed = chunks.withColumn("chunk_hash", F.xxhash64("lines.line_hash"))
     firsts = first_row(hashed, ["chunk_hash"], ["doc", "first_line"])
     left = materialize(firsts.select("doc", F.inline("lines")))
     recut = cut_chunks(_recurring(left), chunking, passages_apart=True)
-    return outline(chunks, False).unionByName(materialize(outline(recut, True)))
+    cuts = [outline(chunks), materialize(outline(recut))]
+    if chunking.passage_words is not None:
+        marked = _mark_survivors(chunks, left, chunking)
+        cuts.append(_with_copies(materialize(_shortest_passages(marked, chunking.passage_words))))
+    numbered = (cut.withColumn("cut", F.lit(number)) for number, cut in enumerate(cuts))
+    return reduce(lambda a, b: a.unionByName(b), numbered)
+
+
+def _mark_survivors(chunks: DataFrame, left: DataFrame, chunking: Chunking) -> DataFrame:
+    """The lines of ``chunks``. One ``may_stay`` if it is ``left``, or its chunk is too small."""
+    is_small = (F.size("lines") < chunking.min_lines) & ~F.array_contains("lines.is_passage", True)
+    lines = chunks.select("doc", is_small.alias("may_stay"), F.inline("lines"))
+    firsts = left.select("doc", "line_no", F.lit(True).alias("is_left"))
+    joined = lines.join(firsts, ["doc", "line_no"], "left")
+    return joined.withColumn("may_stay", F.coalesce("is_left", "may_stay")).drop("is_left")
+
+
+def _shortest_passages(lines: DataFrame, words: int) -> DataFrame:
+    """The shortest runs of over ``words`` words from and up to each line, with a ``run_hash``.
+
+    A run ``may_stay`` if any of its lines may. Those of one line are left to the second cut.
+    """
+    in_doc = Window.partitionBy("doc").orderBy("line_no")
+    unbroken = Window.partitionBy("doc", "n_skipped")
+
+    def run(frame: WindowSpec) -> Column:
+        summary = F.struct(
+            F.min("line_no").over(frame).alias("first_line"),
+            F.count("*").over(frame).cast("int").alias("n_lines"),
+            F.xxhash64(F.collect_list("line_hash").over(frame)).alias("run_hash"),
+            F.max("may_stay").over(frame).alias("may_stay"),
+        )
+        return F.when(F.sum("n_words").over(frame) > words, summary)
+
+    starting = run(unbroken.orderBy("words_before").rangeBetween(0, words))
+    ending = run(unbroken.orderBy("words_so_far").rangeBetween(-words, 0))
+    return (
+        lines.withColumn("n_skipped", F.col("line_no") - F.row_number().over(in_doc))
+        .withColumn("words_so_far", F.sum("n_words").over(in_doc))
+        .withColumn("words_before", F.col("words_so_far") - F.col("n_words"))
+        .select("doc", F.array(starting, ending).alias("runs"))
+        .select("doc", F.inline("runs"))
+        .where("n_lines > 1")
+        .distinct()
+    )
+
+
+def _with_copies(runs: DataFrame) -> DataFrame:
+    """The runs that may stay although one with their hash ends before them, and the first such.
+
+    A first run counts even if the cuts remove some of its lines, since its copies still repeat it.
+    """
+    place = F.struct("doc", "first_line", "n_lines")
+    groups = runs.groupBy("run_hash").agg(
+        F.min(place).alias("first"),
+        F.max(F.when(F.col("may_stay"), place)).alias("last"),
+        F.count_if("may_stay").alias("n"),
+    )
+    copied = materialize(groups.where(F.col("last") > F.col("first")).drop("last"))
+    joined = balanced_join(
+        runs.where("may_stay"), copied.drop("n"), ["run_hash"], copied, ["doc", "first_line"]
+    )
+    first_end = F.col("first.first_line") + F.col("first.n_lines")
+    later = joined.where((F.col("doc") != F.col("first.doc")) | (F.col("first_line") >= first_end))
+    firsts = copied.select("first.*")
+    return materialize(firsts.unionByName(later.select(*firsts.columns)))
+
+
+def _merge_overlaps(chunks: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``n_lines`` of each chunk, with those that share lines as one."""
+    in_order = Window.partitionBy("doc").orderBy("first_line")
+    first_line, end = F.col("first_line"), F.col("first_line") + F.col("n_lines")
+    reached = F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(first_line >= reached, F.lit(True))
+    return (
+        chunks.withColumn("boundary", F.when(opens, first_line))
+        .select("doc", F.max("boundary").over(in_order).alias("first_line"), end.alias("end"))
+        .groupBy("doc", "first_line")
+        .agg((F.max("end") - first_line).alias("n_lines"))
+    )
 
 
 def _on_lines(use: Callable[[Column], Column]) -> Column:
@@ -164,17 +248,19 @@ def _is_passage(text: Column, chunking: Chunking) -> Column:
 
 
 def _hashed_lines(keyed: DataFrame, chunking: Chunking) -> DataFrame:
-    """The place and hash of each line that is not blank, and whether it is a passage."""
+    """The place and hash of each line that is not blank, its words, and whether it is a passage."""
 
     def unless_blank(line: Column) -> Column:
-        is_passage = _is_passage(line, chunking).alias("is_passage")
-        summary = F.struct(_line_hash(_bare(line)).alias("line_hash"), is_passage)
+        n_words = F.regexp_count(line, F.lit(r"\S+")).alias("n_words")
+        summary = F.struct(_line_hash(_bare(line)).alias("line_hash"), n_words)
         return F.when(line.rlike(r"\S"), summary)
 
     summaries = F.transform(F.split("row.text", _BEFORE_LINE), unless_blank)
     hashed = materialize(keyed.select("doc", summaries.alias("lines")).distinct())
     lines = hashed.select("doc", F.posexplode("lines").alias("line_no", "line")).dropna()
-    return lines.select("doc", "line_no", "line.*")
+    words = chunking.passage_words
+    is_passage = F.lit(False) if words is None else F.col("line.n_words") > words
+    return lines.select("doc", "line_no", "line.*", is_passage.alias("is_passage"))
 
 
 def _recurring(lines: DataFrame) -> DataFrame:
@@ -207,7 +293,7 @@ def _first_copies(keyed: DataFrame, chunks: DataFrame, chunking: Chunking) -> Da
     return (
         keyed.join(_by_document(chunks), "doc")
         .select("doc", F.inline(_on_lines(with_content)))
-        .groupBy("content", "is_recut", F.when(is_small, place).alias("on_its_own"))
+        .groupBy("content", "cut", F.when(is_small, place).alias("on_its_own"))
         .agg(F.min(place).alias("first"))
         .select("first.*")
     )

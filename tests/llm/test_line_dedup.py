@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import combinations, groupby
 
 import xxhash
 from pyspark.sql import functions as F
@@ -51,6 +51,18 @@ def plain_cut(texts: list[list[str | None]]) -> tuple[list[list[str | None]], se
     return firsts, gone
 
 
+def plain_passages(texts: list[list[str]]) -> set:
+    """The places of the lines in any run of over 50 words that has a whole copy before it."""
+    gone, first_ends = set(), {}
+    for doc_id, text in enumerate(texts):
+        for start, end in combinations(range(len(text) + 1), 2):
+            run = "\n".join(text[start:end])
+            first_end = first_ends.setdefault(run, (doc_id, end))
+            if first_end <= (doc_id, start) and len(run.split()) > 50:
+                gone |= {(doc_id, at) for at in range(start, end)}
+    return gone
+
+
 def test_the_result_equals_a_plain_version(spark):
     pick, shared = random.Random(3), lines("shared", 60)
     texts = [["again"] * 70]
@@ -59,7 +71,7 @@ def test_the_result_equals_a_plain_version(spark):
         passage = shared[start : start + pick.randint(0, 25)]
         texts.append([*lines(n, n % 4), *passage, *lines(-n, n % 3), "hot line", "hot too"])
     firsts, gone = plain_cut(texts)
-    gone |= plain_cut(firsts)[1]
+    gone |= plain_cut(firsts)[1] | plain_passages(texts)
     expected = Counter()
     for doc_id, text in enumerate(texts):
         left = [line for at, line in enumerate(text) if (doc_id, at) not in gone]
@@ -107,6 +119,41 @@ def test_only_the_first_copy_of_a_long_line_stays_whatever_stands_beside_it(spar
     assert all(row.n_lines_removed + len(row.text.splitlines()) == 9 for row in found)
 
 
+def test_a_passage_of_short_lines_goes_although_a_frequent_line_stands_beside_it(spark):
+    passage, fifty = [prose("p1", 30), prose("p2", 21)], [prose("f1", 30), prose("f2", 20)]
+    own, hot = lines("own", 8), "Share this."
+    texts = [
+        [own[0], *passage, own[1], *fifty],
+        [own[2], hot, *passage, own[3], hot, *fifty],
+        [own[4], hot, own[5]],
+        [own[6], *passage, hot, own[7]],
+    ]
+    rows = [(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts)]
+    later = [(doc_id, text.replace("\n".join([*passage, ""]), "")) for doc_id, text in rows[1:]]
+    assert cleaned(spark, rows) == Counter([rows[0], *later])
+
+
+def test_every_repeated_passage_goes_whole_and_each_removed_line_counts_once(spark):
+    pick, stock = random.Random(7), [prose(n, n) for n in (1, 2, 3, 9, 17, 24, 26, 30, 50, 51)]
+    texts = [pick.choices(stock, k=pick.randint(1, 12)) for _ in range(150)]
+    docs = documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts)])
+    gone, kept = set(), set()
+    for doc_id, text, n_lines_removed, removed in remove_repeated_chunks(docs).collect():
+        places = [first + at for first, n_lines in removed for at in range(n_lines)]
+        assert len(set(places)) == len(places) == n_lines_removed
+        assert text == "\n".join(line for at, line in enumerate(texts[doc_id]) if at not in places)
+        gone |= {(doc_id, at) for at in places}
+        kept |= set(text.splitlines())
+    assert gone >= plain_passages(texts)
+    assert kept == set(stock)
+
+
+def test_a_passage_is_no_copy_of_one_that_it_overlaps_or_only_hashes_like(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_line_hash", lambda line: F.length(line).cast("bigint"))
+    rows = [(1, "a b\na b\na b"), (2, "a b\na B")]
+    assert cleaned(spark, rows, passage_words=3) == Counter(rows)
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_line_hash", lambda line: F.length(line).cast("bigint"))
     long_line = prose("long", 80)
