@@ -8,6 +8,8 @@ template. Over the ``m`` pages that have a node, with logarithms to base ``m``:
 - a content node has importance 1 less the mean entropy with which its phrases spread over pages;
 - a node that only one page has is given importance 1.
 
+Pages with the same tree and texts count as one, or a much copied article would pass for template.
+
 Entropy cannot expose reader comments, rotating adverts or the template of a host with one page, as
 all of them vary like an article. Nodes that the markup declares as such enter with importance 0.
 
@@ -37,7 +39,7 @@ BLOCK_BREAK = "\n\n"
 
 _PHRASE_END = r"[.!?|·•] |\n\n|。"
 _PARSED = (
-    "layout string, texts array<string>, nodes array<struct<"
+    "layout string, digest binary, texts array<string>, nodes array<struct<"
     "node: bigint, parent: int, look: string, style: bigint, is_furniture: boolean>>"
 )
 
@@ -91,8 +93,8 @@ def extract_main_text(
     """Each page's main ``text``: the blocks that stay, in page order, joined by an empty line.
 
     Character references are decoded, and white space within a block becomes one space. Null or
-    empty html gives an empty text. Pages without a host are compared with no other page. Repeated
-    rows count as pages of their own, and a host that has only copies of one page keeps its text.
+    empty html gives an empty text. Pages without a host are compared with no other page. Copies
+    of a page each get their row but count once, so they change no text on their host.
 
     Ids may be null, and pages of any length or depth are read whole. An empty table gives no rows,
     and other columns are ignored unless named in ``carry``.
@@ -139,8 +141,8 @@ def _parse(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(map_slices(hosted, inputs, compute, _PARSED, ["page", "host"]))
 
 
-def _flatten(html: str, host: str) -> tuple[str, list[str | None], list[tuple]]:
-    """A page's layout, texts and nodes.
+def _flatten(html: str, host: str) -> tuple[str, bytes, list[str | None], list[tuple]]:
+    """A page's layout, a digest that its copies on the host share, and its texts and nodes.
 
     A child that looks unlike its siblings is the same node under every style of its parent. Others
     can only be told apart by their place within one style.
@@ -156,7 +158,8 @@ def _flatten(html: str, host: str) -> tuple[str, list[str | None], list[tuple]]:
             waiting.append((child, _name((name, step)), len(nodes)))
         nodes.append((name, parent, node.look, style, node.furniture is not None))
         texts.append(BLOCK_BREAK.join(node.blocks) or None)
-    return xxhash.xxh3_128_hexdigest(repr(nodes).encode()), texts, nodes
+    layout = xxhash.xxh3_128_hexdigest(repr(nodes).encode())
+    return layout, xxhash.xxh3_128_digest(repr((layout, texts)).encode()), texts, nodes
 
 
 def _name(value: Any) -> int:
@@ -164,16 +167,18 @@ def _name(value: Any) -> int:
 
 
 def _layouts(parsed: DataFrame) -> DataFrame:
-    """The distinct trees, each with its number of pages ``n``."""
-    return materialize(parsed.groupBy("layout", "host", "nodes").agg(F.count("*").alias("n")))
+    """The distinct trees, each with its number of pages ``n``, of which ``n_distinct`` differ."""
+    trees = parsed.groupBy("layout", "host", "nodes").agg(F.count("*").alias("n"))
+    distinct = parsed.groupBy("layout").agg(F.count_distinct("digest").alias("n_distinct"))
+    return materialize(trees.join(distinct, "layout"))
 
 
 def _merge(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
     """The style trees of all hosts, with each node's own importance."""
     styles = (
-        layouts.select("host", "n", F.inline("nodes"))
+        layouts.select("host", "n_distinct", F.inline("nodes"))
         .groupBy("host", "node", "look", "style")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_layouts"))
+        .agg(F.sum("n_distinct").alias("n"), F.count("*").alias("n_layouts"))
         .groupBy("host", "node", "look")
         .agg(
             F.sum("n").alias("n_pages"),
@@ -182,10 +187,8 @@ def _merge(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
             _mean_log_count().alias("style_sameness"),
         )
     )
-    phrases = F.transform(F.split("texts", _PHRASE_END), lambda phrase: F.xxhash64(phrase))
     contents = (
-        parsed.select(F.inline(F.arrays_zip(F.col("nodes.node").alias("node"), "texts")))
-        .select("node", F.explode(F.array_distinct(phrases)).alias("phrase"))
+        _phrases(parsed)
         .groupBy("node", "phrase")
         .agg(F.count("*").alias("n"))
         .groupBy("node")
@@ -199,5 +202,18 @@ def _merge(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
     return joined.drop("phrase_sameness", "style_sameness")
 
 
+def _phrases(parsed: DataFrame) -> DataFrame:
+    """A row per ``node`` and ``phrase`` of each distinct page. Only hashes are shuffled."""
+
+    def hashed(content: Column) -> Column:
+        phrases = F.transform(F.split(content.texts, _PHRASE_END), lambda text: F.xxhash64(text))
+        return F.struct(content.node.alias("node"), F.array_distinct(phrases).alias("phrases"))
+
+    nodes = F.arrays_zip(F.col("nodes.node").alias("node"), "texts")
+    contents = F.transform(F.filter(nodes, lambda node: F.isnotnull(node.texts)), hashed)
+    pages = parsed.select("digest", contents.alias("contents")).distinct()
+    return pages.select(F.inline("contents")).select("node", F.explode("phrases").alias("phrase"))
+
+
 def _mean_log_count() -> Column:
     return F.sum(F.col("n") * F.ln("n")) / F.sum("n")

@@ -77,6 +77,20 @@ def test_a_varied_presentation_protects_repeated_parts_of_an_article(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_copies_of_one_page_do_not_cost_the_other_articles_of_its_host_their_text(spark):
+    pages, expected = [], Counter()
+    for n in range(210):
+        body, text = article(min(n, 10))
+        if n < 3:
+            item = prose(("item", n), 6)
+            body, text = f"{body}<ul><li>{item}</li></ul>", f"{text}\n\n{item}"
+        unseen = f"<!-- request {n} -->" * (n % 2)
+        html = f'<div class="top">Welcome</div><article>{body}</article>{unseen}'
+        pages.append((n, f"https://copies.test/{n}", html))
+        expected[n, text] += 1
+    assert extracted(spark, pages) == expected
+
+
 def test_importance_is_the_entropy_of_styles_and_of_phrases(spark):
     extras = ["", "", "<ul></ul>", "<ol></ol>"]
     pages = [(n, "a://h", f"<div>Same. Own {n}</div>{more}") for n, more in enumerate(extras)]
