@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+
+STRETCH_BYTES = 1 << 20
+
+# A *term* is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
+_TERM_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
+TO_TERMS = bytes(byte if byte in _TERM_BYTES else ord(" ") for byte in range(256)).lower()
 
 # An odd multiplier that spreads bits well: 2**64 divided by the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -20,18 +28,33 @@ def mix(*parts: np.ndarray) -> np.ndarray:
     return state
 
 
+def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The Karp-Rabin polynomial of every ``length`` consecutive hashes."""
+    rolled = hashes
+    for further in range(1, length):
+        rolled = rolled[:-1] * _SPREAD + hashes[further:]
+    return rolled
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive numbers from ``starts[i]``, for each ``i`` in turn."""
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
+
+
 class Words:
     """The runs of bytes between spaces, once ``table`` has translated every separator to a space.
 
-    Words are numbered through all texts; those of text ``i`` begin at number ``firsts[i]``.
+    Words are numbered through all texts; those of text ``i`` begin at number ``firsts[i]``. In a
+    stretch of a longer text, ``n_before`` words precede the first, and the first ``n_repeated``
+    have also ended the stretch before.
     """
 
-    def __init__(self, texts: Sequence[bytes], table: bytes) -> None:
+    def __init__(self, texts: Sequence[bytes], table: bytes = TO_TERMS) -> None:
         self.data = b" ".join([b"", *texts, b" " * 8]).translate(table)
         inside = np.frombuffer(self.data, np.uint8) != ord(" ")
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -39,6 +62,7 @@ class Words:
         self.text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         self.firsts = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.firsts)
+        self.n_before = self.n_repeated = 0
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -48,14 +72,48 @@ class Words:
         return np.searchsorted(self.firsts, numbers, "right") - 1
 
     def hashes(self, numbers: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """A quick hash of these words, from their length and their first and last eight bytes."""
+        """A hash of all bytes of each of these words, taken eight at a time."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         starts, ends = self.starts[numbers], self.ends[numbers]
         lengths = ends - starts
         own = _FIRST_BYTES[np.minimum(lengths, 8)]
         heads, tails = eights[starts] & own, eights[np.maximum(starts, ends - 8)] & own
+        if len(long := np.flatnonzero(lengths > 16)):
+            n_between = (lengths[long] - 9) // 8
+            steps = ranges(np.ones_like(long), n_between)
+            between = eights[np.repeat(starts[long], n_between) + 8 * steps]
+            placed = mix(between, steps.view(np.uint64))
+            heads[long] ^= np.add.reduceat(placed, np.cumsum(n_between) - n_between)
         return mix(heads, lengths.view(np.uint64), tails)
 
+    def strings(self) -> pa.LargeBinaryArray:
+        """The words themselves."""
+        offsets = np.append(0, np.cumsum(self.ends - self.starts))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data.translate(None, b" "))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
     def phrase(self, first: int, n_words: int) -> bytes:
         """Consecutive words, joined by single spaces."""
         return b" ".join(self.data[self.starts[first] : self.ends[first + n_words - 1]].split())
+
+
+def in_stretches(
+    texts: Sequence[bytes], table: bytes = TO_TERMS, overlap: int = 0
+) -> Iterator[Words]:
+    """The words of a slice of texts, in parts whose arrays have a bounded size.
+
+    Only a text that is alone in its slice can be long. It comes in stretches, each of which opens
+    with the last ``overlap`` words of the one before.
+    """
+    if len(texts) != 1:
+        yield Words(texts, table)
+        return
+    text, start, end, n_before, n_repeated = texts[0].translate(table), 0, 0, 0, 0
+    while end >= 0:
+        end = text.find(b" ", end + STRETCH_BYTES)
+        words = Words([text[start : end if end >= 0 else None]], table)
+        words.n_before, words.n_repeated = n_before, n_repeated
+        yield words
+        n_repeated = min(overlap, len(words))
+        n_before += len(words) - n_repeated
+        start = start + int(words.starts[-n_repeated]) - 1 if n_repeated else end

@@ -26,7 +26,8 @@ _SMALL_WORDS = "the of and a to in is it on as".split()
 CLASHING_NAMES = (
     "n doc _doc row others keep kept keep_id score content blob copy place page fingerprint first "
     "chunks removed ids decoded n_words n_tokens hit_words contaminated host path rule verdict "
-    "layout nodes spans _salt _salts _input_0 c0 c3"
+    "layout nodes spans _salt _salts _input_0 c0 c3 _spans matches gram item term rank anchor "
+    "is_anchor vector windows"
 ).split()
 
 
