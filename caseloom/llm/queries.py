@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.functions.common import constant
+from caseloom.functions.common import constant, or_else
 from caseloom.llm.decontamination import find_contamination
 from caseloom.llm.exact_dedup import mark_exact_copies
 from caseloom.llm.html_extraction import extract_main_text
+from caseloom.llm.lexical_search import rank_documents
+from caseloom.llm.license_scan import scan_licenses
+from caseloom.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from caseloom.llm.line_dedup import remove_repeated_chunks
 from caseloom.llm.piece_codec import encode_pieces
 from caseloom.llm.quality import score_quality
@@ -31,7 +34,7 @@ URL_RULES = [
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``pages`` and ``benchmark``."""
+    """One of the tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -129,5 +132,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), listed)
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and the score of its best match.
+
+    The columns called ``base`` cover only the names of the three common families.
+    """
+    families = [TEMPLATES.index(template) for template in FAMILY_NAMES]
+    base = F.filter("matches", lambda match: match.template_no.isin(families))
+
+    def listed(labels: Column | str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        _size(base).alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed("matches.label").alias("labels"),
+        or_else(F.array_max("matches.score"), 0.0).alias("score"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark)
+
+
 def _size(values: Column | str) -> Column:
     return F.size(values).cast("bigint")

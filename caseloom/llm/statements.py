@@ -54,3 +54,53 @@ FROM places
 LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
 """
+
+# The columns of ``license_findings`` that concern the three family names.
+LICENSE_NAMES = r"""
+WITH texts AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+  FROM documents
+), followed AS (
+  SELECT doc_id, word_no,
+    concat_ws(' ', word, lead(word, 1) OVER in_text, lead(word, 2) OVER in_text, '') AS opening
+  FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS word_no FROM texts)
+  WINDOW in_text AS (PARTITION BY doc_id ORDER BY word_no)
+), places AS (
+  SELECT doc_id, word_no, label
+  FROM followed
+  JOIN (
+    VALUES ('mit license ', 'mit'), ('apache license ', 'apache'),
+      ('general public license ', 'gpl')
+  ) AS names (phrase, label) ON starts_with(opening, phrase)
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(word_no) AS n_base,
+  min(word_no) AS first_word, max(word_no) AS last_word,
+  coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id
+"""
+
+RANKED_DOCUMENTS = r"""
+WITH terms AS (
+  SELECT doc_id, item_id, unnest(regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+  FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), counts AS (
+  SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), totals AS (
+  SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+), factors AS (
+  SELECT doc_id, term, tf,
+    floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w,
+    75 + 25 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // n_terms AS m
+  FROM counts, totals
+), scores AS (
+  SELECT item_id, factors.doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m))) AS score
+  FROM terms JOIN factors USING (term) WHERE terms.doc_id IS NULL GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+  doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

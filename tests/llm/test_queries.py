@@ -37,14 +37,20 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def license_names(spark, data_dir: str):
+    return queries.license_findings(spark, data_dir).drop("labels", "score")
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
         (queries.exact_copies, statements.EXACT_COPIES),
         (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
         (queries.url_verdicts, statements.URL_VERDICTS),
+        (license_names, statements.LICENSE_NAMES),
+        (queries.ranked_documents, statements.RANKED_DOCUMENTS),
     ],
-    ids=["exact_copies", "benchmark_overlap", "url_verdicts"],
+    ids=["exact_copies", "benchmark_overlap", "url_verdicts", "license_names", "ranked_documents"],
 )
 def test_query_equals_its_sql(spark, sample_dir, query, sql):
     with duckdb.connect() as connection:
@@ -54,7 +60,7 @@ def test_query_equals_its_sql(spark, sample_dir, query, sql):
     result = query(spark, sample_dir).toArrow()
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
-    key = result.schema.names[0]
+    key = [(name, "ascending") for name in result.schema.names[:2]]
     assert result.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
 
 
