@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom.operators import admission, validation
 from caseloom.plans import analyze, ingest, merge
 from caseloom.schema import CASE_KEY
-from caseloom.session import spread
 from caseloom.sources import inbox
 from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import scratch_store
@@ -87,4 +86,4 @@ def _audited_deliveries(tables: Warehouse) -> DataFrame:
 def _scan_inbox(tables: Warehouse, *suffixes: str) -> DataFrame:
     folder = scratch_folder(tables.spark, "inbox")
     files = inbox.unpack_archive(tables["inbox_files"].where(inbox.has_suffix(*suffixes)), folder)
-    return inbox.data_rows(inbox.decode_files(spread(files, "file_path"), folder))
+    return inbox.data_rows(inbox.decode_files(files, folder, hashed=False))

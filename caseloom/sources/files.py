@@ -7,10 +7,12 @@ missing ones. Reports and deliveries cannot live with that, so they go through A
 from __future__ import annotations
 
 import errno
+import hashlib
+import io
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -58,15 +60,21 @@ class Folder:
 
     def is_folder(self, name: str) -> bool | None:
         """True for a folder, False for a file, None if this folder holds no such thing."""
+        return self.describe(name)[0]
+
+    def describe(self, name: str) -> tuple[bool | None, int | None]:
+        """What ``is_folder`` tells, and the size if it is a file."""
         if not _stays_inside(name):
-            return None
+            return None, None
         try:
-            kind = self._fs.get_file_info(self._path(name)).type
+            entry = self._fs.get_file_info(self._path(name))
         except OSError as error:
             if error.errno == errno.ENAMETOOLONG:
-                return None
+                return None, None
             raise
-        return None if kind == fs.FileType.NotFound else kind == fs.FileType.Directory
+        if entry.type == fs.FileType.NotFound:
+            return None, None
+        return entry.type == fs.FileType.Directory, entry.size
 
     def sizes(self, subfolder: str) -> dict[str, int | None]:
         """By name, the size of each file directly in a subfolder, and None for each folder."""
@@ -111,6 +119,34 @@ class Folder:
         return posixpath.join(self._root, name)
 
 
+class Extent(NamedTuple):
+    """A file's content, which is ``size`` bytes from ``offset`` of the open file ``source``."""
+
+    source: pa.NativeFile
+    offset: int
+    size: int
+
+    def read(self, start: int, end: int) -> bytes:
+        """The bytes from ``start`` up to ``end``, or to the end of the content."""
+        wanted = min(end, self.size) - start
+        content = self.source.read_at(wanted, self.offset + start)
+        if len(content) < wanted:
+            raise OSError("a file shrank while it was being read")
+        return content
+
+    def whole(self) -> BinaryIO:
+        """The content as a file by itself."""
+        is_alone = self.size == self.source.size()
+        return self.source if is_alone else io.BytesIO(self.read(0, self.size))
+
+    def sha256(self) -> str:
+        """The hash of the content, in hexadecimal."""
+        digest = hashlib.sha256()
+        for start in range(0, self.size, BATCH_BYTES):
+            digest.update(self.read(start, start + BATCH_BYTES))
+        return digest.hexdigest()
+
+
 def _stays_inside(name: str) -> bool:
     return not (name.startswith("/") or ".." in name.split("/") or "\0" in name)
 

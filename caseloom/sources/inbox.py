@@ -1,24 +1,28 @@
 """Delivered CSV files and workbooks as one table of raw text cells.
 
 Spark's CSV source cannot be used for them: it matches columns by position, whereas every sender has
-a header of their own, and it cannot reject a file as a whole. Reading takes two steps instead. One
-light pass over a file hashes it, checks it and cuts it into *parts* that end with a record. The
-parts are then dealt out and turned into rows, so a large file is decoded by many tasks. A small
-file is simply one part.
+a header of their own, it cannot reject a file as a whole, and it gives a file with quoted line
+breaks to a single task. Reading takes three steps instead:
 
-Files are rows with a ``file_path``. Those of an archive table carry ``is_folder`` and
+1. Files are *surveyed* in pieces: a CSV file in byte ranges, each by a task of its own.
+2. The pieces' findings are folded into one verdict per file. That is all that an audit needs.
+3. The ranges of the readable files, now cut at records, are split into cells side by side.
+
+A zipped sheet can only be read from its start. Its rows are passed on while it is surveyed, and
+kept if its verdict turns out to be good. Either way, no cell is parsed twice.
+
+Files are distinct rows with a ``file_path``. Those of an archive table carry ``is_folder`` and
 ``file_bytes``. Those in a folder are opened by the tasks, under ``stored_as`` if there is such a
 column, and may have any size.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import Any, BinaryIO
+import uuid
+from collections.abc import Iterator
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,33 +30,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caseloom.functions.common import strings
 from caseloom.schema import LISTING_COLUMNS
 from caseloom.session import ship_with_tasks, spread
-from caseloom.sources.files import BATCH_BYTES, Folder, put_files, qualified
-from caseloom.sources.formats import CUTTERS, DAMAGE, Part, part_rows
-from caseloom.sources.scratch import materialize
+from caseloom.sources import csv_ranges
+from caseloom.sources.csv_ranges import Reading, read_header, survey_range
+from caseloom.sources.files import Extent, Folder, put_files, qualified
+from caseloom.sources.formats import DAMAGE, cells_at, csv_records, workbook_records
+from caseloom.sources.scratch import materialize, scratch_folder
 
 ship_with_tasks(__name__)
 
 PART_BYTES = 4 << 20
-ROWS_PER_BATCH = 10_000
+ROWS_PER_PART = 10_000
 
 FILE_COLUMNS = ("status", "problem", "sha256", "header", "n_rows")
 
-Opener = Callable[[], BinaryIO]
-
-_WHEREABOUTS = ("is_folder", "file_bytes", "stored_as")
-_INSPECTED = (
-    "status string, problem string, sha256 string, header array<string>, n_rows bigint, "
-    "row_no bigint, stored_as string, "
-    "part struct<places: array<int>, n_rows: bigint, start: bigint, end: bigint, content: binary>"
+# Where a file's bytes lie: so many, from that offset of the file of that name in the folder.
+_STORED = "is_folder boolean, name string, offset bigint, size bigint"
+# A piece is a CSV range, a sheet's row or a workbook's summary. ``places`` tells where in a record
+# each listing column stands, and is -1 for an absent one.
+_PIECE = (
+    "start bigint, status string, problem string, sha256 string, n_fields bigint, "
+    f"places array<int>, cells array<string>, {csv_ranges.SURVEY}"
 )
-_DECODED = "row_no bigint, " + ", ".join(f"{column} string" for column in LISTING_COLUMNS)
 
 
-def has_suffix(*suffixes: str) -> Column:
-    """Whether ``file_path`` ends in one of these suffixes, in any letter case."""
-    return F.col("file_path").rlike(rf"(?i)\.(?:{'|'.join(suffixes)})\z")
+def has_suffix(*suffixes: str, path: str = "file_path") -> Column:
+    """Whether a file's path ends in one of these suffixes, in any letter case."""
+    return F.col(path).rlike(rf"(?i)\.(?:{'|'.join(suffixes)})\z")
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
@@ -69,40 +75,35 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     return materialize(put_files(files, folder).select("names.*"))
 
 
-def audit_files(files: DataFrame, folder: str | None = None) -> DataFrame:
-    """One row per file, as ``file_summaries`` gives it, without decoding any data row."""
-    return _inspect(files, folder, PART_BYTES, with_parts=False).drop("row_no", "stored_as", "part")
+def audit_files(
+    files: DataFrame, folder: str | None = None, part_bytes: int = PART_BYTES, hashed: bool = False
+) -> DataFrame:
+    """One row per file, as ``file_summaries`` gives it. No CSV record but the header is parsed."""
+    pieces = _survey(*_locate(files, folder), part_bytes, hashed, with_rows=False)
+    return _summaries(_verdicts(csv_ranges.resolve(pieces)))
 
 
 def decode_files(
-    files: DataFrame, folder: str | None = None, part_bytes: int = PART_BYTES
+    files: DataFrame, folder: str | None = None, part_bytes: int = PART_BYTES, hashed: bool = True
 ) -> DataFrame:
     """Read every file by its suffix, keeping all columns of ``files`` but the content.
 
     Each file gives a summary, with ``row_no`` 0 and the ``FILE_COLUMNS``. Only a file whose status
-    is 'ok' also gives its data rows, from ``row_no`` 1.
-    """
-    inspected = _inspect(files, folder, part_bytes, with_parts=True)
-    kept = inspected.drop("row_no", "stored_as", "part").schema
-    schema = StructType([*kept, *StructType.fromDDL(_DECODED)])
-    location = folder and qualified(files.sparkSession, folder)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = location and Folder(location)
-        for batch in batches:
-            sources, numbers, records = [], [], []
-            for at, row_no in enumerate(batch["row_no"].to_pylist()):
-                rows = _rows_of(batch["part"][at].as_py(), root, batch["stored_as"][at].as_py())
-                sources += [at] * len(rows)
-                numbers += range(row_no, row_no + len(rows))
-                records += rows
-                if len(records) >= ROWS_PER_BATCH or at == batch.num_rows - 1:
-                    of_file = batch.select(kept.names).take(sources).columns
-                    cells = map(_empty_as_null, zip(*records))
-                    yield pa.record_batch([*of_file, pa.array(numbers), *cells], schema.names)
-                    sources, numbers, records = [], [], []
+    is 'ok' also gives its data rows, from ``row_no`` 1. ``part_bytes`` changes none of this.
 
-    return spread(inspected, *kept.names, "row_no").mapInArrow(decode, schema)
+    SHA-256 cannot be split, so it alone takes one task through a whole CSV file. Unless ``hashed``,
+    it is left null.
+    """
+    stored, location = _locate(files, folder)
+    pieces = materialize(_survey(stored, location, part_bytes, hashed, with_rows=True))
+    ranges = csv_ranges.resolve(pieces.where("not is_row").drop("cells"))
+    verdicts = _verdicts(ranges)
+    readable = verdicts.where(F.col("status") == "ok").select("file", "places")
+    parts = csv_ranges.whole_records(ranges).drop("places").join(readable, "file")
+    rows = _csv_rows(parts, location).union(_sheet_rows(pieces))
+    summaries = _summaries(verdicts).withColumn("row_no", F.lit(0).cast("bigint"))
+    cells = rows.select("file.*", "row_no", *LISTING_COLUMNS)
+    return summaries.unionByName(cells, allowMissingColumns=True)
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -115,86 +116,176 @@ def file_summaries(decoded: DataFrame) -> DataFrame:
     return decoded.where("row_no = 0").drop("row_no", *LISTING_COLUMNS)
 
 
-def _inspect(files: DataFrame, folder: str | None, part_bytes: int, with_parts: bool) -> DataFrame:
-    """Each file's summary, and each ``part`` of a readable one with its first ``row_no``."""
-    schema = StructType([*files.drop(*_WHEREABOUTS).schema, *StructType.fromDDL(_INSPECTED)])
+def survey_workbook(file: Extent, with_rows: bool) -> Iterator[dict[str, Any]]:
+    """A piece for each data row as soon as it is read, and last the workbook's summary."""
+    try:
+        records = workbook_records(file.whole())
+        summary, row_no = _header_fields(next(records, [])), 0
+        for row_no, cells in enumerate(cells_at(summary["places"], records), start=1):
+            if with_rows:
+                yield {"start": row_no, "cells": cells}
+        yield summary | {"if_plain": Reading(n_records=row_no + 1)}
+    except DAMAGE as damage:
+        yield {"problem": str(damage)}
+
+
+def _locate(files: DataFrame, folder: str | None) -> tuple[DataFrame, str]:
+    """Each ``file`` with where it is ``stored``, and the folder that this refers to.
+
+    The contents of an archive are laid end to end in a few scratch files, for any task to read.
+    """
+    spark, own_columns = files.sparkSession, files.drop("is_folder", "file_bytes", "stored_as")
+    location = qualified(spark, folder) if folder else scratch_folder(spark, "contents")
+    name = "stored_as" if "stored_as" in files.columns else "file_path"
+    given = [name] if folder else ["is_folder", "file_bytes"]
+    keyed = files.select(F.struct(*own_columns.columns).alias("file"), *given)
+    schema = StructType([keyed.schema["file"], *StructType.fromDDL(_STORED)])
     arrow_schema = to_arrow_schema(schema)
-    location = folder and qualified(files.sparkSession, folder)
 
-    def entries(file: dict[str, Any], root: Folder | None) -> Iterator[dict[str, Any]]:
-        name, content = file.get("stored_as", file["file_path"]), file.pop("file_bytes", None)
-        if root:
-            is_folder, opener = root.is_folder(name), partial(root.open, name)
-        else:
-            is_folder = file["is_folder"]
-            opener = None if content is None else partial(io.BytesIO, content)
-        summary, parts = _examine(file["file_path"], is_folder, opener, part_bytes)
-        yield file | summary | {"row_no": 0}
-        row_no = 1
-        for part in parts if with_parts else ():
-            if part.content is None and not root:
-                part = part._replace(content=content[part.start : part.end])
-            yield file | {"row_no": row_no, "stored_as": name, "part": part}
-            row_no += part.n_rows
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root, held, size = location and Folder(location), [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for entry in entries(file, root):
-                held.append(entry)
-                size += len(entry["part"].content or b"") if entry["row_no"] else 0
-                if len(held) >= ROWS_PER_BATCH or size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                    held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-
-    return files.mapInArrow(inspect, schema)
-
-
-def _examine(
-    path: str, is_folder: bool | None, opener: Opener | None, part_bytes: int
-) -> tuple[dict[str, Any], list[Part]]:
-    """One file's summary, and its parts if all of it can be read."""
+    def in_folder(root: Folder, batch: pa.RecordBatch) -> list:
+        kinds, sizes = zip(*map(root.describe, batch[name].to_pylist()))
+        return [kinds, batch[name], [0] * len(batch), sizes]
+
+    def in_archive(root: Folder, batch: pa.RecordBatch) -> list:
+        contents, pack = batch["file_bytes"].cast(pa.large_binary()), uuid.uuid4().hex
+        _, offsets, data = contents.buffers()
+        root.write(pack, data or b"")
+        starts = np.frombuffer(offsets, np.int64)[contents.offset :][: len(batch)]
+        return [batch["is_folder"], [pack] * len(batch), starts, pc.binary_length(contents)]
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, find = Folder(location), in_folder if folder else in_archive
+        for batch in filter(len, batches):
+            yield pa.record_batch([batch["file"], *find(root, batch)], schema=arrow_schema)
+
+    stored = F.struct(*schema.names[1:]).alias("stored")
+    return keyed.mapInArrow(locate, schema).select("file", stored), location
+
+
+def _survey(
+    stored: DataFrame, location: str, part_bytes: int, hashed: bool, with_rows: bool
+) -> DataFrame:
+    """The pieces of all files. A task hands them on in parts of bounded size, as they come."""
+    kind = F.when(has_suffix("csv", path="file.file_path"), "csv")
+    kind = kind.when(has_suffix("xlsx", "xls", path="file.file_path"), "workbook")
+    last_byte = F.greatest(F.when(kind == "csv", F.col("stored.size") - 1), F.lit(0))
+    start = F.explode(F.sequence(F.lit(0), last_byte, F.lit(part_bytes))).alias("start")
+    schema = StructType([*stored.schema, *StructType.fromDDL(_PIECE)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, part, size = Folder(location), [], 0
+        for work in (work for batch in batches for work in batch.to_pylist()):
+            for piece in _pieces_of(work, root, part_bytes, hashed, with_rows):
+                part.append(work | piece)
+                size += sum(map(len, filter(None, piece.get("cells", ()))))
+                if len(part) >= ROWS_PER_PART or size >= part_bytes:
+                    yield pa.RecordBatch.from_pylist(part, arrow_schema)
+                    part, size = [], 0
+        yield pa.RecordBatch.from_pylist(part, arrow_schema)
+
+    ranges = spread(stored.select("*", kind.alias("kind"), start), "file", "start")
+    return ranges.mapInArrow(survey, schema).withColumn("is_row", F.isnotnull("cells"))
+
+
+def _pieces_of(
+    work: dict[str, Any], root: Folder, part_bytes: int, hashed: bool, with_rows: bool
+) -> Iterator[dict[str, Any]]:
+    """What one range of a file gives. The first range also answers for the file as a whole."""
+    (is_folder, name, offset, size), start = work["stored"].values(), work["start"]
     if is_folder is not False:
-        return {"status": "not_a_file" if is_folder else "missing"}, []
-    digest = opener and _sha256(opener)
-    cut = CUTTERS.get(path.lower().rpartition(".")[2]) if "." in path else None
-    if cut is None or digest in (None, hashlib.sha256().hexdigest()):
-        return {"status": "empty" if cut else "unsupported", "sha256": digest}, []
-    try:
-        with opener() as source:
-            parts = list(cut(source, LISTING_COLUMNS, part_bytes))
-    except DAMAGE as damage:
-        return {"status": "unparsable", "sha256": digest, "problem": str(damage)}, []
-    if not parts:
-        return {"status": "empty", "sha256": digest}, []
-    header = [name for name, place in zip(LISTING_COLUMNS, parts[0].places) if place >= 0]
-    n_rows = sum(part.n_rows for part in parts)
-    return {"status": "ok", "sha256": digest, "header": header, "n_rows": n_rows}, parts
-
-
-def _sha256(opener: Opener) -> str:
-    digest = hashlib.sha256()
-    with opener() as source:
-        while block := source.read(1 << 20):
-            digest.update(block)
-    return digest.hexdigest()
-
-
-def _rows_of(fields: dict[str, Any] | None, root: Folder | None, name: str) -> list[tuple]:
-    """The cells of a part's rows; a summary has no part, and one row without cells."""
-    if fields is None:
-        return [("",) * len(LISTING_COLUMNS)]
-    part = Part(**fields)
-    if part.content is None:
-        with root.open(name) as source:
-            part = part._replace(content=source.read_at(part.end - part.start, part.start))
-    rows = part_rows(part)
-    if len(rows) != part.n_rows:
+        yield {"status": "not_a_file" if is_folder else "missing"}
+        return
+    with root.open(name) as source:
+        file = Extent(source, offset, size or 0)
+        if hashed and not start and size is not None:
+            yield {"start": -1, "sha256": file.sha256()}
+        if not work["kind"] or not size:
+            yield {"status": "empty" if work["kind"] else "unsupported"}
+        elif work["kind"] == "workbook":
+            yield from survey_workbook(file, with_rows)
+        else:
+            header = {} if start else _header_fields(read_header(file))
+            yield header | survey_range(file, start, start + part_bytes)
+
+
+def _header_fields(header: list[str | None]) -> dict[str, Any]:
+    places = [header.index(name) if name in header else -1 for name in LISTING_COLUMNS]
+    return {"n_fields": max(len(header), 1), "places": places}
+
+
+def _verdicts(ranges: DataFrame) -> DataFrame:
+    """Each ``file`` with the findings of all its resolved ranges folded into one."""
+    folded = ranges.groupBy("file").agg(
+        *(F.max(name).alias(name) for name in ("status", "sha256", "n_fields", "places", "width")),
+        F.min_by("problem", F.when(F.isnotnull("problem"), F.col("start"))).alias("problem"),
+        F.max_by("ends_quoted", "start").alias("ends_quoted"),
+        (F.sum("n_records") - 1).alias("n_rows"),
+    )
+    problem = F.coalesce(
+        "problem",
+        F.when(F.col("ends_quoted"), "the file ends inside a quoted field"),
+        F.when(F.col("width") > F.col("n_fields"), "a record has more fields than the header"),
+    )
+    outcome = F.when(F.isnotnull(problem), "unparsable").when(F.col("n_rows") > 0, "ok")
+    status = F.coalesce("status", outcome.otherwise("empty"))
+    return folded.withColumns({"problem": problem, "status": status})
+
+
+def _summaries(verdicts: DataFrame) -> DataFrame:
+    header = F.filter(strings(LISTING_COLUMNS), lambda _, at: F.get("places", at) >= 0)
+    is_ok = F.col("status") == "ok"
+    of_readable = {"header": F.when(is_ok, header), "n_rows": F.when(is_ok, F.col("n_rows"))}
+    return verdicts.withColumns(of_readable).select("file.*", *FILE_COLUMNS)
+
+
+def _csv_rows(parts: DataFrame, location: str) -> DataFrame:
+    """The ``file``, ``row_no`` and cells of the data records in some ranges of whole records."""
+    cells = ", ".join(f"{column} string" for column in LISTING_COLUMNS)
+    schema = StructType([parts.schema["file"], *StructType.fromDDL(f"row_no bigint, {cells}")])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = Folder(location)
+        for batch in batches:
+            sources, numbers, records, size = [], [], [], 0
+            for at, part in enumerate(batch.drop_columns("file").to_pylist()):
+                rows, next_row_no = _rows_of(part, root), part["records_before"] + part["n_records"]
+                sources += [at] * len(rows)
+                numbers += range(next_row_no - len(rows), next_row_no)
+                records += rows
+                size += part["end"] - part["first_record"]
+                if size >= PART_BYTES or at == len(batch) - 1:
+                    placed = batch["file"].take(sources), pa.array(numbers)
+                    columns = map(_empty_as_null, zip(*records))
+                    yield pa.record_batch([*placed, *columns], schema.names)
+                    sources, numbers, records, size = [], [], [], 0
+
+    end = F.coalesce("end", "stored.size").alias("end")
+    needed = ["file", "stored", "places", "first_record", end, "records_before", "n_records"]
+    with_data = parts.where("records_before + n_records > 1").select(*needed)
+    return spread(with_data, "file", "first_record").mapInArrow(decode, schema)
+
+
+def _rows_of(part: dict[str, Any], root: Folder) -> list[tuple[str, ...]]:
+    """The listing cells of a part's records, without the header."""
+    _, name, offset, size = part["stored"].values()
+    with root.open(name) as source:
+        content = Extent(source, offset, size).read(part["first_record"], part["end"])
+    rows = list(cells_at(part["places"], csv_records(content.decode())))
+    if len(rows) != part["n_records"]:
         raise OSError(f"{name} changed while it was being read")
-    return rows
+    return rows if part["records_before"] else rows[1:]
 
 
 def _empty_as_null(cells: tuple[str, ...]) -> pa.Array:
     column = pa.array(cells, pa.string())
     return pc.if_else(pc.equal(column, ""), None, column)
+
+
+def _sheet_rows(pieces: DataFrame) -> DataFrame:
+    """The ``file``, ``row_no`` and cells of the workbooks that could be read to their end."""
+    is_workbook = ~has_suffix("csv", path="file.file_path")
+    whole = pieces.where(is_workbook & F.isnotnull("n_fields"))
+    cells = [F.nullif(F.col("cells")[at], F.lit("")) for at in range(len(LISTING_COLUMNS))]
+    rows = pieces.where("is_row").join(whole, "file", "left_semi")
+    return spread(rows.select("file", "start", *cells), "file", "start")

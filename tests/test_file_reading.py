@@ -4,42 +4,143 @@ from __future__ import annotations
 
 import hashlib
 import io
+import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from caseloom.operators.admission import decode_deliveries
 from caseloom.queries import intake
 from caseloom.schema import CRITERIA_COLUMNS, REQUIRED_COLUMNS, TERMS
-from caseloom.sources import inbox
-from caseloom.sources.formats import DAMAGE, CsvRecords, workbook_records
+from caseloom.sources import csv_ranges, inbox
+from caseloom.sources.files import Extent
+from caseloom.sources.formats import DAMAGE, workbook_records
 from tests import plain_inbox
 from tests.support import bag, csv_file, report_row, table, values, workbook, workbook_file
 
+DIALECT = [
+    (b'\xef\xbb\xbf"a",b\r\n1,2\r\n', [["a", "b"], ["1", "2"]]),
+    (b'a,b\n"x,\r\n\ny","go ""no"""', [["a", "b"], ["x,\r\n\ny", 'go "no"']]),
+    (b'a,b\n5" high,c:\\\n', [["a", "b"], ['5" high', "c:\\"]]),
+    (b'\n\na,b\n\n1\n\r\n,\n""\n \n', [["a", "b"], ["1"], ["", ""], [""], [" "]]),
+    (b'a,b\r"x"y"z,2\r', [["a", "b"], ['xy"z', "2"]]),
+    (b'"x\n\n,y",a\n1,2', [["x\n\n,y", "a"], ["1", "2"]]),
+    ("a\nx\N{LINE SEPARATOR}\x0c\0y".encode(), [["a"], ["x\N{LINE SEPARATOR}\x0c\0y"]]),
+]
+LONG_FIELD = (b"a\n" + b"x" * 200_000, [["a"], ["x" * 200_000]])
+DAMAGED = [b'a,b\n1,"open\n', b'a\n"x""', b"a,b\n1,2,\n", b"a\nth\xe9\n", b'a,b\n1,"\n\n\n",3']
 
-@pytest.mark.parametrize(
-    ("content", "records"),
-    [
-        (b'\xef\xbb\xbf"a",b\r\n1,2\r\n', [["a", "b"], ["1", "2"]]),
-        (b'a,b\n"x,\r\n\ny","say ""no"""', [["a", "b"], ["x,\r\n\ny", 'say "no"']]),
-        (b'a,b\n5" tall,c:\\\n', [["a", "b"], ['5" tall', "c:\\"]]),
-        (b'\n\na,b\n\n1\n\r\n,\n""\n \n', [["a", "b"], ["1"], ["", ""], [""], [" "]]),
-        (b'a,b\r"x"y"z,2\r', [["a", "b"], ['xy"z', "2"]]),
-        ("a\nx\N{LINE SEPARATOR}\x0c\0y".encode(), [["a"], ["x\N{LINE SEPARATOR}\x0c\0y"]]),
-        pytest.param(b"a\n" + b"x" * 200_000, [["a"], ["x" * 200_000]], id="long field"),
-    ],
-)
-def test_csv_dialect(content, records):
-    assert list(CsvRecords(io.BytesIO(content))) == records
 
+def named(text: bytes) -> bytes:
+    """Letters a and b stand for two listing columns."""
+    return text.replace(b"a", b"safetyreportid").replace(b"b", b"serious")
 
-@pytest.mark.parametrize(
-    "content", [b'a,b\n1,"open\n', b'a\n"x""', b"a,b\n1,2,\n", b"a\ncaf\xe9\n"]
-)
-def test_damaged_csv_is_refused(content):
-    with pytest.raises(DAMAGE):
-        list(CsvRecords(io.BytesIO(content)))
+
+def plain_records(content: bytes) -> list[list[str]] | None:
+    """The dialect, one character at a time. None for a file that cannot be read."""
+    if content.decode(errors="ignore").encode() != content:
+        return None
+    records, state = [], "between records"
+    for character in content.decode("utf-8-sig"):
+        if state != "quoted" and character in "\r\n":
+            state = "between records"
+            continue
+        if state == "between records":
+            records.append([""])
+        if character == '"' and state not in ("plain", "closed"):
+            state = "closed" if state == "quoted" else "quoted"
+        elif character == "," and state != "quoted":
+            records[-1].append("")
+            state = "between fields"
+        else:
+            records[-1][-1] += character
+            is_doubled = (state, character) == ("closed", '"')
+            state = "quoted" if state == "quoted" or is_doubled else "plain"
+    too_wide = any(len(record) > len(records[0]) for record in records)
+    return None if state == "quoted" or too_wide else records
+
+
+def extent(content: bytes) -> Extent:
+    return Extent(pa.BufferReader(content), 0, len(content))
+
+
+def test_the_plain_reader_follows_the_dialect():
+    assert all(plain_records(content) == records for content, records in [*DIALECT, LONG_FIELD])
+    assert all(plain_records(content) is None for content in DAMAGED)
+
+
+@pytest.mark.parametrize("part_bytes", [1, 2, 7, inbox.PART_BYTES])
+def test_no_size_of_ranges_changes_a_row_or_a_status(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(csv_ranges, "STEP_BYTES", min(part_bytes + 2, 4096))
+    pick = random.Random(part_bytes)
+    tokens = [b'"', b'"', b'""', b",", b"\n", b"\n", b"\r", b"\r\n", b"x", "é".encode()]
+    openings = [b"a,b,c\n", b"\xef\xbb\xbf\r\n" + b'b,"\n",a,\r', b""]
+    bodies = [b"".join(pick.choices(tokens, k=n % 40)) for n in range(600)]
+    contents = [pick.choice(openings) + body for body in bodies]
+    contents += [content for content, _ in DIALECT] + DAMAGED + [LONG_FIELD[0]] * (part_bytes > 2)
+    files, summaries, rows = [], [], []
+    for number, content in enumerate(map(named, contents)):
+        path, records = f"{number:03}.csv", plain_records(content)
+        files.append({"file_path": path, "is_folder": False, "file_bytes": content})
+        header, *body = records or [[]]
+        status = "unparsable" if records is None else "ok" if body else "empty"
+        summaries.append((path, status, len(body) or None))
+        for row_no, record in enumerate(body, start=1):
+            cells = dict(zip(header, (cell or None for cell in record)))
+            rows.append((path, row_no, cells.get("safetyreportid"), cells.get("serious")))
+
+    archive = table(spark, "inbox_files", files)
+    decoded = inbox.data_rows(inbox.decode_files(archive, part_bytes=part_bytes))
+    assert values(decoded, "file_path", "row_no", "safetyreportid", "serious") == rows
+    audited = inbox.audit_files(archive, part_bytes=part_bytes)
+    assert values(audited, "file_path", "status", "n_rows") == summaries
+    assert min(Counter(status for _, status, _ in summaries).values()) > 20
+
+
+def test_a_fault_in_the_last_range_is_named_and_costs_the_file_all_its_rows(spark):
+    endings = {"a.csv": b'"open', "b.csv": b"1,2", "c.csv": b"\xff"}
+    files = [
+        {"file_path": path, "is_folder": False, "file_bytes": b"serious\n" * 1000 + ending}
+        for path, ending in endings.items()
+    ]
+    decoded = inbox.decode_files(table(spark, "inbox_files", files), part_bytes=500)
+    assert values(decoded, "file_path", "row_no", "problem") == [
+        ("a.csv", 0, "the file ends inside a quoted field"),
+        ("b.csv", 0, "a record has more fields than the header"),
+        ("c.csv", 0, "byte 8000 is not UTF-8"),
+    ]
+
+
+def test_a_range_and_the_header_each_read_only_their_own_bytes(monkeypatch):
+    file, read, spans = extent(csv_file([report_row()] * 5000)), Extent.read, []
+    monkeypatch.setattr(Extent, "read", lambda *given: spans.extend(given[1:]) or read(*given))
+    assert csv_ranges.read_header(file)[0] == "safetyreportid"
+    assert max(spans) <= 2 * csv_ranges.STEP_BYTES
+    spans.clear()
+    csv_ranges.survey_range(file, 100_000, 110_000)
+    assert (min(spans), max(spans)) == (99_999, 110_000 + csv_ranges.STEP_BYTES)
+
+
+def test_a_sheet_is_passed_on_row_by_row_and_damage_at_its_end_withdraws_them(spark):
+    row = "<row><c><is><t>serious</t></is></c></row>"
+    whole, damaged = workbook(row * 30_000), workbook(row * 30_000 + "<row>")
+    tracemalloc.start()
+    kinds = Counter(min(piece) for piece in inbox.survey_workbook(extent(damaged), with_rows=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == {"cells": 29_999, "problem": 1} and peak < 1 << 20
+
+    contents = {"whole.xlsx": whole, "damaged.xlsx": damaged}
+    files = [{"file_path": p, "is_folder": False, "file_bytes": c} for p, c in contents.items()]
+    decoded = inbox.decode_files(table(spark, "inbox_files", files))
+    assert values(decoded.groupBy("file_path", "status").count()) == [
+        ("damaged.xlsx", "unparsable", 1),
+        ("whole.xlsx", None, 29_999),
+        ("whole.xlsx", "ok", 1),
+    ]
 
 
 def test_workbook_cells_keep_their_places_and_digits():
@@ -129,7 +230,7 @@ def test_a_large_file_is_decoded_by_several_tasks(spark, tmp_path, source, name)
     found = values(inbox.data_rows(decoded), "row_no", "safetyreportid", TERMS, "task")
     assert [row[:3] for row in found] == [(n, str(n), cells[n % 4]) for n in range(1, 2001)]
     assert len({row[3] for row in found}) > 4
-    for summaries in (inbox.file_summaries(decoded), inbox.audit_files(*given)):
+    for summaries in (inbox.file_summaries(decoded), inbox.audit_files(*given, hashed=True)):
         summary = ("ok", hashlib.sha256(content).hexdigest(), 2000)
         assert values(summaries, "status", "sha256", "n_rows") == [summary]
 
