@@ -48,6 +48,16 @@ def demographic_labels() -> dict[str, Column]:
     }
 
 
+def case_labels() -> dict[str, Column]:
+    """A case's label in each of ``CASE_TALLIES``; null where it does not count."""
+    return {
+        **demographic_labels(),
+        "month": year_month(F.col("received_date")),
+        "seriousness": F.col("seriousness"),
+        "expedited": F.col("expedited"),
+    }
+
+
 def case_totals(cases: DataFrame, datasets: DataFrame) -> DataFrame:
     """Headline counts, the serious share and the reporting period of each of ``datasets``."""
     totals = cases.groupBy("dataset_id").agg(
@@ -180,24 +190,18 @@ def report_figures(
             F.max("last_date").alias("period_end"),
         )
     )
-    return (
-        spread(datasets, "dataset_id")
-        .join(gathered, "dataset_id", "left")
-        .withColumns(_tallies())
-        .withColumns(_case_counts())
-        .drop("_counts")
-    )
+    joined = spread(datasets, "dataset_id").join(gathered, "dataset_id", "left")
+    return figures_of(joined, _tallies()).drop("_counts")
+
+
+def figures_of(datasets: DataFrame, tallies: dict[str, Column]) -> DataFrame:
+    """Add a column for each of ``TALLIES``, and the four case counts that follow from them."""
+    return datasets.withColumns(tallies).withColumns(_case_counts())
 
 
 def _case_label_counts(cases: DataFrame) -> DataFrame:
     """Cases per ``label`` of each ``tally``, which is given as its place in ``TALLIES``."""
-    labels = {
-        **demographic_labels(),
-        "month": year_month(F.col("received_date")),
-        "seriousness": F.col("seriousness"),
-        "expedited": F.col("expedited"),
-    }
-    in_each_tally = F.posexplode(F.array(*(labels[name] for name in CASE_TALLIES)))
+    in_each_tally = F.posexplode(F.array(*map(case_labels().get, CASE_TALLIES)))
     return (
         cases.select("dataset_id", "received_date", in_each_tally.alias("tally", "label"))
         .where("label is not null")

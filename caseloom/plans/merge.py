@@ -43,7 +43,8 @@ def merge_deliveries(deliveries: DataFrame, inbox: DataFrame | str, store: Store
         rows = rows.withColumns({"row_order": F.col("row_no"), "change_type": F.lit("new")})
         versions = case_versions(rows, DELIVERY, "change_type")
         stored_first = F.struct(F.col("change_type") == "new", DELIVERY, "row_order")
-        touched = merge_versions(store.with_stored(versions, CASES), stored_first)
+        known = store.read(CASES, matching=versions.select(*CASE_KEY).distinct())
+        touched = merge_versions(versions.unionByName(known), stored_first)
         changes = {"new": "inserted", "unchanged": "updated"}
         commit.write(CASES, touched.replace(changes, subset="change_type"))
     return store.read(CASES).where(F.col("change_type") != "unchanged")

@@ -11,7 +11,7 @@ from caseloom.sources.scratch import scratch_folder
 from caseloom.sources.store import Store, scratch_store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.sources.watching import WatchedFolder
-from caseloom.streaming import cases, deliveries, intake, review
+from caseloom.streaming import cases, deliveries, intake, review, tallies
 from caseloom.streaming.runtime import per_batch, replay
 
 
@@ -28,14 +28,14 @@ def stream_inbox_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     announced, files = replay(tables["deliveries"]), _unpacked_inbox(tables["inbox_files"], store)
     job = deliveries.maintain_evidence(announced, files, tables.listing, tables["datasets"], store)
     job.catch_up()
-    return deliveries.current_evidence(store).drop("provenance")
+    return tallies.current_evidence(store).drop("provenance")
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's accepted and quarantined rows, and whether it is valid."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
     intake.validate_rows(replay(tables["line_listing"]), store).catch_up()
-    return store.read(intake.VALIDITY)
+    return intake.dataset_validity(store)
 
 
 def stream_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_top_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Warehouse(spark, data_dir), scratch_store(spark)
     rows = replay(tables["line_listing"])
     cases.maintain_top_reactions(rows, tables["datasets"], store).catch_up()
-    return store.read(cases.LEADING_TERMS)
+    return cases.quarterly_leaders(store)
 
 
 def stream_expedited_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,30 @@
-"""A job's output tables: plain Parquet folders that become visible together.
+"""A job's output: Parquet tables, partitioned by the commit that wrote their rows.
 
-Each run or micro-batch writes new folders and then one small marker that lists everything
-visible. A stop before the marker changes nothing, and no stored file is rewritten or removed.
-A store takes one writer at a time.
+A run or micro-batch claims the next number with an empty marker, writes ``<table>/commit_no=<n>``
+for each of its tables, and then fills the marker in. Readers filter out the partitions of markers
+that are still empty, so a stop changes nothing. No file is ever rewritten or removed, and a store
+takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import copy
-import json
-import uuid
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseloom.operators.groups import only_for
-from caseloom.session import side_by_side, task_count
+from caseloom.operators.groups import first_row, only_for
+from caseloom.session import side_by_side
 from caseloom.sources.files import Folder, qualified
-from caseloom.sources.scratch import scratch_folder, write_shelves, write_table
+from caseloom.sources.scratch import scratch_folder, write_table
 
 COMMIT_NO = "commit_no"
-MAX_FOLDERS_PER_BUCKET = 32
 
-_MARKER = "_commits/{:012d}.json"
+_MARKERS = "_commits"
 _PLACE_IN_FILE = "_place_in_file"
 
 
@@ -38,29 +34,11 @@ class Table:
 
     By default rows are appended. With a ``key``, a row replaces the earlier row of that key.
     With an ``owner``, rows last until their key's row in the owner table is replaced.
-
-    A table that is looked up in every micro-batch names a column to ``bucket_by``, which must be
-    the same in all rows of a key. Lookups and compaction then only touch the buckets concerned.
     """
 
     name: str
     key: tuple[str, ...] = ()
     owner: Table | None = None
-    bucket_by: str | None = None
-
-
-@dataclass
-class Marker:
-    """What a store holds as of one commit: each table's folders and schema.
-
-    ``n_buckets`` follows the shuffle width of the first commit and never changes.
-    """
-
-    commit_no: int = 0
-    batch_id: int = -1
-    n_buckets: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    schemas: dict[str, dict] = field(default_factory=dict)
 
 
 class Store:
@@ -69,105 +47,97 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.location = qualified(spark, folder)
-        self._newest = Marker()
+        self._schemas: dict[Table, StructType] = {}
+
+    def below(self, name: str) -> Store:
+        """A store of its own in a subfolder, for a further writer."""
+        return Store(self.spark, f"{self.location}/{name}")
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written to."""
-        return table.name in self._marker().folders
+        return self._n_writes(table, self._markers()) > 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been committed."""
-        return batch_id <= self._marker().batch_id
+        return batch_id <= self._batch_id(_newest(self._markers()))
 
-    def read(
-        self, table: Table, matching: DataFrame | None = None, roughly: bool = False
-    ) -> DataFrame:
-        """The table's current rows; with ``matching``, only those with its key values.
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; with ``matching``, only those with its values."""
+        return self._current(table, self._markers(), matching).drop(COMMIT_NO)
 
-        ``roughly`` saves the join, and leaves out only the buckets that cannot hold such rows.
-        """
-        return _current(self, self._marker(), table, matching, roughly).drop(COMMIT_NO)
+    def stream(self, table: Table, schema: str) -> DataFrame:
+        """All rows as they are written. Those of a commit that had to be made again come twice."""
+        Folder(self.location).create(table.name)
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.location}/{table.name}")
 
     def unseen(self, rows: DataFrame, table: Table, on: list[str]) -> DataFrame:
         """Those of ``rows`` that the table has nothing for yet."""
         return rows.join(self.read(table), on, "left_anti") if self.has(table) else rows
 
-    def with_stored(self, rows: DataFrame, table: Table) -> DataFrame:
-        """``rows`` and the stored rows that have the same keys, ready to be merged."""
-        if not self.has(table):
-            return rows
-        return rows.unionByName(self.read(table, matching=rows.select(*table.key).distinct()))
-
     @contextmanager
     def commit(self, batch_id: int = -1) -> Iterator[Commit]:
         """Collect writes and make them visible together, unless the block raises."""
-        marker = copy.deepcopy(self._marker())
-        marker.commit_no += 1
-        marker.n_buckets = marker.n_buckets or task_count(self.spark)
-        marker.batch_id = max(marker.batch_id, batch_id)
-        yield Commit(self, marker)
-        if self._marker().commit_no >= marker.commit_no:
+        folder, markers = Folder(self.location), self._markers()
+        number, before = max(markers, default=0) + 1, _newest(markers)
+        folder.write(f"{_MARKERS}/{number}", b"")
+        yield Commit(self.location, number, self._schemas)
+        if _newest(self._markers()) != before:
             raise RuntimeError(f"another job wrote to {self.location} meanwhile; run again")
-        content = json.dumps(asdict(marker)).encode()
-        Folder(self.location).write(_MARKER.format(marker.commit_no), content)
-
-    def _marker(self) -> Marker:
-        """The newest marker. Their numbers have no gaps, so it is found without listing them."""
-        folder, number, stride = Folder(self.location), self._newest.commit_no, 1
-        while stride:
-            if folder.is_folder(_MARKER.format(number + stride)) is None:
-                stride //= 2
-            else:
-                number, stride = number + stride, 2 * stride
-        if number != self._newest.commit_no:
-            self._newest = Marker(**json.loads(folder.read(_MARKER.format(number))))
-        return self._newest
+        folder.write(f"{_MARKERS}/{number}", b"%d" % max(batch_id, self._batch_id(before)))
 
+    def _markers(self) -> dict[int, bool]:
+        """For each number that was claimed, whether its commit is done."""
+        sizes = Folder(self.location).sizes(_MARKERS)
+        return {int(name): bool(size) for name, size in sizes.items() if name.isdigit()}
 
-class Commit:
-    """Writes that are not visible yet."""
+    def _batch_id(self, number: int) -> int:
+        return int(Folder(self.location).read(f"{_MARKERS}/{number}")) if number else -1
 
-    def __init__(self, store: Store, marker: Marker) -> None:
-        self._store = store
-        self._marker = marker
+    def _n_writes(self, table: Table, markers: dict[int, bool]) -> int:
+        partitions = Folder(self.location).sizes(table.name)
+        return sum(done and f"{COMMIT_NO}={n}" in partitions for n, done in markers.items())
 
-    def read(
-        self, table: Table, matching: DataFrame | None = None, roughly: bool = False
+    def _current(
+        self, table: Table, markers: dict[int, bool], matching: DataFrame | None = None
     ) -> DataFrame:
-        """What ``Store.read`` will give once this commit is visible."""
-        return _current(self._store, self._marker, table, matching, roughly).drop(COMMIT_NO)
+        n_writes, number = self._n_writes(table, markers), F.col(COMMIT_NO)
+        if not n_writes:
+            raise LookupError(f"{self.location} has no table {table.name}")
+        path = f"{self.location}/{table.name}"
+        stored = self.spark.read.load(path, "parquet", self._schemas.get(table))
+        unfinished = [n for n, done in markers.items() if not done]
+        rows = stored.withColumn(_PLACE_IN_FILE, stored.metadataColumn("_metadata")["row_index"])
+        rows = rows.where((number <= _newest(markers)) & ~number.isin(unfinished))
+        if matching is not None and table.key and set(table.key) <= set(matching.columns):
+            rows = rows.join(matching, matching.columns, "left_semi")
+        elif matching is not None:
+            rows = only_for(rows, matching, matching.columns, _PLACE_IN_FILE)
+        if table.owner and self._n_writes(table.owner, markers) > 1:
+            owners = self._current(table.owner, markers)
+            rows = only_for(rows, owners, [*table.owner.key, COMMIT_NO], _PLACE_IN_FILE)
+        if table.key and n_writes > 1:
+            rows = first_row(rows, table.key, [number.desc()])
+        return rows.select(*stored.columns)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """Writes that are not visible yet."""
+
+    location: str
+    number: int
+    schemas: dict[Table, StructType]
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and return them as read from storage.
-
-        Each bucket of a keyed table that has gathered too many folders is compacted into one.
-        """
-        added = self._add(table, rows.withColumn(COMMIT_NO, F.lit(self._marker.commit_no)))
-        folders = self._marker.folders[table.name]
-        per_bucket = Counter(map(_bucket_of, folders))
-        full = {bucket for bucket, n in per_bucket.items() if n > MAX_FOLDERS_PER_BUCKET}
-        if table.key and full:
-            crowded = [folder for folder in folders if _bucket_of(folder) in full]
-            folders[:] = [folder for folder in folders if _bucket_of(folder) not in full]
-            self._add(table, _newest(_scan(self._store, self._marker, table, crowded), table))
-        return _scan(self._store, self._marker, table, added).drop(COMMIT_NO)
+        """Add ``rows`` to a table, once per commit, and return them as read from storage."""
+        self.schemas[table] = rows.schema
+        return write_table(rows, f"{self.location}/{table.name}/{COMMIT_NO}={self.number}")
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """``write`` for several tables that do not depend on each other, side by side."""
         writes = [partial(self.write, table, rows) for table, rows in tables.items()]
-        return side_by_side(self._store.spark, *writes)
-
-    def _add(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/{self._marker.commit_no:012d}-{uuid.uuid4().hex}"
-        path, added = f"{self._store.location}/{folder}", [folder]
-        if table.bucket_by:
-            shelves = write_shelves(rows, _bucket(table, self._marker), path)
-            added = [f"{folder}/{shelf}" for shelf in shelves]
-        else:
-            write_table(rows, path)
-        self._marker.folders.setdefault(table.name, []).extend(added)
-        self._marker.schemas[table.name] = rows.schema.jsonValue()
-        return added
+        return side_by_side(next(iter(tables.values())).sparkSession, *writes)
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -175,53 +145,5 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def _current(
-    store: Store,
-    marker: Marker,
-    table: Table,
-    matching: DataFrame | None = None,
-    roughly: bool = False,
-) -> DataFrame:
-    if table.name not in marker.folders:
-        raise LookupError(f"{store.location} has no table {table.name}")
-    folders = marker.folders[table.name]
-    if folders and matching is not None and table.bucket_by in matching.columns:
-        buckets = matching.select(_bucket(table, marker)).distinct().collect()
-        touched = {None, *(bucket for [bucket] in buckets)}
-        folders = [folder for folder in folders if _bucket_of(folder) in touched]
-    stored = _scan(store, marker, table, folders)
-    rows = stored.withColumn(_PLACE_IN_FILE, stored.metadataColumn("_metadata")["row_index"])
-    if matching is not None and not roughly:
-        rows = _matched(rows, table, matching)
-    if table.owner and marker.commit_no > 1:
-        owners = _current(store, marker, table.owner)
-        rows = only_for(rows, owners, [*table.owner.key, COMMIT_NO], _PLACE_IN_FILE)
-    n_writes = len({folder.split("/")[1] for folder in folders})
-    return (_newest(rows, table) if table.key and n_writes > 1 else rows).select(*stored.columns)
-
-
-def _matched(rows: DataFrame, table: Table, matching: DataFrame) -> DataFrame:
-    """A lookup by less than the table's key may find any number of rows, so it is salted."""
-    if table.key and set(table.key) <= set(matching.columns):
-        return rows.join(matching, matching.columns, "left_semi")
-    return only_for(rows, matching, matching.columns, _PLACE_IN_FILE)
-
-
-def _scan(store: Store, marker: Marker, table: Table, folders: list[str]) -> DataFrame:
-    reader = store.spark.read.schema(StructType.fromJson(marker.schemas[table.name]))
-    return reader.parquet(*(f"{store.location}/{folder}" for folder in folders))
-
-
-def _newest(rows: DataFrame, table: Table) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(COMMIT_NO)))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
-def _bucket(table: Table, marker: Marker) -> Column:
-    return F.pmod(F.xxhash64(F.col(table.bucket_by).cast("string")), marker.n_buckets)
-
-
-def _bucket_of(folder: str) -> int | None:
-    """The bucket that a stored folder holds; None if it may hold any."""
-    _, is_shelf, bucket = folder.partition("=")
-    return int(bucket) if is_shelf else None
+def _newest(markers: dict[int, bool]) -> int:
+    return max((number for number, done in markers.items() if done), default=0)

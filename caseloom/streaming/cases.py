@@ -17,19 +17,18 @@ from caseloom.operators.metrics import is_expedited, is_serious, leading_terms
 from caseloom.operators.portfolio import with_product
 from caseloom.schema import CASE_KEY
 from caseloom.sources.store import Commit, Store, Table
+from caseloom.streaming.first_rows import first_row_moves
 from caseloom.streaming.runtime import StreamingJob
 
 REPORTING_DEADLINE_DAYS = 15
 
 _QUARTER = ["product_name", "quarter_start"]
 
-CASES = Table("current_cases", key=tuple(CASE_KEY), bucket_by="dataset_id")
-MONTHLY_COUNTS = Table("monthly_counts", key=("dataset_id", "year_month"), bucket_by="dataset_id")
-ALERTS = Table("expedited_alerts", key=tuple(CASE_KEY), bucket_by="dataset_id")
-TERM_COUNTS = Table("quarterly_term_counts", key=(*_QUARTER, "term"), bucket_by="product_name")
-LEADING_TERMS = Table(
-    "quarterly_leading_terms", key=(*_QUARTER, "rank_no"), bucket_by="product_name"
-)
+CASES = Table("current_cases", key=tuple(CASE_KEY))
+MONTHLY_COUNTS = Table("monthly_counts", key=("dataset_id", "year_month"))
+ALERTS = Table("expedited_alerts", key=tuple(CASE_KEY))
+TERM_COUNTS = Table("quarterly_term_counts", key=(*_QUARTER, "term"))
+CONTENDERS = Table("quarterly_contenders", key=(*_QUARTER, "term"))
 
 
 def maintain_case_table(rows: DataFrame, store: Store) -> StreamingJob:
@@ -39,23 +38,27 @@ def maintain_case_table(rows: DataFrame, store: Store) -> StreamingJob:
 
 
 def maintain_monthly_cases(rows: DataFrame, store: Store) -> StreamingJob:
-    """Keep ``CASES`` and their monthly counts current.
+    """Keep ``MONTHLY_COUNTS`` current.
 
-    A changed case is taken out of the month it stood in and put into the one it stands in now, so
-    nothing is ever recounted.
+    A case whose first row is displaced is taken out of the month it stood in and put into the one
+    it stands in now. Both rows come from the case's state, so nothing is read back or recounted.
     """
-
-    def handle(changed: DataFrame, commit: Commit) -> None:
-        changed = commit.write(CASES, changed)
-        moves = _in_months(changed, sign=1)
-        if store.has(CASES):
-            before = store.read(CASES, matching=changed.select(*CASE_KEY))
-            moves = moves.unionByName(_in_months(before, sign=-1))
-        counts = store.with_stored(moves, MONTHLY_COUNTS).groupBy(*MONTHLY_COUNTS.key)
-        sums = [F.sum(name).alias(name) for name in ("n_cases", "n_serious", "n_expedited")]
-        commit.write(MONTHLY_COUNTS, counts.agg(*sums))
-
-    return StreamingJob(merge_versions(case_versions(rows)), store, handle)
+    versions = normalized(identified(rows)).select(
+        *CASE_KEY,
+        "row_order",
+        year_month(F.col("received_date")).alias("year_month"),
+        F.lit(1).alias("n_cases"),
+        is_serious().cast("int").alias("n_serious"),
+        is_expedited().cast("int").alias("n_expedited"),
+    )
+    names = ("n_cases", "n_serious", "n_expedited")
+    counts = (
+        first_row_moves(versions, ["row_order"])
+        .where(F.isnotnull("year_month"))
+        .groupBy(*MONTHLY_COUNTS.key)
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in names))
+    )
+    return StreamingJob(counts, store, lambda months, commit: commit.write(MONTHLY_COUNTS, months))
 
 
 def monthly_cases(store: Store) -> DataFrame:
@@ -76,9 +79,9 @@ def raise_expedited_alerts(rows: DataFrame, store: Store) -> StreamingJob:
 
 
 def maintain_top_reactions(rows: DataFrame, datasets: DataFrame, store: Store) -> StreamingJob:
-    """Keep each product's term counts and ``LEADING_TERMS`` per quarter of issue current.
+    """Keep each product's term counts per quarter of issue current, and its ``CONTENDERS``.
 
-    Counts only grow, so the new leaders are among the old ones and the terms that just changed.
+    Counts only grow, so a leader was among the best of the terms that changed when it last did.
     """
     counts = (
         term_rows(with_product(rows.where(F.isnotnull("report_date")), datasets))
@@ -88,25 +91,12 @@ def maintain_top_reactions(rows: DataFrame, datasets: DataFrame, store: Store) -
     )
 
     def handle(changed: DataFrame, commit: Commit) -> None:
-        contenders = commit.write(TERM_COUNTS, changed)
-        if store.has(LEADING_TERMS):
-            leaders = store.read(LEADING_TERMS, matching=contenders.select(*_QUARTER).distinct())
-            contenders = (
-                contenders.unionByName(leaders.drop("rank_no"))
-                .groupBy(*TERM_COUNTS.key)
-                .agg(F.max("n_reactions").alias("n_reactions"))
-            )
-        commit.write(LEADING_TERMS, leading_terms(contenders, _QUARTER))
+        best = leading_terms(commit.write(TERM_COUNTS, changed), _QUARTER)
+        commit.write(CONTENDERS, best.drop("rank_no"))
 
     return StreamingJob(counts, store, handle)
 
 
-def _in_months(cases: DataFrame, sign: int) -> DataFrame:
-    """What each dated case adds to its month's counts, or with ``sign`` -1 takes from them."""
-    return cases.where(F.isnotnull("received_date")).select(
-        "dataset_id",
-        year_month(F.col("received_date")).alias("year_month"),
-        F.lit(sign).alias("n_cases"),
-        (is_serious().cast("int") * sign).alias("n_serious"),
-        (is_expedited().cast("int") * sign).alias("n_expedited"),
-    )
+def quarterly_leaders(store: Store) -> DataFrame:
+    """The ranked leading terms of each product and quarter."""
+    return leading_terms(store.read(CONTENDERS), _QUARTER)

@@ -20,7 +20,7 @@ LANDED_FILES = Table("landed_files")
 
 ACCEPTED_ROWS = Table("accepted_rows")
 QUARANTINED_ROWS = Table("quarantined_rows")
-VALIDITY = Table("dataset_validity", key=("dataset_id",), bucket_by="dataset_id")
+ROUTED_COUNTS = Table("routed_counts")
 
 
 def ingest_files(inbox: WatchedFolder, store: Store) -> StreamingJob:
@@ -53,7 +53,7 @@ def landed_files(store: Store) -> DataFrame:
 
 
 def validate_rows(rows: DataFrame, store: Store) -> StreamingJob:
-    """Route each row to the accepted or the quarantine table, and keep ``VALIDITY`` current."""
+    """Route each row to the accepted or the quarantine table, and count what each batch adds."""
     checks = checks_for(require_listing(rows), ERROR)
     offends, failed_checks = fails_any(checks), F.array_compact(failures(checks))
 
@@ -65,20 +65,25 @@ def validate_rows(rows: DataFrame, store: Store) -> StreamingJob:
             }
         )
         added = _counted(accepted, bad=False).unionByName(_counted(quarantined, bad=True))
-        totals = store.with_stored(added, VALIDITY).groupBy("dataset_id")
-        commit.write(
-            VALIDITY,
-            totals.agg(
-                F.sum("n_accepted").alias("n_accepted"),
-                F.sum("n_quarantined").alias("n_quarantined"),
-                F.min("first_bad_row").alias("first_bad_row"),
-                F.bool_and("is_valid").alias("is_valid"),
-            ),
-        )
+        commit.write(ROUTED_COUNTS, _totals(added))
 
     return StreamingJob(rows, store, handle)
 
 
+def dataset_validity(store: Store) -> DataFrame:
+    """Each dataset's accepted and quarantined rows so far, and whether it is valid."""
+    return _totals(store.read(ROUTED_COUNTS))
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("dataset_id").agg(
+        F.sum("n_accepted").alias("n_accepted"),
+        F.sum("n_quarantined").alias("n_quarantined"),
+        F.min("first_bad_row").alias("first_bad_row"),
+        F.bool_and("is_valid").alias("is_valid"),
+    )
+
+
 def _counted(rows: DataFrame, bad: bool) -> DataFrame:
     return rows.select(
         "dataset_id",

@@ -9,27 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.config import ClaimRule, Section
-from caseloom.functions.common import epoch_micros, or_else
+from caseloom.functions.common import epoch_micros
 from caseloom.operators import review
 from caseloom.operators.grounding import judge_drafts
 from caseloom.operators.groups import salted_join
-from caseloom.schema import SECTION_KEY
+from caseloom.schema import ENTRY_COLUMNS, SECTION_KEY
 from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Commit, Store, Table
 from caseloom.streaming.runtime import StreamingJob
 
 REVIEW_DEADLINE = datetime.timedelta(hours=72)
 
-REVIEW_EFFECTS = Table("review_effects", key=tuple(SECTION_KEY), bucket_by="dataset_id")
+REVIEW_EFFECTS = Table("review_effects", key=tuple(SECTION_KEY))
 REFUSED_COMMANDS = Table("refused_commands", key=("event_id",))
 
 DRAFT_VERDICTS = Table("draft_verdicts")
 UNCHECKED_DRAFTS = Table("unchecked_drafts")
-SECTION_VERDICTS = Table("section_verdicts", key=tuple(SECTION_KEY), bucket_by="dataset_id")
+SECTION_TALLIES = Table("section_tallies")
 
-_SLOT = (*SECTION_KEY, "slot")
-COMMAND_SPANS = Table("command_spans", key=_SLOT, bucket_by="dataset_id")
-DRAFT_DEADLINES = Table("draft_deadlines", key=(*_SLOT, "draft_id"), bucket_by="dataset_id")
+TIMELINE = Table("review_timeline")
+DRAFT_DEADLINES = Table("draft_deadlines", key=("draft_id",))
+
+_SLOT = [*SECTION_KEY, "slot"]
+_DRAFT = ["draft_id", *SECTION_KEY, "due_date"]
+_MOMENTS = (
+    "dataset_id bigint, section_name string, slot bigint, draft_id bigint, due_date date, "
+    "first_at bigint, last_at bigint"
+)
 
 
 def maintain_review_state(
@@ -40,17 +46,24 @@ def maintain_review_state(
     Each stored value carries the id of the command that set it, so a late or repeated command can
     never override a newer one.
     """
+    effects = review.command_effects(review.accepted_commands(events, sections))
+    judged = events.withColumn("reason", review.refusal(sections))
+    refused = judged.where(F.isnotnull("reason")).select(F.struct("*").alias("refused"))
+    latest = (
+        effects.unionByName(refused, allowMissingColumns=True)
+        .groupBy(*SECTION_KEY, "refused")
+        .agg(*(F.max(name).alias(name) for name in ENTRY_COLUMNS))
+    )
 
-    def handle(batch: DataFrame, commit: Commit) -> None:
-        effects = review.command_effects(review.accepted_commands(batch, sections))
+    def handle(changed: DataFrame, commit: Commit) -> None:
         commit.write_all(
             {
-                REVIEW_EFFECTS: review.latest_effects(store.with_stored(effects, REVIEW_EFFECTS)),
-                REFUSED_COMMANDS: review.refused_commands(batch, sections),
+                REVIEW_EFFECTS: changed.where(F.isnull("refused")).drop("refused"),
+                REFUSED_COMMANDS: changed.where(F.isnotnull("refused")).select("refused.*"),
             }
         )
 
-    return StreamingJob(events, store, handle)
+    return StreamingJob(latest, store, handle, reads_once=False)
 
 
 def review_entries(store: Store) -> DataFrame:
@@ -62,7 +75,7 @@ def review_entries(store: Store) -> DataFrame:
 def check_drafts(
     drafts: DataFrame, grounds: DataFrame, rules: Sequence[ClaimRule], store: Store
 ) -> StreamingJob:
-    """Store a verdict for each draft as it comes, and keep each section's tally and latest verdict.
+    """Store a verdict for each draft as it comes, and each batch's tally per section.
 
     ``grounds`` are computed once, when this is called.
     """
@@ -87,22 +100,14 @@ def check_drafts(
             (~F.col("passed")).cast("int").alias("n_failed"),
             latest.alias("latest"),
         )
-        sections = store.with_stored(added, SECTION_VERDICTS).groupBy(*SECTION_KEY)
-        commit.write(
-            SECTION_VERDICTS,
-            sections.agg(
-                F.sum("n_drafts").alias("n_drafts"),
-                F.sum("n_failed").alias("n_failed"),
-                F.max("latest").alias("latest"),
-            ),
-        )
+        commit.write(SECTION_TALLIES, _per_section(added))
 
     return StreamingJob(drafts, store, handle)
 
 
 def section_verdicts(store: Store) -> DataFrame:
     """Per section, how many drafts came and failed, and the verdict on the current one."""
-    sections = store.read(SECTION_VERDICTS)
+    sections = _per_section(store.read(SECTION_TALLIES))
     return sections.select(*SECTION_KEY, "n_drafts", "n_failed", "latest.*").drop("generated_at")
 
 
@@ -115,10 +120,9 @@ def watch_review_deadlines(
 ) -> StreamingJob:
     """Track for each draft whether any command was given within ``deadline`` of it.
 
-    Time is cut into slots as long as the deadline, and only the first and last command of each
-    slot are kept. A draft's period covers the end of its own slot and the start of the next, so two
-    lookups settle it, however many drafts and commands its section has. A batch reads only the
-    slots beside its own drafts and commands.
+    Time is cut into slots as long as the deadline. A draft's period covers the end of its own slot
+    and the start of the next, so of a batch's commands only the first and last of each slot matter.
+    These and the drafts make the ``TIMELINE``, which a second stream joins with itself.
     """
     length = deadline // datetime.timedelta(microseconds=1)
     drafted = review.usable_drafts(drafts, sections).select(
@@ -135,45 +139,41 @@ def watch_review_deadlines(
     slot = F.col("at") - F.pmod("at", F.lit(length))
     timeline = drafted.unionByName(acted, allowMissingColumns=True).withColumn("slot", slot)
 
-    def slots_of(rows: DataFrame, also: int) -> DataFrame:
-        both = F.explode(F.array("slot", F.col("slot") + also * length))
-        return rows.select(*SECTION_KEY, both.alias("slot")).distinct()
-
     def handle(batch: DataFrame, commit: Commit) -> None:
-        moments = batch.where(F.isnull("draft_id")).select(
-            *_SLOT, F.col("at").alias("first_at"), F.col("at").alias("last_at")
-        )
-        spans = store.with_stored(moments, COMMAND_SPANS).groupBy(*_SLOT)
-        changed_spans = commit.write(
-            COMMAND_SPANS,
-            spans.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")),
-        )
-
-        new_drafts = batch.where(F.isnotnull("draft_id"))
-        their_spans = commit.read(COMMAND_SPANS, matching=slots_of(new_drafts, also=1))
-        news = _judged(new_drafts, their_spans, length)
-        if store.has(DRAFT_DEADLINES):
-            earlier = store.read(DRAFT_DEADLINES, matching=slots_of(changed_spans, also=-1))
-            served = _judged(earlier.where("not is_timely"), changed_spans, length)
-            news = news.unionByName(served.where("is_timely"))
-        commit.write(DRAFT_DEADLINES, news)
+        ends = F.min("at").alias("first_at"), F.max("at").alias("last_at")
+        commit.write(TIMELINE, batch.groupBy(*_SLOT, "draft_id", "due_date").agg(*ends))
 
-    return StreamingJob(timeline, store, handle)
+    return StreamingJob(timeline, store, handle, followers=[_match_commands(store, length)])
 
 
 def overdue_drafts(store: Store) -> DataFrame:
     """The drafts for which no timely command has arrived, with the day on which their time ends."""
-    overdue = store.read(DRAFT_DEADLINES).where("not is_timely")
-    return overdue.select("draft_id", *SECTION_KEY, "due_date")
-
-
-def _judged(drafts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    on = list(_SLOT)
-    own_slot = spans.drop("first_at")
-    next_slot = spans.drop("last_at").withColumn("slot", F.col("slot") - length)
-    timely = (F.col("last_at") >= F.col("at")) | (F.col("first_at") <= F.col("at") + length)
-    return (
-        drafts.join(own_slot.join(next_slot, on, "full"), on, "left")
-        .withColumn("is_timely", or_else(timely, False))
-        .drop("first_at", "last_at")
+    return store.below("matched").read(DRAFT_DEADLINES).where("not is_timely").select(*_DRAFT)
+
+
+def _match_commands(store: Store, length: int) -> StreamingJob:
+    """Enter each draft into ``DRAFT_DEADLINES``, and again whenever a command meets it in time."""
+    timeline = store.stream(TIMELINE, _MOMENTS)
+    drafts = timeline.where(F.isnotnull("draft_id")).withColumnRenamed("first_at", "at")
+    own_and_earlier = F.explode(F.array("slot", F.col("slot") - length)).alias("slot")
+    spans = timeline.where(F.isnull("draft_id")).select(
+        *SECTION_KEY, own_and_earlier, "first_at", "last_at"
+    )
+    pairs = salted_join(drafts.drop("last_at"), spans, _SLOT, salt_by="draft_id")
+    timely = pairs.where(F.col("at").between(F.col("first_at") - length, F.col("last_at")))
+    news = drafts.select(*_DRAFT, F.lit(False).alias("is_timely"))
+    news = news.union(timely.select(*_DRAFT, F.lit(True)))
+
+    def handle(batch: DataFrame, commit: Commit) -> None:
+        judged = batch.groupBy(*_DRAFT).agg(F.bool_or("is_timely").alias("is_timely"))
+        commit.write(DRAFT_DEADLINES, judged)
+
+    return StreamingJob(news, store.below("matched"), handle, mode="append")
+
+
+def _per_section(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*SECTION_KEY).agg(
+        F.sum("n_drafts").alias("n_drafts"),
+        F.sum("n_failed").alias("n_failed"),
+        F.max("latest").alias("latest"),
     )

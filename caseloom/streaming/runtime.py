@@ -6,13 +6,15 @@ No job here sets a watermark, because a safety report counts a row however late
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.session import SHUFFLE_WIDTH, defaults, run_through, task_count
-from caseloom.sources.scratch import scratch_folder
+from caseloom.sources.scratch import materialize, scratch_folder
 from caseloom.sources.store import Commit, Store
 
 REPLAY_BATCHES = 3
@@ -21,56 +23,76 @@ MIN_FILES_PER_BATCH = 4
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _LISTING_WIDTH = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# State grows with the number of cases, so it cannot live on the executors' heaps.
-_STATE_ON_DISK = {
+# State grows with the number of cases, so it cannot live on the executors' heaps. Spark objects to
+# chained stateful steps because a watermark could drop rows between them, but here there is none.
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+_WHILE_CATCHING_UP = "500 milliseconds"
 
 
 @dataclass(frozen=True)
 class StreamingJob:
     """A stream whose micro-batches ``handle`` turns into one commit each.
 
-    An aggregated stream hands over its changed rows. A commit records its batch's id, so a batch
-    that Spark hands over again after a restart is not stored a second time. ``look`` is called at
-    the start and once per interval, for a source that must be asked for what is new.
+    All keyed state belongs to the stream, which hands over what has changed; ``handle`` never reads
+    the store. Unless it ``reads_once``, and all of it, a batch is stored before it is handed over.
+    A commit records its batch's id, so a batch that Spark hands over again after a restart is not
+    stored a second time.
+
+    ``look`` is called at the start and once per interval, for a source that must be asked for what
+    is new. ``followers`` run alongside, each streaming what those before it write.
     """
 
     stream: DataFrame
     store: Store
     handle: Callable[[DataFrame, Commit], object]
     look: Callable[[], None] = lambda: None
+    mode: str = "update"
+    reads_once: bool = True
+    followers: Sequence[StreamingJob] = ()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived so far, and stop."""
-        self._run(None, availableNow=True)
+    def catch_up(self) -> list[StreamingQuery]:
+        """Process everything that has arrived so far, stop, and return the ended queries."""
+        return self._run(None, _WHILE_CATCHING_UP, availableNow=True)
 
     def keep_running(self, every: str) -> None:
         """Process what arrives at an interval such as '1 minute', until the query is stopped."""
         length = "select unix_seconds(timestamp_seconds(0) + cast(:every as interval))"
         seconds = self.stream.sparkSession.sql(length, {"every": every}).first()[0]
-        self._run(max(seconds, 1), processingTime=every)
+        self._run(max(seconds, 1), every, processingTime=every)
 
-    def _run(self, seconds_per_look: int | None, **trigger: bool | str) -> None:
+    def _run(
+        self, seconds_per_look: int | None, follow_every: str, **trigger: bool | str
+    ) -> list[StreamingQuery]:
         spark = self.stream.sparkSession
-        writer = (
-            self.stream.writeStream.outputMode("update")
+        widths = dict.fromkeys((SHUFFLE_WIDTH, _LISTING_WIDTH), task_count(spark))
+        with defaults(spark, _STREAM_SETTINGS | widths), ExitStack() as running:
+            self.look()
+            first = self._start(running, **trigger)
+            others = [job._start(running, processingTime=follow_every) for job in self.followers]
+            while first.awaitTermination(seconds_per_look) is False:
+                for failure in filter(None, (query.exception() for query in others)):
+                    raise failure
+                self.look()
+            for query in others:
+                query.processAllAvailable()
+        return [first, *others]
+
+    def _start(self, running: ExitStack, **trigger: bool | str) -> StreamingQuery:
+        query = (
+            self.stream.writeStream.outputMode(self.mode)
             .option("checkpointLocation", f"{self.store.location}/_checkpoint")
             .foreachBatch(self._commit)
             .trigger(**trigger)
+            .start()
         )
-        widths = dict.fromkeys((SHUFFLE_WIDTH, _LISTING_WIDTH), task_count(spark))
-        with defaults(spark, _STATE_ON_DISK | widths):
-            self.look()
-            query = writer.start()
-            try:
-                while query.awaitTermination(seconds_per_look) is False:
-                    self.look()
-            finally:
-                query.stop()
+        running.callback(query.stop)
+        return query
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.has_batch(batch_id):
@@ -84,7 +106,7 @@ class StreamingJob:
         conf.set(_ADAPTIVE, self.store.spark.conf.get(_ADAPTIVE))
         try:
             with self.store.commit(batch_id) as commit:
-                self.handle(batch, commit)
+                self.handle(batch if self.reads_once else materialize(batch), commit)
         finally:
             conf.set(_ADAPTIVE, of_stream)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -75,10 +76,10 @@ def stop_before_commit(monkeypatch):
 
     @contextmanager
     def stopping(after_commits: int = 0):
-        write, commits = Folder.write, itertools.count()
+        write, commits = Folder.write, defaultdict(itertools.count)
 
         def fail_on_marker(folder: Folder, name: str, content: bytes) -> None:
-            if next(commits) >= after_commits:
+            if content and next(commits[folder._root]) >= after_commits:
                 raise InterruptedError("stopped by the test")
             write(folder, name, content)
 

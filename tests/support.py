@@ -22,6 +22,7 @@ from caseloom import standard
 from caseloom.config import ClaimRule, ReportConfig
 from caseloom.queries.catalog import statement
 from caseloom.schema import LISTING_COLUMNS, OUTCOMES, TERMS
+from caseloom.sources.store import Store
 from caseloom.sources.warehouse import SCHEMAS
 
 SIGNAL_RULE = ClaimRule(1, "signal_talk", 1, r"\bsignal\b", "Counts show no signal.")
@@ -157,6 +158,28 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [one.get().physicalPlanDescription() for one in found if one.isDefined()]
 
 
+@contextmanager
+def spoiled(folder: Path) -> Iterator[None]:
+    """A context in which the tables below a folder, but for arrival logs, cannot be read."""
+    files = [file for file in folder.rglob("*.parquet") if file.parent.name != "_arrivals"]
+    contents = {file: file.read_bytes() for file in files if file.is_file()}
+    for file in contents:
+        file.write_text("spoiled on purpose")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+class StoreThatStops(Store):
+    """Fails just after a commit, before its job or Spark has noted that it is done."""
+
+    @contextmanager
+    def commit(self, batch_id=-1):
+        with super().commit(batch_id) as commit:
+            yield commit
+        raise InterruptedError("stopped by the test")
+
+
 def csv_file(rows: Iterable[Mapping], columns: Sequence[str] = LISTING_COLUMNS) -> bytes:
     """Listing rows as a CSV file."""
     text = io.StringIO()

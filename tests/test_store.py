@@ -7,44 +7,45 @@ from types import SimpleNamespace
 import pytest
 
 from caseloom.sources import scratch
-from caseloom.sources import store as store_module
 from caseloom.sources.store import Store, Table
 from tests.support import values
 
 LOG = Table("log")
 LATEST = Table("latest", key=("id",))
 DETAILS = Table("details", owner=LATEST)
-BUCKETED = Table("bucketed", key=("id",), bucket_by="id")
 
 
-def test_appended_keyed_and_owned_rows_through_a_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
+def test_appended_keyed_and_owned_rows(spark, store):
     for run in range(4):
         rows = spark.range(run, run + 2).selectExpr("id", f"{run} as run")
         with store.commit() as commit:
             commit.write_all({LOG: rows, LATEST: rows, DETAILS: rows.where("run != 2")})
 
-    assert store.read(LOG).count() == 8
-    assert values(store.read(LATEST)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    assert values(store.read(DETAILS)) == [(0, 0), (1, 1), (3, 3), (4, 3)]
-    assert len({path.split("/")[-2] for path in store.read(LATEST).inputFiles()}) == 2
+    for opened in (store, Store(spark, store.location)):
+        assert opened.read(LOG).count() == 8
+        assert values(opened.read(LATEST)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+        assert values(opened.read(DETAILS)) == [(0, 0), (1, 1), (3, 3), (4, 3)]
+    assert values(store.read(LATEST, matching=spark.range(2, 3))) == [(2, 2)]
 
 
-def test_a_small_change_reads_and_compacts_only_its_own_bucket(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_BUCKET", 2)
+def test_a_stopped_commit_is_left_out_by_a_partition_filter(spark, store, tmp_path):
+    with pytest.raises(InterruptedError), store.commit() as commit:
+        commit.write_all({LOG: spark.range(3), LATEST: spark.range(3)})
+        raise InterruptedError
     with store.commit() as commit:
-        commit.write(BUCKETED, spark.range(999).selectExpr("id", "0 as n"))
-    before = set(store.read(BUCKETED).inputFiles())
-    assert len(before) == 8
-    for run in (1, 2):
-        with store.commit() as commit:
-            commit.write(BUCKETED, spark.range(7, 8).selectExpr("id", f"{run} as n"))
+        commit.write(LOG, spark.range(7, 8))
+    assert values(Store(spark, store.location).read(LOG), "id") == [7] and not store.has(LATEST)
 
-    looked_up = store.read(BUCKETED, matching=spark.range(7, 8))
-    after = set(store.read(BUCKETED).inputFiles())
-    assert values(looked_up) == [(7, 2)] and store.read(BUCKETED).count() == 999
-    assert after - before == set(looked_up.inputFiles()) and len(before - after) == 1
-    assert store.read(BUCKETED, matching=spark.range(0)).isEmpty()
+    for file in (tmp_path / "store" / "log" / "commit_no=1").glob("*.parquet"):
+        file.write_text("spoiled on purpose, so that reading it would fail")
+    assert values(store.read(LOG), "id") == [7]
+
+
+def test_a_marker_does_not_grow_with_the_store(spark, store, tmp_path):
+    for run in range(5):
+        with store.commit() as commit:
+            commit.write_all({LOG: spark.range(1), Table(f"table_{run}"): spark.range(1)})
+    assert {file.stat().st_size for file in (tmp_path / "store" / "_commits").iterdir()} == {2}
 
 
 def test_a_lookup_spreads_the_rows_of_one_large_key_over_many_tasks(spark, tmp_path):
@@ -69,8 +70,7 @@ def test_the_newest_of_many_commits_is_found(spark, store):
 
 def test_nothing_shows_before_the_commit_ends(spark, store):
     with pytest.raises(InterruptedError), store.commit() as commit:
-        commit.write(LOG, spark.range(3))
-        assert commit.read(LOG).count() == 3 and not store.has(LOG)
+        assert commit.write(LOG, spark.range(3)).count() == 3 and not store.has(LOG)
         raise InterruptedError
     with pytest.raises(LookupError):
         store.read(LOG)

@@ -4,47 +4,42 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from caseloom.queries import streams
-from caseloom.sources.store import Store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.sources.watching import WatchedFolder
 from caseloom.streaming import cases, intake, jobs, review
 from caseloom.streaming.runtime import replay
 from tests import plain_inbox
-from tests.support import bag, by_sql, csv_file, listing, report_row, values
+from tests.support import (
+    StoreThatStops,
+    bag,
+    by_sql,
+    csv_file,
+    listing,
+    report_row,
+    spoiled,
+    values,
+)
 
 # How to read each job's final result.
 RESULTS = {
-    "validation": lambda store: store.read(intake.VALIDITY),
+    "validation": intake.dataset_validity,
     "case_table": lambda store: store.read(cases.CASES).drop("country_source", "qualification"),
     "monthly_cases": cases.monthly_cases,
     "expedited_alerts": lambda store: store.read(cases.ALERTS),
-    "top_reactions": lambda store: store.read(cases.LEADING_TERMS),
+    "top_reactions": cases.quarterly_leaders,
     "review_state": review.review_entries,
     "grounding": review.section_verdicts,
     "overdue_reviews": review.overdue_drafts,
 }
 
 
-class StoreThatStops(Store):
-    """Fails just after a commit, before Spark has noted that the batch is done."""
-
-    @contextmanager
-    def commit(self, batch_id=-1):
-        with super().commit(batch_id) as commit:
-            yield commit
-        raise InterruptedError("stopped by the test")
-
-
 @pytest.mark.parametrize("name", jobs.NAMES)
 def test_shuffled_arrival_with_two_stops(spark, odd_dir, store, tmp_path, stop_before_commit, name):
     tables = Warehouse(spark, odd_dir)
@@ -73,25 +68,20 @@ def test_a_late_first_row_empties_the_month_that_its_case_leaves(spark, store):
     assert values(cases.monthly_cases(store)) == [(1, "2025-01", 1, 1, 0)]
 
 
-def test_a_small_batch_reads_only_its_own_bucket_of_a_large_store(spark, store, tmp_path):
+def test_a_case_moves_again_and_again_without_any_stored_table_being_read(spark, store, tmp_path):
     tables = Warehouse(spark, str(tmp_path))
 
-    def arrive(*rows: dict) -> None:
+    def arrive(*rows: dict) -> list[int]:
         listing(spark, *rows).write.parquet(tables.path("line_listing"), "append")
-        cases.maintain_monthly_cases(tables.stream("line_listing", 99), store).catch_up()
-
-    arrive(*({"dataset_id": n, "row_order": 9} for n in range(200)))
-    stored = [cases.CASES, cases.MONTHLY_COUNTS]
-    files = {file for table in stored for file in store.read(table).inputFiles()}
-    dataset = spark.range(1).toDF("dataset_id")
-    own = {file for table in stored for file in store.read(table, dataset).inputFiles()}
-    assert (len(own), len(files)) == (2, 16)
-    for file in files - own:
-        Path(urlparse(file).path).write_text("spoiled on purpose, so that reading it would fail")
-
-    arrive({"dataset_id": 0, "date": "20250301"})
-    counts = store.read(cases.MONTHLY_COUNTS, dataset)
-    assert values(counts, "year_month", "n_cases") == [("2025-01", 0), ("2025-03", 1)]
+        [query] = cases.maintain_monthly_cases(tables.stream("line_listing", 99), store).catch_up()
+        return [state.numRowsUpdated for state in query.lastProgress.stateOperators]
+
+    arrive(*({"id": str(n), "row_order": 9} for n in range(200)))
+    for row_order, date in (2, "20250301"), (-5, "20250401"):
+        with spoiled(tmp_path):
+            assert arrive({"id": "0", "row_order": row_order, "date": date}) == [2, 1]
+    counts = values(store.read(cases.MONTHLY_COUNTS), "year_month", "n_cases")
+    assert counts == [("2025-01", 199), ("2025-03", 0), ("2025-04", 1)]
 
 
 def test_a_quarantined_row_is_stored_once_with_all_its_faults(spark, store):
