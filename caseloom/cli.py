@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from caseloom import standard
 from caseloom.operators.review import STATUS_AFTER, refused_commands
-from caseloom.plans import analyze, flows, generate, ingest, merge, publish, review
+from caseloom.plans import analyze, evaluate, flows, generate, ingest, merge, publish, review
+from caseloom.plans.review_folder import ReviewFolder
 from caseloom.session import build_session
-from caseloom.sources.models import Model, configured_model
+from caseloom.sources.models import MissingKey, Model, configured_model
 from caseloom.sources.scratch import discard_scratch, materialize, write_table
 from caseloom.sources.settings import MissingSettings, Settings
 from caseloom.sources.store import Store
@@ -25,7 +27,7 @@ from caseloom.streaming.deliveries import maintain_evidence
 from caseloom.streaming.intake import LANDED_FILES, adopt_landed, ingest_files
 from caseloom.streaming.runtime import StreamingJob
 
-SUCCESSES = ("loaded", "analysed", "written", "inserted", "updated", "approved", "edited")
+SUCCESSES = ("loaded", "analysed", "written", "inserted", "updated", "approved", "edited", "passed")
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -35,7 +37,15 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for the reports"},
     "--inbox": {"help": "folder with the delivered files (default: the table inbox_files)"},
     "--settings": {"help": "folder with the settings tables (default: that of --data)"},
-    "--reviews": {"help": "folder of JSON review states, used instead of those in the store"},
+    "--reviews": {"help": "folder of JSON review states, which then alone gate the reports"},
+    "--reports": {"required": True, "help": "folder with the published reports"},
+    "--mention": {
+        "action": "append",
+        "nargs": "+",
+        "metavar": ("SECTION", "EVIDENCE_ID"),
+        "help": "a section and what it must mention, in place of the standard; may be repeated",
+    },
+    "--merge-log": {"action": "store_true", "help": "first save the review log in --reviews"},
     "--skip-model": {"action": "store_true", "help": "use each section's evidence as its text"},
     "--allow-pending": {"action": "store_true", "help": "show open sections as drafts"},
     "--product": {"required": True, "help": "the product that the files are about"},
@@ -72,7 +82,8 @@ def run_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run_analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate all datasets, and store cases, reactions and evidence for the valid ones."""
     store = Store(spark, args.store)
-    return analyze.analyze_datasets(*_all_rows(Warehouse(spark, args.data), store), store)
+    listing, datasets, _ = _sources(Warehouse(spark, args.data), store)
+    return analyze.analyze_datasets(listing, datasets, store)
 
 
 def run_analyze_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,11 +95,13 @@ def run_generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Draft, check and publish the report of every valid dataset."""
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
     publication, model = _publication(spark, args), _model(spark, args)
-    rows, events = _all_rows(tables, store), _optional(tables, "review_events")
+    *rows, source_lists = _sources(tables, store)
+    publication = replace(publication, source_lists=source_lists)
     if args.reviews:
-        return flows.open_review_round(args.reviews, events, *rows, model, publication, store)
-    reviews = _reviews(tables, publication, store)
-    return generate.generate_reports(*rows, reviews, model, publication, store)
+        folder = _review_folder(spark, args)
+        events = _optional(tables, "review_events") if args.merge_log else None
+        return flows.open_review_round(folder, events, *rows, model, publication, store)
+    return generate.generate_reports(*rows, _reviews(spark, args), model, publication, store)
 
 
 def run_deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,9 +109,8 @@ def run_deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
     publication, model = _publication(spark, args), _model(spark, args)
     files = tables["deliveries"], args.inbox or tables["inbox_files"]
-    reviews = _reviews(tables, publication, store)
     return flows.report_on_deliveries(
-        *files, tables.listing, tables["datasets"], reviews, model, publication, store
+        *files, tables.listing, tables["datasets"], _reviews(spark, args), model, publication, store
     )
 
 
@@ -111,12 +123,10 @@ def run_generate_files(spark: SparkSession, args: argparse.Namespace) -> DataFra
         F.lit("periodic").alias("report_type"),
         F.lit(list(standard.LIMITATIONS)).alias("limitations"),
     ).unionByName(_empty(spark, "datasets"), allowMissingColumns=True)
-    publication = _publication(spark, args)
-    nothing_new = _empty(spark, "review_files"), _empty(spark, "review_events")
-    reviews = review.settled_reviews(*nothing_new, publication.config.sections, store)
+    publication, model = _publication(spark, args), _model(spark, args)
     intake = ingest.take_in_deliveries(deliveries, args.folder)
     return generate.generate_for_deliveries(
-        intake, datasets, reviews, _model(spark, args), publication, store
+        intake, datasets, _reviews(spark, args), model, publication, store
     )
 
 
@@ -124,16 +134,27 @@ def run_publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish reports from the stored drafts."""
     tables, store = Warehouse(spark, args.data), Store(spark, args.store)
     publication = _publication(spark, args)
-    rows, reviews = _all_rows(tables, store), _reviews(tables, publication, store)
-    return publish.publish_reports(*rows, tables["narratives"], reviews, publication)
+    *rows, source_lists = _sources(tables, store)
+    publication = replace(publication, source_lists=source_lists)
+    return publish.publish_reports(*rows, tables["narratives"], _reviews(spark, args), publication)
+
+
+def run_evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check published reports for drifted figures, ungrounded texts and missing facts."""
+    store, config = Store(spark, args.store), _settings(spark, args).config
+    listing, datasets, _ = _sources(Warehouse(spark, args.data), store)
+    mentions = {name: ids for name, *ids in args.mention or ()} or standard.REQUIRED_MENTIONS
+    scores = evaluate.evaluate_reports(args.reports, listing, datasets, config, store, mentions)
+    return scores.withColumn("status", F.when(F.col("passed"), "passed").otherwise("failed"))
 
 
 def run_apply_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the log of review commands into the stored review states, or into state files."""
-    tables, store = Warehouse(spark, args.data), Store(spark, args.store)
+    tables = Warehouse(spark, args.data)
     events, sections = _optional(tables, "review_events"), _settings(spark, args).sections
     if args.reviews:
-        return review.merge_into_files(args.reviews, events, sections, store).entries
+        return _review_folder(spark, args).merge_log(events).listed()
+    store = Store(spark, args.store)
     return review.apply_reviews(_optional(tables, "review_files"), events, sections, store)
 
 
@@ -146,6 +167,11 @@ def run_review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise SystemExit(f"command refused: {refused.reason}")
     if args.data:
         run_apply_reviews(spark, args)
+    if args.reviews:
+        entries, unreadable = _review_folder(spark, args).give(command)
+        if not unreadable.isEmpty():
+            raise SystemExit(f"command refused: {args.dataset_id}.json is unreadable")
+        return entries
     entries = review.give_command(command, sections, Store(spark, args.store))
     return entries.where(F.col("dataset_id") == args.dataset_id)
 
@@ -172,7 +198,8 @@ def run_watch_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _BATCH = ("--outcomes", "--strict")
 _STREAMING = ("--store", "--files-per-batch", "--every")
-_PUBLISHING = ("--store", "--output", "--settings", "--allow-pending", *_BATCH)
+_PUBLISHING = ("--store", "--reviews", "--output", "--settings", "--allow-pending", *_BATCH)
+_REVIEWING = ("--store?", "--reviews", "--settings")
 
 # Each job with its options. A question mark makes an option that others require optional.
 JOBS: dict[str, tuple[Job, Sequence[str]]] = {
@@ -180,17 +207,21 @@ JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "merge": (run_merge, ("--data", "--inbox", "--store", *_BATCH)),
     "analyze": (run_analyze, ("--data", "--store", *_BATCH)),
     "analyze-files": (run_analyze_files, ("folder", "files", *_BATCH)),
-    "generate": (run_generate, ("--data", "--reviews", "--skip-model", *_PUBLISHING)),
+    "generate": (run_generate, ("--data", "--merge-log", "--skip-model", *_PUBLISHING)),
     "deliver": (run_deliver, ("--data", "--inbox", "--skip-model", *_PUBLISHING)),
     "generate-files": (
         run_generate_files,
         ("folder", "files", "--product", "--skip-model", *_PUBLISHING),
     ),
     "publish": (run_publish, ("--data", *_PUBLISHING)),
-    "apply-reviews": (run_apply_reviews, ("--data", "--reviews", "--store", "--settings", *_BATCH)),
+    "evaluate": (
+        run_evaluate,
+        ("--reports", "--data", "--store", "--settings", "--mention", *_BATCH),
+    ),
+    "apply-reviews": (run_apply_reviews, ("--data", *_REVIEWING, *_BATCH)),
     "review": (
         run_review,
-        ("action", "dataset_id", "section", "--note", "--text", "--data?", "--store", "--settings"),
+        ("action", "dataset_id", "section", "--note", "--text", "--data?", *_REVIEWING),
     ),
     "stream": (run_stream, ("name", "--data", "--settings", *_STREAMING)),
     "watch-inbox": (run_watch_inbox, ("folder", "--data?", *_STREAMING)),
@@ -208,7 +239,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             flag = option.removesuffix("?")
             relaxed = {} if flag == option else {"required": False}
             command.add_argument(flag, **_OPTIONS[flag] | relaxed)
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if "store" in args and not (args.store or args.reviews):
+        parser.error("say where reviews are kept, with --reviews or --store")
+    return args
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -217,6 +251,8 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> int:
         result = args.job(spark, args)
     except MissingSettings as missing:
         raise SystemExit(f"{missing}; put it in the folder of --settings or --data") from None
+    except MissingKey as missing:
+        raise SystemExit(str(missing)) from None
     if result is None:
         return 0
     result = write_table(result, args.outcomes) if args.outcomes else materialize(result)
@@ -256,17 +292,28 @@ def _optional(tables: Warehouse, name: str) -> DataFrame:
     return tables[name] if tables.has(name) else _empty(tables.spark, name)
 
 
-def _all_rows(tables: Warehouse, store: Store) -> tuple[DataFrame, DataFrame]:
+def _sources(tables: Warehouse, store: Store) -> ingest.Sources:
     """The listing and its register, with whatever has been ingested into the store."""
     if store.has(LANDED_FILES):
         adopt_landed(_optional(tables, "deliveries"), store)
-    loaded = tables.listing, tables["datasets"]
-    return ingest.with_delivered(*loaded, store) if store.has(ingest.RECEIPTS) else loaded
+    if store.has(ingest.RECEIPTS):
+        return ingest.with_delivered(tables.listing, tables["datasets"], store)
+    return ingest.Sources(tables.listing, tables["datasets"])
 
 
-def _reviews(tables: Warehouse, publication: publish.Publication, store: Store) -> review.Reviews:
-    saved, events = _optional(tables, "review_files"), _optional(tables, "review_events")
-    return review.settled_reviews(saved, events, publication.config.sections, store)
+def _review_folder(spark: SparkSession, args: argparse.Namespace) -> ReviewFolder:
+    return ReviewFolder(spark, args.reviews, _settings(spark, args).sections)
+
+
+def _reviews(spark: SparkSession, args: argparse.Namespace) -> review.Reviews:
+    """What gates a job's reports: the folder as it stands, or else the store after the log."""
+    if args.reviews:
+        return _review_folder(spark, args).reviews()
+    news = [
+        _optional(Warehouse(spark, args.data), name) if args.data else _empty(spark, name)
+        for name in ("review_files", "review_events")
+    ]
+    return review.settled_reviews(*news, _settings(spark, args).sections, Store(spark, args.store))
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> Model | None:

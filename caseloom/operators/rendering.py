@@ -2,6 +2,9 @@
 
 Its parts are first rendered as *passages*: texts with a ``block_no`` and a ``position``.
 Block 0 is the header, the sections follow, then the case index and last the appendix.
+
+Two empty lines, a ``FENCE``, stand around each section's text and before the appendix, and nowhere
+else in these parts. So they can be found again in a published file, whatever a text says.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ CASES_PER_FILE = 25_000
 CASE_INDEX_TITLE = "## Case Index"
 APPENDIX_TITLE = "## Appendix - Traceability"
 HASH_LABEL = "- **Dataset SHA-256:** "
+FENCE = "\n\n\n"
 
 
 class ReportTable(NamedTuple):
@@ -194,6 +198,11 @@ def report_texts(
     )
 
 
+def without_fences(text: Column) -> Column:
+    """``text`` with at most one empty line in a row, which Markdown shows just the same."""
+    return F.regexp_replace(text, "\n{3,}", "\n\n")
+
+
 def _index_block(sections: Sequence[Section]) -> int:
     return max(section.section_order for section in sections) + 1
 
@@ -215,22 +224,25 @@ def _section_passages(gate: DataFrame, sections: Sequence[Section], *also: str)
     def only_once(*lines: Column | str) -> Column:
         return F.when(F.isnotnull("manifest"), set_off(*lines))
 
-    section = display.paragraphs(
+    def tidy(text: Column) -> Column:
+        return without_fences(F.btrim(display.lines(text), F.lit("\n")))
+
+    heading = display.paragraphs(
         display.text("## ", F.col("title")),
         F.when(shown == "draft", display.text("> Review required: ", F.col("status"))),
-        F.col("body"),
-        F.when(shown == "edited", "> Edited by reviewer"),
-        F.col("tables"),
     )
+    rest = display.paragraphs(F.when(shown == "edited", "> Edited by reviewer"), F.col("tables"))
+    closing = F.when(rest != "", display.text(FENCE, tidy(rest))).otherwise("\n")
+    section = display.text(tidy(heading), FENCE, tidy(F.col("body")), closing)
     index_head = display.table_head(list(CASE_INDEX_COLUMNS))
     of_sections = F.array(
-        _passage(0, _BODY, 0, F.col("header")),
+        _passage(0, _BODY, 0, F.when(F.isnotnull("header"), tidy(F.col("header")))),
         _passage(order, _BODY, 1, set_off(section)),
         _passage(index_block, _OPENING, 0, only_once(CASE_INDEX_TITLE, "", index_head)),
         _passage(index_block, _CLOSING, 0, F.when(F.isnotnull("note"), set_off(F.col("note")))),
-        _passage(appendix_block, _OPENING, 0, only_once(APPENDIX_TITLE)),
-        _passage(appendix_block, _BODY, order, set_off(F.col("trace"))),
-        _passage(appendix_block, _CLOSING, 0, only_once(_manifest_lines())),
+        _passage(appendix_block, _OPENING, 0, only_once("", APPENDIX_TITLE)),
+        _passage(appendix_block, _BODY, order, set_off(tidy(F.col("trace")))),
+        _passage(appendix_block, _CLOSING, 0, only_once(tidy(_manifest_lines()))),
     )
     return gate.select("dataset_id", *also, F.inline(of_sections)).where(F.isnotnull("text"))
 

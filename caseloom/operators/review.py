@@ -115,6 +115,17 @@ def with_pending(entries: DataFrame, datasets: DataFrame, sections: Sequence[Sec
     )
 
 
+def open_sections(
+    entries: DataFrame, datasets: DataFrame, sections: Sequence[Section]
+) -> DataFrame:
+    """For each of ``datasets``, the report sections that are not final, as 'name=status, ...'."""
+    place = F.array_position(strings(one.section_name for one in sections), F.col("section_name"))
+    entry = F.struct(place, F.concat_ws("=", "section_name", "status").alias("shown"))
+    in_order = F.sort_array(F.collect_list(F.when((place > 0) & ~is_final(), entry)))["shown"]
+    complete = with_pending(entries, datasets, sections).groupBy("dataset_id")
+    return complete.agg(F.array_join(in_order, ", ").alias("open_sections"))
+
+
 def usable_drafts(narratives: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """The drafts that have a text and belong to a report section."""
     known = F.col("section_name").isin([section.section_name for section in sections])

@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.config import Section
-from caseloom.operators.groups import only_for, salted_join
 from caseloom.operators.review import accepted_commands, apply_commands, refused_commands
 from caseloom.schema import ENTRY_COLUMNS, SECTION_KEY
 from caseloom.sources.review_files import (
     parse_states,
-    read_state_files,
     saved_entries,
     state_documents,
     unreadable_states,
-    write_changed_states,
 )
 from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Store, Table
@@ -28,10 +25,9 @@ UNREADABLE = Table("unreadable_states", owner=STATES)
 IMPORTED = Table("imported_states")
 APPLIED = Table("applied_commands")
 REFUSED = Table("refused_commands", key=("event_id", "turn"))
-FILED = Table("commands_merged_into_files")
 
 # A command of the log has turn 0. One that is given directly has the latest id and the next turn.
-_PLACE = ["event_id", "turn"]
+PLACE = ["event_id", "turn"]
 _BEFORE_ALL_EVENTS = -(2**63)
 
 
@@ -41,6 +37,12 @@ class Reviews(NamedTuple):
     entries: DataFrame
     unreadable: DataFrame
 
+    def listed(self) -> DataFrame:
+        """The entries, and a row with status 'unreadable' for each state that is."""
+        marks = "'' as section_name", "'unreadable' as status"
+        broken = self.unreadable.selectExpr("dataset_id", *marks)
+        return self.entries.drop("section").unionByName(broken, allowMissingColumns=True)
+
 
 def read_reviews(saved: DataFrame, commands: DataFrame | None = None) -> Reviews:
     """The reviews in the ``saved`` JSON states, after any accepted ``commands``."""
@@ -67,7 +69,7 @@ def apply_reviews(
     with new commands are written. The store keeps the commands too, so whatever comes in a later
     run, a command or a saved state, still takes its proper place.
     """
-    return _apply(saved, _logged(events), sections, store)
+    return _apply(saved, as_logged(events), sections, store)
 
 
 def give_command(command: DataFrame, sections: Sequence[Section], store: Store) -> DataFrame:
@@ -75,12 +77,8 @@ def give_command(command: DataFrame, sections: Sequence[Section], store: Store)
 
     It takes its turn after everything that the store has seen, and before all later ids of the log.
     """
-    seen = [store.read(table).select(*_PLACE) for table in (APPLIED, REFUSED) if store.has(table)]
-    latest = [rows.agg(F.max(F.struct(*_PLACE))).first()[0] for rows in seen]
-    event_id, turn = max(filter(None, latest), default=(_BEFORE_ALL_EVENTS, 0))
-    place = {"event_id": F.lit(event_id).cast("bigint"), "turn": F.lit(turn + 1)}
     no_states = command.select("dataset_id", F.lit("").alias("state_json")).limit(0)
-    return _apply(no_states, command.withColumns(place), sections, store)
+    return _apply(no_states, as_latest(command, store), sections, store)
 
 
 def settled_reviews(
@@ -91,46 +89,41 @@ def settled_reviews(
     return read_reviews(store.read(STATES))
 
 
-def merge_into_files(
-    folder: str, events: DataFrame, sections: Sequence[Section], store: Store
-) -> Reviews:
-    """Apply a log to a folder of state files, and return the reviews that they then hold.
-
-    A section is only touched if it has a command that was not merged before, so a change made by
-    hand stays until then. Unreadable files keep their bytes, and their commands wait.
-    """
-    saved = read_reviews(read_state_files(store.spark, folder))
-    accepted, waiting = accepted_commands(events, sections), saved.unreadable.select("dataset_id")
-    commands = salted_join(accepted, waiting, ["dataset_id"], "left_anti", "event_id")
-    new = store.unseen(commands, FILED, ["event_id"])
-    due = only_for(commands, new.select(*SECTION_KEY).distinct(), SECTION_KEY, "event_id")
-    entries = materialize(apply_commands(saved.entries, due))
-    write_changed_states(saved.entries, entries, folder)
-    with store.commit() as commit:
-        commit.write(FILED, new.select("event_id"))
-    return Reviews(entries, saved.unreadable)
-
-
 def stored_entries(store: Store) -> DataFrame:
     """The entries of all readable states in the store."""
     return saved_entries(parse_states(store.read(STATES))).select(*SECTION_KEY, *ENTRY_COLUMNS)
 
 
-def _logged(events: DataFrame) -> DataFrame:
+def as_logged(events: DataFrame) -> DataFrame:
+    """Commands of the log with their ``PLACE``."""
     return events.withColumn("turn", F.lit(0))
 
 
+def as_latest(command: DataFrame, store: Store) -> DataFrame:
+    """A direct command with the ``PLACE`` just after all commands that a store has had."""
+    seen = [store.read(table).select(*PLACE) for table in (APPLIED, REFUSED) if store.has(table)]
+    latest = [rows.agg(F.max(F.struct(*PLACE))).first()[0] for rows in seen]
+    event_id, turn = max(filter(None, latest), default=(_BEFORE_ALL_EVENTS, 0))
+    place = {"event_id": F.lit(event_id).cast("bigint"), "turn": F.lit(turn + 1)}
+    return command.withColumns(place)
+
+
+def in_turns(commands: DataFrame) -> DataFrame:
+    """Commands that take effect in the order of their ``PLACE``."""
+    return commands.withColumn("event_id", F.struct(*PLACE))
+
+
 def _apply(
     saved: DataFrame, events: DataFrame, sections: Sequence[Section], store: Store
 ) -> DataFrame:
     new_states = store.unseen(saved, IMPORTED, ["dataset_id"])
-    new_commands = store.unseen(accepted_commands(events, sections), APPLIED, _PLACE)
+    new_commands = store.unseen(accepted_commands(events, sections), APPLIED, PLACE)
     before = _with_stored_states(new_states, store, new_commands.select("dataset_id").distinct())
     commands = new_commands
     if store.has(APPLIED):
         commands = commands.unionByName(store.read(APPLIED, matching=before.select("dataset_id")))
 
-    reviews = read_reviews(before, commands.withColumn("event_id", F.struct(*_PLACE)))
+    reviews = read_reviews(before, in_turns(commands))
     logs = {
         IMPORTED: _if_readable(new_states.select("dataset_id"), reviews.unreadable),
         APPLIED: new_commands,

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.operators import rendering
 from caseloom.operators.cases import case_listing
-from caseloom.operators.evidence import listing_figures
+from caseloom.operators.evidence import listing_figures, rows_at_lock
 from caseloom.operators.groups import only_for
-from caseloom.operators.review import review_gate
-from caseloom.plans import flows, generate, publish
+from caseloom.operators.review import open_sections, review_gate
+from caseloom.plans import evaluate, flows, generate, publish
 from caseloom.plans import review as review_job
 from caseloom.plans.caseload import take_caseload
 from caseloom.plans.ingest import DELIVERY, take_in_deliveries
+from caseloom.plans.review_folder import ReviewFolder
 from caseloom.queries.evidence import dossiers_of
 from caseloom.queries.review import reviews_of
+from caseloom.session import side_by_side
 from caseloom.sources.models import Model, configured_model, recorded_model
-from caseloom.sources.review_files import read_state_files, write_state_files
+from caseloom.sources.report_files import read_reports
+from caseloom.sources.review_files import write_state_files
 from caseloom.sources.scratch import materialize, scratch_folder
 from caseloom.sources.store import scratch_store
 from caseloom.sources.warehouse import Warehouse
@@ -171,8 +176,8 @@ def deliveries_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_review_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write draft reports for review: every entry of the state files afterwards, as read back."""
-    tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "reviews")
-    write_state_files(tables["review_files"], folder)
+    tables = Warehouse(spark, data_dir)
+    folder = _review_folder(tables)
     outcomes = flows.open_review_round(
         folder,
         tables["review_events"],
@@ -182,17 +187,67 @@ def open_review_round(spark: SparkSession, data_dir: str) -> DataFrame:
         _publication(tables, allow_pending=True),
         scratch_store(spark),
     )
-    entries, unreadable = review_job.read_reviews(read_state_files(spark, folder))
-    broken = unreadable.selectExpr("dataset_id", "'' as section_name", "'unreadable' as status")
     has_report = (F.col("status") == publish.WRITTEN).alias("has_report")
+    reported = outcomes.select("dataset_id", has_report)
+    return folder.reviews().listed().join(reported, "dataset_id", "left").fillna(False)
+
+
+def release_from_review_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the commands in a folder of states, and let it alone gate all three ways to publish.
+
+    Gives each dataset's status in each job, its number of reports, and its sections still open.
+    """
+    tables = Warehouse(spark, data_dir)
+    folder, model = _review_folder(tables), recorded_model(tables["model_replies"])
+    folder.merge_log(tables["review_events"])
+    rows = tables.listing, tables["datasets"]
+    files = tables["deliveries"], tables["inbox_files"]
+    jobs = {
+        "publish_status": partial(publish.publish_reports, *rows, tables["narratives"]),
+        "generate_status": partial(
+            generate.generate_reports, *rows, model=model, store=scratch_store(spark)
+        ),
+        "deliver_status": partial(
+            flows.report_on_deliveries, *files, *rows, model=model, store=scratch_store(spark)
+        ),
+    }
+
+    def run(name: str) -> DataFrame:
+        publication = _publication(tables)
+        outcomes = jobs[name](reviews=folder.reviews(), publication=publication)
+        found = read_reports(outcomes, publication.folder, ends_only=True).where("file_no = 0")
+        reported = found.select("dataset_id", F.isnotnull("text").cast("bigint").alias(f"n_{name}"))
+        statuses = outcomes.select("dataset_id", F.col("status").alias(name))
+        return statuses.join(reported, "dataset_id", "left").fillna(0)
+
+    published, generated, delivered = side_by_side(spark, *(partial(run, name) for name in jobs))
+    entries, unreadable = folder.reviews()
+    readable = tables["datasets"].join(unreadable, "dataset_id", "left_anti")
     return (
-        entries.drop("section")
-        .unionByName(broken, allowMissingColumns=True)
-        .join(outcomes.select("dataset_id", has_report), "dataset_id", "left")
-        .fillna({"has_report": False})
+        published.join(generated, "dataset_id")
+        .join(delivered, "dataset_id")
+        .select("dataset_id", *jobs, sum(F.col(f"n_{name}") for name in jobs).alias("n_reports"))
+        .join(open_sections(entries, readable, tables.sections), "dataset_id", "left")
     )
 
 
+def evaluate_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish as of each data lock, and judge those reports by the whole listing: their scores."""
+    tables = Warehouse(spark, data_dir)
+    datasets, publication = tables["datasets"], _publication(tables)
+    locked = rows_at_lock(tables.listing, datasets)
+    publish.publish_reports(locked, datasets, tables["narratives"], reviews_of(tables), publication)
+    return evaluate.evaluate_reports(
+        publication.folder, tables.listing, datasets, tables.config, scratch_store(spark)
+    )
+
+
+def _review_folder(tables: Warehouse) -> ReviewFolder:
+    folder = scratch_folder(tables.spark, "reviews")
+    write_state_files(tables["review_files"], folder)
+    return ReviewFolder(tables.spark, folder, tables.sections)
+
+
 def _rendered(dossiers: DataFrame, tables: Warehouse, generated_at: str) -> DataFrame:
     drafts = tables["narratives"]
     return publish.render_current_drafts(dossiers, drafts, tables.config, generated_at)

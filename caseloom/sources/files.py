@@ -168,6 +168,11 @@ def list_children(subfolders: DataFrame, folder: str) -> DataFrame:
     return spread(subfolders.select("file_path"), "file_path").mapInArrow(children, schema)
 
 
+def top_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_children`` of the folder itself."""
+    return list_children(spark.range(1, numPartitions=1).selectExpr("'' as file_path"), folder)
+
+
 def fetch_files(wanted: DataFrame, folder: str) -> DataFrame:
     """Add ``is_folder`` and ``file_bytes`` for each ``file_path``; both are null if it is absent.
 

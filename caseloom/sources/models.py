@@ -8,10 +8,11 @@ import os
 import re
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,22 @@ MAX_ATTEMPTS = 3
 HOSTED_TASKS = 4
 CALLS_PER_TASK = 4
 API_KEY_VARIABLE = "CASELOOM_API_KEY"
+NEEDS_KEY = "spark.caseloom.model.needsKey"
 
 # Quotes within a reply's text are escaped, so this can only match the field itself.
 _CUT_SHORT = re.compile(r'"finish_reason"\s*:\s*"(?:length|content_filter)"')
 
 
+class MissingKey(RuntimeError):
+    """The endpoint needs a key, and an executor has none."""
+
+    def __str__(self) -> str:
+        return (
+            f"{API_KEY_VARIABLE} is not set on the executors; set it there, or set "
+            f"{NEEDS_KEY}=false if the endpoint takes calls without a key"
+        )
+
+
 class Request(NamedTuple):
     """One attempt, counted from 1, to have a section drafted. ``prompt`` is the prompt's row."""
 
@@ -78,12 +90,14 @@ def hosted_model(
     timeout_seconds: float = 120.0,
     temperature: float = 0.2,
     max_tokens: int | None = None,
+    needs_key: bool = True,
     send: Callable[..., Any] = urllib.request.urlopen,
 ) -> Model:
     """A model behind a chat-completions endpoint.
 
-    Executors take the key from their own environment, so it never enters a plan or a log. No limit
-    on a reply's length is sent unless ``max_tokens`` is given.
+    Executors take the key from their own environment, so it never enters a plan or a log. If the
+    endpoint ``needs_key``, one that has none fails before its first call. No limit on a reply's
+    length is sent unless ``max_tokens`` is given.
     """
     url = f"{base_url.rstrip('/')}/chat/completions"
     settings = {"model": model_name, "temperature": temperature}
@@ -104,21 +118,33 @@ def hosted_model(
             raise ConnectionError(repr(broken)) from broken
         return Reply(status, text, model_name, is_cut=bool(_CUT_SHORT.search(text)))
 
-    return Model(lambda: ask, tasks, calls_per_task)
+    def connect() -> Client:
+        if needs_key and not os.environ.get(API_KEY_VARIABLE):
+            raise MissingKey
+        return ask
+
+    return Model(connect, tasks, calls_per_task)
 
 
 def configured_model(spark: SparkSession) -> Model | None:
-    """The hosted model that the ``spark.caseloom.model.*`` settings name; None without a URL."""
+    """The hosted model that the ``spark.caseloom.model.*`` settings name; None without a URL.
+
+    An executor is asked whether it has the key, so that a job without one stops before any work.
+    """
     setting = spark.conf.get
     url = setting("spark.caseloom.model.url", None)
     if not url:
         return None
+    needs_key = setting(NEEDS_KEY, "true").lower() != "false"
+    if needs_key and spark.range(1, numPartitions=1).mapInArrow(_if_key, "id bigint").isEmpty():
+        raise MissingKey
     return hosted_model(
         url,
         setting("spark.caseloom.model.name"),
         tasks=int(setting("spark.caseloom.model.tasks", str(HOSTED_TASKS))),
         calls_per_task=int(setting("spark.caseloom.model.callsPerTask", str(CALLS_PER_TASK))),
         max_tokens=int(setting("spark.caseloom.model.maxTokens", "0")) or None,
+        needs_key=needs_key,
     )
 
 
@@ -140,3 +166,7 @@ def recorded_model(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Mode
     return Model(
         lambda: look_up, max_attempts=max_attempts, first_pause_seconds=0, context=recordings
     )
+
+
+def _if_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch for batch in batches if os.environ.get(API_KEY_VARIABLE))

@@ -14,9 +14,7 @@ from caseloom.functions import display
 from caseloom.functions.common import once, or_else
 from caseloom.schema import ENTRY_COLUMNS, PENDING, SECTION_KEY
 from caseloom.session import run_through, spread
-from caseloom.sources.files import fetch_files, put_files
-from caseloom.sources.scratch import materialize
-from caseloom.sources.watching import folder_files
+from caseloom.sources.files import fetch_files, put_files, top_entries
 
 # The statuses that a saved entry may have.
 STATUSES = ("pending", "approved", "flagged", "edited", "analysis_approved")
@@ -56,14 +54,19 @@ def state_documents(entries: DataFrame) -> DataFrame:
     return entries.groupBy("dataset_id").agg(document.alias("state_json"))
 
 
-def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The states in a folder as they are now. A file that is not UTF-8 counts as an empty one."""
-    dataset_id = F.substring_index("file_path", ".", 1).try_cast("bigint")
-    named = folder_files(spark, folder).withColumn("dataset_id", dataset_id)
-    states = named.where(F.isnotnull("dataset_id") & (F.col("file_path") == _file_name()))
+def read_state_files(spark: SparkSession, folder: str, of: DataFrame | None = None) -> DataFrame:
+    """The states in a folder: all, or those ``of`` some datasets, for which it is not listed.
+
+    A file that is not UTF-8 counts as an empty one.
+    """
+    if of is None:
+        dataset_id = F.substring_index("file_path", ".", 1).try_cast("bigint")
+        named = top_entries(spark, folder).withColumn("dataset_id", dataset_id)
+        of = named.where(F.isnotnull("dataset_id") & (F.col("file_path") == _file_name()))
+    wanted = spread(of.select("dataset_id", _file_name().alias("file_path")), "file_path")
     text = or_else(F.try_validate_utf8(F.col("file_bytes").cast("string")), "")
-    fetched = fetch_files(spread(states, "file_path"), folder)
-    return materialize(fetched.select("dataset_id", text.alias("state_json")))
+    found = fetch_files(wanted, folder).where(F.isnotnull("file_bytes"))
+    return found.select("dataset_id", text.alias("state_json"))
 
 
 def write_state_files(states: DataFrame, folder: str) -> None:

@@ -10,6 +10,7 @@ import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -136,6 +137,33 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def small_portfolio(folder: Path) -> str:
+    """Write two datasets, each with a loaded and a delivered case, drafts, and logged approvals."""
+    sections = [
+        {"dataset_id": n, "section_name": section.section_name}
+        for n in (1, 2)
+        for section in standard.SECTIONS
+    ]
+    draft, approval = {"draft_text": "Little.", "generated_at": at()}, {"review_action": "approve"}
+    file = {"file_path": "a.csv", "is_folder": False, "file_bytes": csv_file([report_row(id="B")])}
+    return write_tables(
+        folder,
+        line_listing=[report_row(dataset_id=n, row_order=n) for n in (1, 2)],
+        datasets=[dataset_row(1), dataset_row(2)],
+        deliveries=[{"delivery_id": n, "dataset_id": n, "file_path": "a.csv"} for n in (1, 2)],
+        inbox_files=[file],
+        narratives=[key | draft | {"draft_id": n} for n, key in enumerate(sections)],
+        review_events=[key | approval | {"event_id": n} for n, key in enumerate(sections)],
+        claim_rules=[asdict(SIGNAL_RULE)],
+    )
+
+
+def files_in(folder: Path, pattern: str = "**/*") -> dict[Path, bytes]:
+    """The content of the files below a folder, by their relative paths."""
+    files = filter(Path.is_file, folder.glob(pattern))
+    return {file.relative_to(folder): file.read_bytes() for file in files}
+
+
 def report_text(folder: Path) -> str:
     """The report in a dataset's folder, read by its manifest."""
     names = json.loads((folder / "manifest.json").read_text())["files"]

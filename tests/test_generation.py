@@ -61,6 +61,10 @@ def test_a_section_cannot_require_unknown_evidence(spark):
         build_packets(table(spark, "datasets"), [Section("s", 1, "S", ["case.height"])])
 
 
+def keyless(send) -> dict:
+    return {"send": send, "needs_key": False}
+
+
 def test_hosted_model_sends_both_messages_and_the_key(monkeypatch):
     refusal = urllib.error.HTTPError("", 429, "", None, io.BytesIO(b"slow down"))
     calls, outcomes = [], [refusal, None]
@@ -98,7 +102,7 @@ def test_each_failure_is_stored_with_its_cause_and_stops_no_other_prompt(spark,
         answer.status = 200
         return answer
 
-    hosted = models.hosted_model("https://model.example", "m", max_tokens=9, send=send)
+    hosted = models.hosted_model("https://model.example", "m", max_tokens=9, **keyless(send))
     generate_narratives(numbered_prompts(spark, 6), replace(hosted, first_pause_seconds=0), store)
     stored = store.read(NARRATIVES).withColumn("detail", F.substring("detail", 1, 19))
     assert values(stored, "dataset_id", "error", "attempts", "http_status", "detail") == [
@@ -117,9 +121,22 @@ def test_session_settings_choose_the_hosted_model(spark):
     assert models.configured_model(session) is None
     for name, value in {"url": "https://model.example", "name": "tiny", "tasks": "2"}.items():
         session.conf.set(f"spark.caseloom.model.{name}", value)
+    with pytest.raises(models.MissingKey, match=models.API_KEY_VARIABLE):
+        models.configured_model(session)
+    session.conf.set(models.NEEDS_KEY, "false")
     assert models.configured_model(session).tasks == 2
 
 
+def test_without_its_key_a_hosted_model_is_never_called(spark, store, tmp_path):
+    def send(call, timeout):
+        (tmp_path / "called").touch()
+
+    hosted = models.hosted_model("https://model.example", "m", send=send)
+    with pytest.raises(Exception, match="is not set on the executors"):
+        generate_narratives(numbered_prompts(spark, 3), hosted, store)
+    assert not (tmp_path / "called").exists() and not store.has(NARRATIVES)
+
+
 def test_hosted_calls_are_retried_and_stay_within_their_limit(spark, tmp_path):
     def send(call, timeout):
         asked = json.loads(call.data)["messages"][1]["content"]
@@ -133,7 +150,8 @@ def test_hosted_calls_are_retried_and_stay_within_their_limit(spark, tmp_path):
         answer.status = 200
         return answer
 
-    hosted = models.hosted_model("https://model.example", "m", tasks=2, calls_per_task=2, send=send)
+    limits = {"tasks": 2, "calls_per_task": 2}
+    hosted = models.hosted_model("https://model.example", "m", **limits, **keyless(send))
     impatient = replace(hosted, first_pause_seconds=0.001)
     answers = ask_model(numbered_prompts(spark, 24), impatient).collect()
     assert {(row.attempts, row.error) for row in answers} == {(2, None)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from caseloom.plans import review
+from caseloom.plans.review_folder import ReviewFolder
 from caseloom.sources.review_files import parse_states, saved_entries, unreadable_states
 from caseloom.standard import SECTIONS
 from tests.support import table, values
@@ -125,7 +126,7 @@ def test_a_direct_command_outranks_the_known_log_but_not_what_follows(spark, sto
     assert logged((6, 1, "trends", "flag", "next")) == [(1, "trends", "flagged", "next", None)]
 
 
-def test_state_files_change_only_where_there_are_new_commands(spark, store, tmp_path):
+def test_state_files_change_only_where_there_are_new_commands(spark, tmp_path):
     folder = tmp_path / "reviews"
     folder.mkdir()
     untouched = {"2.json": b'{"a": "\xff"}', "3.json": b"{} ", "03.json": b"?", "notes.txt": b"?"}
@@ -133,12 +134,24 @@ def test_state_files_change_only_where_there_are_new_commands(spark, store, tmp_
         (folder / name).write_bytes(content)
     events = log(spark, (1, 1, "trends", "approve"), (2, 2, "trends", "approve"))
 
-    reviews = review.merge_into_files(str(folder), events, SECTIONS, store)
+    reviews = ReviewFolder(spark, str(folder), SECTIONS).merge_log(events)
     assert values(reviews.unreadable, "dataset_id") == [2]
     made = folder / "1.json"
     assert json.loads(made.read_text())["reviews"]["trends"]["status"] == "approved"
 
     made.write_text(made.read_text().replace("approved", "flagged"))
-    reviews = review.merge_into_files(str(folder), events, SECTIONS, store)
+    reviews = ReviewFolder(spark, str(folder), SECTIONS).merge_log(events)
     assert values(reviews.entries, "status") == ["flagged"]
     assert {name: (folder / name).read_bytes() for name in untouched} == untouched
+
+
+def test_a_folder_gives_direct_and_logged_commands_their_turns(spark, tmp_path):
+    folder = ReviewFolder(spark, str(tmp_path), SECTIONS)
+    first = [(5, 1, "trends", "edit", None, "Logged."), (6, 1, "trends", "edit")]
+    folder.merge_log(log(spark, *first))
+    folder.give(log(spark, (None, 1, "trends", "edit", None, "Direct.")))
+    late = folder.merge_log(log(spark, *first, (4, 1, "trends", "flag"))).entries
+    assert values(late, "status", "edited_text") == [("edited", "Direct.")]
+    folder.merge_log(log(spark, (7, 1, "trends", "approve")))
+    assert values(folder.reviews().entries, "status", "edited_text") == [("approved", "Direct.")]
+    assert values(folder.refused(), "event_id", "reason") == [(6, "edit_without_text")]
