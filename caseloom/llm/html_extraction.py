@@ -8,20 +8,18 @@ template. Over the ``m`` pages that have a node, with logarithms to base ``m``:
 - a content node has importance 1 less the mean entropy with which its phrases spread over pages;
 - a node that only one page has is given importance 1.
 
-Pages with the same tree and texts count as one, or a much copied article would pass for template.
-
-Entropy cannot expose reader comments, rotating adverts or the template of a host with one page, as
-all of them vary like an article. Nodes that the markup declares as such enter with importance 0.
+Pages with the same main content count as one, whatever their furniture and time stamps say, or a
+much copied article would pass for template. ``pruning`` then picks each page's article branch.
 
 A node is named by a hash of its host and path, so merging is a plain aggregation and no task sees
-a whole host. Pages with the same tree share a *layout*, which is pruned once for all of them.
+a whole host. Pages with the same tree share a *layout*, whose importances are looked up once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -29,72 +27,33 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.page_outline import CONTENT, outline
+from caseloom.llm.page_outline import MAIN, outline
+from caseloom.llm.pruning import PageNode, Pruning
 from caseloom.llm.texts import carried, map_slices, text_of
 from caseloom.llm.url_filter import url_host
 from caseloom.operators.groups import balanced_join
 from caseloom.sources.scratch import materialize
 
 BLOCK_BREAK = "\n\n"
+# A shorter text beside much longer ones, such as a time stamp, does not make a page another page.
+SMALL_TEXT_CHARS = 120
 
 _PHRASE_END = r"[.!?|·•] |\n\n|。"
 _PARSED = (
     "layout string, digest binary, texts array<string>, nodes array<struct<"
-    "node: bigint, parent: int, look: string, style: bigint, is_furniture: boolean>>"
+    "node: bigint, parent: int, look: string, style: bigint, marks: int>>"
 )
 
 
-@dataclass(frozen=True)
-class Pruning:
-    """Which branches of a page are removed.
-
-    A branch's composite importance blends its root's own with the mean of its children, which
-    weighs ``damping`` to the power of the root's number of styles. A branch is noise if it and all
-    below it stay under ``noise`` times the page's most important content, so that the best content
-    always stays. A branch that reaches ``whole`` is an author's work, and keeps its repeated parts.
-    Without ``trust_markup``, blocks that are declared as furniture are judged like any other.
-    """
-
-    noise: float = 0.5
-    whole: float = 0.8
-    damping: float = 0.9
-    trust_markup: bool = True
-
-    def kept_places(self, nodes: list[dict[str, Any]]) -> list[int]:
-        """The places of the content nodes that stay, of nodes that are given in page order."""
-        is_out = [self.trust_markup and node["is_furniture"] for node in nodes]
-        composite = [0.0 if out else node["importance"] for node, out in zip(nodes, is_out)]
-        peak = [0.0] * len(nodes)
-        below: list[list[float]] = [[] for _ in nodes]
-        for at, node in reversed(list(enumerate(nodes))):
-            if below[at]:
-                share = self.damping ** node["n_styles"]
-                composite[at] += share * (sum(below[at]) / len(below[at]) - composite[at])
-            elif node["look"] != CONTENT:
-                continue
-            peak[at] = max(peak[at], composite[at])
-            if at:
-                below[node["parent"]].append(composite[at])
-                peak[node["parent"]] = max(peak[node["parent"]], peak[at])
-
-        contents = [at for at, node in enumerate(nodes) if node["look"] == CONTENT]
-        floor = self.noise * max((composite[at] for at in contents), default=0.0)
-        stays: list[bool | None] = [None] * len(nodes)
-        for at, node in enumerate(nodes[1:], start=1):
-            stays[at] = stays[node["parent"]]
-            if stays[at] is None and (peak[at] < floor or composite[at] >= self.whole):
-                stays[at] = peak[at] >= floor
-        return [at for at in contents if stays[at] is not False and not is_out[at]]
-
-
 def extract_main_text(
     pages: DataFrame, pruning: Pruning = Pruning(), carry: Sequence[str] = ("page_id", "url")
 ) -> DataFrame:
     """Each page's main ``text``: the blocks that stay, in page order, joined by an empty line.
 
     Character references are decoded, and white space within a block becomes one space. Null or
-    empty html gives an empty text. Pages without a host are compared with no other page. Copies
-    of a page each get their row but count once, so they change no text on their host.
+    empty html gives an empty text. Pages without a host are compared with no other page. Pages
+    with the same main content each get their row but count once. Between equal weights the first
+    node is the core, and a page that has nothing but furniture gives an empty text.
 
     Ids may be null, and pages of any length or depth are read whole. An empty table gives no rows,
     and other columns are ignored unless named in ``carry``.
@@ -107,18 +66,24 @@ def extract_main_text(
     placed = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
     scores = tree.select("node", "importance", "n_styles")
     sizes = tree.select("node", F.col("n_layouts").alias("n"))
-    scored = F.struct("pos", "parent", "look", "is_furniture", "importance", "n_styles")
+    scored = F.struct("pos", "parent", "look", "marks", "importance", "n_styles")
     trees = (
         balanced_join(placed, scores, ["node"], sizes, ["layout"])
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list(scored)).alias("nodes"))
     )
 
-    def prune(layout_nodes: pa.Array) -> list:
-        return [[pruning.kept_places(nodes.as_py()) for nodes in layout_nodes]]
+    def prune(page_nodes: pa.ListArray) -> list:
+        fields = zip(*(field.to_pylist() for field in page_nodes.flatten().flatten()))
+        nodes, sizes = map(PageNode._make, fields), page_nodes.value_lengths().to_pylist()
+        return [[pruning.kept_places(list(islice(nodes, size))) for size in sizes]]
+
+    def measured(node: Column, text: Column) -> Column:
+        return node.dropFields("pos").withField("n_chars", F.length(text))
 
-    kept = map_slices(trees, [F.col("nodes")], prune, "kept array<int>", ["layout"])
-    judged = balanced_join(parsed.drop("nodes"), kept, ["layout"], layouts, ["page"])
+    rated = balanced_join(parsed.drop("nodes"), trees, ["layout"], layouts, ["page"])
+    inputs = [F.zip_with("nodes", "texts", measured)]
+    judged = map_slices(rated, inputs, prune, "kept array<int>", ["page", "texts"])
     text = F.array_join(F.transform("kept", lambda at: F.get("texts", at)), BLOCK_BREAK)
     return judged.select(*(f"page.{name}" for name in columns), text.alias("text"))
 
@@ -147,19 +112,30 @@ def _flatten(html: str, host: str) -> tuple[str, bytes, list[str | None], list[t
     A child that looks unlike its siblings is the same node under every style of its parent. Others
     can only be told apart by their place within one style.
     """
-    nodes, texts = [], []
-    waiting = [(outline(html), _name(host or html), -1)]
+    nodes, texts, unmarked, site = [], [], [], _name(host or html)
+    waiting = [(outline(html), site, -1, False)]
     while waiting:
-        node, name, parent = waiting.pop()
+        node, name, parent, is_aside = waiting.pop()
+        is_aside = not node.marks & MAIN and (is_aside or node.marks > 0)
         looks = Counter(child.look for child in node.children)
         style = _name([child.look for child in node.children])
         for at, child in reversed(list(enumerate(node.children))):
             step = child.look if looks[child.look] == 1 else (style, at)
-            waiting.append((child, _name((name, step)), len(nodes)))
-        nodes.append((name, parent, node.look, style, node.furniture is not None))
+            waiting.append((child, _name((name, step)), len(nodes), is_aside))
+        nodes.append((name, parent, node.look, style, node.marks))
         texts.append(BLOCK_BREAK.join(node.blocks) or None)
+        unmarked.append(not is_aside)
     layout = xxhash.xxh3_128_hexdigest(repr(nodes).encode())
-    return layout, xxhash.xxh3_128_digest(repr((layout, texts)).encode()), texts, nodes
+    digest = xxhash.xxh3_128_digest(repr((site, _substance(texts, unmarked))).encode())
+    return layout, digest, texts, nodes
+
+
+def _substance(texts: list[str | None], unmarked: list[bool]) -> list[str]:
+    """The texts that make a page what it is: all but small ones and furniture of lesser length."""
+    longest = max(map(len, filter(None, texts)), default=0)
+    least = min(SMALL_TEXT_CHARS, longest / 4)
+    needed = (least if is_unmarked else longest for is_unmarked in unmarked)
+    return [text for text, length in zip(texts, needed) if text and len(text) >= length]
 
 
 def _name(value: Any) -> int:
@@ -167,10 +143,11 @@ def _name(value: Any) -> int:
 
 
 def _layouts(parsed: DataFrame) -> DataFrame:
-    """The distinct trees, each with its number of pages ``n``, of which ``n_distinct`` differ."""
+    """The distinct trees, each with its number of pages ``n``, of which ``n_distinct`` count."""
     trees = parsed.groupBy("layout", "host", "nodes").agg(F.count("*").alias("n"))
-    distinct = parsed.groupBy("layout").agg(F.count_distinct("digest").alias("n_distinct"))
-    return materialize(trees.join(distinct, "layout"))
+    counted = parsed.groupBy("digest").agg(F.min("layout").alias("layout"))
+    distinct = counted.groupBy("layout").agg(F.count("*").alias("n_distinct"))
+    return materialize(trees.join(distinct, "layout", "left"))
 
 
 def _merge(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -182,7 +159,7 @@ def _merge(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
         .groupBy("host", "node", "look")
         .agg(
             F.sum("n").alias("n_pages"),
-            F.count("*").alias("n_styles"),
+            F.count("n").alias("n_styles"),
             F.sum("n_layouts").alias("n_layouts"),
             _mean_log_count().alias("style_sameness"),
         )
@@ -211,8 +188,9 @@ def _phrases(parsed: DataFrame) -> DataFrame:
 
     nodes = F.arrays_zip(F.col("nodes.node").alias("node"), "texts")
     contents = F.transform(F.filter(nodes, lambda node: F.isnotnull(node.texts)), hashed)
-    pages = parsed.select("digest", contents.alias("contents")).distinct()
-    return pages.select(F.inline("contents")).select("node", F.explode("phrases").alias("phrase"))
+    pages = parsed.select("digest", F.struct("layout", contents.alias("contents")).alias("page"))
+    counted = pages.groupBy("digest").agg(F.min("page").contents.alias("contents"))
+    return counted.select(F.inline("contents")).select("node", F.explode("phrases").alias("phrase"))
 
 
 def _mean_log_count() -> Column:

@@ -14,6 +14,9 @@ from typing import NamedTuple
 
 CONTENT = "#text"
 
+# The bits of a node's ``marks``: what its own markup declares it to be, or suggests by a name.
+ARTICLE, MAIN, FURNITURE, NAMED_FURNITURE = 1, 2, 4, 8
+
 # HTML elements by what they do to the text inside them.
 _CONTAINERS = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header main "
@@ -41,11 +44,13 @@ _CLOSES = {
 }
 _LOOKS = ("id", "class", "role", "style", "align", "width", "bgcolor")
 
-# Tags, ARIA roles and words in class names by which a page declares its own furniture.
+# The tags and ARIA roles of furniture, and the words in ids and class names that suggest it.
 _FURNITURE = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer form header masthead menu "
-    "modal nav navbar navigation newsletter notice popup promo related search share sidebar "
+    "aside banner complementary contentinfo dialog footer header menu nav navigation search".split()
+)
+_FURNITURE_WORDS = _FURNITURE | frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies form masthead modal navbar newsletter notice popup promo related share sidebar "
     "sponsor sponsored".split()
 )
 _DIGITS = re.compile("[0-9]+")
@@ -55,10 +60,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Node:
-    """``look`` is the tag with its display attributes; ``furniture`` is what it was declared as."""
+    """``look`` is the tag with its display attributes."""
 
     look: str
-    furniture: str | None = None
+    marks: int = 0
     children: list[Node] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
 
@@ -103,10 +108,8 @@ class _Reader(HTMLParser):
         is_silent = is_silent or tag in _TEXTLESS or _is_hidden(values)
         looks = [f"{name}={_DIGITS.sub('', values[name])}" for name in _LOOKS if name in values]
         if tag in _CONTAINERS or (is_block and looks):
-            node.children.append(Node(" ".join([tag, *looks]), self._furniture(tag, values, node)))
+            node.children.append(Node(" ".join([tag, *looks]), self._marks(tag, values)))
             node = node.children[-1]
-        elif looks and not (self.n_open["pre"] or self.n_open["code"]):
-            is_silent = is_silent or self._declared(tag, values) is not None
         self.open.append(_Open(tag, node, tag if is_block else block, is_silent))
         self.n_open[tag] += 1
 
@@ -133,24 +136,23 @@ class _Reader(HTMLParser):
         if text:
             parent = self.open[-1].node
             if not parent.children or parent.children[-1].look != CONTENT:
-                parent.children.append(Node(CONTENT, parent.furniture))
+                parent.children.append(Node(CONTENT))
             parent.children[-1].blocks.append(text)
 
-    def _furniture(self, tag: str, values: dict[str, str], parent: Node) -> str | None:
-        """Furniture is inherited, but not by the main part or by an article in a page-wide form."""
-        if "main" in (tag, values.get("role")):
-            return None
-        inherited = None if (tag, parent.furniture) == ("article", "form") else parent.furniture
-        return self._declared(tag, values) or inherited
-
-    def _declared(self, tag: str, values: dict[str, str]) -> str | None:
-        names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
-        words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATE_CLASS.sub("", names))
-        declared = _FURNITURE & {tag, *map(str.lower, words)}
-        if self.n_open["article"]:
-            declared -= {"header"}
-        is_heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-        return None if is_heading else min(declared, default=None)
+    def _marks(self, tag: str, values: dict[str, str]) -> int:
+        """What an element says of itself. A form only suggests furniture, as some wrap a page."""
+        if tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+            return 0
+        declared = {tag, values.get("role")}
+        names = _STATE_CLASS.sub("", f"{values.get('id', '')} {values.get('class', '')}")
+        words = {*declared, *map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))}
+        of_article = {"header"} if self.n_open["article"] else set()
+        return (
+            ARTICLE * ("article" in declared)
+            | MAIN * bool(declared & {"article", "main"})
+            | FURNITURE * bool((declared - of_article) & _FURNITURE)
+            | NAMED_FURNITURE * bool((words - of_article) & _FURNITURE_WORDS)
+        )
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

@@ -3,20 +3,58 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from caseloom.llm.html_extraction import Pruning, extract_main_text, site_style_tree
+from caseloom.llm.html_extraction import extract_main_text, site_style_tree
 from caseloom.llm.page_outline import outline
+from caseloom.llm.pruning import PageNode, Pruning
 from tests.llm.corpus import bag, frame, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
 
 
-def own_blocks(node) -> list[str]:
-    below = [block for child in node.children for block in own_blocks(child)]
-    return below + ([] if node.furniture else node.blocks)
+def in_page_order(node, path=(), parent=-1, listed=None) -> list[tuple]:
+    """Each node with its path in the site's tree and its parent's place."""
+    listed = [] if listed is None else listed
+    place, looks = len(listed), tuple(child.look for child in node.children)
+    listed.append((node, path, parent))
+    for at, child in enumerate(node.children):
+        step = child.look if looks.count(child.look) == 1 else (looks, at)
+        in_page_order(child, (*path, step), place, listed)
+    return listed
+
+
+def plain_tree(htmls: list[str]) -> dict[tuple, tuple[str, float, int]]:
+    """One site's style tree by its definition: each path's look, importance and styles."""
+    merged, tree = defaultdict(list), {}
+    for html in htmls:
+        for node, path, _ in in_page_order(outline(html)):
+            merged[path].append(node)
+    for path, nodes in merged.items():
+        styles, m = Counter(tuple(c.look for c in node.children) for node in nodes), len(nodes)
+        texts = ["\n\n".join(node.blocks) for node in nodes if node.blocks]
+        phrases = Counter(part for text in texts for part in set(re.split(r"\. |\n\n", text)))
+        if m == 1:
+            importance = 1.0
+        elif phrases:
+            importance = 1 - sum(n * math.log(n, m) for n in phrases.values()) / phrases.total()
+        else:
+            importance = -sum(n / m * math.log(n / m, m) for n in styles.values())
+        tree[path] = nodes[0].look, round(importance, 9), len(styles)
+    return tree
+
+
+def plain_blocks(html: str, tree: dict) -> list[str]:
+    listed = in_page_order(outline(html))
+    nodes = [
+        PageNode(parent, node.look, node.marks, *tree[path][1:], len("\n\n".join(node.blocks)))
+        for node, path, parent in listed
+    ]
+    return [block for at in Pruning().kept_places(nodes) for block in listed[at][0].blocks]
 
 
 def article(seed: object, n_paragraphs: int = 3) -> tuple[str, str]:
@@ -39,14 +77,16 @@ def extracted(spark, pages, **pruning) -> Counter:
         ("<header>x</header><article><header><h1>a</h1></header>b<footer>x</footer>", ["a", "b"]),
         ("<nav>x</nav><aside>x</aside><form>x<button>x</button></form>a<div id=comments>x", ["a"]),
         ('<div class=cookie-notice>x</div><div role=navigation>x</div><p id=adBox>x<p>a', ["a"]),
-        ('<div class="page has-sidebar">a <span class=ad>x</span>b<p hidden>x</p>c', ["a b", "c"]),
+        ('<div class="page has-sidebar">a <span class=ad>b</span><p hidden>x</p>c', ["a b", "c"]),
+        ("<article>a</article><div id=comments><article class=comment>longer</article>", ["a"]),
+        ("<nav>x</nav><div class=ad>x</div><article></article><footer>x</footer>", []),
         ('<form><article>a</article>x</form><div class="nav-wrap"><main>b</main>x', ["a", "b"]),
         ('<pre>a <span class="comment">b</span></pre><h2 id="related-work">c</h2>', ["a b", "c"]),
         ("</div></p>a<![bogus]><div/>b<svg><title>x</title></svg>", ["a", "b"]),
     ],
 )
 def test_blocks_are_read_as_a_browser_would(html, blocks):
-    assert own_blocks(outline(html)) == blocks
+    assert plain_blocks(html, plain_tree([html])) == blocks
 
 
 def test_the_tree_alone_removes_a_template_that_nothing_marks(spark):
@@ -91,6 +131,54 @@ def test_copies_of_one_page_do_not_cost_the_other_articles_of_its_host_their_tex
     assert extracted(spark, pages) == expected
 
 
+def test_the_merged_tree_and_its_texts_equal_a_plain_one(spark):
+    pick, sites = random.Random(3), defaultdict(list)
+    shells = ["<div>{}</div>", '<div class="k">{}</div>', "<ul><li>{}</ul>", "<aside>{}</aside>"]
+    for n in range(150):
+        parts = [pick.choice(shells).format(prose(pick.randrange(4), 25)) for _ in range(n % 4)]
+        parts.insert(pick.randrange(2), pick.choice(shells[:3]).format(article(n, 1 + n % 3)[0]))
+        page = pick.choice(shells[:2]).format("".join(parts))
+        sites[f"h{pick.randrange(1 + n % 9)}"].append(page)
+    trees = {host: plain_tree(htmls) for host, htmls in sites.items()}
+    pages = [(hash(html), f"a://{host}", html) for host in sites for html in sites[host]]
+
+    merged = site_style_tree(frame(spark, pages, PAGES))
+    assert bag(merged.select("host", "look", "importance", "n_styles")) == Counter(
+        (host, *node) for host, tree in trees.items() for node in tree.values()
+    )
+    assert extracted(spark, pages) == Counter(
+        (page_id, "\n\n".join(plain_blocks(html, trees[url[4:]]))) for page_id, url, html in pages
+    )
+
+
+def test_no_article_is_lost_to_repeats_or_to_class_names(spark):
+    cases = []
+    for n in range(40):
+        (same, same_text), (own, own_text), item = article("same"), article(n), prose(-n, 6)
+        advert, heading = f'<div class="ad">{prose(n, 12)}</div>', '<h2 class="t">Ingredients</h2>'
+        listed, listed_text = f"{own}<ul><li>{item}</ul>", f"{own_text}\n\n{item}"
+        rotated = (listed, listed_text) if n < 3 else (same, same_text)
+        price = '<p>closed at <span class="share-price">42 dollars</span> today</p>'
+        sites = {
+            "stamped": (f"<article>{same}</article><div>Served 10:{n:02}</div>", same_text),
+            "rotating": (f"{advert}<div>{rotated[0]}</div>", rotated[1]),
+            "recipes": (f"<p>Welcome<div>{heading}{listed}", f"Ingredients\n\n{listed_text}"),
+            "wrapped": (f'<div class="content-sidebar-wrap">{advert}<article>{own}', own_text),
+            "open": (f'<article class="post comments-open">{own}</article>{advert}', own_text),
+            "inline": (f"<article>{own}{price}", f"{own_text}\n\nclosed at 42 dollars today"),
+        }
+        cases += [(f"https://{host}.test/{n}", *page) for host, page in sites.items()]
+    pages = [(n, url, html) for n, (url, html, _) in enumerate(cases)]
+    assert extracted(spark, pages) == Counter((n, case[2]) for n, case in enumerate(cases))
+
+
+def test_importance_overrules_misleading_markup(spark):
+    teaser = f"<article>{article('teaser')[0]}</article>"
+    pages = [(n, "a://h", f'{teaser}<div class="promo">{article(n, 12)[0]}') for n in range(9)]
+    assert extracted(spark, pages) == Counter((n, article(n, 12)[1]) for n in range(9))
+    assert extracted(spark, pages[:1]) == {(0, article("teaser")[1]): 1}
+
+
 def test_importance_is_the_entropy_of_styles_and_of_phrases(spark):
     extras = ["", "", "<ul></ul>", "<ol></ol>"]
     pages = [(n, "a://h", f"<div>Same. Own {n}</div>{more}") for n, more in enumerate(extras)]
