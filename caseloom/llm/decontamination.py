@@ -1,140 +1,61 @@
-"""Benchmark passages in a corpus, found by the multi-pattern search of Wu and Manber (1994).
+"""Benchmark passages in a corpus, found by a Wu-Manber search for the windows of its items.
 
-The patterns are the windows of consecutive words of the benchmark's items, and the alphabet is
-words. The last few words under the search window form a block. A shift table says how far the
-window may jump before any pattern could end with that block in it. Where the shift is zero, the
-block's hash selects a bucket of patterns, a hash of the first block narrows it, and the words
-themselves are compared.
-
-The search runs where the documents are read; they are not shuffled.
+Tasks index the benchmark in parts and store these in the shared folder; none of it passes through
+the submitting process. The search then runs where the documents are read, in one pass and without a
+shuffle, whatever the benchmark's size.
 """
 
 from __future__ import annotations
 
-import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from caseloom.llm.texts import (
-    ID,
-    PACKED,
-    carried,
-    document_key,
-    keeping_columns,
-    map_slices,
-    text_of,
-    utf8,
-)
-from caseloom.llm.words import Words, mix, ranges
-from caseloom.sources.scratch import materialize
+from caseloom.llm.block_search import CHUNK_BYTES, SideTable, chunks
+from caseloom.llm.texts import ID, PACKED, carried, keeping_columns, slices, text_of, utf8
+from caseloom.llm.words import Words, as_lists
+from caseloom.llm.wu_manber import PART, Index, index_part, load_indexes
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in so many of its words is hit.
 WORDS_PER_HIT = 20
-# So much benchmark text goes to the executors at a time; each further shard takes another pass.
-SHARD_BYTES = 8 << 20
-# Each stretch of so many words has a search window of its own, and all windows move in step.
-LANE_WORDS = 128
+# The most text and patterns that a task holds, which is some 55 MB of benchmark. A larger index is
+# loaded in several turns for each chunk of documents.
+INDEX_BYTES = 128 << 20
 
-_WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
-_TO_WORDS = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 _FOUND = "n_words bigint, hit_words array<int>, item_ids array<string>"
 _RESULTS = ("n_words", "hit_words", "item_ids", "contaminated")
 
 
-class WuManber:
-    """The tables for patterns of one length, each given by its first word in ``source``."""
-
-    def __init__(self, source: Words, firsts: np.ndarray, n_words: int) -> None:
-        self.source, self.n_words = source, n_words
-        self.block_words = min(3, (n_words + 1) // 2)
-        longest = n_words - self.block_words + 1
-        self.mask = np.uint64((1 << max(16, (32 * len(firsts)).bit_length())) - 1)
-        self.shifts = np.full(int(self.mask) + 1, longest, np.min_scalar_type(longest))
-        lasts = firsts + n_words - 1
-        for shift in reversed(range(longest)):
-            self.shifts[self._block(source, lasts - shift)] = shift
-        keys = self._bucket_keys(source, lasts)
-        self.patterns = np.argsort(keys)
-        self.keys, self.firsts = keys[self.patterns], firsts
-
-    def search(self, words: Words) -> Iterator[tuple[int, int]]:
-        """Every occurrence within one text, as the number of its first word and of its pattern."""
-        lasts = self.stops(words)
-        lasts = lasts[words.owners(lasts) == words.owners(lasts - self.n_words + 1)]
-        keys = self._bucket_keys(words, lasts)
-        lowest = np.searchsorted(self.keys, keys)
-        sizes = np.searchsorted(self.keys, keys, "right") - lowest
-        firsts = np.repeat(lasts - self.n_words + 1, sizes)
-        for first, pattern in zip(firsts.tolist(), self.patterns[ranges(lowest, sizes)].tolist()):
-            wanted = self.source.phrase(self.firsts[pattern], self.n_words)
-            if words.phrase(first, self.n_words) == wanted:
-                yield first, pattern
-
-    def stops(self, words: Words) -> np.ndarray:
-        """The words at which the shift table cannot rule out the end of a pattern."""
-        places = np.arange(self.n_words - 1, len(words), LANE_WORDS)
-        limits = np.minimum(places + LANE_WORDS, len(words))
-        stops = [places[:0]]
-        while len(places):
-            shifts = self.shifts[self._block(words, places)]
-            stops.append(places[shifts == 0])
-            places = places + np.maximum(shifts, 1)
-            running = places < limits
-            places, limits = places[running], limits[running]
-        return np.concatenate(stops)
-
-    def _block(self, words: Words, lasts: np.ndarray) -> np.ndarray:
-        return mix(*(words.hashes(lasts - back) for back in range(self.block_words))) & self.mask
-
-    def _bucket_keys(self, words: Words, lasts: np.ndarray) -> np.ndarray:
-        """The hash of a window's last block, and below it that of its first."""
-        prefix = self._block(words, lasts - self.n_words + self.block_words)
-        return self._block(words, lasts) << np.uint64(32) | prefix
-
-
-class BenchmarkIndex:
-    """The distinct windows of some items, with one table for each length.
-
-    That way a very short item does not shorten the jumps of the search for all the others.
-    """
+class Hits:
+    """What has been found so far in a slice of texts."""
 
-    def __init__(self, items: Sequence[Row], window_words: int) -> None:
-        source = Words([bytes(item.text) for item in items], _TO_WORDS)
-        windows: dict[int, dict[bytes, tuple[int, list[str | None]]]] = defaultdict(dict)
-        for item, start, count in zip(items, source.firsts.tolist(), source.counts.tolist()):
-            length = min(count, window_words)
-            for first in range(start, start + count - length + 1) if count else ():
-                _, item_ids = windows[length].setdefault(source.phrase(first, length), (first, []))
-                item_ids.append(item.item_id)
-        self.tables = []
-        for length, distinct in windows.items():
-            firsts, item_ids = zip(*distinct.values())
-            owners = pa.array(item_ids, pa.large_list(pa.large_string()))
-            self.tables.append((WuManber(source, np.array(firsts), length), owners))
-
-    def __call__(self, texts: pa.Array) -> list:
-        """For each text: its number of words, which of them are hit, and by which items."""
-        words = Words(utf8(texts), _TO_WORDS)
+    def __init__(self, texts: pa.Array) -> None:
+        self._texts, self._words = texts, np.zeros(0, np.int64)
+        self._items: list[set[frozenset]] = [set() for _ in range(len(texts))]
+
+    def search(self, index: Index) -> None:
+        """Add what one index finds."""
+        words = Words(utf8(self._texts))
         is_hit = np.zeros(len(words), bool)
-        items: list[set[str]] = [set() for _ in range(len(texts))]
-        for table, owners in self.tables:
-            patterns = defaultdict(set)
-            for first, pattern in table.search(words):
-                is_hit[first : first + table.n_words] = True
-                patterns[words.owners(first)].add(pattern)
-            for text, found in patterns.items():
-                items[text].update(owners.take(list(found)).flatten().drop_null().to_pylist())
-        hits = np.flatnonzero(is_hit)
-        own_numbers = (hits - words.firsts[words.owners(hits)]).astype(np.int32)
-        offsets = np.searchsorted(hits, words.firsts).astype(np.int32)
-        return [words.counts, pa.ListArray.from_arrays(offsets, own_numbers), map(sorted, items)]
+        is_hit[self._words] = True
+        for first, n_words, items in index.search(words):
+            is_hit[first : first + n_words] = True
+            self._items[words.owners(first)].add(items)
+        self._firsts, self._words = words.firsts, np.flatnonzero(is_hit)
+
+    def columns(self) -> list[pa.Array]:
+        """For each text: its number of words, which of them are hit, and by which items."""
+        n_hit = np.diff(self._words.searchsorted(self._firsts))
+        own_numbers = (self._words - np.repeat(self._firsts[:-1], n_hit)).astype(np.int32)
+        item_ids = [sorted(set().union(*found) - {None}) for found in self._items]
+        listed = as_lists(own_numbers, n_hit), pa.array(item_ids, pa.list_(pa.string()))
+        return [pa.array(np.diff(self._firsts)), *listed]
 
 
 def find_contamination(
@@ -143,7 +64,7 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     words_per_hit: int = WORDS_PER_HIT,
     carry: Sequence[str] = ID,
-    shard_bytes: int = SHARD_BYTES,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Each row with ``n_words``, ``hit_words``, ``item_ids`` and whether it is ``contaminated``.
 
@@ -156,21 +77,28 @@ def find_contamination(
     Each row is searched whole and by itself, also if its id is null or repeated. An empty table
     gives no rows, and other columns are ignored unless named in ``carry``.
     """
-    keyed = docs.withColumn("_doc", document_key())
-
-    def search(items: Sequence[Row], columns: Sequence[str]) -> DataFrame:
-        return map_slices(keyed, [text_of()], BenchmarkIndex(items, window_words), _FOUND, columns)
-
-    shards = _shards(benchmark, shard_bytes)
-    last, earlier = next(shards), []
-    for following in shards:
-        earlier.append(materialize(search(last, ["_doc"]).where("size(hit_words) > 0").distinct()))
-        last = following
-    columns = carried(carry, ("_doc", *_RESULTS))
-    found = reduce(_add_hits, earlier, search(last, [*columns, "_doc"]))
+    stored, columns = SideTable(_index_parts(benchmark, window_words)), carried(carry, _RESULTS)
+    schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL(_FOUND)])
+
+    def indexes() -> Iterator[Index]:
+        return load_indexes((row.to_pylist()[0] for row in stored.blocks(1)), index_bytes)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole: list[Index] = []
+        for chunk in chunks(batches, CHUNK_BYTES):
+            parts = [part for rows in chunk.to_batches() for part in slices(rows, rows["_text"])]
+            hits = [Hits(part["_text"]) for part in parts]
+            for turn, index in enumerate(whole or indexes()):
+                whole = [index] if index.is_last and not turn else []
+                for of_part in hits:
+                    of_part.search(index)
+            for part, of_part in zip(parts, hits):
+                yield pa.record_batch([*part.columns[:-1], *of_part.columns()], schema.names)
+
+    found = docs.select(*columns, text_of().alias("_text")).mapInArrow(search, schema)
     n_hit = F.size("hit_words").cast("bigint")
     contaminated = (n_hit > 0) & (words_per_hit * n_hit >= F.col("n_words"))
-    return found.withColumn("contaminated", contaminated).select(*columns, *_RESULTS)
+    return found.withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -181,26 +109,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Row]]:
-    """The items in at least one list, each of at most ``shard_bytes`` or of one longer item."""
-    items = benchmark.where(F.col("text") != "").select(
-        F.col("item_id").cast("string"), F.col("text").cast("binary")
-    )
-    shard, total = [], 0
-    for item in items.toLocalIterator():
-        size = len(item.text) + len(item.item_id or "")
-        if shard and total + size > shard_bytes:
-            yield shard
-            shard, total = [], 0
-        shard.append(item)
-        total += size
-    yield shard
-
-
-def _add_hits(found: DataFrame, more: DataFrame) -> DataFrame:
-    lists = ("hit_words", "item_ids")
-    joined = found.join(more.select("_doc", F.struct(*lists).alias("_more")), "_doc", "left")
-    united = {
-        name: F.coalesce(F.sort_array(F.array_union(name, f"_more.{name}")), name) for name in lists
-    }
-    return joined.withColumns(united).drop("_more")
+def _index_parts(benchmark: DataFrame, window_words: int) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(PART))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for items in slices(batch, batch["text"]):
+                yield pa.RecordBatch.from_pylist([index_part(*items.columns, window_words)], schema)
+
+    items = benchmark.where(F.col("text") != "").select("text", F.col("item_id").cast("string"))
+    return items.mapInArrow(index, PART)

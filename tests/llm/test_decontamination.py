@@ -10,14 +10,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Row
 
-from caseloom.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
+from caseloom.llm.decontamination import Hits, drop_contaminated, find_contamination
 from caseloom.llm.words import Words
+from caseloom.llm.wu_manber import index_part, load_indexes
 from tests.llm.corpus import bag, documents, frame, odd_docs, prose, with_clashes
+from tests.support import executed_plans
 
 ITEMS = "item_id bigint, text string"
-# The last two words differ only where the quick word hash does not look.
+# The last two words differ only in their middle.
 VOCABULARY = ["a", "A", "b", "é", "É", ", ", "\n", "_", "x" * 9 + "1" + "x" * 9, "x" * 19]
 texts = st.lists(st.sampled_from(VOCABULARY), max_size=200).map(" ".join)
 
@@ -38,16 +39,24 @@ def expected(text: str | None, items, size: int = 13) -> tuple:
     return len(words), tuple(sorted(hit)), tuple(sorted(map(str, ids - {None})))
 
 
-def index_of(items, size: int) -> BenchmarkIndex:
-    return BenchmarkIndex([Row(item_id=str(n), text=text.encode()) for n, text in items], size)
+def index_of(items, size: int):
+    parts = [index_part(pa.array([text]), pa.array([str(n)]), size) for n, text in items]
+    [index] = load_indexes(parts, 1 << 20)
+    return index
+
+
+def searched(index, docs: list[str]) -> list[list]:
+    hits = Hits(pa.array(docs))
+    hits.search(index)
+    return [column.to_pylist() for column in hits.columns()]
 
 
 @settings(deadline=None, database=None, max_examples=150)
 @given(st.lists(texts, min_size=1, max_size=8), st.lists(texts, max_size=4), st.integers(1, 7))
 def test_the_search_misses_and_invents_nothing(docs, item_texts, size):
     items = list(enumerate(item_texts))
-    n_words, hits, ids = index_of(items, size)(pa.array(docs))
-    found = list(zip(n_words, map(tuple, hits.to_pylist()), map(tuple, ids)))
+    n_words, hits, ids = searched(index_of(items, size), docs)
+    found = list(zip(n_words, map(tuple, hits), map(tuple, ids)))
     assert found == [expected(text, items, size) for text in docs]
 
 
@@ -55,12 +64,12 @@ def test_the_shift_table_skips_most_words(monkeypatch):
     index, looked_at = index_of([(n, prose(n, 40)) for n in range(50)], 13), []
     hashes = Words.hashes
     monkeypatch.setattr(Words, "hashes", lambda self, at: looked_at.extend(at) or hashes(self, at))
-    index(pa.array([prose("clean", 20_000)]))
+    searched(index, [prose("clean", 20_000)])
     assert len(looked_at) < 20_000 / 3
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 1500])
-def test_documents_are_judged_by_their_share_of_hit_words(spark, shard_bytes):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 1500])
+def test_documents_are_judged_by_their_share_of_hit_words(spark, index_bytes):
     items = [(n, prose(("item", n), 13 + 3 * n)) for n in range(12)]
     items += [items[2], (20, items[2][1]), (21, "Tiny, item!")]
     items += [(22, None), (23, "..."), (None, "no id")]
@@ -71,9 +80,12 @@ def test_documents_are_judged_by_their_share_of_hit_words(spark, shard_bytes):
         sources = pick.sample(items[:12], 2)
         quoted = (" ".join(text.split()[pick.randrange(9) :]) for _, text in sources)
         rows.append((n, f" {prose(n, n * 9)} ".join(quoted)))
-    found = find_contamination(
-        with_clashes(documents(spark, rows)), frame(spark, items, ITEMS), shard_bytes=shard_bytes
-    ).collect()
+    result = find_contamination(
+        with_clashes(documents(spark, rows)), frame(spark, items, ITEMS), index_bytes=index_bytes
+    )
+    with executed_plans(spark) as plans:
+        found = result.collect()
+    assert "".join(plans).count("Location:") == 1 and "Exchange" not in "".join(plans)
     hits = Counter((r.doc_id, r.n_words, tuple(r.hit_words), tuple(r.item_ids)) for r in found)
     assert hits == Counter((doc_id, *expected(text, items)) for doc_id, text in rows)
     verdicts = {row.doc_id: row.contaminated for row in found}
