@@ -3,97 +3,169 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+import unicodedata
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-from caseloom.llm.words import Words, mix
+from caseloom.llm.words import Words, in_stretches, mix
 
-SPACE, LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL = range(7)
+SPACE, LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL, INVISIBLE, _NOT_ASCII = range(9)
 
-# The class of each ASCII character that is no symbol. All non-ASCII bytes count as lower case.
-_MEMBERS = {
-    SPACE: string.whitespace,
-    LOWER: string.ascii_lowercase,
-    UPPER: string.ascii_uppercase,
-    DIGIT: string.digits,
-    STOP: ".!?",
-    PAUSE: ",;:'\"()-",
+# The marks that end a sentence, and those that only make a pause, in the common scripts.
+_STOPS = ".!?…。！？।॥؟۔։።"
+_PAUSES = ",;:'\"()-¡¿·،؛、，；："
+# The classes of Unicode's general categories. Caseless letters and their marks count as lower case.
+_BY_CATEGORY = {
+    **dict.fromkeys(("Ll", "Lm", "Lo", "Mc", "Mn"), LOWER),
+    **dict.fromkeys(("Lt", "Lu"), UPPER),
+    **dict.fromkeys(("Pd", "Pe", "Pf", "Pi", "Ps"), PAUSE),
+    **dict.fromkeys(("Cf", "Zl", "Zp", "Zs"), INVISIBLE),
+    "Nd": DIGIT,
 }
-_CLASS_OF = {ord(member): kind for kind, members in _MEMBERS.items() for member in members}
-_TO_CLASSES = bytes(_CLASS_OF.get(byte, SYMBOL if byte < 0x80 else LOWER) for byte in range(256))
+_VARIATION_SELECTORS = range(0xFE00, 0xFE10)
 _TO_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
+_LATER_BYTES = bytes(range(0x80, 0xC0))
 _HASH_BITS = 44
 
 
+def character_class(character: str) -> int:
+    """What a character counts as. Only ASCII white space separates words."""
+    for kind, members in (SPACE, string.whitespace), (STOP, _STOPS), (PAUSE, _PAUSES):
+        if character in members:
+            return kind
+    if character in string.punctuation or ord(character) in _VARIATION_SELECTORS:
+        return SYMBOL
+    return _BY_CATEGORY.get(unicodedata.category(character), SYMBOL)
+
+
+_TO_CLASSES = bytes([*(character_class(chr(byte)) for byte in range(0x80)), *[_NOT_ASCII] * 0x80])
+
+
 class TextProfiles:
-    """The words of a batch of texts, with the classes of their first and last two bytes."""
+    """A slice of texts. A long one is counted stretch by stretch, keeping two hashes per word."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
-        self.words = words = Words(texts, _TO_SPACES)
-        self.n_texts, self.n_words = len(texts), words.counts
-        self.owners = np.repeat(np.arange(len(texts)), words.counts)
-        self.classes = np.frombuffer(words.data.translate(_TO_CLASSES), np.uint8)
-        self.first, self.last = self.classes[words.starts], self.classes[words.ends - 1]
-        self.next_to_last = self.classes[words.ends - 2]
-        self.lengths = words.ends - words.starts
-        self.hashes = words.hashes()
-        self.before = self._previous(self.hashes)
+        self._texts, self.n_texts = texts, len(texts)
+        self._all_at_once = [Words(texts, _TO_SPACES)] if len(texts) > 1 else None
+        self.n_words = sum(words.counts - words.n_repeated for words in self._stretches())
 
     def signals(self) -> dict[str, np.ndarray]:
-        """Shares from 0 to 1 for each text, of its visible bytes or of its words."""
-        starts = self.words.text_starts[:-1]
-        lower, upper, digits, stops, pauses, symbols = (
-            np.add.reduceat(self.classes == kind, starts, dtype=np.int32)
-            for kind in (LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL)
-        )
-        visible = np.maximum(lower + upper + digits + stops + pauses + symbols, 1)
-        opens_word = (self.first == LOWER) | (self.first == UPPER)
-        ends_word = self.last == LOWER
-        is_marked = (self.next_to_last == LOWER) & ((self.last == STOP) | (self.last == PAUSE))
-
-        owners, counts = self._tally(self.hashes)
-        commonest = np.zeros(self.n_texts, np.int64)
-        np.maximum.at(commonest, owners, counts)
-        trigram_owners, _ = self._tally(mix(self.hashes, self.before, self._previous(self.before)))
+        """Shares from 0 to 1 for each text, of its visible characters or of its words."""
+        counts, words, trigrams = defaultdict(int), bytearray(), bytearray()
+        for stretch in map(_Stretch, self._stretches()):
+            for name, added in stretch.counts().items():
+                counts[name] += added
+            words.extend(stretch.keys(stretch.hashes))
+            trigrams.extend(stretch.keys(stretch.trigrams))
+        letters = counts[LOWER] + counts[UPPER]
+        visible = np.maximum(sum(counts[kind] for kind in range(LOWER, INVISIBLE)), 1)
+        counts["distinct_words"], counts["commonest_word"] = self._variety(words)
+        counts["distinct_trigrams"], _ = self._variety(trigrams)
+        of_words = {name: n for name, n in counts.items() if isinstance(name, str)}
         return {
-            "symbols": symbols / visible,
-            "letters": (lower + upper) / visible,
-            "capitals": upper / np.maximum(lower + upper, 1),
-            "plain_words": self._share(self.owners[opens_word & (ends_word | is_marked)]),
-            "short_words": self._share(self.owners[opens_word & ends_word & (self.lengths <= 4)]),
-            "sentence_ends": self._share(self.owners[is_marked & (self.last == STOP)]),
-            "stutters": self._share(self.owners[self.hashes == self.before]),
-            "commonest_word": commonest / np.maximum(self.n_words, 1),
-            "distinct_words": self._share(owners),
-            "distinct_trigrams": self._share(trigram_owners),
+            "symbols": counts[SYMBOL] / visible,
+            "letters": letters / visible,
+            "capitals": counts[UPPER] / np.maximum(letters, 1),
+            **{name: n / np.maximum(self.n_words, 1) for name, n in of_words.items()},
         }
 
     def features(self, n_buckets: int) -> np.ndarray:
-        """A row per text: the roots of the frequencies of hashed words, shapes and shape pairs.
-
-        A word's shape is its byte classes and whether it repeats one of the two words before it.
-        """
-        is_echo = (self.hashes == self.before) | (self.hashes == self._previous(self.before))
-        shapes = mix(self.first, self.next_to_last, self.last, is_echo)
+        """A row per text: the roots of the frequencies of hashed words, shapes and shape pairs."""
         counts = np.zeros(self.n_texts * n_buckets)
-        for hashes in (self.hashes, shapes, mix(shapes, self._previous(shapes))):
-            buckets = (hashes % np.uint64(n_buckets)).view(np.int64)
-            counts += np.bincount(self.owners * n_buckets + buckets, minlength=len(counts))
+        for stretch in map(_Stretch, self._stretches()):
+            for hashes in (stretch.hashes, *stretch.shapes()):
+                buckets = (hashes % np.uint64(n_buckets)).view(np.int64)
+                cells = (stretch.owners * n_buckets + buckets)[stretch.new]
+                counts += np.bincount(cells, minlength=len(counts))
         shares = counts.reshape(-1, n_buckets) / np.maximum(3 * self.n_words, 1)[:, None]
         return np.sqrt(shares, dtype=np.float32)
 
+    def _stretches(self) -> Iterable[Words]:
+        return self._all_at_once or in_stretches(self._texts, _TO_SPACES, overlap=3)
+
+    def _variety(self, buffer: bytearray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, its number of distinct keys and how often it has its commonest."""
+        keys = np.frombuffer(buffer, np.uint64)
+        keys.sort()
+        is_edge = np.ones(len(keys) + 1, bool)
+        is_edge[1:-1] = keys[1:] != keys[:-1]
+        edges = np.flatnonzero(is_edge)
+        firsts = edges.searchsorted(np.append(0, np.cumsum(self.n_words)))
+        commonest, has_words = np.zeros(self.n_texts, np.int64), self.n_words > 0
+        commonest[has_words] = np.maximum.reduceat(np.diff(edges), firsts[:-1][has_words])
+        return np.diff(firsts), commonest
+
+
+class _Stretch:
+    """Words with the classes of their first and last two characters. Only ``new`` ones count."""
+
+    def __init__(self, words: Words) -> None:
+        self.words, self.new = words, slice(words.n_repeated, None)
+        self.owners = np.repeat(np.arange(len(words.counts)), words.counts)
+        self.classes = _classes(words.data)
+        inside = self.classes != SPACE
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
+        self.first = self.classes[self.starts]
+        self.last, self.next_to_last = (self.classes[edges[1::2] - back] for back in (1, 2))
+        self.hashes = words.hashes()
+        self.before = self._previous(self.hashes)
+
+    @property
+    def trigrams(self) -> np.ndarray:
+        return mix(self.hashes, self.before, self._previous(self.before))
+
+    def counts(self) -> dict[int | str, np.ndarray]:
+        """For each text, its characters of each class and its words of each named kind."""
+        n_texts = len(self.words.counts)
+        firsts = self.words.firsts[:-1] + self.words.n_repeated
+        # Each text is summed from the space before it, which is all that an empty one then gets.
+        spaces = np.append(self.starts, len(self.classes))[firsts] - 1
+        characters = {
+            kind: np.add.reduceat(self.classes == kind, spaces, dtype=np.int32)
+            for kind in range(LOWER, INVISIBLE)
+        }
+        opens_word, ends_word = (self.first == LOWER) | (self.first == UPPER), self.last == LOWER
+        is_marked = (self.next_to_last == LOWER) & ((self.last == STOP) | (self.last == PAUSE))
+        kinds = {
+            "plain_words": opens_word & (ends_word | is_marked),
+            "short_words": opens_word & ends_word & (self.lengths <= 4),
+            "sentence_ends": is_marked & (self.last == STOP),
+            "stutters": self.hashes == self.before,
+        }
+        return characters | {
+            name: np.bincount(self.owners[self.new][is_one[self.new]], minlength=n_texts)
+            for name, is_one in kinds.items()
+        }
+
+    def keys(self, hashes: np.ndarray) -> bytes:
+        """Hashes as numbers that sort by their text first."""
+        keys = self.owners.view(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS)
+        return keys[self.new].tobytes()
+
+    def shapes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A word's classes and whether it echoes one of the two before, singly and in pairs."""
+        is_echo = (self.hashes == self.before) | (self.hashes == self._previous(self.before))
+        shapes = mix(self.first, self.next_to_last, self.last, is_echo)
+        return shapes, mix(shapes, self._previous(shapes))
+
     def _previous(self, values: np.ndarray) -> np.ndarray:
         """Each word's predecessor's value, and zero for the first word of a text."""
         shifted = np.roll(values, 1)
-        shifted[self.words.firsts[:-1][self.n_words > 0]] = 0
+        shifted[self.words.firsts[:-1][self.words.counts > 0]] = 0
         return shifted
 
-    def _tally(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct hash of each text: that text, and how often it has the hash."""
-        keys = self.owners.view(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS)
-        distinct, counts = np.unique(keys, return_counts=True)
-        return (distinct >> _HASH_BITS).view(np.int64), counts
 
-    def _share(self, owners: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, minlength=self.n_texts) / np.maximum(self.n_words, 1)
+def _classes(data: bytes) -> np.ndarray:
+    """The class of each character of some UTF-8 text."""
+    classes = np.frombuffer(data.translate(_TO_CLASSES, _LATER_BYTES), np.uint8).copy()
+    others = data.translate(None, bytes(range(0x80))).decode().encode("utf-32-le")
+    points = np.frombuffer(others, "<u4")
+    by_point = np.zeros(int(points.max(initial=0)) + 1, np.uint8)
+    by_point[points] = True
+    present = np.flatnonzero(by_point)
+    by_point[present] = [character_class(chr(point)) for point in present]
+    classes[classes == _NOT_ASCII] = by_point[points]
+    return classes

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from caseloom.llm import words as word_arrays
 from caseloom.llm.quality import drop_low_quality, fit_logistic, score_quality, train_quality_model
-from caseloom.llm.weak_labels import ABSTAIN, GOOD, JUNK, LabelModel, sigmoid
+from caseloom.llm.text_signals import (
+    INVISIBLE,
+    LOWER,
+    PAUSE,
+    STOP,
+    SYMBOL,
+    UPPER,
+    TextProfiles,
+    character_class,
+)
+from caseloom.llm.weak_labels import ABSTAIN, GOOD, JUNK, LABELLERS, LabelModel, cast_votes, sigmoid
 from tests.llm.corpus import bag, documents, odd_docs, prose, with_clashes
 
 # Ways to spoil a text on purpose, made up for the test.
@@ -29,11 +44,106 @@ def mixed_corpus(ids: range) -> list[tuple[int, str]]:
     ]
 
 
+def in_script(text: str, letters: str, stop: str = ".") -> str:
+    """A made-up text respelled in other letters."""
+    latin = "abcdefghijklmnopqrstuvwzé"
+    respelling = str.maketrans(f"{latin}{latin.upper()}.", letters + letters.upper() + stop)
+    return text.translate(respelling)
+
+
+def plain_signals(text: str) -> dict[str, float]:
+    words = [word.decode() for word in text.encode().split()]
+    shapes = [[character_class(character) for character in word] for word in words]
+    kinds = Counter(kind for shape in shapes for kind in shape if kind != INVISIBLE)
+    letters, lettered = kinds[LOWER] + kinds[UPPER], [s for s in shapes if s[0] in (LOWER, UPPER)]
+    marked = [LOWER, STOP], [LOWER, PAUSE]
+    of_words = {
+        "plain_words": sum(shape[-1] == LOWER or shape[-2:] in marked for shape in lettered),
+        "short_words": sum(shape[-1] == LOWER and len(shape) <= 4 for shape in lettered),
+        "sentence_ends": sum(shape[-2:] == [LOWER, STOP] for shape in shapes),
+        "stutters": sum(word == before for word, before in zip(words[1:], words)),
+        "commonest_word": max(Counter(words).values(), default=0),
+        "distinct_words": len(set(words)),
+        "distinct_trigrams": len(set(zip(words, [None, *words], [None, None, *words]))),
+    }
+    return {
+        "symbols": kinds[SYMBOL] / max(kinds.total(), 1),
+        "letters": letters / max(kinds.total(), 1),
+        "capitals": kinds[UPPER] / max(letters, 1),
+        **{name: n / max(len(words), 1) for name, n in of_words.items()},
+    }
+
+
+def plain_votes(text: str) -> list[int]:
+    signals, votes = plain_signals(text), []
+    for labeller in LABELLERS:
+        value = signals[labeller.signal]
+        is_good = labeller.good[0] <= value <= labeller.good[1]
+        is_tolerable = labeller.tolerable[0] <= value <= labeller.tolerable[1]
+        vote = GOOD if is_good else ABSTAIN if is_tolerable else JUNK
+        votes.append(vote if len(text.encode().split()) >= labeller.min_words else ABSTAIN)
+    return votes
+
+
+def test_signals_and_votes_equal_plain_loops_however_texts_are_cut(monkeypatch):
+    texts = [text or "" for _, text in [*odd_docs()[:-1], *mixed_corpus(range(31))]]
+    texts += ["Слово, ★ слово. «Да» नमस्ते। ❤️ ٣"]
+    texts += [" ".join(f"{'x' * 9}{n}{'x' * 9}" for n in range(9)), ""]
+    together = TextProfiles([text.encode() for text in texts])
+    assert cast_votes(together, LABELLERS).tolist() == list(map(plain_votes, texts))
+    signals, features = together.signals(), together.features(64)
+    monkeypatch.setattr(word_arrays, "STRETCH_BYTES", 40)
+    for at, text in enumerate(texts):
+        alone, expected = TextProfiles([text.encode()]), plain_signals(text)
+        assert {name: values[at] for name, values in signals.items()} == expected
+        assert {name: value for name, [value] in alone.signals().items()} == expected
+        assert alone.features(64)[0].tolist() == features[at].tolist()
+
+
+def test_the_label_model_equals_plain_expectation_maximisation():
+    rows = Counter(tuple(plain_votes(text)) for _, text in mixed_corpus(range(90)))
+    faults = [labeller.fault for labeller in LABELLERS]
+    classes = [None, *dict.fromkeys(faults)]
+    beliefs = {row: dict.fromkeys(classes, 0.0) for row in rows}
+
+    def joint(row: tuple, kind: str | None) -> float:
+        chances = [1 + sum(n * beliefs[other][kind] for other, n in rows.items())]
+        for at in (at for at, vote in enumerate(row) if vote != ABSTAIN):
+            tally = [0.05, 4, 0] if kind is None else [4, 1, 0] if kind == faults[at] else [1, 3, 0]
+            for other, n in rows.items():
+                tally[other[at]] += n * beliefs[other][kind]
+            chances.append(tally[row[at]] / (tally[JUNK] + tally[GOOD]))
+        return math.prod(chances)
+
+    for _ in range(200):
+        joints = {row: Counter({kind: joint(row, kind) for kind in classes}) for row in rows}
+        beliefs = {row: {k: own[k] / own.total() for k in own} for row, own in joints.items()}
+    model = LabelModel.fit(np.array(list(rows)), np.array(list(rows.values())), faults)
+    expected = [beliefs[row][None] for row in rows]
+    assert model.posterior(np.array(list(rows))) == pytest.approx(expected, abs=1e-6)
+
+
+def test_symbol_spam_goes_and_prose_in_other_scripts_stays(spark):
+    scripts = [
+        ("абцдефгхийклмнопчрстувшзэ", "."),
+        ("αβψδεφγηιξκλμνοπθρστυωχζέ", "."),
+        ("ाबचदेफगहिजकलमनोपखरसतुवभझै", "।"),
+    ]
+    pick = random.Random(5)
+    foreign = [(1000 + n, in_script(prose(n, 80), *scripts[n % 3])) for n in range(9)]
+    spam = " ".join("".join(pick.choices("★☆■□▲→⇒😀🔥", k=pick.randint(1, 6))) for _ in range(80))
+    docs = documents(spark, [*mixed_corpus(range(300)), *foreign, (2000, spam)])
+    model = train_quality_model(docs)
+    scored = {row.doc_id: row for row in score_quality(docs.where("doc_id > 999"), model).collect()}
+    assert {n: row.keep for n, row in scored.items()} == {n: n < 2000 for n in scored}
+    assert score_quality(docs.where("doc_id = 2000"), model, scored[2000].score).first().keep
+
+
 def test_expectation_maximisation_recovers_accuracies_without_labels():
-    random, accuracies = np.random.default_rng(6), np.array([0.95, 0.9, 0.7, 0.6, 0.55])
-    is_good = random.random((40_000, 1)) < 0.7
-    votes = np.where((random.random((40_000, 5)) < accuracies) == is_good, GOOD, JUNK)
-    votes[random.random(votes.shape) < 0.3] = ABSTAIN
+    chance, accuracies = np.random.default_rng(6), np.array([0.95, 0.9, 0.7, 0.6, 0.55])
+    is_good = chance.random((40_000, 1)) < 0.7
+    votes = np.where((chance.random((40_000, 5)) < accuracies) == is_good, GOOD, JUNK)
+    votes[chance.random(votes.shape) < 0.3] = ABSTAIN
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True), ["junk"] * 5)
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     by_majority = ((votes == GOOD).sum(axis=1) >= (votes == JUNK).sum(axis=1)) == is_good[:, 0]
