@@ -12,7 +12,8 @@ against the sentencepiece library.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ from caseloom.llm.texts import ID, map_slices, text_of
 # An agenda of so few pairs is a stretch of an array, searched together with all the others. A
 # longer one is a heap. The order of merges is the same.
 ARRAY_AGENDA_PAIRS = 48
-# Encoding takes some fifty times a text's size in memory, so a huge one is done in stretches.
+# Encoding takes up to 250 times a text's size in memory, so a huge one is done in stretches.
 STRETCH_CHARS = 1 << 18
+OVERLAP_PIECES = 8
 
 _NOTHING = -1
 _NO_RANK = 1 << 30
@@ -61,7 +63,11 @@ class MergeEncoder:
         self.products = np.array([*merges.values(), _NOTHING])
         self.ranks = np.append(np.unique(-scores, return_inverse=True)[1], _NO_RANK)
         self.merges = dict(zip(merges, zip(self.ranks.tolist(), merges.values())))
-        self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self.byte_ids = _byte_ids(model)
+        # A character that is spelled in byte pieces counts for its first.
+        self.n_chars = np.ones(model.vocab_size(), np.int64)
+        self.n_chars[list(ids.values())] = list(map(len, ids))
+        self.n_chars[self.byte_ids[0x80:0xC0]] = 0
 
         spelled = np.frombuffer(b"\xff".join(text.encode() for text in ids), np.uint8)
         self.may_cut = np.ones((256, 256), bool)
@@ -70,23 +76,33 @@ class MergeEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of each text. Any difference from the library's is an error."""
-        stretches = [self._stretches(text) for text in texts]
-        heads = self._checked([next(rest) for rest in stretches], self.model)
+        heads = self._checked([text[:STRETCH_CHARS] for text in texts], self.model)
         return [
-            np.concatenate([head, *(self._checked([more], self.continuing)[0] for more in rest)])
-            for head, rest in zip(heads, stretches)
+            self._continued(text, head) if len(text) > STRETCH_CHARS else head
+            for text, head in zip(texts, heads)
         ]
 
-    def _stretches(self, text: str) -> Iterator[str]:
-        """A text in at least one part, cut where no merge can cross."""
-        start, end = 0, STRETCH_CHARS
-        while end < len(text):
-            if self.may_cut[_spelled(text[end - 1])[-1], _spelled(text[end])[0]]:
-                yield text[start:end]
-                start, end = end, end + STRETCH_CHARS
+    def _continued(self, text: str, head: np.ndarray) -> np.ndarray:
+        """All ids of a long text, given those of its first stretch. It may be one unbroken run.
+
+        Each further stretch starts at one of the last pieces so far. If it begins with that same
+        piece, the two rows are spliced there, which ``token_counts`` proves to be right. If not, it
+        starts twice as far back.
+        """
+        ids, done, overlap = array("i", head.tobytes()), STRETCH_CHARS, OVERLAP_PIECES
+        while done < len(text):
+            at = max(len(ids) - overlap, 0)
+            while at and not self.n_chars[ids[at]]:
+                at -= 1
+            start = done - int(self.n_chars[ids[at:]].sum()) if at else 0
+            stretch = text[start : done + STRETCH_CHARS]
+            [more] = self._checked([stretch], self.continuing if at else self.model)
+            if at and more[0] != ids[at]:
+                overlap *= 2
             else:
-                end += 1
-        yield text[start:]
+                ids[at:] = array("i", more.tobytes())
+                done, overlap = done + STRETCH_CHARS, OVERLAP_PIECES
+        return np.frombuffer(ids, np.int32)
 
     def _checked(self, texts: list[str], library: SentencePieceProcessor) -> list[np.ndarray]:
         prefix = library.normalize("a").removesuffix("a")
@@ -203,20 +219,24 @@ def decode_pieces(
     return map_slices(encoded, [ids], compute, "decoded string", carry)
 
 
+def _byte_ids(model: SentencePieceProcessor) -> np.ndarray:
+    return np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+
+
 def _spelled(text: str) -> bytes:
     return text.replace(SPACE_MARK, " ").encode()
 
 
 def _decoder(model: SentencePieceProcessor) -> Callable[[np.ndarray], str]:
     """The library's decoding, stretch by stretch. A cut never falls among a character's bytes."""
-    continuing = continuation(model)
+    continuing, later_bytes = continuation(model), set(_byte_ids(model)[0x80:0xC0].tolist())
 
     def decode(ids: np.ndarray) -> str:
         parts, start, library = [], 0, model
         while start < len(ids):
             end = start + STRETCH_CHARS
-            while end < len(ids) and any(
-                test(int(ids[end - 1])) for test in (model.is_byte, model.is_control)
+            while end < len(ids) and (
+                ids[end] in later_bytes or model.is_control(int(ids[end - 1]))
             ):
                 end += 1
             parts.append(library.decode(ids[start:end]))

@@ -89,11 +89,23 @@ def test_heap_and_array_agendas_each_suffice(model, encoder, array_agenda_pairs,
 def test_stretches_change_neither_ids_nor_decoded_text(model, encoder, decoder, text):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(piece_codec, "STRETCH_CHARS", 1 + len(text) % 7)
+        patch.setattr(piece_codec, "OVERLAP_PIECES", 1 + len(text) % 2)
         [ids] = encoder.encode([text])
         assert ids.tolist() == model.encode(text)
         assert decoder(np.int32([1, *ids, 2])) == model.decode([1, *ids.tolist(), 2])
 
 
+@pytest.mark.parametrize("unit", ["ha", "=", " ", "a", "𐍈", "ꙮ"])
+def test_an_unbroken_run_is_never_merged_whole(model, encoder, unit, monkeypatch):
+    lengths, checked = [], encoder._checked
+    monkeypatch.setattr(piece_codec, "STRETCH_CHARS", 1001)
+    monkeypatch.setattr(
+        encoder, "_checked", lambda parts, by: lengths.append(len(*parts)) or checked(parts, by)
+    )
+    text = "x" + unit * 20_000
+    assert encoder.encode([text])[0].tolist() == model.encode(text) and max(lengths) < 1300
+
+
 def test_odd_rows_are_counted_encoded_and_decoded(spark, model):
     docs = with_clashes(documents(spark, odd_docs()))
     rows = [(doc_id, text or "", model.encode(text or "")) for doc_id, text in odd_docs()]
