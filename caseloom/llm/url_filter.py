@@ -11,9 +11,10 @@ of the corpus.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,9 +136,9 @@ def judge_urls(
         F.struct(*columns, url_host().alias("host"), url_path().alias("path")).alias("page"),
         F.lit(None).cast(listed.schema["key"].dataType).alias("best"),
     )
-    for part in range(n_parts):
-        some = listed.where(F.pmod(F.xxhash64("key"), n_parts) == part)
-        urls = _apply_rules(materialize(urls) if part else urls, some)
+    parts = (listed.where(F.pmod(F.xxhash64("key"), n_parts) == part) for part in range(n_parts))
+    for number, (some, shapes) in enumerate(chain.from_iterable(map(_with_shapes, parts))):
+        urls = _apply_rules(materialize(urls) if number else urls, some, shapes)
     rule = F.concat("best.host", "best.path").alias("rule")
     return urls.select("page.*", rule, or_else("best.verdict", default).alias("verdict"))
 
@@ -153,27 +154,34 @@ def _key(host: Column, path: Column, verdict: Column) -> Column:
     )
 
 
-def _apply_rules(urls: DataFrame, listed: DataFrame) -> DataFrame:
+def _apply_rules(urls: DataFrame, listed: DataFrame, shapes: Column) -> DataFrame:
     """Raise each page's ``best`` rule to the largest listed key that fits it."""
 
     def key_in(shape: Column) -> Column:
         host = F.call_function("substring_index", F.col("page.host"), F.lit("."), -shape.n_labels)
         return _key(host, F.left("page.path", shape.path_chars), shape.verdict)
 
-    probed = urls.withColumn("keys", F.transform(_shapes(listed), key_in))
+    probed = urls.withColumn("keys", F.transform(shapes, key_in))
     levels = build_cascade(listed, probed.select(F.explode_outer("keys").alias("key")))
     fitting = F.filter("keys", lambda key: is_listed(levels, key))
     return probed.select("page", F.greatest("best", F.array_max(fitting)).alias("best"))
 
 
-def _shapes(listed: DataFrame) -> Column:
-    """The combinations of host labels, path length and verdict that occur among the rules."""
-    shapes = listed.select(
+def _with_shapes(listed: DataFrame, depth: int = 0) -> Iterator[tuple[DataFrame, Column]]:
+    """The rules with their combinations of host labels, path length and verdict.
+
+    Rules of too many such shapes are halved by shape, until each part can have its own cascade.
+    """
+    shape = [
         F.size(F.split("key.host", r"\.")).alias("n_labels"),
         F.length("key.path").alias("path_chars"),
-        "key.verdict",
-    )
-    rows = shapes.distinct().take(MAX_RULE_SHAPES + 1)
+        F.col("key.verdict"),
+    ]
+    shapes = listed.select(*shape).distinct()
+    rows = [row.asDict() for row in shapes.take(MAX_RULE_SHAPES + 1)]
     if len(rows) > MAX_RULE_SHAPES:
-        raise ValueError(f"the rules have over {MAX_RULE_SHAPES} lengths of host and path")
-    return constant([row.asDict() for row in rows], f"array<{shapes.schema.simpleString()}>")
+        is_low = F.xxhash64(F.lit(depth), *shape) < 0
+        for half in (is_low, ~is_low):
+            yield from _with_shapes(listed.where(half), depth + 1)
+    elif rows:
+        yield listed, constant(rows, f"array<{shapes.schema.simpleString()}>")

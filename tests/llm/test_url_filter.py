@@ -43,8 +43,9 @@ def expected(pages, rules) -> Counter:
     return results
 
 
-@pytest.mark.parametrize("rules_per_cascade", [1000, 70])
-def test_the_longest_fitting_rule_decides(spark, rules_per_cascade):
+@pytest.mark.parametrize(("rules_per_cascade", "shapes"), [(1000, 1000), (70, 1000), (1000, 25)])
+def test_the_longest_fitting_rule_decides(spark, monkeypatch, rules_per_cascade, shapes):
+    monkeypatch.setattr("caseloom.llm.url_filter.MAX_RULE_SHAPES", shapes)
     pick = random.Random(2)
 
     def place() -> tuple[str, str]:
