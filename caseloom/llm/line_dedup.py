@@ -34,7 +34,9 @@ from caseloom.sources.scratch import materialize
 
 # Texts are split before each line that is not blank, so blank lines go with the line before them.
 _BEFORE_LINE = r"\n(?=[^\S\n]*+\S)"
-_RESULTS = ("text", "n_lines_removed", "removed")
+_RESULTS = ("text", "n_lines_removed", "removed", "n_passage_lines")
+# The two content-defined cuts have the numbers before this.
+_EXACT_PASS = 2
 _CHUNK_KEY = ["doc", "first_line", "n_lines", "cut"]
 
 
@@ -68,8 +70,9 @@ def remove_repeated_chunks(
     texts under one id, a hash of the text decides. Rows equal in id and text are one document and
     get the same result. Blank lines are neither counted nor compared, and go with the line before.
     ``removed`` lists each chunk's ``first_line`` from 0 and its ``n_lines``, whose sum is
-    ``n_lines_removed``; chunks that overlap are listed as one. A text without repeats stays as it
-    is, also if it is null or empty.
+    ``n_lines_removed``; chunks that overlap are listed as one. Of those lines, ``n_passage_lines``
+    went only by the rule for long passages. A text without repeats stays as it is, also if it is
+    null or empty.
 
     A null id comes last, and texts may have any length. An empty table gives no rows, and other
     columns are ignored unless named in ``carry``.
@@ -79,13 +82,18 @@ def remove_repeated_chunks(
     chunks = _candidates(_hashed_lines(keyed, chunking), chunking)
     repeats = chunks.join(_first_copies(keyed, chunks, chunking), _CHUNK_KEY, "anti")
 
-    joined = keyed.join(_by_document(_merge_overlaps(repeats)), "doc", "left")
+    joined = keyed.join(_by_document(_merge_overlaps(repeats, chunking)), "doc", "left")
     removed = F.coalesce("chunks", F.array())
+
+    def total(field: str) -> Column:
+        return F.aggregate(removed, F.lit(0), lambda n, chunk: n + chunk[field].cast("int"))
+
     return joined.select(
         *(f"row.{name}" for name in columns),
         F.when(F.isnull("chunks"), F.col("row.text")).otherwise(_on_lines(_rest)).alias("text"),
-        F.aggregate(removed, F.lit(0), lambda n, chunk: n + chunk.n_lines).alias("n_lines_removed"),
-        removed.alias("removed"),
+        total("n_lines").alias("n_lines_removed"),
+        F.transform(removed, lambda chunk: chunk.dropFields("n_cut")).alias("removed"),
+        (total("n_lines") - total("n_cut")).alias("n_passage_lines"),
     )
 
 
@@ -213,17 +221,23 @@ def _with_copies(runs: DataFrame) -> DataFrame:
     return materialize(firsts.unionByName(later.select(*firsts.columns)))
 
 
-def _merge_overlaps(chunks: DataFrame) -> DataFrame:
-    """The ``first_line`` and ``n_lines`` of each chunk, with those that share lines as one."""
+def _merge_overlaps(chunks: DataFrame, chunking: Chunking) -> DataFrame:
+    """The ``first_line`` and ``n_lines`` of each chunk, with those that share lines as one.
+
+    ``n_cut`` counts those of the lines that lie in a content-defined chunk of full size.
+    """
     in_order = Window.partitionBy("doc").orderBy("first_line")
     first_line, end = F.col("first_line"), F.col("first_line") + F.col("n_lines")
     reached = F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(first_line >= reached, F.lit(True))
+    cut_end = F.when((F.col("cut") < _EXACT_PASS) & (F.col("n_lines") >= chunking.min_lines), end)
+    cut_before = F.max(cut_end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    newly_cut = F.greatest(cut_end - F.greatest(first_line, cut_before), F.lit(0))
     return (
-        chunks.withColumn("boundary", F.when(opens, first_line))
-        .select("doc", F.max("boundary").over(in_order).alias("first_line"), end.alias("end"))
+        chunks.withColumns({"boundary": F.when(opens, first_line), "end": end, "n_cut": newly_cut})
+        .withColumn("first_line", F.max("boundary").over(in_order))
         .groupBy("doc", "first_line")
-        .agg((F.max("end") - first_line).alias("n_lines"))
+        .agg((F.max("end") - first_line).alias("n_lines"), F.sum("n_cut").alias("n_cut"))
     )
 
 

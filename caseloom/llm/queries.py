@@ -71,6 +71,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         _size("removed").alias("n_chunks_removed"),
         F.col("n_lines_removed").cast("bigint"),
+        F.col("n_passage_lines").cast("bigint"),
     )
 
 

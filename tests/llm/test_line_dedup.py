@@ -169,3 +169,11 @@ def test_dropping_keeps_all_columns_and_loses_only_emptied_documents(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert not cleaned(spark, [])
+
+
+def test_lines_that_only_the_passage_rule_removes_are_counted_apart(spark):
+    shared = ["first\nsecond", prose("long", 51), prose("not quite", 50)]
+    texts = {n: "".join(f"{part}\n{n} {at}\n" for at, part in enumerate(shared)) for n in (1, 2)}
+    docs = documents(spark, texts.items())
+    counts = remove_repeated_chunks(docs).select("doc_id", "n_lines_removed", "n_passage_lines")
+    assert sorted(counts.collect()) == [(1, 0, 0), (2, 3, 1)]
