@@ -74,13 +74,24 @@ def near_copy_groups(
 
 
 def drop_near_copies(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one row of each component: one with its smallest id, ties decided by a hash."""
+    """One row of each component: one with its smallest id, ties decided by a hash.
+
+    If shared passages have been cut out of ``docs``, near copies no longer look alike. Their
+    ``originals`` are then grouped too, and a row also goes if its original's component has a row of
+    ``docs`` with a smaller id. That leaves out null ids, and ids of unlike originals.
+    """
 
     def step(rows: DataFrame) -> DataFrame:
-        grouped = _grouped(rows, shingle_words, radius)
-        firsts = materialize(grouped.where("doc = first").select("doc").distinct())
+        firsts = _grouped(rows, shingle_words, radius).where("doc = first").select("doc").distinct()
+        if originals is not None:
+            later = _later_members(_grouped(originals, shingle_words, radius), rows)
+            firsts = firsts.join(later, F.col("doc.doc_id") == F.col("doc_id"), "left_anti")
+        firsts = materialize(firsts)
         chosen = rows.join(firsts, document_key() == firsts.doc)
         return first_row(chosen, ["doc"], [F.to_json("others")])
 
@@ -150,6 +161,18 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     return joined.withColumn("first", F.coalesce("first", "doc")).fillna({"group_size": 1})
 
 
+def _later_members(grouped: DataFrame, present: DataFrame) -> DataFrame:
+    """The ids in ``present`` that share their group with a smaller one that is in it too."""
+    members = materialize(
+        grouped.groupBy(F.col("doc.doc_id").alias("doc_id"))
+        .agg(F.min("first").alias("group"), F.max("first").alias("other_group"))
+        .where("group = other_group")
+        .join(present.select("doc_id").distinct(), "doc_id", "left_semi")
+    )
+    smallest = members.groupBy("group").agg(F.min("doc_id").alias("doc_id"))
+    return members.select("doc_id").join(smallest, "doc_id", "left_anti")
+
+
 def _buckets(prints: DataFrame, radius: int, largest: int) -> DataFrame:
     """Each ``fingerprint`` with the buckets that it shares, and their sizes ``n``.
 

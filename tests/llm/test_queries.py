@@ -110,7 +110,7 @@ def test_line_dedup_loses_no_distinct_line(spark, folder):
     assert len(before) - len(after) == sum(row.n_lines_removed for row in rows) > 0
 
 
-def test_quality_verdicts_agree_with_labels_that_training_never_sees(spark, sample_dir):
+def test_quality_verdicts_agree_with_the_labels_that_guided_the_heuristics(spark, sample_dir):
     verdicts = {row.doc_id: row.keep for row in queries.quality_scores(spark, sample_dir).collect()}
     labels = table(sample_dir, "labels", "doc_id", "quality")
     assert sum(verdicts[doc_id] == quality for doc_id, quality in labels) > 0.98 * len(labels)
@@ -120,15 +120,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item, footer = prose("item", 30), f"\n{prose('foot', 9)}\n{prose('note', 9)}"
     benchmark = frame(spark, [(1, item)], "item_id bigint, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    lines = [prose((806, at), 70) for at in range(30)]
     planted = [
         (801, prose(801, 99) + footer),
         (802, prose(802, 99) + footer),
         (803, prose(803, 999)),
         (804, prose(803, 999).lower()),
         (805, f"{prose(805, 99)} {item}"),
+        (806, "\n".join(lines)),
+        (807, "\n".join([f"Yet {lines[0]}", *lines[1:]])),
     ]
-    odd = [row for row in odd_docs() if row[0] not in (-906, 907)]
-    docs = documents(spark, [*mixed_corpus(range(60)), *planted, *odd])
+    docs = documents(spark, [*mixed_corpus(range(60)), *planted, *odd_docs()])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs = with_clashes(docs.withColumn("n_chars", F.length("text").cast("bigint")))
     columns, dropped = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -136,7 +139,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert docs.columns == columns
         dropped.append({doc_id for [doc_id] in ids - bag(docs.select("doc_id"))})
-    assert dropped == [{*range(0, 60, 5), 901, 902, 903, None}, set(), {804, 904}, {805}]
+    junk = {*range(0, 60, 5), 901, 902, 903, -906, None}
+    assert dropped == [junk, set(), {804, 807, 904}, {805}]
     assert docs.where("n_chars != length(text)").isEmpty()
 
     encoded = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).where("doc_id = 802")
