@@ -20,6 +20,7 @@ from caseloom.llm.queries import read_table, round_trip_digests
 from caseloom.llm.simhash import drop_near_copies
 from caseloom.llm.texts import text_of
 from caseloom.session import build_session
+from caseloom.sources.files import exists
 from caseloom.sources.scratch import discard_scratch, materialize
 
 
@@ -40,8 +41,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies. Texts without words are one such group."""
-    return drop_near_copies(docs, shingle_words=3, radius=2)
+    """Keep one row of each group of near copies. Texts without words are one such group.
+
+    Line dedup has cut a near copy down to the lines in which it differs. So rows are compared as
+    they are now, and also as they stand in the folder's ``documents``, if it has that table.
+    """
+    has_originals = exists(spark, f"{sf_dir}/documents.parquet")
+    originals = read_table(spark, sf_dir, "documents") if has_originals else None
+    return drop_near_copies(docs, shingle_words=3, radius=2, originals=originals)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
