@@ -24,7 +24,8 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 _LISTING_WIDTH = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # State grows with the number of cases, so it cannot live on the executors' heaps. Spark objects to
-# chained stateful steps because a watermark could drop rows between them, but here there is none.
+# chained stateful steps, as a watermark could drop rows between them and a later step takes each
+# update for a new row. There is no watermark here, and ``first_rows`` is built on the latter.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -79,7 +79,7 @@ def test_a_case_moves_again_and_again_without_any_stored_table_being_read(spark,
     arrive(*({"id": str(n), "row_order": 9} for n in range(200)))
     for row_order, date in (2, "20250301"), (-5, "20250401"):
         with spoiled(tmp_path):
-            assert arrive({"id": "0", "row_order": row_order, "date": date}) == [2, 1]
+            assert arrive({"id": "0", "row_order": row_order, "date": date}) == [2, 1, 1, 1]
     counts = values(store.read(cases.MONTHLY_COUNTS), "year_month", "n_cases")
     assert counts == [("2025-01", 199), ("2025-03", 0), ("2025-04", 1)]
 
