@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom.operators.grounding import grounds
 from caseloom.queries.evidence import packets_of
 from caseloom.sources import inbox
-from caseloom.sources.scratch import scratch_folder
+from caseloom.sources.scratch import materialize, scratch_folder
 from caseloom.sources.store import Store, scratch_store
 from caseloom.sources.warehouse import Warehouse
 from caseloom.sources.watching import WatchedFolder
@@ -92,5 +92,5 @@ def stream_overdue_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpacked_inbox(archive: DataFrame, store: Store) -> WatchedFolder:
     folder = scratch_folder(store.spark, "inbox")
-    names = inbox.unpack_archive(archive, folder)
+    names = materialize(inbox.unpack_archive(archive, folder))
     return WatchedFolder(folder, store, per_batch(names.count()), names)

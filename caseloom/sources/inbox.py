@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,7 +63,7 @@ def has_suffix(*suffixes: str, path: str = "file_path") -> Column:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
-    """Write the files of an archive table to a folder; return each ``file_path``, ``stored_as``.
+    """Each archived ``file_path`` with its name ``stored_as``, once it is written to a folder.
 
     A file is stored under the hash of its path, which every file system accepts.
     """
@@ -72,7 +73,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
         hashed.alias("file_path"),
         "file_bytes",
     )
-    return materialize(put_files(files, folder).select("names.*"))
+    return put_files(files, folder).select("names.*")
 
 
 def audit_files(
@@ -80,7 +81,7 @@ def audit_files(
 ) -> DataFrame:
     """One row per file, as ``file_summaries`` gives it. No CSV record but the header is parsed."""
     pieces = _survey(*_locate(files, folder), part_bytes, hashed, with_rows=False)
-    return _summaries(_verdicts(csv_ranges.resolve(pieces)))
+    return _summaries(csv_ranges.resolve(pieces))
 
 
 def decode_files(
@@ -97,11 +98,9 @@ def decode_files(
     stored, location = _locate(files, folder)
     pieces = materialize(_survey(stored, location, part_bytes, hashed, with_rows=True))
     ranges = csv_ranges.resolve(pieces.where("not is_row").drop("cells"))
-    verdicts = _verdicts(ranges)
-    readable = verdicts.where(F.col("status") == "ok").select("file", "places")
-    parts = csv_ranges.whole_records(ranges).drop("places").join(readable, "file")
+    parts = csv_ranges.whole_records(_of_readable_files(ranges))
     rows = _csv_rows(parts, location).union(_sheet_rows(pieces))
-    summaries = _summaries(verdicts).withColumn("row_no", F.lit(0).cast("bigint"))
+    summaries = _summaries(ranges).withColumn("row_no", F.lit(0).cast("bigint"))
     cells = rows.select("file.*", "row_no", *LISTING_COLUMNS)
     return summaries.unionByName(cells, allowMissingColumns=True)
 
@@ -214,29 +213,41 @@ def _header_fields(header: list[str | None]) -> dict[str, Any]:
     return {"n_fields": max(len(header), 1), "places": places}
 
 
-def _verdicts(ranges: DataFrame) -> DataFrame:
-    """Each ``file`` with the findings of all its resolved ranges folded into one."""
-    folded = ranges.groupBy("file").agg(
-        *(F.max(name).alias(name) for name in ("status", "sha256", "n_fields", "places", "width")),
-        F.min_by("problem", F.when(F.isnotnull("problem"), F.col("start"))).alias("problem"),
-        F.max_by("ends_quoted", "start").alias("ends_quoted"),
-        (F.sum("n_records") - 1).alias("n_rows"),
-    )
+@cache
+def _findings() -> dict[str, Column]:
+    """The aggregates that fold what a file's resolved ranges have found."""
+    return {
+        **{name: F.max(name) for name in ("status", "sha256", "n_fields", "places", "width")},
+        "problem": F.min_by("problem", F.when(F.isnotnull("problem"), F.col("start"))),
+        "ends_quoted": F.max_by("ends_quoted", "start"),
+        "all_records": F.sum("n_records"),
+    }
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    """A file's ``problem`` and ``status``, from its ``_findings``."""
     problem = F.coalesce(
         "problem",
         F.when(F.col("ends_quoted"), "the file ends inside a quoted field"),
         F.when(F.col("width") > F.col("n_fields"), "a record has more fields than the header"),
     )
-    outcome = F.when(F.isnotnull(problem), "unparsable").when(F.col("n_rows") > 0, "ok")
-    status = F.coalesce("status", outcome.otherwise("empty"))
-    return folded.withColumns({"problem": problem, "status": status})
+    outcome = F.when(F.isnotnull(problem), "unparsable").when(F.col("all_records") > 1, "ok")
+    return {"problem": problem, "status": F.coalesce("status", outcome.otherwise("empty"))}
 
 
-def _summaries(verdicts: DataFrame) -> DataFrame:
+def _summaries(ranges: DataFrame) -> DataFrame:
+    folded = ranges.groupBy("file").agg(*(value.alias(name) for name, value in _findings().items()))
     header = F.filter(strings(LISTING_COLUMNS), lambda _, at: F.get("places", at) >= 0)
-    is_ok = F.col("status") == "ok"
-    of_readable = {"header": F.when(is_ok, header), "n_rows": F.when(is_ok, F.col("n_rows"))}
-    return verdicts.withColumns(of_readable).select("file.*", *FILE_COLUMNS)
+    is_ok, n_rows = F.col("status") == "ok", F.col("all_records") - 1
+    of_readable = {"header": F.when(is_ok, header), "n_rows": F.when(is_ok, n_rows)}
+    return folded.withColumns(_verdict()).withColumns(of_readable).select("file.*", *FILE_COLUMNS)
+
+
+def _of_readable_files(ranges: DataFrame) -> DataFrame:
+    whole_file = Window.partitionBy("file")
+    folded = {name: value.over(whole_file) for name, value in _findings().items()}
+    return ranges.withColumns(folded).where(_verdict()["status"] == "ok")
 
 
 def _csv_rows(parts: DataFrame, location: str) -> DataFrame:
@@ -286,6 +297,6 @@ def _sheet_rows(pieces: DataFrame) -> DataFrame:
     """The ``file``, ``row_no`` and cells of the workbooks that could be read to their end."""
     is_workbook = ~has_suffix("csv", path="file.file_path")
     whole = pieces.where(is_workbook & F.isnotnull("n_fields"))
-    cells = [F.nullif(F.col("cells")[at], F.lit("")) for at in range(len(LISTING_COLUMNS))]
+    cells = [f"nullif(cells[{at}], '')" for at in range(len(LISTING_COLUMNS))]
     rows = pieces.where("is_row").join(whole, "file", "left_semi")
-    return spread(rows.select("file", "start", *cells), "file", "start")
+    return spread(rows.selectExpr("file", "start", *cells), "file", "start")
