@@ -8,6 +8,7 @@ is formed outside a task, and only each chunk's best hits are shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,15 @@ QUERIES_PER_BLOCK = 256
 Search = Callable[[pa.RecordBatch], list]
 
 
+@dataclass(frozen=True)
 class SideTable:
     """A table in the shared folder that each task reads for itself, as often as it needs to."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        self._location = scratch_folder(rows.sparkSession, "side")
-        write_table(rows, self._location)
+    location: str
 
     def blocks(self, n_rows: int) -> Iterator[pa.RecordBatch]:
         """All rows, at most ``n_rows`` at a time and always in the same order."""
-        folder = Folder(self._location)
+        folder = Folder(self.location)
         for name in sorted(name for name in folder.sizes("") if name.endswith(".parquet")):
             with folder.open(name) as source:
                 yield from pq.ParquetFile(source).iter_batches(n_rows, use_threads=False)
@@ -65,6 +65,13 @@ class Leaders:
         self.floors[contests[last]], self._last_ranks[contests[last]] = scores[last], ranks[last]
 
 
+def side_table(rows: DataFrame) -> SideTable:
+    """Write ``rows`` to the shared folder, for tasks to read."""
+    location = scratch_folder(rows.sparkSession, "side")
+    write_table(rows, location)
+    return SideTable(location)
+
+
 def search_in_blocks(
     searched: DataFrame,
     queries: DataFrame,
@@ -73,7 +80,7 @@ def search_in_blocks(
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """The ``hits`` of every block of ``queries`` in every chunk of the ``searched`` table."""
-    side = SideTable(queries.hint("rebalance"))
+    side = side_table(queries.hint("rebalance"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for search in map(open_chunk, chunks(batches, CHUNK_BYTES)):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseloom.llm.block_search import CHUNK_BYTES, SideTable, chunks
+from caseloom.llm.block_search import CHUNK_BYTES, chunks, side_table
 from caseloom.llm.texts import ID, PACKED, carried, keeping_columns, slices, text_of, utf8
 from caseloom.llm.words import Words, as_lists
 from caseloom.llm.wu_manber import PART, Index, index_part, load_indexes
@@ -77,7 +77,7 @@ def find_contamination(
     Each row is searched whole and by itself, also if its id is null or repeated. An empty table
     gives no rows, and other columns are ignored unless named in ``carry``.
     """
-    stored, columns = SideTable(_index_parts(benchmark, window_words)), carried(carry, _RESULTS)
+    stored, columns = side_table(_index_parts(benchmark, window_words)), carried(carry, _RESULTS)
     schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL(_FOUND)])
 
     def indexes() -> Iterator[Index]:

@@ -138,7 +138,7 @@ def test_every_repeated_passage_goes_whole_and_each_removed_line_counts_once(spa
     texts = [pick.choices(stock, k=pick.randint(1, 12)) for _ in range(150)]
     docs = documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts)])
     gone, kept = set(), set()
-    for doc_id, text, n_lines_removed, removed in remove_repeated_chunks(docs).collect():
+    for doc_id, text, n_lines_removed, removed, _ in remove_repeated_chunks(docs).collect():
         places = [first + at for first, n_lines in removed for at in range(n_lines)]
         assert len(set(places)) == len(places) == n_lines_removed
         assert text == "\n".join(line for at, line in enumerate(texts[doc_id]) if at not in places)
