@@ -17,11 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from caseloom.sources.files import Folder
-from caseloom.sources.scratch import scratch_folder, write_table
+from caseloom.sources.scratch import scratch_folder
 
 CHUNK_BYTES = 48 << 20
 QUERIES_PER_BLOCK = 256
 
+# Rows may be megabytes wide, so Parquet must not wait for a hundred before it looks at a size.
+_WIDE_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
+
 # From a block of queries to the columns of their hits in one chunk.
 Search = Callable[[pa.RecordBatch], list]
 
@@ -65,10 +73,16 @@ class Leaders:
         self.floors[contests[last]], self._last_ranks[contests[last]] = scores[last], ranks[last]
 
 
+def write_wide_rows(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder in small row groups, and return them as read from there."""
+    rows.write.options(**_WIDE_ROWS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def side_table(rows: DataFrame) -> SideTable:
     """Write ``rows`` to the shared folder, for tasks to read."""
     location = scratch_folder(rows.sparkSession, "side")
-    write_table(rows, location)
+    write_wide_rows(rows, location)
     return SideTable(location)
 
 

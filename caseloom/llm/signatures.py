@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from caseloom.llm.block_search import write_wide_rows
 from caseloom.llm.texts import slices, text_of, utf8
 from caseloom.llm.words import Words, as_lists, in_stretches, mix
 
@@ -35,13 +36,6 @@ _BLOCK = (
     "n_terms array<bigint>, terms array<binary>, n_holders array<int>, slices binary, "
     "n_distinct binary, term_nos binary, counts binary"
 )
-# A block is megabytes wide, so Parquet must not wait for a hundred rows before it looks at a size.
-_WIDE_ROWS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": 1,
-    "parquet.block.size": 16 << 20,
-    "parquet.page.size.row.check.min": 1,
-}
 
 
 def build_index(docs: DataFrame, folder: str, bits_per_entry: float = BITS_PER_ENTRY) -> DataFrame:
@@ -61,8 +55,7 @@ def build_index(docs: DataFrame, folder: str, bits_per_entry: float = BITS_PER_E
                 yield pa.record_batch([_one_list(part["doc_id"]), *columns], schema.names)
 
     blocks = texts.sortWithinPartitions(F.octet_length("text")).mapInArrow(index, schema)
-    blocks.write.options(**_WIDE_ROWS).parquet(folder)
-    return docs.sparkSession.read.schema(schema).parquet(folder)
+    return write_wide_rows(blocks, folder)
 
 
 def term_hashes(terms: pa.Array) -> np.ndarray:
