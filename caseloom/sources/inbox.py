@@ -4,11 +4,11 @@ Spark's CSV source cannot be used for them: it matches columns by position, wher
 a header of their own, it cannot reject a file as a whole, and it gives a file with quoted line
 breaks to a single task. Reading takes three steps instead:
 
-1. Files are *surveyed* in pieces: a CSV file in byte ranges, each by a task of its own.
+1. Files are *inspected* in pieces: a CSV file in byte ranges, each by a task of its own.
 2. The pieces' findings are folded into one verdict per file. That is all that an audit needs.
 3. The ranges of the readable files, now cut at records, are split into cells side by side.
 
-A zipped sheet can only be read from its start. Its rows are passed on while it is surveyed, and
+A zipped sheet can only be read from its start. Its rows are passed on while it is inspected, and
 kept if its verdict turns out to be good. Either way, no cell is parsed twice.
 
 Files are distinct rows with a ``file_path``. Those of an archive table carry ``is_folder`` and
@@ -35,7 +35,7 @@ from caseloom.functions.common import strings
 from caseloom.schema import LISTING_COLUMNS
 from caseloom.session import ship_with_tasks, spread
 from caseloom.sources import csv_ranges
-from caseloom.sources.csv_ranges import Reading, read_header, survey_range
+from caseloom.sources.csv_ranges import Reading, read_header, inspect_range
 from caseloom.sources.files import Extent, Folder, put_files, qualified
 from caseloom.sources.formats import DAMAGE, cells_at, csv_records, workbook_records
 from caseloom.sources.scratch import materialize, scratch_folder
@@ -53,7 +53,7 @@ _STORED = "is_folder boolean, name string, offset bigint, size bigint"
 # each listing column stands, and is -1 for an absent one.
 _PIECE = (
     "start bigint, status string, problem string, sha256 string, n_fields bigint, "
-    f"places array<int>, cells array<string>, {csv_ranges.SURVEY}"
+    f"places array<int>, cells array<string>, {csv_ranges.READINGS}"
 )
 
 
@@ -80,7 +80,7 @@ def audit_files(
     files: DataFrame, folder: str | None = None, part_bytes: int = PART_BYTES, hashed: bool = False
 ) -> DataFrame:
     """One row per file, as ``file_summaries`` gives it. No CSV record but the header is parsed."""
-    pieces = _survey(*_locate(files, folder), part_bytes, hashed, with_rows=False)
+    pieces = _inspect(*_locate(files, folder), part_bytes, hashed, with_rows=False)
     return _summaries(csv_ranges.resolve(pieces))
 
 
@@ -96,7 +96,7 @@ def decode_files(
     it is left null.
     """
     stored, location = _locate(files, folder)
-    pieces = materialize(_survey(stored, location, part_bytes, hashed, with_rows=True))
+    pieces = materialize(_inspect(stored, location, part_bytes, hashed, with_rows=True))
     ranges = csv_ranges.resolve(pieces.where("not is_row").drop("cells"))
     parts = csv_ranges.whole_records(_of_readable_files(ranges))
     rows = _csv_rows(parts, location).union(_sheet_rows(pieces))
@@ -115,7 +115,7 @@ def file_summaries(decoded: DataFrame) -> DataFrame:
     return decoded.where("row_no = 0").drop("row_no", *LISTING_COLUMNS)
 
 
-def survey_workbook(file: Extent, with_rows: bool) -> Iterator[dict[str, Any]]:
+def inspect_workbook(file: Extent, with_rows: bool) -> Iterator[dict[str, Any]]:
     """A piece for each data row as soon as it is read, and last the workbook's summary."""
     try:
         records = workbook_records(file.whole())
@@ -161,7 +161,7 @@ def _locate(files: DataFrame, folder: str | None) -> tuple[DataFrame, str]:
     return keyed.mapInArrow(locate, schema).select("file", stored), location
 
 
-def _survey(
+def _inspect(
     stored: DataFrame, location: str, part_bytes: int, hashed: bool, with_rows: bool
 ) -> DataFrame:
     """The pieces of all files. A task hands them on in parts of bounded size, as they come."""
@@ -172,7 +172,7 @@ def _survey(
     schema = StructType([*stored.schema, *StructType.fromDDL(_PIECE)])
     arrow_schema = to_arrow_schema(schema)
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root, part, size = Folder(location), [], 0
         for work in (work for batch in batches for work in batch.to_pylist()):
             for piece in _pieces_of(work, root, part_bytes, hashed, with_rows):
@@ -184,7 +184,7 @@ def _survey(
         yield pa.RecordBatch.from_pylist(part, arrow_schema)
 
     ranges = spread(stored.select("*", kind.alias("kind"), start), "file", "start")
-    return ranges.mapInArrow(survey, schema).withColumn("is_row", F.isnotnull("cells"))
+    return ranges.mapInArrow(inspect, schema).withColumn("is_row", F.isnotnull("cells"))
 
 
 def _pieces_of(
@@ -202,10 +202,10 @@ def _pieces_of(
         if not work["kind"] or not size:
             yield {"status": "empty" if work["kind"] else "unsupported"}
         elif work["kind"] == "workbook":
-            yield from survey_workbook(file, with_rows)
+            yield from inspect_workbook(file, with_rows)
         else:
             header = {} if start else _header_fields(read_header(file))
-            yield header | survey_range(file, start, start + part_bytes)
+            yield header | inspect_range(file, start, start + part_bytes)
 
 
 def _header_fields(header: list[str | None]) -> dict[str, Any]:

@@ -120,7 +120,7 @@ def test_a_range_and_the_header_each_read_only_their_own_bytes(monkeypatch):
     assert csv_ranges.read_header(file)[0] == "safetyreportid"
     assert max(spans) <= 2 * csv_ranges.STEP_BYTES
     spans.clear()
-    csv_ranges.survey_range(file, 100_000, 110_000)
+    csv_ranges.inspect_range(file, 100_000, 110_000)
     assert (min(spans), max(spans)) == (99_999, 110_000 + csv_ranges.STEP_BYTES)
 
 
@@ -128,7 +128,7 @@ def test_a_sheet_is_passed_on_row_by_row_and_damage_at_its_end_withdraws_them(sp
     row = "<row><c><is><t>serious</t></is></c></row>"
     whole, damaged = workbook(row * 30_000), workbook(row * 30_000 + "<row>")
     tracemalloc.start()
-    kinds = Counter(min(piece) for piece in inbox.survey_workbook(extent(damaged), with_rows=True))
+    kinds = Counter(min(piece) for piece in inbox.inspect_workbook(extent(damaged), with_rows=True))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert kinds == {"cells": 29_999, "problem": 1} and peak < 1 << 20
