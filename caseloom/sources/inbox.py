@@ -35,7 +35,7 @@ from caseloom.functions.common import strings
 from caseloom.schema import LISTING_COLUMNS
 from caseloom.session import ship_with_tasks, spread
 from caseloom.sources import csv_ranges
-from caseloom.sources.csv_ranges import Reading, read_header, inspect_range
+from caseloom.sources.csv_ranges import Reading, inspect_range
 from caseloom.sources.files import Extent, Folder, put_files, qualified
 from caseloom.sources.formats import DAMAGE, cells_at, csv_records, workbook_records
 from caseloom.sources.scratch import materialize, scratch_folder
@@ -49,12 +49,12 @@ FILE_COLUMNS = ("status", "problem", "sha256", "header", "n_rows")
 
 # Where a file's bytes lie: so many, from that offset of the file of that name in the folder.
 _STORED = "is_folder boolean, name string, offset bigint, size bigint"
-# A piece is a CSV range, a sheet's row or a workbook's summary. ``places`` tells where in a record
-# each listing column stands, and is -1 for an absent one.
+# A piece is a CSV range, a sheet's row or a workbook's summary.
 _PIECE = (
-    "start bigint, status string, problem string, sha256 string, n_fields bigint, "
-    f"places array<int>, cells array<string>, {csv_ranges.READINGS}"
+    "start bigint, status string, problem string, sha256 string, cells array<string>, "
+    + csv_ranges.READINGS
 )
+_PLACES = [f"place_of_{column}" for column in LISTING_COLUMNS]
 
 
 def has_suffix(*suffixes: str, path: str = "file_path") -> Column:
@@ -79,7 +79,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
 def audit_files(
     files: DataFrame, folder: str | None = None, part_bytes: int = PART_BYTES, hashed: bool = False
 ) -> DataFrame:
-    """One row per file, as ``file_summaries`` gives it. No CSV record but the header is parsed."""
+    """One row per file, as ``file_summaries`` gives it. No CSV record is split into cells."""
     pieces = _inspect(*_locate(files, folder), part_bytes, hashed, with_rows=False)
     return _summaries(csv_ranges.resolve(pieces))
 
@@ -119,11 +119,12 @@ def inspect_workbook(file: Extent, with_rows: bool) -> Iterator[dict[str, Any]]:
     """A piece for each data row as soon as it is read, and last the workbook's summary."""
     try:
         records = workbook_records(file.whole())
-        summary, row_no = _header_fields(next(records, [])), 0
-        for row_no, cells in enumerate(cells_at(summary["places"], records), start=1):
+        header, row_no = next(records, []), 0
+        places = [header.index(name) if name in header else None for name in LISTING_COLUMNS]
+        for row_no, cells in enumerate(cells_at(places, records), start=1):
             if with_rows:
                 yield {"start": row_no, "cells": cells}
-        yield summary | {"if_plain": Reading(n_records=row_no + 1)}
+        yield {"if_plain": Reading(n_records=row_no + 1, places_in_first=places)}
     except DAMAGE as damage:
         yield {"problem": str(damage)}
 
@@ -204,20 +205,16 @@ def _pieces_of(
         elif work["kind"] == "workbook":
             yield from inspect_workbook(file, with_rows)
         else:
-            header = {} if start else _header_fields(read_header(file))
-            yield header | inspect_range(file, start, start + part_bytes)
-
-
-def _header_fields(header: list[str | None]) -> dict[str, Any]:
-    places = [header.index(name) if name in header else -1 for name in LISTING_COLUMNS]
-    return {"n_fields": max(len(header), 1), "places": places}
+            yield inspect_range(file, start, start + part_bytes, LISTING_COLUMNS)
 
 
 @cache
 def _findings() -> dict[str, Column]:
     """The aggregates that fold what a file's resolved ranges have found."""
+    commas, places = F.col("commas_before"), F.col("places")
     return {
-        **{name: F.max(name) for name in ("status", "sha256", "n_fields", "places", "width")},
+        **{name: F.max(name) for name in ("status", "sha256", "n_fields", "width")},
+        **{name: F.min(commas + places[at]) for at, name in enumerate(_PLACES)},
         "problem": F.min_by("problem", F.when(F.isnotnull("problem"), F.col("start"))),
         "ends_quoted": F.max_by("ends_quoted", "start"),
         "all_records": F.sum("n_records"),
@@ -226,19 +223,20 @@ def _findings() -> dict[str, Column]:
 
 @cache
 def _verdict() -> dict[str, Column]:
-    """A file's ``problem`` and ``status``, from its ``_findings``."""
+    """A file's ``problem``, ``status`` and the ``places`` of its columns, from its findings."""
     problem = F.coalesce(
         "problem",
         F.when(F.col("ends_quoted"), "the file ends inside a quoted field"),
         F.when(F.col("width") > F.col("n_fields"), "a record has more fields than the header"),
     )
     outcome = F.when(F.isnotnull(problem), "unparsable").when(F.col("all_records") > 1, "ok")
-    return {"problem": problem, "status": F.coalesce("status", outcome.otherwise("empty"))}
+    status = F.coalesce("status", outcome.otherwise("empty"))
+    return {"problem": problem, "status": status, "places": F.array(*_PLACES)}
 
 
 def _summaries(ranges: DataFrame) -> DataFrame:
     folded = ranges.groupBy("file").agg(*(value.alias(name) for name, value in _findings().items()))
-    header = F.filter(strings(LISTING_COLUMNS), lambda _, at: F.get("places", at) >= 0)
+    header = F.filter(strings(LISTING_COLUMNS), lambda _, at: F.isnotnull(F.get("places", at)))
     is_ok, n_rows = F.col("status") == "ok", F.col("all_records") - 1
     of_readable = {"header": F.when(is_ok, header), "n_rows": F.when(is_ok, n_rows)}
     return folded.withColumns(_verdict()).withColumns(of_readable).select("file.*", *FILE_COLUMNS)
@@ -247,7 +245,7 @@ def _summaries(ranges: DataFrame) -> DataFrame:
 def _of_readable_files(ranges: DataFrame) -> DataFrame:
     whole_file = Window.partitionBy("file")
     folded = {name: value.over(whole_file) for name, value in _findings().items()}
-    return ranges.withColumns(folded).where(_verdict()["status"] == "ok")
+    return ranges.withColumns(folded).withColumns(_verdict()).where("status = 'ok'")
 
 
 def _csv_rows(parts: DataFrame, location: str) -> DataFrame:
@@ -296,7 +294,7 @@ def _empty_as_null(cells: tuple[str, ...]) -> pa.Array:
 def _sheet_rows(pieces: DataFrame) -> DataFrame:
     """The ``file``, ``row_no`` and cells of the workbooks that could be read to their end."""
     is_workbook = ~has_suffix("csv", path="file.file_path")
-    whole = pieces.where(is_workbook & F.isnotnull("n_fields"))
+    whole = pieces.where(is_workbook & F.isnotnull("if_plain.n_records"))
     cells = [f"nullif(cells[{at}], '')" for at in range(len(LISTING_COLUMNS))]
     rows = pieces.where("is_row").join(whole, "file", "left_semi")
     return spread(rows.selectExpr("file", "start", *cells), "file", "start")

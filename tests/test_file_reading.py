@@ -114,14 +114,53 @@ def test_a_fault_in_the_last_range_is_named_and_costs_the_file_all_its_rows(spar
     ]
 
 
-def test_a_range_and_the_header_each_read_only_their_own_bytes(monkeypatch):
-    file, read, spans = extent(csv_file([report_row()] * 5000)), Extent.read, []
+@pytest.mark.parametrize("part_bytes", [1, 5, 64])
+def test_a_header_is_put_together_from_all_ranges_that_it_spans(spark, part_bytes):
+    pick = random.Random(part_bytes)
+    fields = [b"a", b"b", b'"b"', b'"ser"ious', b'""a', b'b""', b'"a"""', b" b", b"bx", b""]
+    fields += [b'"x,b,\na,"', TERMS.encode(), b'"%s"' % TERMS.encode()]
+    fields = [field if TERMS.encode() in field else named(field) for field in fields]
+    columns, files, rows = ("safetyreportid", "serious", TERMS), [], []
+    for number in range(120):
+        header = b",".join(pick.choices(fields, k=5))
+        content = pick.choice([b"", b"\n\r", b"\xef\xbb\xbf"]) + header + named(b"\nb,a,3,4,5")
+        files.append({"file_path": f"{number:03}.csv", "is_folder": False, "file_bytes": content})
+        names, cells = plain_records(content)
+        found = [cells[names.index(name)] if name in names else None for name in columns]
+        rows.append((files[-1]["file_path"], *found))
+    decoded = inbox.decode_files(table(spark, "inbox_files", files), part_bytes=part_bytes)
+    assert values(inbox.data_rows(decoded), "file_path", *columns) == rows
+
+
+@pytest.mark.parametrize("part_bytes", [1, 2, 3, 5])
+def test_the_first_bad_byte_is_named_wherever_ranges_cut_a_character(part_bytes):
+    pick = random.Random(part_bytes)
+    tokens = [letter.encode() for letter in "xé€\N{PILL}"] * 3 + [b"\x80", b"\xe2", b"\xf0\x9f"]
+    for _ in range(300):
+        content, expected = b"".join(pick.choices(tokens, k=6)), None
+        try:
+            content.decode()
+        except UnicodeDecodeError as error:
+            expected = f"byte {error.start} is not UTF-8"
+        found = (
+            csv_ranges.inspect_range(extent(content), start, start + part_bytes, ["x"])
+            for start in range(0, len(content), part_bytes)
+        )
+        assert next(filter(None, (piece.get("problem") for piece in found)), None) == expected
+
+
+@pytest.mark.parametrize(
+    "content",
+    [csv_file([report_row()] * 5000), b'"' + b"serious,x\n" * 50_000, b"serious,x;" * 50_000],
+    ids=["sound", "header never closes", "no line break"],
+)
+def test_a_range_reads_little_more_than_its_own_bytes(monkeypatch, content):
+    read, spans = Extent.read, []
     monkeypatch.setattr(Extent, "read", lambda *given: spans.extend(given[1:]) or read(*given))
-    assert csv_ranges.read_header(file)[0] == "safetyreportid"
-    assert max(spans) <= 2 * csv_ranges.STEP_BYTES
-    spans.clear()
-    csv_ranges.inspect_range(file, 100_000, 110_000)
-    assert (min(spans), max(spans)) == (99_999, 110_000 + csv_ranges.STEP_BYTES)
+    for start in (0, 100_000):
+        spans.clear()
+        csv_ranges.inspect_range(extent(content), start, start + 10_000, REQUIRED_COLUMNS)
+        assert start - 4 <= min(spans) and max(spans) <= start + 10_000 + csv_ranges.STEP_BYTES
 
 
 def test_a_sheet_is_passed_on_row_by_row_and_damage_at_its_end_withdraws_them(spark):
