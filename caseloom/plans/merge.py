@@ -10,6 +10,7 @@ from caseloom.operators.cases import case_versions, merge_versions
 from caseloom.operators.groups import first_row, only_for
 from caseloom.plans.ingest import DELIVERY, take_in_deliveries
 from caseloom.schema import CASE_KEY
+from caseloom.sources.scratch import materialize
 from caseloom.sources.store import Store, Table
 
 CASES = Table("merged_cases", key=tuple(CASE_KEY))
@@ -32,6 +33,9 @@ def merge_deliveries(deliveries: DataFrame, inbox: DataFrame | str, store: Store
 
     A known case keeps its values and only counts more rows. Only touched cases are written, in
     one commit with the record of the merged files, so no content is merged into a dataset twice.
+
+    The delivered cases' keys are stored first, so that Spark knows from their true size whether the
+    case table has to move at all. The result comes from the merges' own partitions.
     """
     intake = take_in_deliveries(store.unseen(deliveries, MERGED_DELIVERIES, [DELIVERY]), inbox)
     originals = first_row(intake.receipts.where(is_loaded()), _SAME_CONTENT, [DELIVERY])
@@ -43,8 +47,8 @@ def merge_deliveries(deliveries: DataFrame, inbox: DataFrame | str, store: Store
         rows = rows.withColumns({"row_order": F.col("row_no"), "change_type": F.lit("new")})
         versions = case_versions(rows, DELIVERY, "change_type")
         stored_first = F.struct(F.col("change_type") == "new", DELIVERY, "row_order")
-        known = store.read(CASES, matching=versions.select(*CASE_KEY).distinct())
+        known = store.read(CASES, matching=materialize(versions.select(*CASE_KEY).distinct()))
         touched = merge_versions(versions.unionByName(known), stored_first)
         changes = {"new": "inserted", "unchanged": "updated"}
         commit.write(CASES, touched.replace(changes, subset="change_type"))
-    return store.read(CASES).where(F.col("change_type") != "unchanged")
+    return store.changes(CASES)

@@ -55,7 +55,7 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written to."""
-        return self._n_writes(table, self._markers()) > 0
+        return bool(self._writes(table, self._markers()))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been committed."""
@@ -65,6 +65,14 @@ class Store:
         """The table's current rows; with ``matching``, only those with its values."""
         return self._current(table, self._markers(), matching).drop(COMMIT_NO)
 
+    def changes(self, table: Table) -> DataFrame:
+        """The current rows that came after the table's first commit, whose own are not scanned."""
+        markers = self._markers()
+        writes = self._writes(table, markers)
+        if len(writes) < 2:
+            return self.read(table).limit(0)
+        return self._current(table, markers | {min(writes): False}).drop(COMMIT_NO)
+
     def stream(self, table: Table, schema: str) -> DataFrame:
         """All rows as they are written. Those of a commit that had to be made again come twice."""
         Folder(self.location).create(table.name)
@@ -94,14 +102,14 @@ class Store:
     def _batch_id(self, number: int) -> int:
         return int(Folder(self.location).read(f"{_MARKERS}/{number}")) if number else -1
 
-    def _n_writes(self, table: Table, markers: dict[int, bool]) -> int:
+    def _writes(self, table: Table, markers: dict[int, bool]) -> list[int]:
         partitions = Folder(self.location).sizes(table.name)
-        return sum(done and f"{COMMIT_NO}={n}" in partitions for n, done in markers.items())
+        return [n for n, done in markers.items() if done and f"{COMMIT_NO}={n}" in partitions]
 
     def _current(
         self, table: Table, markers: dict[int, bool], matching: DataFrame | None = None
     ) -> DataFrame:
-        n_writes, number = self._n_writes(table, markers), F.col(COMMIT_NO)
+        n_writes, number = len(self._writes(table, markers)), F.col(COMMIT_NO)
         if not n_writes:
             raise LookupError(f"{self.location} has no table {table.name}")
         path = f"{self.location}/{table.name}"
@@ -113,7 +121,7 @@ class Store:
             rows = rows.join(matching, matching.columns, "left_semi")
         elif matching is not None:
             rows = only_for(rows, matching, matching.columns, _PLACE_IN_FILE)
-        if table.owner and self._n_writes(table.owner, markers) > 1:
+        if table.owner and len(self._writes(table.owner, markers)) > 1:
             owners = self._current(table.owner, markers)
             rows = only_for(rows, owners, [*table.owner.key, COMMIT_NO], _PLACE_IN_FILE)
         if table.key and n_writes > 1:

@@ -160,6 +160,17 @@ def test_merging_in_several_runs_repeats_no_content(spark, store, tmp_path, stop
     assert store.read(merge.CASES).count() == 3
 
 
+def test_the_result_of_a_merge_reads_no_untouched_case(spark, store, tmp_path):
+    (tmp_path / "1.csv").write_bytes(csv_file([report_row(id="A"), report_row(id="B")]))
+    merge.seed_case_table(listing(spark, {"id": "A"}, {"id": "untouched"}), store)
+    seeded = list((tmp_path / "store" / merge.CASES.name).glob("*/*.parquet"))
+    cases = merge.merge_deliveries(announce(spark, "1.csv"), str(tmp_path), store)
+    for file in seeded:
+        file.write_text("spoiled on purpose, so that reading it would fail")
+    changes = values(cases, "safetyreportid", "change_type")
+    assert seeded and changes == [("A", "updated"), ("B", "inserted")]
+
+
 def test_analyze_replaces_only_the_datasets_of_its_run(spark, store):
     def run(*rows):
         register = table(spark, "datasets", map(dataset_row, {row["dataset_id"] for row in rows}))

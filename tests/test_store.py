@@ -41,6 +41,18 @@ def test_a_stopped_commit_is_left_out_by_a_partition_filter(spark, store, tmp_pa
     assert values(store.read(LOG), "id") == [7]
 
 
+def test_changes_are_the_current_rows_of_all_commits_but_the_first(spark, store):
+    with pytest.raises(InterruptedError), store.commit() as commit:
+        commit.write(LATEST, spark.range(9).selectExpr("id", "-1 as run"))
+        raise InterruptedError
+    found = []
+    for run, ids in enumerate([(0, 5), (1, 3), (2, 4)]):
+        with store.commit() as commit:
+            commit.write(LATEST, spark.range(*ids).selectExpr("id", f"{run} as run"))
+        found.append(values(store.changes(LATEST)))
+    assert found == [[], [(1, 1), (2, 1)], [(1, 1), (2, 2), (3, 2)]]
+
+
 def test_a_marker_does_not_grow_with_the_store(spark, store, tmp_path):
     for run in range(5):
         with store.commit() as commit:
