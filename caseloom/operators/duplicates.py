@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.cases import first_rows, identified, term_sets
 from caseloom.operators.components import connected_components
-from caseloom.operators.groups import crowded_keys, split_join, tile_counts, tiled_join
+from caseloom.operators.groups import crowded_keys, grid_join, split_join, tile_counts, tiled_join
 from caseloom.schema import CASE_ID, CASE_KEY
 from caseloom.session import side_by_side
 from caseloom.sources.scratch import materialize
@@ -33,18 +33,13 @@ MAX_DAYS_APART = 7
 def duplicate_case_pairs(listing: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """Every matching pair. Its size is quadratic in a group of copies; the clusters' is not."""
     leads = _leads(listing)
-    pairs, tiles = side_by_side(
+    matches, tiles = side_by_side(
         listing.sparkSession,
         partial(_matching_leads, leads, max_days),
         partial(tile_counts, leads, ["lead_id"]),
     )
-    pairs = pairs.withColumn("are_copies", F.col("lead_a") == F.col("lead_b"))
-    for side in "ab":
-        cases = leads.select("lead_id", F.col(CASE_ID).alias(f"id_{side}"))
-        pairs = pairs.withColumnRenamed(f"lead_{side}", "lead_id")
-        pairs = tiled_join(cases, pairs, ["lead_id"], f"id_{side}", tiles=tiles).drop("lead_id")
     return (
-        pairs.where(~F.col("are_copies") | (F.col("id_a") < F.col("id_b")))
+        cases_of_matches(matches, leads, tiles)
         .groupBy(
             "dataset_id",
             F.least("id_a", "id_b").alias("case_a"),
@@ -86,6 +81,30 @@ def duplicate_case_clusters(listing: DataFrame, max_days: int = MAX_DAYS_APART)
     )
 
 
+def cases_of_matches(matches: DataFrame, leads: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each match once for every pair of cases behind it, as ``id_a`` and ``id_b``.
+
+    A lead is spread over tasks whether it has many cases, which fill its ``tiles``, or is matched
+    by many.
+    """
+
+    def crowded_leads(side: str, n_rows: Column) -> DataFrame:
+        by_lead = matches.groupBy(F.col(f"lead_{side}").alias("lead_id"))
+        return crowded_keys(by_lead.agg(n_rows.alias("n")), ["lead_id"])
+
+    crowded = side_by_side(
+        matches.sparkSession,
+        partial(crowded_leads, "a", F.count("*")),
+        partial(crowded_leads, "b", F.sum("n_cases_a")),
+    )
+    pairs = matches.drop("n_cases_a").withColumn("are_copies", F.col("lead_a") == F.col("lead_b"))
+    for side, of_side in zip("ab", crowded):
+        cases = leads.select("lead_id", F.col(CASE_ID).alias(f"id_{side}"))
+        pairs = pairs.withColumnRenamed(f"lead_{side}", "lead_id")
+        pairs = grid_join(cases, pairs, ["lead_id"], f"id_{side}", tiles, of_side).drop("lead_id")
+    return pairs.where(~F.col("are_copies") | (F.col("id_a") < F.col("id_b")))
+
+
 def _leads(listing: DataFrame) -> DataFrame:
     """One row per case and ``lead``, a ``struct<patient, day, size, terms>`` with a ``lead_id``."""
     patient = ["dataset_id", "sex", "country", "age_years"]
@@ -163,6 +182,7 @@ def _matching_leads(leads: DataFrame, max_days: int) -> DataFrame:
             *(_lead_id(F.col("patient"), F.col(name)).alias(f"lead_{name}") for name in "ab"),
             "first_a",
             "first_b",
+            "n_cases_a",
             "n_shared",
             days_apart.alias("days_apart"),
             (sizes - F.col("n_shared")).alias("n_terms"),

@@ -208,6 +208,23 @@ def tiled_join(
     return tiled(left, own_tile).join(tiled(right, every_tile), [*on, "_tile"], how).drop("_tile")
 
 
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    tile_by: str,
+    tiles: DataFrame,
+    crowded: DataFrame,
+) -> DataFrame:
+    """An inner ``tiled_join`` that also splits the keys that are ``crowded`` on the right.
+
+    Tiles alone leave a key with few left rows and very many right ones to a single task.
+    """
+    salted = with_salt(right, crowded, on, right.columns).drop("_salts")
+    copies, salted_tiles = (_per_salt(rows, crowded, on) for rows in (left, tiles))
+    return tiled_join(copies, salted, [*on, "_salt"], tile_by, tiles=salted_tiles).drop("_salt")
+
+
 def _per_salt(lookup: DataFrame, crowded: DataFrame, on: Sequence[str]) -> DataFrame:
     """A copy of each row for every ``_salt`` of its key."""
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -50,6 +51,16 @@ def test_tiled_join_equals_a_plain_join_and_splits_a_crowded_key(spark):
         assert largest_task_share(tiled) < 0.4
 
 
+def test_grid_join_equals_a_plain_join_whichever_side_is_crowded(spark):
+    left = spark.range(1500).selectExpr("if(id < 1200, id % 2, id % 9) as key", "id as a")
+    right = spark.range(600).selectExpr("if(id < 560, id % 2 + 1, id % 11) as key", "id as b")
+    crowded = groups.crowded_keys(right.groupBy("key").agg(F.count("*").alias("n")), ["key"])
+    tiles = groups.tile_counts(left, ["key"])
+    assert (values(tiles, "key"), values(crowded, "key")) == ([0, 1], [1, 2])
+    joined = groups.grid_join(left, right, ["key"], "a", tiles, crowded)
+    assert bag(joined) == bag(left.join(right, "key"))
+
+
 def test_balanced_join_equals_a_plain_join_and_salts_only_the_crowded_key(spark):
     facts = spark.range(9000).selectExpr("if(id < 3000, 0, id div 3) as key", "id as a")
     lookup = spark.range(0, 4000, 2).selectExpr("id as key", "-id as b")
@@ -122,6 +133,17 @@ def test_two_large_groups_of_near_copies_are_paired_across_all_tiles(spark):
     ]
 
 
+@pytest.mark.parametrize("sides", ["ab", "ba"])
+def test_a_single_case_that_matches_all_others_is_paired_in_many_tasks(spark, sides):
+    leads = spark.range(9000).selectExpr("id as lead_id", "string(id) as safetyreportid")
+    hub, other = (f"lead_{side}" for side in sides)
+    matches = spark.range(1, 9000).selectExpr(f"0L as {hub}", f"id as {other}", "1 as n_cases_a")
+    pairs = duplicates.cases_of_matches(matches, leads, groups.tile_counts(leads, ["lead_id"]))
+    found = values(pairs, *(f"id_{side}" for side in sides))
+    assert found == sorted(("0", str(n)) for n in range(1, 9000))
+    assert largest_task_share(pairs) < 0.4
+
+
 def test_copies_whose_ages_are_zero_with_either_sign_are_all_paired(spark):
     rows = copies(spark, 4, patient_patientonsetage="if(id < 2, '-0', '0')")
     assert duplicates.duplicate_case_pairs(rows).count() == 6
