@@ -9,6 +9,9 @@ which is then verified word by word.
 The votes lose nothing. A passage within ``e`` edits of a template of ``m`` words still shares
 ``m + 1 - k (e + 1)`` of its k-grams, on diagonals at most ``e`` apart (Jokinen and Ukkonen, 1991).
 That is the quorum, and a short template gets a ``k`` small enough to keep it positive.
+
+Spans meet their texts in a join. A text with too few of the templates' k-grams for any quorum can
+hold no match, so only its number of words goes into that join, and the corpus is not shuffled.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +38,12 @@ GRAM_WORDS = 3
 # Templates with more places than this are not broadcast, but joined through a salted shuffle.
 MAX_BROADCAST_PLACES = 1 << 20
 
-_RESULTS = (
-    "n_words bigint, matches array<struct<first_word: bigint, n_words: bigint, template_no: int, "
-    "label: string, score: double>>"
+_MATCHES = (
+    "matches array<struct<first_word: bigint, n_words: bigint, template_no: int, label: string, "
+    "score: double>>"
 )
+# Shares of a quorum are counted in whole parts of this, rounded up.
+_WHOLE_QUORUM = 1 << 20
 
 
 def scan_licenses(
@@ -58,8 +65,9 @@ def scan_licenses(
     """
     if not templates or gram_words < 1:
         raise ValueError("a scan needs templates, and k-grams of at least one word")
-    columns = carried(carry, ("_doc", "_spans", "n_words", "matches"))
+    columns = carried(carry, ("_doc", "_spans", "_text", "n_words", "matches"))
     keyed = docs.select(*dict.fromkeys([*columns, "text"]), document_key().alias("_doc"))
+    screened = screened_texts(keyed, templates, gram_words, [*columns, "_doc"])
     spans = materialize(
         candidate_spans(docs, templates, gram_words)
         .groupBy(F.col("doc").alias("_doc"))
@@ -74,25 +82,54 @@ def scan_licenses(
             sorted(_matches(words.slice(first, count), marked, templates)) if marked else []
             for first, count, marked in zip(np.cumsum(counts) - counts, counts, spans.to_pylist())
         ]
-        return [counts, matches]
+        return [matches]
+
+    joined, inputs = screened.join(spans, "_doc", "left"), [F.col("_text"), F.col("_spans")]
+    return map_slices(joined, inputs, verify, _MATCHES, [*columns, "n_words"])
+
+
+def screened_texts(
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    gram_words: int = GRAM_WORDS,
+    carry: Sequence[str] = ID,
+) -> DataFrame:
+    """Each row with its ``n_words``, and a ``_text`` that is left empty if it can hold no match.
 
-    inputs = [text_of(), F.col("_spans")]
-    return map_slices(keyed.join(spans, "_doc", "left"), inputs, verify, _RESULTS, columns)
+    A k-gram is worth its share of the smallest quorum that it counts for, so those of a match are
+    together worth at least a whole one.
+    """
+    lengths = _gram_lengths(templates, gram_words)
+    places = _places(templates, lengths)
+    quorums = np.take(_quorums(templates, lengths), places["template_no"].to_numpy())
+    shares = pd.Series(-(-_WHOLE_QUORUM // quorums)).groupby(places["gram"].to_numpy()).max()
+
+    def screen(texts: pa.Array) -> list:
+        worth = np.zeros(len(texts))
+        for words, _, grams, counts in _rolled(texts, lengths):
+            known = shares.index.get_indexer(grams)
+            hits = np.flatnonzero(known >= 0)
+            owners = np.cumsum(counts).searchsorted(hits, "right")
+            worth += np.bincount(owners, shares.to_numpy()[known[hits]], len(texts))
+            n_words = words.n_before + words.counts
+        return [n_words, pc.if_else(worth >= _WHOLE_QUORUM, texts, "")]
+
+    return map_slices(docs, [text_of()], screen, "n_words bigint, _text string", carry)
 
 
 def candidate_spans(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
     """Per ``doc`` key and ``template_no``, the words ``start`` to ``end`` that reach the quorum."""
-    lengths = [min(gram_words, len(one.words) // (one.max_edits + 1)) for one in templates]
+    lengths = _gram_lengths(templates, gram_words)
 
     def of_template(values: list[int]) -> Column:
         return F.get(constant(values, "array<int>"), "template_no")
 
     size = of_template([len(template.words) for template in templates])
     edits = of_template([template.max_edits for template in templates])
-    grams = _grams(docs, sorted(set(lengths)))
-    places = _places(docs.sparkSession, templates, lengths)
+    grams = _grams(docs, lengths)
+    places = docs.sparkSession.createDataFrame(_places(templates, lengths))
     if sum(len(template.words) for template in templates) <= MAX_BROADCAST_PLACES:
         hits = grams.join(F.broadcast(places), "gram")
     else:
@@ -110,26 +147,41 @@ def candidate_spans(
             (F.max("diagonal") + size + edits).alias("end"),
             F.sum("votes").alias("votes"),
         )
-        .where(F.col("votes") >= size + 1 - of_template(lengths) * (edits + 1))
+        .where(F.col("votes") >= of_template(_quorums(templates, lengths)))
         .drop("band")
     )
 
 
+def _gram_lengths(templates: Sequence[Template], gram_words: int) -> list[int]:
+    return [min(gram_words, len(one.words) // (one.max_edits + 1)) for one in templates]
+
+
+def _quorums(templates: Sequence[Template], lengths: Sequence[int]) -> list[int]:
+    return [len(one.words) + 1 - k * (one.max_edits + 1) for one, k in zip(templates, lengths)]
+
+
+def _rolled(
+    texts: pa.Array, lengths: Sequence[int]
+) -> Iterator[tuple[Words, int, np.ndarray, np.ndarray]]:
+    """Per stretch and length: its words, and the start, hashes and counts of its new k-grams."""
+    for words in in_stretches(utf8(texts), overlap=max(lengths) - 1):
+        hashes = words.hashes()
+        for length in sorted(set(lengths)):
+            seen = max(words.n_repeated - length + 1, 0)
+            counts = np.maximum(words.counts - seen - length + 1, 0)
+            grams = rolling(hashes, length)[ranges(words.firsts[:-1] + seen, counts)]
+            yield words, words.n_before + seen, grams.view(np.int64), counts
+
+
 def _grams(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The hash of each ``gram`` of each of these lengths, and the ``word_no`` where it starts."""
     keyed = docs.select(document_key().alias("doc"), text_of().alias("text"))
     schema = StructType([keyed.schema[0], *StructType.fromDDL("start bigint, grams array<bigint>")])
 
     def roll(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for words in in_stretches(utf8(part["text"]), overlap=max(lengths) - 1):
-            hashes = words.hashes()
-            for length in lengths:
-                seen = max(words.n_repeated - length + 1, 0)
-                counts = np.maximum(words.counts - seen - length + 1, 0)
-                grams = rolling(hashes, length)[ranges(words.firsts[:-1] + seen, counts)]
-                starts = np.full(len(counts), words.n_before + seen)
-                columns = [part["doc"], starts, as_lists(grams.view(np.int64), counts)]
-                yield pa.record_batch(columns, schema.names)
+        for _, start, grams, counts in _rolled(part["text"], lengths):
+            columns = [part["doc"], np.full(len(counts), start), as_lists(grams, counts)]
+            yield pa.record_batch(columns, schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +192,7 @@ def _grams(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
     return each.select("doc", (each.start + each.pos).alias("word_no"), each.col.alias("gram"))
 
 
-def _places(spark: SparkSession, templates: Sequence[Template], lengths: list[int]) -> DataFrame:
+def _places(templates: Sequence[Template], lengths: Sequence[int]) -> pa.Table:
     """The hash of the ``gram`` at each ``place`` of each template."""
     grams = [rolling(Words(one.words).hashes(), length) for one, length in zip(templates, lengths)]
     counts = np.array([len(hashes) for hashes in grams])
@@ -149,7 +201,7 @@ def _places(spark: SparkSession, templates: Sequence[Template], lengths: list[in
         "template_no": np.repeat(np.arange(len(templates), dtype=np.int32), counts),
         "place": ranges(np.zeros_like(counts), counts),
     }
-    return spark.createDataFrame(pa.table(columns))
+    return pa.table(columns)
 
 
 def _matches(

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from caseloom.llm import license_scan, words
 from caseloom.llm.alignment import occurrences
-from caseloom.llm.license_scan import candidate_spans, scan_licenses
+from caseloom.llm.license_scan import candidate_spans, scan_licenses, screened_texts
 from caseloom.llm.license_templates import FAMILY_NAMES, TEMPLATES, Template
 from tests.llm.corpus import documents, odd_docs, prose, with_clashes
 
@@ -108,6 +108,17 @@ def test_neighbouring_diagonals_are_one_candidate_and_stray_votes_are_none(spark
     ]
 
 
+def test_only_texts_that_can_reach_a_quorum_travel_to_their_spans(spark):
+    template = Template("ten", "a b c d e f g h i j", 0.2)
+    rows = [(1, "a b x d e x g h i j"), (2, "a b x d e x g h i x"), (3, prose(3, 500)), (4, None)]
+    screened = screened_texts(documents(spark, rows), [template])
+    assert sorted(map(tuple, screened.collect())) == [
+        (doc_id, len(plain_words(text)), text if doc_id == 1 else "") for doc_id, text in rows
+    ]
+    found = scanned(spark, rows, [template])
+    assert found == expected(rows, [template]) and found[1, 10, (0, 10, 0, "ten", 0.8)] == 1
+
+
 def test_odd_rows_each_get_their_matches(spark):
     long = f"{prose('long', 200_000)} GNU General\nPublic-LICENSE {prose('more', 200_000)}"
     named = [(1, "mit_License; MIT license"), (2, "submit license, MIT licenses"), (3, long)]
