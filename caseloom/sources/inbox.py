@@ -45,6 +45,9 @@ ship_with_tasks(__name__)
 PART_BYTES = 4 << 20
 ROWS_PER_PART = 10_000
 
+# The session setting that lists, with commas between, the texts that senders write for "no value".
+NULL_MARKERS = "spark.caseloom.nullMarkers"
+
 FILE_COLUMNS = ("status", "problem", "sha256", "header", "n_rows")
 
 # Where a file's bytes lie: so many, from that offset of the file of that name in the folder.
@@ -92,6 +95,9 @@ def decode_files(
     Each file gives a summary, with ``row_no`` 0 and the ``FILE_COLUMNS``. Only a file whose status
     is 'ok' also gives its data rows, from ``row_no`` 1. ``part_bytes`` changes none of this.
 
+    An empty cell is null, and so is one that equals one of the session's ``NULL_MARKERS``. There
+    are none by default, since 'NA' is also a country's code.
+
     SHA-256 cannot be split, so it alone takes one task through a whole CSV file. Unless ``hashed``,
     it is left null.
     """
@@ -102,6 +108,8 @@ def decode_files(
     rows = _csv_rows(parts, location).union(_sheet_rows(pieces))
     summaries = _summaries(ranges).withColumn("row_no", F.lit(0).cast("bigint"))
     cells = rows.select("file.*", "row_no", *LISTING_COLUMNS)
+    if markers := files.sparkSession.conf.get(NULL_MARKERS, ""):
+        cells = cells.replace(markers.split(","), None, list(LISTING_COLUMNS))
     return summaries.unionByName(cells, allowMissingColumns=True)
 
 

@@ -13,8 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.operators.admission import decode_deliveries
+from caseloom.plans.ingest import take_in
 from caseloom.queries import intake
 from caseloom.schema import CRITERIA_COLUMNS, REQUIRED_COLUMNS, TERMS
+from caseloom.session import defaults
 from caseloom.sources import csv_ranges, inbox
 from caseloom.sources.files import Extent
 from caseloom.sources.formats import DAMAGE, workbook_records
@@ -221,6 +223,18 @@ def test_columns_are_found_by_each_files_own_header(spark):
     ]
 
 
+def test_null_markers_empty_whole_cells_before_a_file_is_validated(spark):
+    rows = [report_row(id="1", sex="N/A", country="NA"), report_row(id="2", country="N/A ")]
+    contents = {"a.csv": csv_file(rows), "b.xlsx": workbook_file(rows)}
+    files = [{"file_path": p, "is_folder": False, "file_bytes": c} for p, c in contents.items()]
+    archive = table(spark, "inbox_files", files)
+    assert take_in(inbox.decode_files(archive), "file_path").rows.isEmpty()
+    with defaults(spark, {inbox.NULL_MARKERS: "null,N/A"}):
+        loaded = take_in(inbox.decode_files(archive), "file_path").rows
+    assert values(loaded.where("patient_patientsex is null"), "row_no") == [1, 1]
+    assert values(loaded, "occurcountry") == ["N/A ", "N/A ", "NA", "NA"]
+
+
 def test_inbox_folder_gives_every_status_and_keeps_paths_inside(spark, tmp_path):
     folder = tmp_path / "in box"
     (folder / "sub.csv").mkdir(parents=True)
