@@ -37,7 +37,8 @@ def adopt_landed(deliveries: DataFrame, store: Store) -> None:
     """Enter the landed files that have been announced into the ingest job's tables, each once."""
     announced = unsettled(deliveries, store).select(DELIVERY, "dataset_id", "file_path")
     receipts = materialize(announced.join(store.read(LANDED_FILES), "file_path"))
-    rows = tiled_join(store.read(LANDED_ROWS), receipts[announced.columns], ["file_path"], "row_no")
+    landed = store.read(LANDED_ROWS, matching=receipts.select("file_path"))
+    rows = tiled_join(landed, receipts[announced.columns], ["file_path"], "row_no")
     with store.commit() as commit:
         commit.write_all(tables_of(receipts, rows))
 
