@@ -58,7 +58,11 @@ def maintain_monthly_cases(rows: DataFrame, store: Store) -> StreamingJob:
         .groupBy(*MONTHLY_COUNTS.key)
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in names))
     )
-    return StreamingJob(counts, store, lambda months, commit: commit.write(MONTHLY_COUNTS, months))
+
+    def handle(months: DataFrame, commit: Commit) -> None:
+        commit.write(MONTHLY_COUNTS, months)
+
+    return StreamingJob(counts, store, handle, chains_aggregates=True)
 
 
 def monthly_cases(store: Store) -> DataFrame:

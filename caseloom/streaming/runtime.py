@@ -23,16 +23,16 @@ MIN_FILES_PER_BATCH = 4
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _LISTING_WIDTH = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# State grows with the number of cases, so it cannot live on the executors' heaps. Spark objects to
-# chained stateful steps, as a watermark could drop rows between them and a later step takes each
-# update for a new row. There is no watermark here, and ``first_rows`` is built on the latter.
+# State grows with the number of cases, so it cannot live on the executors' heaps.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+# Spark objects to chained aggregates, as a watermark could drop rows between them and a later one
+# takes each update for a new row. There is no watermark here, and ``first_rows`` needs the latter.
+_CHAINING = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 _WHILE_CATCHING_UP = "500 milliseconds"
 
 
@@ -46,7 +46,8 @@ class StreamingJob:
     stored a second time.
 
     ``look`` is called at the start and once per interval, for a source that must be asked for what
-    is new. ``followers`` run alongside, each streaming what those before it write.
+    is new. ``followers`` run alongside, each streaming what those before it write. Spark's check
+    of stateful plans is only lifted for a stream that says it ``chains_aggregates``.
     """
 
     stream: DataFrame
@@ -56,6 +57,7 @@ class StreamingJob:
     mode: str = "update"
     reads_once: bool = True
     followers: Sequence[StreamingJob] = ()
+    chains_aggregates: bool = False
 
     def catch_up(self) -> list[StreamingQuery]:
         """Process everything that has arrived so far, stop, and return the ended queries."""
@@ -85,13 +87,14 @@ class StreamingJob:
         return [first, *others]
 
     def _start(self, running: ExitStack, **trigger: bool | str) -> StreamingQuery:
-        query = (
+        writer = (
             self.stream.writeStream.outputMode(self.mode)
             .option("checkpointLocation", f"{self.store.location}/_checkpoint")
             .foreachBatch(self._commit)
             .trigger(**trigger)
-            .start()
         )
+        with defaults(self.stream.sparkSession, _CHAINING if self.chains_aggregates else {}):
+            query = writer.start()
         running.callback(query.stop)
         return query
 

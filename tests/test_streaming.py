@@ -9,6 +9,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from caseloom.queries import streams
 from caseloom.sources.warehouse import Warehouse
@@ -84,6 +85,12 @@ def test_a_case_moves_again_and_again_without_any_stored_table_being_read(spark,
     assert counts == [("2025-01", 199), ("2025-03", 0), ("2025-04", 1)]
 
 
+def test_a_stream_that_chains_aggregates_without_saying_so_is_refused(spark, store):
+    job = cases.maintain_monthly_cases(replay(listing(spark, {})), store)
+    with pytest.raises(AnalysisException, match="correctness"):
+        replace(job, chains_aggregates=False).catch_up()
+
+
 def test_a_quarantined_row_is_stored_once_with_all_its_faults(spark, store):
     rows = listing(spark, {"age": None}, {"id": None, "sex": "f"})
     intake.validate_rows(replay(rows), store).catch_up()
