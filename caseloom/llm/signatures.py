@@ -29,6 +29,9 @@ from caseloom.llm.words import Words, as_lists, in_stretches, mix
 COUNT_LEVELS = (1, 2, 3, 5, 9, 17)
 PROBES = 4
 BITS_PER_ENTRY = 16
+# The longest text of a block sets the width of all its signatures. So the number of texts times the
+# length of the longest stays within this, unless that text is alone.
+PADDED_BYTES = 4 << 20
 
 # ``terms`` are a block's distinct terms and ``n_holders`` the number of its documents with each.
 # ``term_nos`` and ``counts`` list the ``n_distinct`` terms of one document after the other.
@@ -50,7 +53,7 @@ def build_index(docs: DataFrame, folder: str, bits_per_entry: float = BITS_PER_E
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, batch["text"]):
+            for part in _of_like_length(batch):
                 columns = _block(utf8(part["text"]), bits_per_entry)
                 yield pa.record_batch([_one_list(part["doc_id"]), *columns], schema.names)
 
@@ -106,17 +109,41 @@ class Block:
         return np.frombuffer(self._row[column][0].as_buffer(), kind)
 
 
+def _of_like_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by the length of their ``text`` into blocks."""
+    for rest in slices(batch, batch["text"]):
+        while len(rest):
+            padded = pc.binary_length(rest["text"]).to_numpy() * np.arange(1, len(rest) + 1)
+            n_rows = max(int(padded.searchsorted(PADDED_BYTES, "right")), 1)
+            yield rest.slice(0, n_rows)
+            rest = rest.slice(n_rows)
+
+
+def _counted(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, the sorted entries ``text_no << 32 | term_no``, and each one's count."""
+
+    def count(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        coded = words.strings().dictionary_encode()
+        owners = np.repeat(np.arange(len(texts)) << 32, words.counts)
+        return coded.dictionary, *np.unique(owners | coded.indices.to_numpy(), return_counts=True)
+
+    terms, entries, counts = zip(*map(count, in_stretches(texts)))
+    if len(terms) == 1:
+        return terms[0], entries[0], counts[0]
+    # Several stretches are all of one text, so their entries are simply their terms.
+    merged = pa.concat_arrays(terms).dictionary_encode()
+    totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+    return merged.dictionary, np.arange(len(totals)), totals
+
+
 def _block(texts: Sequence[bytes], bits_per_entry: float) -> list[pa.Array]:
     """The columns of ``_BLOCK`` for some texts, each with one value."""
-    stretches = [(words.counts, words.strings()) for words in in_stretches(texts)]
-    n_terms = sum(counts for counts, _ in stretches)
-    coded = pa.concat_arrays([strings for _, strings in stretches]).dictionary_encode()
-    owners = np.repeat(np.arange(len(texts)) << 32, n_terms)
-    entries, counts = np.unique(owners | coded.indices.to_numpy(), return_counts=True)
+    terms, entries, counts = _counted(texts)
     docs, term_nos = entries >> 32, entries.astype(np.int32)
+    n_terms = np.bincount(docs, counts, len(texts)).astype(np.int64)
     n_distinct = np.bincount(docs, minlength=len(texts))
 
-    hashes = term_hashes(coded.dictionary)[term_nos]
+    hashes = term_hashes(terms)[term_nos]
     n_entries = np.bincount(docs, np.searchsorted(COUNT_LEVELS, counts, "right"), len(texts))
     bits = np.zeros((int(bits_per_entry * n_entries.max()) + 1, len(texts)), bool)
     for level, least in enumerate(COUNT_LEVELS):
@@ -126,7 +153,7 @@ def _block(texts: Sequence[bytes], bits_per_entry: float) -> list[pa.Array]:
 
     return [
         _one_list(n_terms),
-        _one_list(coded.dictionary.cast(pa.binary())),
+        _one_list(terms.cast(pa.binary())),
         _one_list(np.bincount(term_nos).astype(np.int32)),
         pa.array([np.packbits(bits, axis=1).tobytes()]),
         *(pa.array([own.astype(np.int32).tobytes()]) for own in (n_distinct, term_nos, counts)),
