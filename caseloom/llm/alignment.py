@@ -6,18 +6,19 @@ String Matching Based on Dynamic Programming" (1999): a column of the edit matri
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 
 def edit_distances(
-    pattern: Sequence[bytes], text: Iterable[bytes], anchored: bool = False
+    pattern: Sequence[Hashable], text: Iterable[Hashable], anchored: bool = False
 ) -> Iterator[int]:
     """After each word, the fewest edits that make ``pattern`` of a passage that ends there.
 
     The passage may begin anywhere, unless it is ``anchored`` to the start of the text.
     """
-    places: dict[bytes, int] = defaultdict(int)
+    places: dict[Hashable, int] = defaultdict(int)
     for at, word in enumerate(pattern):
         places[word] |= 1 << at
     every, last = (1 << len(pattern)) - 1, len(pattern) - 1
@@ -33,16 +34,19 @@ def edit_distances(
 
 
 def occurrences(
-    pattern: Sequence[bytes], text: Sequence[bytes], max_edits: int
+    pattern: Sequence[Hashable], text: Sequence[Hashable], max_edits: int
 ) -> Iterator[tuple[int, int, int]]:
     """The start, end and edits of the passages within ``max_edits`` of ``pattern``, best first.
 
     Of passages with the same end, the shortest best one counts. An inexact passage is left out if
     it overlaps a better one, or an equally good one that ends earlier. All exact ones are given.
     """
-    distances = enumerate(edit_distances(pattern, text), start=1)
+    ends_by_edits = [array("i") for _ in range(max_edits + 1)]
+    for end, edits in enumerate(edit_distances(pattern, text), start=1):
+        if edits <= max_edits:
+            ends_by_edits[edits].append(end)
     taken = bytearray(len(text))
-    for edits, end in sorted((edits, end) for end, edits in distances if edits <= max_edits):
+    for edits, end in ((edits, end) for edits, ends in enumerate(ends_by_edits) for end in ends):
         start = end - len(pattern) + edits
         if edits and not any(taken[start:end]):
             backwards = (text[at] for at in reversed(range(end)))

@@ -16,6 +16,7 @@ hold no match, so only its number of words goes into that join, and the corpus i
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -73,19 +74,8 @@ def scan_licenses(
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.sort_array(F.collect_list(F.struct("template_no", "start", "end"))).alias("_spans"))
     )
-
-    def verify(texts: pa.Array, spans: pa.Array) -> list:
-        stretches = [(part.counts, part.strings()) for part in in_stretches(utf8(texts))]
-        counts = sum(counts for counts, _ in stretches)
-        words = pa.chunked_array([strings for _, strings in stretches])
-        matches = [
-            sorted(_matches(words.slice(first, count), marked, templates)) if marked else []
-            for first, count, marked in zip(np.cumsum(counts) - counts, counts, spans.to_pylist())
-        ]
-        return [matches]
-
     joined, inputs = screened.join(spans, "_doc", "left"), [F.col("_text"), F.col("_spans")]
-    return map_slices(joined, inputs, verify, _MATCHES, [*columns, "n_words"])
+    return map_slices(joined, inputs, Verifier(templates), _MATCHES, [*columns, "n_words"])
 
 
 def screened_texts(
@@ -152,6 +142,59 @@ def candidate_spans(
     )
 
 
+class Verifier:
+    """Finds the matches in the sorted spans of a slice of texts.
+
+    A word is held as its number among the templates' words, and spans and matches as rows of
+    numbers. So even a text that is all license names makes no Python object that lasts.
+    """
+
+    def __init__(self, templates: Sequence[Template]) -> None:
+        words = pa.array([one.words for one in templates], pa.list_(pa.large_binary()))
+        coded = words.flatten().dictionary_encode()
+        self._vocabulary, self._sizes = coded.dictionary, words.value_lengths().to_numpy()
+        self._patterns = as_lists(coded.indices, self._sizes).to_pylist()
+        self._max_edits = [one.max_edits for one in templates]
+        self._labels = pa.array([one.label for one in templates])
+
+    def __call__(self, texts: pa.Array, spans: pa.ListArray) -> list[pa.ListArray]:
+        stretches = [(words.counts, self._coded(words)) for words in in_stretches(utf8(texts))]
+        counts = sum(counts for counts, _ in stretches)
+        codes = memoryview(np.concatenate([codes for _, codes in stretches]))
+        firsts, found = np.cumsum(counts) - counts, array("q")
+        for number, offset, limit in zip(*map(memoryview, _merged(spans, firsts, counts))):
+            pattern, max_edits = self._patterns[number], self._max_edits[number]
+            for start, end, edits in occurrences(pattern, codes[offset:limit], max_edits):
+                found.extend((offset + start, end - start, number, edits))
+
+        matches = np.frombuffer(found, np.int64).reshape(-1, 4).T
+        starts, lengths, numbers, edits = matches[:, np.lexsort(matches[::-1])]
+        owners = firsts.searchsorted(starts, "right") - 1
+        fields = {
+            "first_word": starts - firsts[owners],
+            "n_words": lengths,
+            "template_no": numbers.astype(np.int32),
+            "label": self._labels.take(numbers),
+            "score": 1 - edits / self._sizes[numbers],
+        }
+        listed = pa.record_batch(fields).to_struct_array()
+        return [as_lists(listed, np.bincount(owners, minlength=len(texts)))]
+
+    def _coded(self, words: Words) -> np.ndarray:
+        return pc.index_in(words.strings(), self._vocabulary).fill_null(-1).to_numpy()
+
+
+def _merged(spans: pa.ListArray, firsts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Each span's template, start and end among all texts' words. Overlapping ones become one."""
+    owners = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
+    fields = map(spans.flatten().field, ("template_no", "start", "end"))
+    numbers, starts, ends = (field.to_numpy() for field in fields)
+    starts, ends = firsts[owners] + starts, firsts[owners] + np.minimum(ends, counts[owners])
+    is_cut = np.ones(len(owners) + 1, bool)
+    is_cut[1:-1] = (numbers[1:] != numbers[:-1]) | (starts[1:] >= ends[:-1])
+    return [numbers[is_cut[:-1]], starts[is_cut[:-1]], ends[is_cut[1:]]]
+
+
 def _gram_lengths(templates: Sequence[Template], gram_words: int) -> list[int]:
     return [min(gram_words, len(one.words) // (one.max_edits + 1)) for one in templates]
 
@@ -202,20 +245,3 @@ def _places(templates: Sequence[Template], lengths: Sequence[int]) -> pa.Table:
         "place": ranges(np.zeros_like(counts), counts),
     }
     return pa.table(columns)
-
-
-def _matches(
-    words: pa.ChunkedArray, spans: list[dict[str, int]], templates: Sequence[Template]
-) -> Iterator[tuple]:
-    """Verify the sorted spans of one text. Those of a template that overlap are read as one."""
-    merged: list[list[int]] = []
-    for number, start, end in (span.values() for span in spans):
-        if merged and merged[-1][0] == number and start < merged[-1][2]:
-            merged[-1][2] = end
-        else:
-            merged.append([number, start, end])
-    for number, offset, limit in merged:
-        template, passage = templates[number], words[offset:limit].to_pylist()
-        for start, end, edits in occurrences(template.words, passage, template.max_edits):
-            score = 1 - edits / len(template.words)
-            yield offset + start, end - start, number, template.label, score

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from caseloom.llm import license_scan, words
 from caseloom.llm.alignment import occurrences
-from caseloom.llm.license_scan import candidate_spans, scan_licenses, screened_texts
+from caseloom.llm.license_scan import Verifier, candidate_spans, scan_licenses, screened_texts
 from caseloom.llm.license_templates import FAMILY_NAMES, TEMPLATES, Template
 from tests.llm.corpus import documents, odd_docs, prose, with_clashes
 
@@ -128,6 +130,19 @@ def test_odd_rows_each_get_their_matches(spark):
     assert found[1, 4, (0, 2, 0, "mit", 1.0), (2, 2, 0, "mit", 1.0)] == 2
 
 
+def test_a_text_of_nothing_but_license_names_is_verified_in_little_memory():
+    n_names = 10_000
+    texts = pa.array(["MIT license " * n_names])
+    marked = [{"template_no": 0, "start": 2 * n, "end": 2 * n + 2} for n in range(n_names)]
+    verify, spans = Verifier(FAMILY_NAMES), pa.array([marked])
+    tracemalloc.start()
+    [matches] = verify(texts, spans)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert matches.flatten().field("first_word").to_pylist() == list(range(0, 2 * n_names, 2))
+    assert peak < 200 * n_names
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not scanned(spark, [])
 
