@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from caseloom.llm.block_search import CHUNK_BYTES, chunks, side_table
 from caseloom.llm.texts import ID, PACKED, carried, keeping_columns, slices, text_of, utf8
-from caseloom.llm.words import Words, as_lists
+from caseloom.llm.words import as_lists, in_stretches
 from caseloom.llm.wu_manber import PART, Index, index_part, load_indexes
 
 WINDOW_WORDS = 13
@@ -40,14 +40,16 @@ class Hits:
         self._items: list[set[frozenset]] = [set() for _ in range(len(texts))]
 
     def search(self, index: Index) -> None:
-        """Add what one index finds."""
-        words = Words(utf8(self._texts))
-        is_hit = np.zeros(len(words), bool)
-        is_hit[self._words] = True
-        for first, n_words, items in index.search(words):
-            is_hit[first : first + n_words] = True
-            self._items[words.owners(first)].add(items)
-        self._firsts, self._words = words.firsts, np.flatnonzero(is_hit)
+        """Add what one index finds. Stretches overlap, so that each window lies within one."""
+        found = [self._words]
+        for words in in_stretches(utf8(self._texts), overlap=index.longest_window - 1):
+            is_hit = np.zeros(len(words), bool)
+            for first, n_words, items in index.search(words):
+                is_hit[first : first + n_words] = True
+                self._items[words.owners(first)].add(items)
+            found.append(words.n_before + np.flatnonzero(is_hit))
+            self._firsts = np.append(words.firsts[:-1], words.n_before + len(words))
+        self._words = np.unique(np.concatenate(found))
 
     def columns(self) -> list[pa.Array]:
         """For each text: its number of words, which of them are hit, and by which items."""

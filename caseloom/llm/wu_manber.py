@@ -96,7 +96,7 @@ class Index:
 
     def sealed(self, is_last: bool) -> Index:
         """This index with its tables built."""
-        self.is_last = is_last
+        self.is_last, self.longest_window = is_last, max(self._numbers, default=1)
         self._tables = [_Table(n_words, *numbers) for n_words, numbers in self._numbers.items()]
         return self
 

@@ -60,6 +60,16 @@ def test_the_search_misses_and_invents_nothing(docs, item_texts, size):
     assert found == [expected(text, items, size) for text in docs]
 
 
+@settings(deadline=None, database=None, max_examples=60)
+@given(texts, st.lists(texts, max_size=3), st.integers(1, 7), st.integers(1, 40))
+def test_no_size_of_stretches_loses_a_window(doc, item_texts, size, stretch_bytes):
+    items = list(enumerate([*item_texts, doc[len(doc) // 2 :]]))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("caseloom.llm.words.STRETCH_BYTES", stretch_bytes)
+        [n_words], [hits], [ids] = searched(index_of(items, size), [doc])
+    assert (n_words, tuple(hits), tuple(ids)) == expected(doc, items, size)
+
+
 def test_the_shift_table_skips_most_words(monkeypatch):
     index, looked_at = index_of([(n, prose(n, 40)) for n in range(50)], 13), []
     hashes = Words.hashes
