@@ -37,7 +37,7 @@ from caseloom.session import ship_with_tasks, spread
 from caseloom.sources import csv_ranges
 from caseloom.sources.csv_ranges import Reading, inspect_range
 from caseloom.sources.files import Extent, Folder, put_files, qualified
-from caseloom.sources.formats import DAMAGE, cells_at, csv_records, workbook_records
+from caseloom.sources.formats import DAMAGE, cells_at, csv_columns, workbook_records
 from caseloom.sources.scratch import materialize, scratch_folder
 
 ship_with_tasks(__name__)
@@ -264,18 +264,15 @@ def _csv_rows(parts: DataFrame, location: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = Folder(location)
         for batch in batches:
-            sources, numbers, records, size = [], [], [], 0
+            tables, size = [], 0
             for at, part in enumerate(batch.drop_columns("file").to_pylist()):
-                rows, next_row_no = _rows_of(part, root), part["records_before"] + part["n_records"]
-                sources += [at] * len(rows)
-                numbers += range(next_row_no - len(rows), next_row_no)
-                records += rows
+                rows = _rows_of(part, root)
+                source = batch["file"].take(np.full(len(rows), at))
+                tables.append(rows.add_column(0, "file", source))
                 size += part["end"] - part["first_record"]
                 if size >= PART_BYTES or at == len(batch) - 1:
-                    placed = batch["file"].take(sources), pa.array(numbers)
-                    columns = map(_empty_as_null, zip(*records))
-                    yield pa.record_batch([*placed, *columns], schema.names)
-                    sources, numbers, records, size = [], [], [], 0
+                    yield from pa.concat_tables(tables).combine_chunks().to_batches()
+                    tables, size = [], 0
 
     end = F.coalesce("end", "stored.size").alias("end")
     needed = ["file", "stored", "places", "first_record", end, "records_before", "n_records"]
@@ -283,20 +280,17 @@ def _csv_rows(parts: DataFrame, location: str) -> DataFrame:
     return spread(with_data, "file", "first_record").mapInArrow(decode, schema)
 
 
-def _rows_of(part: dict[str, Any], root: Folder) -> list[tuple[str, ...]]:
-    """The listing cells of a part's records, without the header."""
+def _rows_of(part: dict[str, Any], root: Folder) -> pa.Table:
+    """The ``row_no`` and listing cells of a part's records, without the header."""
     _, name, offset, size = part["stored"].values()
     with root.open(name) as source:
         content = Extent(source, offset, size).read(part["first_record"], part["end"])
-    rows = list(cells_at(part["places"], csv_records(content.decode())))
-    if len(rows) != part["n_records"]:
+    columns = csv_columns(content, part["places"])
+    if not columns or len(columns[0]) != part["n_records"]:
         raise OSError(f"{name} changed while it was being read")
-    return rows if part["records_before"] else rows[1:]
-
-
-def _empty_as_null(cells: tuple[str, ...]) -> pa.Array:
-    column = pa.array(cells, pa.string())
-    return pc.if_else(pc.equal(column, ""), None, column)
+    numbers = part["records_before"] + np.arange(part["n_records"])
+    rows = pa.table([numbers, *columns], ["row_no", *LISTING_COLUMNS])
+    return rows if part["records_before"] else rows.slice(1)
 
 
 def _sheet_rows(pieces: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from caseloom.schema import CRITERIA_COLUMNS, REQUIRED_COLUMNS, TERMS
 from caseloom.session import defaults
 from caseloom.sources import csv_ranges, inbox
 from caseloom.sources.files import Extent
-from caseloom.sources.formats import DAMAGE, workbook_records
+from caseloom.sources.formats import DAMAGE, csv_columns, workbook_records
 from tests import plain_inbox
 from tests.support import bag, csv_file, report_row, table, values, workbook, workbook_file
 
@@ -102,6 +102,25 @@ def test_no_size_of_ranges_changes_a_row_or_a_status(spark, monkeypatch, part_by
     assert min(Counter(status for _, status, _ in summaries).values()) > 20
 
 
+@pytest.mark.parametrize("oddity", ["none", "short record", "NUL"])
+def test_columns_follow_the_dialect_and_regular_ones_need_no_python_reader(monkeypatch, oddity):
+    pick, places = random.Random(oddity), [2, None, 0, 1]
+    fields = ["", '""', "NA", " 07 ", "\ufeffé", '5" tall', '"x"y"z', '"a,\r\n\n""b"""', "c:\\"]
+    fields += ["long " * 20, '"long, and quoted"' + " too" * 9]
+    fields += ["x" * n + "\0" for n in range(9, 40, 5) if oddity == "NUL"]
+    if oddity == "none":
+        monkeypatch.delattr("csv.reader")
+    for n_records in [*range(1, 60), 20_000]:
+        lines = [",".join(pick.choices(fields, k=3)) for _ in range(n_records)]
+        if oddity == "short record":
+            lines.insert(pick.randrange(n_records + 1), "short")
+        text = "".join(line + pick.choice(["\n", "\r", "\r\n", "\n\n"]) for line in lines)
+        content = text.encode().rstrip(b"\r\n" * (n_records % 2))
+        _, *records = (dict(enumerate(record)) for record in plain_records(b"a,b,c\n" + content))
+        found = [column.to_pylist() for column in csv_columns(content, places)]
+        assert found == [[record.get(place) or None for record in records] for place in places]
+
+
 def test_a_fault_in_the_last_range_is_named_and_costs_the_file_all_its_rows(spark):
     endings = {"a.csv": b'"open', "b.csv": b"1,2", "c.csv": b"\xff"}
     files = [
