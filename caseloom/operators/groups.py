@@ -78,6 +78,15 @@ def number_rows(
     return parts.select(*rows.columns, _sum_so_far().alias(name), F.col("_in_group").alias(size))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle ``rows``, so that no process has to hold them all.
+
+    Spark judges a table by its compressed files and overlooks the copies that a salt makes, so it
+    takes millions of repetitive rows for a small table.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(
     facts: DataFrame,
     register: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caseloom.config import Section
 from caseloom.functions.common import choose, epoch_micros, or_else, strings
-from caseloom.operators.groups import first_row, running_max, salted_join
+from caseloom.operators.groups import first_row, never_broadcast, running_max, salted_join
 from caseloom.schema import ENTRY_COLUMNS, PENDING, SECTION_KEY
 
 STATUS_AFTER = {"approve": "approved", "flag": "flagged", "edit": "edited"}
@@ -228,9 +228,8 @@ def with_decisions(drafts: DataFrame, commands: DataFrame) -> DataFrame:
 
 def stale_approvals(gate: DataFrame, drafts: DataFrame, commands: DataFrame) -> DataFrame:
     """Sections that would be published with a text generated after their last review."""
-    last_command = commands.groupBy(*SECTION_KEY).agg(
-        F.max("event_id").alias("event_id"), F.max_by("acted_at", "event_id").alias("acted_at")
-    )
+    last = F.max("event_id").alias("event_id"), F.max_by("acted_at", "event_id").alias("acted_at")
+    last_command = never_broadcast(commands.groupBy(*SECTION_KEY).agg(*last))
     reviewed = (
         salted_join(drafts, last_command, SECTION_KEY, salt_by="draft_id")
         .where(F.col("generated_at") <= F.col("acted_at"))
@@ -241,7 +240,7 @@ def stale_approvals(gate: DataFrame, drafts: DataFrame, commands: DataFrame) ->
         gate.where(F.col("shown") == "generated")
         .join(last_command, SECTION_KEY)
         .where(F.col("acted_at") < F.col("generated_at"))
-        .join(reviewed, "event_id", "left")
+        .join(never_broadcast(reviewed), "event_id", "left")
         .select(
             *SECTION_KEY,
             "event_id",
