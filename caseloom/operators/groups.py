@@ -140,6 +140,7 @@ def split_join(
     salt_by: Order,
     how: str = "inner",
     crowded: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join many rows per key to one row per key, with each of the ``crowded`` keys in many tasks.
 
@@ -148,6 +149,8 @@ def split_join(
     if crowded is None:
         crowded = crowded_keys(facts.groupBy(*on).agg(F.count("*").alias("n")), on)
     salted, copies = with_salt(facts, crowded, on, salt_by), _per_salt(lookup, crowded, on)
+    if not may_broadcast:
+        copies = never_broadcast(copies)
     return salted.join(copies, [*on, "_salt"], how).drop("_salt", "_salts")
 
 

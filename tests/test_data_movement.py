@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from caseloom.operators import review
+from caseloom.streaming.review import UNCHECKED_DRAFTS, check_drafts, section_verdicts
+from caseloom.streaming.runtime import replay
 from tests.support import at, executed_plans, table, values
 
 
@@ -19,3 +21,19 @@ def test_stale_approvals_broadcast_nothing(spark):
         stale = review.stale_approvals(gate, drafts, table(spark, "review_events", [approval]))
         assert values(stale) == [(1, "trends", 7, 3, 1, True)]
     assert "BroadcastExchange" not in "".join(plans)
+
+
+def test_a_stream_of_drafts_is_checked_without_broadcasting_the_grounds(spark, store, config):
+    grounds = spark.createDataFrame(
+        [(1, "trends", "Examplol", [], ["1"])],
+        "dataset_id bigint, section_name string, product_name string, "
+        "limitations array<string>, allowed_numbers array<string>",
+    )
+    drafts = [draft(1), draft(2), draft(3, dataset_id=2), draft(4, draft_text=None)]
+    with executed_plans(spark) as plans:
+        arriving = replay(table(spark, "narratives", drafts), batches=1)
+        check_drafts(arriving, grounds, config.claim_rules, store).catch_up()
+    assert "BroadcastExchange" not in "".join(plans)
+    assert values(section_verdicts(store)) == [(1, "trends", 2, 1, 2, False, "2", "")]
+    unchecked = values(store.read(UNCHECKED_DRAFTS), "draft_id", "reason")
+    assert unchecked == [(3, "no_evidence"), (4, "no_text")]
