@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from caseloom import standard
-from caseloom.functions.claims import unsupported_claims
+from caseloom.functions.claims import cue_words, unsupported_claims
 from caseloom.functions.text import is_denial, stated_numbers
 from caseloom.operators.grounding import check_texts, grounds
 from caseloom.operators.prompts import with_offline_drafts
@@ -81,6 +81,26 @@ def test_claims(spark, config):
     assert results(spark, CLAIMS, broken_rules(config.claim_rules, standard.LIMITATIONS)) == CLAIMS
 
 
+def test_cue_words_are_only_those_that_no_match_can_lack():
+    cues = {
+        r"\bSafety\s+measures?\b": {"measure"},
+        r"(?:are|is)(?:\s+generally)?\s+(?:well\s+tolerated|safe)": {"tolerated", "safe"},
+        r"@PRODUCT@[-\w\s|)]{0,80}?(?:due|linked) to": {"due", "linked"},
+        r"signal|\d+": {"signal", ""},
+        r"(?:signal)*": {""},
+        r"(?!signal)a": {""},
+        r"[^]signal]": {""},
+        r"\x41bc": {""},
+    }
+    assert {regex: cue_words(regex) for regex in cues} == cues
+
+
+def test_claims_are_found_in_every_case_variant_of_their_letters(spark, config):
+    texts = ["A SİGNAL.", "A sıgnal.", "A ſignal.", "Action ta\N{KELVIN SIGN}en."]
+    found = results(spark, texts, broken_rules(config.claim_rules, standard.LIMITATIONS))
+    assert [found[text] for text in texts] == [["safety_signal"]] * 3 + [["history_of_actions"]]
+
+
 def test_gated_rules_need_their_limitation(spark, config):
     text = "An unexpected withdrawal is a signal."
     found = results(spark, [text], broken_rules(config.claim_rules, ["No EXPECTEDNESS"]))
