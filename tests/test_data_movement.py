@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from caseloom.operators import review
+import re
+
+import pytest
+
+from caseloom.operators import groups, review
+from caseloom.session import spread
 from caseloom.streaming.review import UNCHECKED_DRAFTS, check_drafts, section_verdicts
 from caseloom.streaming.runtime import replay
-from tests.support import at, executed_plans, table, values
+from tests.support import at, bag, executed_plans, table, values
 
 
 def draft(draft_id: int, **changes) -> dict:
@@ -13,6 +18,19 @@ def draft(draft_id: int, **changes) -> dict:
     return row | {"draft_id": draft_id, "generated_at": at(draft_id)} | changes
 
 
+@pytest.fixture
+def large(spark):
+    """A session that plans as if every table were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "\n".join(plans)))
+
+
 def test_stale_approvals_broadcast_nothing(spark):
     drafts = table(spark, "narratives", [draft(1), draft(3)])
     approval = {"event_id": 7, "dataset_id": 1, "section_name": "trends", "acted_at": at(2)}
@@ -37,3 +55,22 @@ def test_a_stream_of_drafts_is_checked_without_broadcasting_the_grounds(spark, s
     assert values(section_verdicts(store)) == [(1, "trends", 2, 1, 2, False, "2", "")]
     unchecked = values(store.read(UNCHECKED_DRAFTS), "draft_id", "reason")
     assert unchecked == [(3, "no_evidence"), (4, "no_text")]
+
+
+def test_joining_sections_equals_a_plain_join_with_null_and_repeated_keys(large):
+    keys = "nullif(id % 5, 4) as dataset_id", "string(nullif(id % 3, 2)) as section_name"
+    left = large.range(40).selectExpr(*keys, "id as a")
+    right = large.range(40).where("id % 15 < 9").selectExpr(*keys, "id as b")
+    for how in ("inner", "left"):
+        plain = left.join(right, ["dataset_id", "section_name"], how)
+        assert bag(groups.join_sections(left, right, how)) == bag(plain)
+
+
+def test_sections_that_lie_together_pass_the_gate_without_moving(large):
+    drafted = table(large, "narratives", [draft(1)]).selectExpr("*", "string(null) as fixed_text")
+    entries = table(large, "review_events", [{"dataset_id": 1, "section_name": "trends"}])
+    approved = entries.selectExpr("*", "'approved' as status")
+    with executed_plans(large) as plans:
+        gate = review.review_gate(spread(drafted, "dataset_id"), approved)
+        assert values(gate, "body", "report_ready") == [("Draft 1.", True)]
+    assert shuffles_of("draft_text", plans) == 1
