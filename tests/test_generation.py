@@ -19,7 +19,8 @@ from caseloom.operators.prompts import section_prompts
 from caseloom.plans.generate import NARRATIVES, generate_narratives
 from caseloom.sources import models
 from caseloom.sources.models import Model, Reply, Request
-from tests.support import dataset_row, listing, table, values
+from caseloom.sources.warehouse import Warehouse
+from tests.support import dataset_row, executed_plans, listing, table, values, write_tables
 
 
 def numbered_prompts(spark, n):
@@ -184,3 +185,22 @@ def test_a_restart_asks_only_for_what_is_not_stored(spark, store, tmp_path, stop
     reworded = F.when(F.col("dataset_id") == 5, "other figures").otherwise(F.col("user_message"))
     again = run(prompts.withColumn("user_message", reworded))
     assert {key for key in again if again[key] != resumed[key]} == {0, 5}
+
+
+def recorded_numbers(spark, folder, n) -> Model:
+    """A model that answers each of ``numbered_prompts`` with its number."""
+    reply = {"section_name": "trends", "attempt": 1, "model_name": "m", "http_status": 200}
+    bodies = (json.dumps({"choices": [{"message": {"content": str(key)}}]}) for key in range(n))
+    rows = [reply | {"dataset_id": key, "reply_body": body} for key, body in enumerate(bodies)]
+    tables = Warehouse(spark, write_tables(folder, model_replies=rows))
+    return models.recorded_model(tables["model_replies"])
+
+
+def test_recorded_replies_are_read_once_for_all_instalments(spark, store, tmp_path):
+    model = recorded_numbers(spark, tmp_path, 11)
+    with executed_plans(spark) as plans:
+        answers = generate_narratives(numbered_prompts(spark, 12), model, store, 4)
+    assert sum("reply_body" in plan and "collect_set" in plan for plan in plans) == 1
+    assert "recorded" not in answers.columns
+    expected = [(key, str(key), None) for key in range(11)] + [(11, None, "exhausted")]
+    assert values(answers, "dataset_id", "narrative", "error") == expected
