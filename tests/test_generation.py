@@ -204,3 +204,13 @@ def test_recorded_replies_are_read_once_for_all_instalments(spark, store, tmp_pa
     assert "recorded" not in answers.columns
     expected = [(key, str(key), None) for key in range(11)] + [(11, None, "exhausted")]
     assert values(answers, "dataset_id", "narrative", "error") == expected
+
+
+def test_a_first_run_reads_its_answers_back_without_moving_them(spark, store, tmp_path):
+    model = recorded_numbers(spark, tmp_path, 8)
+    answers = generate_narratives(numbered_prompts(spark, 8), model, store, 4)
+    with executed_plans(spark) as plans:
+        assert values(answers, "dataset_id") == list(range(8))
+    assert "Exchange" not in "".join(plans)
+    fewer = generate_narratives(numbered_prompts(spark, 3), model, store, 4)
+    assert values(fewer, "narrative") == ["0", "1", "2"]
