@@ -7,10 +7,22 @@ import re
 import pytest
 
 from caseloom.operators import groups, review
+from caseloom.plans.caseload import take_caseload
 from caseloom.session import spread
+from caseloom.sources.warehouse import Warehouse
 from caseloom.streaming.review import UNCHECKED_DRAFTS, check_drafts, section_verdicts
 from caseloom.streaming.runtime import replay
-from tests.support import at, bag, executed_plans, table, values
+from tests.support import (
+    at,
+    bag,
+    dataset_row,
+    executed_plans,
+    report_row,
+    spoiled,
+    table,
+    values,
+    write_tables,
+)
 
 
 def draft(draft_id: int, **changes) -> dict:
@@ -74,3 +86,12 @@ def test_sections_that_lie_together_pass_the_gate_without_moving(large):
         gate = review.review_gate(spread(drafted, "dataset_id"), approved)
         assert values(gate, "body", "report_ready") == [("Draft 1.", True)]
     assert shuffles_of("draft_text", plans) == 1
+
+
+def test_a_second_case_index_does_not_read_the_listing(spark, tmp_path):
+    rows = [report_row(row_order=n, terms=terms) for n, terms in enumerate(["Rash", "Ache,Rash"])]
+    tables = Warehouse(spark, write_tables(tmp_path, line_listing=rows, datasets=[dataset_row()]))
+    caseload = take_caseload(tables.listing, tables["datasets"])
+    assert values(caseload.index(), "reactions") == ["Rash; Ache"]
+    with spoiled(tmp_path):
+        assert values(caseload.index(), "reactions") == ["Rash; Ache"]
