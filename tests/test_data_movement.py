@@ -8,16 +8,19 @@ import pytest
 
 from caseloom.operators import groups, review
 from caseloom.plans.caseload import take_caseload
-from caseloom.session import spread
+from caseloom.plans.publish import render_current_drafts
+from caseloom.session import run_through, spread
 from caseloom.sources.warehouse import Warehouse
 from caseloom.streaming.review import UNCHECKED_DRAFTS, check_drafts, section_verdicts
 from caseloom.streaming.runtime import replay
 from tests.support import (
+    SMALL_CONFIG,
     at,
     bag,
     dataset_row,
     executed_plans,
     report_row,
+    small_portfolio,
     spoiled,
     table,
     values,
@@ -95,3 +98,12 @@ def test_a_second_case_index_does_not_read_the_listing(spark, tmp_path):
     assert values(caseload.index(), "reactions") == ["Rash; Ache"]
     with spoiled(tmp_path):
         assert values(caseload.index(), "reactions") == ["Rash; Ache"]
+
+
+def test_evidence_is_not_shuffled_to_meet_the_stored_drafts(large, tmp_path):
+    tables = Warehouse(large, small_portfolio(tmp_path))
+    dossiers = take_caseload(tables.listing, tables["datasets"]).dossiers()
+    with executed_plans(large) as plans:
+        run_through(render_current_drafts(dossiers, tables["narratives"], SMALL_CONFIG, "now"))
+    assert shuffles_of("draft_text", plans) > 0
+    assert shuffles_of("evidence", plans) == 0
