@@ -18,7 +18,7 @@ from caseloom.config import Section
 from caseloom.functions import display
 from caseloom.functions.common import constant, or_else, or_unknown, strings
 from caseloom.operators.cases import case_table, reaction_table
-from caseloom.operators.groups import balanced_join, salted_join
+from caseloom.operators.groups import balanced_join, key_sizes
 from caseloom.operators.metrics import report_figures
 from caseloom.schema import SECTION_KEY
 from caseloom.sources.scratch import materialize
@@ -211,7 +211,8 @@ def missing_evidence(
 
 def rows_at_lock(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     """The rows of ``datasets`` that were not issued after their data lock."""
-    dated = salted_join(listing, datasets.select("dataset_id", "locked_at"), ["dataset_id"])
+    key, locks = ["dataset_id"], datasets.select("dataset_id", "locked_at")
+    dated = balanced_join(listing, locks, key, key_sizes(listing, key), ["row_order"])
     return dated.where(or_else(F.col("report_date") <= F.col("locked_at"), True)).drop("locked_at")
 
 

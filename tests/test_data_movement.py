@@ -7,6 +7,7 @@ import re
 import pytest
 
 from caseloom.operators import groups, review
+from caseloom.operators.evidence import rows_at_lock
 from caseloom.plans.caseload import take_caseload
 from caseloom.plans.publish import render_current_drafts
 from caseloom.session import run_through, spread
@@ -107,3 +108,16 @@ def test_evidence_is_not_shuffled_to_meet_the_stored_drafts(large, tmp_path):
         run_through(render_current_drafts(dossiers, tables["narratives"], SMALL_CONFIG, "now"))
     assert shuffles_of("draft_text", plans) > 0
     assert shuffles_of("evidence", plans) == 0
+
+
+def test_rows_at_the_lock_are_picked_without_copying_the_register_on_each_pass(spark):
+    issued = [(1, at(1)), (1, at(3)), (1, None), (2, at(1))]
+    rows = [
+        report_row(row_order=n, dataset_id=key, report_date=date)
+        for n, (key, date) in enumerate(issued)
+    ]
+    register = table(spark, "datasets", [dataset_row(locked_at=at(2))])
+    locked = rows_at_lock(table(spark, "line_listing", rows), register)
+    with executed_plans(spark) as plans:
+        assert values(locked, "row_order") == [0, 2]
+    assert "explode" not in "".join(plans)
