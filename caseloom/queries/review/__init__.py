@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators import grounding, review
 from caseloom.operators.evidence import per_section
+from caseloom.operators.groups import never_broadcast
 from caseloom.plans import review as review_job
 from caseloom.queries.evidence import packets_of
 from caseloom.schema import SECTION_KEY
@@ -91,5 +92,5 @@ def review_backlog(
 def _gate(tables: Warehouse) -> DataFrame:
     sections = per_section(tables["datasets"].select("dataset_id"), tables.sections)
     drafts = review.current_drafts(tables["narratives"], tables.sections)
-    drafted = sections.join(drafts, SECTION_KEY, "left")
-    return review.review_gate(drafted, reviews_of(tables).entries)
+    drafted = never_broadcast(sections).join(drafts, SECTION_KEY, "left")
+    return review.review_gate(drafted, never_broadcast(reviews_of(tables).entries))

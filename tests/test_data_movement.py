@@ -10,6 +10,7 @@ from caseloom.operators import groups, review
 from caseloom.operators.evidence import rows_at_lock
 from caseloom.plans.caseload import take_caseload
 from caseloom.plans.publish import render_current_drafts
+from caseloom.queries.review import stale_approvals
 from caseloom.session import run_through, spread
 from caseloom.sources.warehouse import Warehouse
 from caseloom.streaming.review import UNCHECKED_DRAFTS, check_drafts, section_verdicts
@@ -57,6 +58,12 @@ def test_stale_approvals_broadcast_nothing(spark):
     assert "BroadcastExchange" not in "".join(plans)
 
 
+def test_the_sections_of_all_datasets_meet_their_drafts_by_a_shuffle(spark, odd_dir, capsys):
+    stale_approvals(spark, odd_dir).explain()
+    above_sections = capsys.readouterr().out.partition("Generate inline([")[0]
+    assert re.findall(r"\w*Exchange", above_sections)[-1] == "Exchange"
+
+
 def test_a_stream_of_drafts_is_checked_without_broadcasting_the_grounds(spark, store, config):
     grounds = spark.createDataFrame(
         [(1, "trends", "Examplol", [], ["1"])],
