@@ -214,3 +214,12 @@ def test_a_first_run_reads_its_answers_back_without_moving_them(spark, store, tm
     assert "Exchange" not in "".join(plans)
     fewer = generate_narratives(numbered_prompts(spark, 3), model, store, 4)
     assert values(fewer, "narrative") == ["0", "1", "2"]
+
+
+def test_the_tasks_of_an_instalment_do_not_grow_with_the_shuffle_width(spark, store, tmp_path):
+    wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    wide.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    prompts, model = numbered_prompts(wide, 8 * cores), recorded_numbers(wide, tmp_path, 8 * cores)
+    answers = generate_narratives(prompts, model, store, prompts_per_commit=4 * cores)
+    assert values(answers, "dataset_id", "narrative") == [(n, str(n)) for n in range(8 * cores)]
+    assert len(answers.inputFiles()) <= 2 * cores

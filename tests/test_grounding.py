@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from caseloom import standard
-from caseloom.functions.claims import cue_words, unsupported_claims
-from caseloom.functions.text import is_denial, stated_numbers
+from caseloom.functions.claims import cue_words, search_pattern, unsupported_claims
+from caseloom.functions.text import is_denial, matches, stated_numbers
 from caseloom.operators.grounding import check_texts, grounds
 from caseloom.operators.prompts import with_offline_drafts
 from caseloom.queries.evidence import packets_of
@@ -95,6 +95,19 @@ def test_cue_words_are_only_those_that_no_match_can_lack():
     assert {regex: cue_words(regex) for regex in cues} == cues
 
 
+def test_word_boundaries_are_tested_last_and_the_matches_stay_the_same(spark):
+    assert search_pattern(r"\bsignal\b").startswith("(?=signal)")
+    text = F.lit("A Signal, two signals, an ésignal; ab.")
+    found = {
+        r"\bsignal\b": ["Signal"],
+        r"\bsignals\b|\Bsignal": ["signals", "signal"],
+        r"(?:a\b)?+ab": ["ab"],
+        r"(?!\b)signal": ["signal"],
+    }
+    searches = [matches(text, f"(?iU){search_pattern(regex)}") for regex in found]
+    assert list(spark.range(1).select(*searches).first()) == list(found.values())
+
+
 def test_claims_are_found_in_every_case_variant_of_their_letters(spark, config):
     texts = ["A SİGNAL.", "A sıgnal.", "A ſignal.", "Action ta\N{KELVIN SIGN}en."]
     found = results(spark, texts, broken_rules(config.claim_rules, standard.LIMITATIONS))
